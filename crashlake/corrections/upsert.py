@@ -32,6 +32,6 @@ def upsert_crashes(spark: SparkSession, data_dir: str, output: str | None = None
     """
     table = Lake.at(spark, output).report("current_crashes", CRASH.record_id)
     table.create_if_absent(lambda: unversioned(read_raw(spark, data_dir, CRASH)))
-    for batch in split_by_time(read_updates(spark, data_dir, CRASH), "landed_at", batches):
+    for batch in split_by_time(read_updates(spark, data_dir, CRASH), "landed_at", batches).values():
         upsert(table, batch)
     return table.read().drop("updated_at")

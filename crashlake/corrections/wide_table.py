@@ -21,10 +21,10 @@ class _Correction:
 
     def __init__(self, updates: DataFrame, dataset: Dataset, lake: Lake, rules: Rules) -> None:
         self._table = lake.clean(dataset)
-        self._quarantine = lake.quarantine(f"{dataset.name}_updates")
+        self._quarantine = lake.quarantine(dataset.updates_table, dataset.record_id)
         self._applied = lake.applied_updates(dataset)
         self._rules = rules[dataset]
-        if self._applied.changes():
+        if self._applied.exists():
             self._updates = materialize(unapplied_versions(updates, self._applied.read(), dataset.record_id))
         else:
             self._updates = materialize(newest_versions(updates, dataset.record_id))
@@ -40,11 +40,10 @@ class _Correction:
 
     def store(self) -> None:
         """Merge into the clean table, and only then note the updates as applied."""
-        batch = f"refresh-{len(self._applied.changes()) + 1}"
         run_together(
             self._table.spark,
             lambda: self._table.merge(self.new_rows, removed=self.keys),
-            lambda: self._quarantine.append(self._rules.rejected(self._updates), batch),
+            lambda: self._quarantine.merge(self._rules.rejected(self._updates), removed=self._updates),
         )
         self._applied.merge(self._updates.select(*self._applied.key, *VERSION))
 
@@ -59,7 +58,8 @@ def apply_corrections(updates: Frames, lake: Lake, rules: Rules = STANDARD_RULES
     crashes, vehicles, people = corrections[CRASH], corrections[VEHICLE], corrections[PEOPLE]
 
     occupants = with_key_in(people.old_rows, _changed_vehicle_ids(crashes, vehicles), "vehicle_id")
-    affected = materialize(people.applied_to(occupants))
+    # Wide rows are replaced by person id, and the repeats of one id may name different vehicles.
+    affected = materialize(people.applied_to(with_key_in(people.old_rows, occupants, people.key)))
     their_vehicles = materialize(with_key_in(vehicles.applied_to(vehicles.old_rows), affected, "vehicle_id"))
     their_crashes = with_key_in(crashes.applied_to(crashes.old_rows), their_vehicles, "crash_record_id")
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.dashboard.charts import FILTER_COLUMNS, INJURIES, INJURY_CHARTS, PERSON_COUNT
@@ -10,6 +10,7 @@ from crashlake.dashboard.wide_source import WideSource, wide_of_inputs
 from crashlake.datasets import CRASH, FATAL, INJURED, NOT_INJURED
 from crashlake.functions.predicates import is_present
 from crashlake.lake import Lake
+from crashlake.operators.aggregates import sum_if
 
 
 def hourly_cube(wide: WideSource) -> DataFrame:
@@ -63,9 +64,6 @@ def injury_rates(wide: WideSource) -> DataFrame:
     groups = ["posted_speed_limit", "crash_type", "airbag_deployed"]
     outcome = F.col("injury_classification")
 
-    def people(condition: Column) -> Column:
-        return F.sum(F.when(condition, F.col(PERSON_COUNT)).otherwise(0))
-
     # Every clean crash has a speed limit, so only unmatched people lack one.
     counts = wide.counts([*groups, "injury_classification"]).where(is_present("posted_speed_limit"))
     totals = (
@@ -73,8 +71,8 @@ def injury_rates(wide: WideSource) -> DataFrame:
         .groupBy(groups)
         .agg(
             F.sum(PERSON_COUNT).alias(PERSON_COUNT),
-            people(outcome != NOT_INJURED).alias("injured_count"),
-            people(outcome == FATAL).alias("fatal_count"),
+            sum_if(outcome != NOT_INJURED, PERSON_COUNT).alias("injured_count"),
+            sum_if(outcome == FATAL, PERSON_COUNT).alias("fatal_count"),
         )
     )
     return totals.withColumn("injury_rate", F.col("injured_count") / F.col(PERSON_COUNT))

@@ -21,8 +21,7 @@ def chart_data(wide: WideSource, chart: Chart, selection: Selection = EVERYTHING
     the most frequent value down; a heat map has all its cells and their range, and ignores the selection.
     """
     if chart.is_heat_map:
-        cells = materialize(_totals(wide.counts(chart.columns), chart))
-        filled = aggregates.fill_matrix(cells, *chart.keys, chart.measure)
+        filled = aggregates.fill_matrix(_totals(wide.counts(chart.columns), chart), *chart.keys, chart.measure)
         return aggregates.with_range(filled, chart.measure).orderBy(*chart.keys)
     totals = _totals(wide.counts([*chart.columns, *selection.choices]).where(selection.keeps()), chart)
     if chart == charts.BY_LIGHTING:
@@ -39,7 +38,7 @@ def filter_values(wide: WideSource) -> DataFrame:
 
 def store_heat_map(wide: WideSource, chart: Chart, lake: Lake) -> DataFrame:
     """Store a heat map as a matrix under the chart's name, and return its cells."""
-    cells = chart_data(wide, chart)
+    cells = materialize(chart_data(wide, chart))
     lake.report(chart.name).replace(aggregates.pivot_matrix(cells, *chart.keys, chart.measure))
     return cells
 

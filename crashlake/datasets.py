@@ -75,6 +75,7 @@ VEHICLE = Dataset("vehicle", "vehicles", "vehicle_updates", tuple(_VEHICLE_COLUM
 PEOPLE = Dataset("people", "people", "person_updates", tuple(_PEOPLE_COLUMNS.split()))
 DATASETS = (CRASH, VEHICLE, PEOPLE)
 CRASH_ID = CRASH.record_id
+FEED_TABLE = "feed_pages"
 
 Frames = dict[Dataset, DataFrame]
 
@@ -120,8 +121,13 @@ def read_updates(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
 
 
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The recorded answers of the portal, one per page request."""
-    return read_input(spark, data_dir, "feed_pages")
+    """The recorded answers of the portal, one per page request.
+
+    Bodies compress very well and are slow to parse, so a recording too small to occupy all cores is spread.
+    """
+    responses = read_input(spark, data_dir, FEED_TABLE)
+    cores = spark.sparkContext.defaultParallelism
+    return responses.repartition(cores, "response_id") if responses.rdd.getNumPartitions() < cores else responses
 
 
 def by_dataset(spark: SparkSession, job: Callable[[Dataset], DataFrame]) -> DataFrame:

@@ -30,9 +30,9 @@ def as_integer(text: ColumnOrName) -> Column:
 def as_number(text: ColumnOrName) -> Column:
     """A finite double, which may be written with a decimal point and an exponent."""
     text = column(text)
-    value = text.try_cast("double")
-    # Adding zero turns -0.0 into 0.0, so that equal numbers also print and hash alike.
-    return F.when(text.rlike(_NUMBER) & (F.abs(value) < math.inf), value + 0.0)
+    # The remainder by infinity keeps a finite value and makes an overflow NaN, without parsing twice. Adding
+    # zero turns -0.0 into 0.0, so that equal numbers also print and hash alike.
+    return F.when(text.rlike(_NUMBER), F.nanvl(text.try_cast("double") % math.inf + 0.0, F.lit(None)))
 
 
 def as_time(text: ColumnOrName) -> Column:

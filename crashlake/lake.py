@@ -6,10 +6,10 @@ import logging
 from dataclasses import dataclass
 from typing import Self
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.datasets import DATASETS, PEOPLE, VEHICLE, Dataset, Frames
-from crashlake.session import run_each, shared_folder
+from crashlake.session import run_each, shared_folder, small_table
 from crashlake.sources.folders import OwnFolder
 from crashlake.sources.tables import Table
 
@@ -56,17 +56,24 @@ class Lake:
         return Table(self.spark, self.folder("clean", dataset.name), (clean_key(dataset),))
 
     def applied_updates(self, dataset: Dataset) -> Table:
-        """The version of each corrected record. It lies inside the clean table, so a reload resets it too."""
-        return Table(self.spark, f"{self.clean(dataset).path}/_applied/versions", (dataset.record_id,))
+        """The version of each record that has been corrected in the clean table."""
+        return self.state(f"applied_{dataset.updates_table}", dataset.record_id)
+
+    def replace_clean(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
+        """Replace a clean table. That undoes its corrections, so they no longer count as applied."""
+        applied = self.applied_updates(dataset)
+        if applied.exists():
+            applied.replace(small_table(self.spark, [], applied.read().schema.toDDL()))
+        return self.clean(dataset).replace(rows)
 
     @property
     def wide(self) -> Table:
         """Every clean person with their vehicle and crash."""
         return Table(self.spark, self.folder("wide"), (PEOPLE.record_id,))
 
-    def quarantine(self, name: str) -> Table:
+    def quarantine(self, name: str, *key: str) -> Table:
         """Input that could not be used, kept whole so that it can be corrected."""
-        return Table(self.spark, self.folder("quarantine", name))
+        return Table(self.spark, self.folder("quarantine", name), key)
 
     def report(self, name: str, *key: str) -> Table:
         """A result for people or dashboards to read."""

@@ -59,7 +59,7 @@ def fill_matrix(cells: DataFrame, row_key: str, column_key: str, measure: str) -
     lines = cells.groupBy(row_key).agg(
         F.map_from_entries(F.collect_list(F.struct(column_key, measure))).alias("_cells")
     )
-    axis = cells.agg(F.collect_set(column_key)).scalar()
+    axis = F.array_distinct(F.flatten(F.collect_list(F.map_keys("_cells")).over(Window.partitionBy())))
     spread = lines.withColumn("_axis", axis).select(row_key, "_cells", F.explode("_axis").alias(column_key))
     value = F.coalesce(F.try_element_at("_cells", column_key), F.lit(0))
     return spread.select(row_key, column_key, value.alias(measure))

@@ -3,57 +3,55 @@
 from __future__ import annotations
 
 import math
+from bisect import bisect_left
+from itertools import accumulate
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.functions.columns import fingerprint
 from crashlake.session import materialize
 
-_PIVOT_SAMPLE_ROWS = 2_000
+_SAMPLED_KEYS = 10_000
 _COPIES_PER_BLOCK = 100_000
 
 
 def first_rows(rows: DataFrame, order: list[str], count: int, total: int | None = None) -> DataFrame:
     """The first ``count`` rows by ascending ``order``, nulls first. Ties at the cut are broken arbitrarily.
 
-    ``orderBy().limit()`` would send ``count`` rows of every partition to a single task. Here the rows that
-    can make the cut are range-sorted in parallel, and the sizes of the ranges tell where it falls. ``total``
-    is the number of rows, if the caller knows it.
+    ``orderBy().limit()`` would send ``count`` whole rows of every partition to a single task. Here the key at
+    the cut is found from the keys alone, and the rows are then merely filtered. ``total`` is the number of
+    rows, if the caller knows it.
     """
-    if count < 0:
-        raise ValueError(f"Cannot keep {count} rows")
     total = rows.count() if total is None else total
-    if total <= count:
-        return rows
-    candidates = materialize(_leading_rows(rows, order[0], count, total))
-    # A row's place in its file lets the sort divide a long run of equal keys, the same way on every retry.
-    ordered = candidates.orderBy(*order, "_metadata.file_name", "_metadata.row_index")
-    placed = materialize(
-        ordered.withColumns({"_range": F.spark_partition_id(), "_place": F.monotonically_increasing_id()})
-    )
-    ranges = placed.groupBy("_range").agg(F.min("_place").alias("start"), F.count("*").alias("size"))
-    remaining = count
-    for _, start, size in sorted(ranges.collect()):
-        if remaining <= size:
-            placed = placed.where(F.col("_place") < start + remaining)
-            break
-        remaining -= size
-    return placed.drop("_range", "_place")
-
-
-def _leading_rows(rows: DataFrame, key: str, count: int, total: int) -> DataFrame:
-    """At least ``count`` rows with the least keys: cut at a sampled key, and count to confirm each cut."""
-    while total > max(4 * count, _PIVOT_SAMPLE_ROWS):
-        fraction = _PIVOT_SAMPLE_ROWS / total
-        with_margin = math.ceil(1.5 * count * fraction) + 20
-        sample = rows.select(key).sample(fraction, seed=total).orderBy(key).take(with_margin)
-        leading = rows.where(F.col(key).isNull() | (F.col(key) <= F.lit(sample[-1][key])))
-        size = leading.count()
-        if not count < size < total:
-            break
-        rows, total = leading, size
-    return rows
+    if not 0 < count < total:
+        return rows if count > 0 else rows.limit(count)
+    key = F.struct(*order)
+    last_key, ties_kept = _key_at(rows.select(key.alias("key")), count, total)
+    return rows.where(key < last_key).unionByName(rows.where(key == last_key).limit(ties_kept))
+
+
+def _key_at(keys: DataFrame, place: int, total: int) -> tuple[Column, int]:
+    """The key at a place, from 1, in ascending order, and which of its occurrences stands there.
+
+    This is Floyd and Rivest's selection. Two sampled keys are likely to bracket the place closely; exact counts
+    tell on which side of each it really lies, and the search goes on among those keys only.
+    """
+    key, key_type = F.col("key"), keys.schema["key"].dataType
+    while True:
+        fraction = min(1.0, _SAMPLED_KEYS / total)
+        expected = math.ceil(place * fraction)
+        margin = math.ceil(3 * math.sqrt(expected)) if fraction < 1 else 0
+        nearby = keys.sample(fraction, seed=total).orderBy(key).take(expected + margin)[-2 * margin - 1 :]
+        low, high = (F.struct(*map(F.lit, row.key)).cast(key_type) for row in (nearby[0], nearby[-1]))
+
+        parts = [key < low, key == low, (key > low) & (key < high), (key > low) & (key == high), key > high]
+        sizes = keys.agg(*map(F.count_if, parts)).first()
+        part = bisect_left(list(accumulate(sizes)), place)
+        place -= sum(sizes[:part])
+        if part in (1, 3):
+            return low if part == 1 else high, place
+        keys, total = materialize(keys.where(parts[part])), sizes[part]
 
 
 def uniform_sample(rows: DataFrame, weight: str, size: int, seed: int) -> tuple[DataFrame, int]:

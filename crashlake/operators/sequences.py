@@ -39,14 +39,14 @@ class Sequences:
         earlier_slices = self._across_slices.rowsBetween(Window.unboundedPreceding, -1)
         sliced = self._sliced(rows, F.count("*"), F.sum, earlier_slices)
         position = F.row_number().over(self._within_slice) + F.coalesce("_carried", F.lit(0))
-        return sliced.withColumn(name, position.cast("bigint")).drop(SLICE, "_carried")
+        return sliced.select(*rows.columns, position.cast("bigint").alias(name))
 
     def _with_neighbour(
         self, rows: DataFrame, value: Column, name: str, shift: Callable[[Column], Column], at_edge: Column
     ) -> DataFrame:
         sliced = self._sliced(rows, at_edge, shift, self._across_slices)
         neighbour = F.coalesce(shift(value).over(self._within_slice), "_carried")
-        return sliced.withColumn(name, neighbour).drop(SLICE, "_carried")
+        return sliced.select(*rows.columns, neighbour.alias(name))
 
     def _sliced(
         self, rows: DataFrame, summary: Column, carry: Callable[[Column], Column], slices: WindowSpec

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
 from itertools import pairwise
 
 from pyspark.sql import DataFrame
@@ -36,13 +37,17 @@ def overlay(rows: DataFrame, replacements: DataFrame, key: str, replaced: DataFr
     return untouched.unionByName(replacements, allowMissingColumns=True)
 
 
-def split_by_time(rows: DataFrame, time: str, parts: int) -> list[DataFrame]:
-    """Cut rows into consecutive batches that cover equal spans of a timestamp column, earliest first."""
+def split_by_time(rows: DataFrame, time: str, parts: int) -> dict[str, DataFrame]:
+    """Cut rows into batches that cover equal spans of a timestamp column, earliest first, named by their span."""
     if parts < 1:
         raise ValueError(f"Cannot cut rows into {parts} batches")
     first, last = rows.agg(F.min(time), F.max(time)).first()
     if first is None:
-        return [rows]
-    starts = [time_literal(first + (last - first) / parts * part) for part in range(parts)]
-    spans = [(F.col(time) >= start) & (F.col(time) < end) for start, end in pairwise(starts)]
-    return [rows.where(span) for span in (*spans, F.col(time) >= starts[-1])]
+        return {"empty": rows}
+    step = (last - first) // parts + timedelta(microseconds=1)
+    return {
+        f"{start:%Y%m%dT%H%M%S.%f}-{end:%Y%m%dT%H%M%S.%f}": rows.where(
+            (F.col(time) >= time_literal(start)) & (F.col(time) < time_literal(end))
+        )
+        for start, end in pairwise(first + step * part for part in range(parts + 1))
+    }

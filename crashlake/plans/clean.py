@@ -47,7 +47,7 @@ def store_clean(raw: DataFrame, dataset: Dataset, lake: Lake, rules: Rules = STA
     """Replace a dataset's clean table and its quarantine, and return the clean rows as stored."""
     stored, _ = run_together(
         lake.spark,
-        lambda: lake.clean(dataset).replace(clean_for_storage(raw, dataset, rules)),
+        lambda: lake.replace_clean(dataset, clean_for_storage(raw, dataset, rules)),
         lambda: lake.quarantine(dataset.name).replace(rules[dataset].rejected(raw)),
     )
     return stored.drop(UNIT_ID_TEXT)
@@ -116,7 +116,7 @@ def strict_load_gate(
     def load_if_flawless(dataset: Dataset) -> DataFrame:
         verdict = lake.report(f"load_gate_{dataset.name}").replace(count_failures(raw[dataset], rules[dataset]))
         if verdict.first().published:
-            lake.clean(dataset).replace(clean_for_storage(raw[dataset], dataset, rules))
+            lake.replace_clean(dataset, clean_for_storage(raw[dataset], dataset, rules))
         else:
             log.warning("Dataset %s has values that do not convert and was not loaded", dataset.name)
         return verdict

@@ -56,9 +56,9 @@ def land_raw_zone(spark: SparkSession, data_dir: str, output: str | None = None,
     lake = Lake.at(spark, output)
     downloads = download_folder(lake)
     answered = read_feed(spark, data_dir).where(was_answered())
-    for number, responses in enumerate(split_by_time(answered, "fetched_at", batches), start=1):
+    for span, responses in split_by_time(answered, "fetched_at", batches).items():
         downloads.write_bodies(responses)
-        land_files(downloads, lake, f"responses-{number}")
+        land_files(downloads, lake, f"fetched-{span}")
 
     def profile(dataset: Dataset) -> DataFrame:
         columns = profile_columns(lake.raw(dataset).read().drop(*STORAGE_COLUMNS))

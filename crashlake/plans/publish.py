@@ -9,9 +9,13 @@ from crashlake.datasets import CRASH, STORAGE_COLUMNS, input_path
 from crashlake.lake import Lake
 from crashlake.plans.clean import all_cleaned
 from crashlake.plans.merge import wide_rows
-from crashlake.sources.relational import RelationalStore, configured_store
+from crashlake.sources.relational import RelationalStore, Split, configured_store
 from crashlake.sources.tables import read_parquet
 
+# Crash ids are hexadecimal, so their first digit divides them evenly.
+BY_CRASH_ID = Split(CRASH.record_id, tuple("123456789abcdef"))
+BY_HOUR = Split("crash_hour", range(0, 24, 2))
+
 
 def default_store(spark: SparkSession, output: str | None) -> RelationalStore:
     """The session's JDBC database, or without one, catalog tables in the lake's ``warehouse`` folder."""
@@ -19,15 +23,22 @@ def default_store(spark: SparkSession, output: str | None) -> RelationalStore:
 
 
 def copy_raw(spark: SparkSession, raw_location: str, store: RelationalStore, table: str) -> DataFrame:
-    """Replace a relational table by uncleaned records, without storage columns, and read it back."""
+    """Replace a relational table by uncleaned crashes, without storage columns, and read it back."""
     store.replace(table, read_parquet(spark, raw_location).drop(*STORAGE_COLUMNS))
-    return store.read(table)
+    return store.read(table, BY_CRASH_ID)
+
+
+def publish_lake(lake: Lake, store: RelationalStore) -> None:
+    """Replace the relational tables ``crash``, ``vehicle``, ``people`` and ``wide`` by the lake's."""
+    tables = {dataset.name: rows for dataset, rows in lake.read_clean().items()} | {"wide": lake.wide.read()}
+    for name, rows in tables.items():
+        store.replace(name, rows)
 
 
 def query_report_columns(store: RelationalStore, table: str) -> DataFrame:
     """Ask the store for the columns that the dashboard needs of a published wide table."""
     columns = ", ".join(map(store.sql_column, REPORT_COLUMNS))
-    return store.query(f"SELECT {columns} FROM {store.sql_name(table)}", split_on="crash_hour")
+    return store.query(f"SELECT {columns} FROM {store.sql_name(table)}", BY_HOUR)
 
 
 def copy_raw_to_table(

@@ -26,13 +26,6 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.createNewFile(location)
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a file or folder to a path that is not taken."""
-    file_system, location = _resolve(spark, source)
-    if exists(spark, target) or not file_system.rename(location, _resolve(spark, target)[1]):
-        raise OSError(f"Could not move {source} to {target}")
-
-
 def finished_outputs(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern that Spark has written to the end, in name order."""
     file_system, location = _resolve(spark, f"{pattern}/_SUCCESS")

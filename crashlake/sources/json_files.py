@@ -8,14 +8,15 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashlake.functions.columns import text_schema
 from crashlake.functions.json_arrays import parse_records, record_keys
 from crashlake.functions.numbers import floor_div
 from crashlake.operators.columns import SchemaError
-from crashlake.session import materialize
+from crashlake.session import materialize, small_table
 from crashlake.sources import folders
 
 PAGES_PER_FILE = 32
@@ -67,30 +68,47 @@ class DownloadFolder:
         """Read a dataset's files, of which there may be none."""
         if not folders.exists(self.spark, f"{self.path}/_SUCCESS"):
             raise FileNotFoundError(f"No finished download at {self.path}")
-        files = self.spark.read.schema("value string, dataset string").text(self.path, wholetext=True)
-        return _scan(files.where(F.col("dataset") == dataset), known_columns)
+        folder = f"{self.path}/dataset={dataset}"
+        if folders.exists(self.spark, folder):
+            return scan_json_arrays(self.spark, folder, known_columns)
+        return _scan(small_table(self.spark, [], "file string, body string"), known_columns)
 
 
 def scan_json_arrays(spark: SparkSession, path: str, known_columns: Sequence[str] = ()) -> FileScan:
     """Read a file, folder or glob of JSON arrays, whether written on one line or many."""
-    return _scan(spark.read.text(path, wholetext=True), known_columns)
+    files = spark.read.text(path, wholetext=True)
+    return _scan(files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")), known_columns)
 
 
-def all_columns(keyed: DataFrame, known_columns: Sequence[str]) -> list[str]:
-    """The known columns, followed by any other name that occurs in the arrays of the column ``keys``."""
-    names = keyed.select(F.explode("keys").alias("name")).distinct().take(MAX_COLUMNS + 1)
-    if len(names) > MAX_COLUMNS:
+def inspect_bodies(rows: DataFrame, by: Sequence[str] = (), is_usable: Column | None = None) -> DataFrame:
+    """What one pass over the column ``body`` finds: each ``key`` of its records, and each ``invalid`` row.
+
+    The keys are listed per value of the columns ``by``. A row that fails ``is_usable`` counts as invalid.
+    """
+    keys = record_keys("body") if is_usable is None else F.when(is_usable, record_keys("body"))
+    keyed = rows.select(*by, F.struct("*").alias("row"), keys.alias("keys"))
+    findings = keyed.select(*by, "keys", F.when(F.col("keys").isNull(), F.col("row")).alias("invalid"))
+    return materialize(findings.select(*by, F.explode_outer("keys").alias("key"), "invalid").distinct())
+
+
+def invalid_rows(inspected: DataFrame) -> DataFrame:
+    """The rows that ``inspect_bodies`` found invalid, whole."""
+    return inspected.dropna(subset="invalid").select("invalid.*")
+
+
+def record_schema(inspected: DataFrame, known_columns: Sequence[str]) -> StructType:
+    """The known columns, followed by any other key that ``inspect_bodies`` found, all as text."""
+    found = inspected.select("key").dropna().take(MAX_COLUMNS + 1)
+    if len(found) > MAX_COLUMNS:
         raise SchemaError(f"The records have over {MAX_COLUMNS} different keys, too many for a column each")
-    return [*known_columns, *sorted({row.name for row in names} - set(known_columns))]
+    return text_schema([*known_columns, *sorted({row.key for row in found} - set(known_columns))])
 
 
-def _scan(files: DataFrame, known_columns: Sequence[str]) -> FileScan:
+def _scan(bodies: DataFrame, known_columns: Sequence[str]) -> FileScan:
     """One pass learns each file's keys and validity; the records are then parsed straight into columns."""
-    bodies = files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))
-    keyed = bodies.withColumn("keys", record_keys("body"))
-    inspected = materialize(keyed.withColumn("body", F.when(F.col("keys").isNull(), F.col("body"))))
-    schema = text_schema(all_columns(inspected, known_columns))
+    inspected = inspect_bodies(bodies)
+    schema = record_schema(inspected, known_columns)
     return FileScan(
         records=bodies.select(F.inline(parse_records("body", schema))),
-        invalid=inspected.where(F.col("keys").isNull()).drop("keys"),
+        invalid=invalid_rows(inspected),
     )

@@ -12,6 +12,7 @@ from typing import Protocol
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashlake.functions.json_arrays import count_records, parse_records
 from crashlake.functions.predicates import any_of
@@ -21,7 +22,13 @@ from crashlake.operators.limits import first_rows
 from crashlake.session import materialize
 
 RESPONSE_SCHEMA = (
-    "response_id bigint, dataset string, page_no bigint, fetched_at timestamp_ntz, http_status int, body string"
+    StructType()
+    .add("response_id", "long")
+    .add("dataset", "string")
+    .add("page_no", "long")
+    .add("fetched_at", "timestamp_ntz")
+    .add("http_status", "integer")
+    .add("body", "string")
 )
 HTTP_OK = 200
 DATE_KEY = "crash_date"

@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, field
+from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.functions.columns import quoted
@@ -16,6 +17,17 @@ from crashlake.sources import folders
 JDBC_SETTINGS_PREFIX = "spark.crashlake.jdbc."
 
 
+@dataclass(frozen=True)
+class Split:
+    """How to read in parallel: one connection per range of ``column`` between ascending ``cuts``.
+
+    Nulls and values beyond the cuts are read too, so badly chosen cuts cost only time.
+    """
+
+    column: str
+    cuts: Sequence[int] | Sequence[str]
+
+
 class RelationalStore(Protocol):
     """Named tables that can be replaced and queried."""
 
@@ -28,11 +40,11 @@ class RelationalStore(Protocol):
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make the table hold exactly these rows and columns, whatever it held before."""
 
-    def read(self, table: str) -> DataFrame:
+    def read(self, table: str, split: Split | None = None) -> DataFrame:
         """All rows of the table."""
 
-    def query(self, sql: str, split_on: str | None = None) -> DataFrame:
-        """The result of a query. ``split_on`` names an integer column by which it can be read in parallel."""
+    def query(self, sql: str, split: Split | None = None) -> DataFrame:
+        """The result of a query. Give a ``split`` unless the result is small."""
 
 
 @dataclass(frozen=True)
@@ -57,31 +69,38 @@ class JdbcStore:
         return '"' + name.replace('"', '""') + '"'
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop and recreate the table, and fill it over several connections."""
-        # A shuffle rather than a coalesce: the work before the write must not shrink to the connections.
-        writer = rows.repartition(self.connections).write.format("jdbc").option("batchsize", self.rows_per_trip)
-        writer.options(**self.options).option("dbtable", table).mode("overwrite").save()
+        """Drop and recreate the table, and fill it over several connections.
 
-    def read(self, table: str) -> DataFrame:
+        Each task is one transaction, but a task that is lost just after its commit would be run again. The
+        stored rows are therefore counted, and the write fails rather than leave some of them doubled.
+        """
+        sent = Observation()
+        # A shuffle rather than a coalesce: the work before the write must not shrink to the connections.
+        outgoing = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows"))
+        writer = outgoing.write.option("batchsize", self.rows_per_trip)
+        writer.jdbc(self.options["url"], table, "overwrite", dict(self.options))
+        (stored,) = self.query(f"SELECT COUNT(*) AS stored FROM {table}").first()
+        if stored != sent.get["rows"]:
+            raise RuntimeError(f"Table {table} has {stored} rows where {sent.get['rows']} were sent; publish again")
+
+    def read(self, table: str, split: Split | None = None) -> DataFrame:
         """All rows of the table."""
-        return self._load(table)
-
-    def query(self, sql: str, split_on: str | None = None) -> DataFrame:
-        """The result of a query, read over one connection per range of ``split_on``."""
-        source = f"({sql}) query_result"
-        result = self._load(source)
-        if split_on is None:
-            return result
-        low, high = result.agg(F.min(split_on), F.max(split_on)).first()
-        if low == high:
-            return result
-        return self._load(
-            source, partitionColumn=split_on, lowerBound=low, upperBound=high, numPartitions=self.connections
-        )
-
-    def _load(self, source: str, **partitioning: str | int) -> DataFrame:
-        reader = self.spark.read.format("jdbc").option("fetchsize", self.rows_per_trip)
-        return reader.options(**self.options).options(dbtable=source, **partitioning).load()
+        reader = self.spark.read.option("fetchsize", self.rows_per_trip)
+        ranges = self._ranges(split) if split else None
+        return reader.jdbc(self.options["url"], table, predicates=ranges, properties=dict(self.options))
+
+    def query(self, sql: str, split: Split | None = None) -> DataFrame:
+        """The result of a query that the database runs."""
+        return self.read(f"({sql}) query_result", split)
+
+    def _ranges(self, split: Split) -> list[str]:
+        value = self.sql_column(split.column)
+        cuts = [str(cut) for cut in split.cuts]
+        if isinstance(split.cuts[0], str):
+            # Spark stores text in a type of unbounded length, which not every database can compare.
+            value, cuts = f"CAST({value} AS VARCHAR(255))", ["'" + cut.replace("'", "''") + "'" for cut in cuts]
+        inner = [f"{value} >= {low} AND {value} < {high}" for low, high in pairwise(cuts)]
+        return [f"{value} IS NULL OR {value} < {cuts[0]}", *inner, f"{value} >= {cuts[-1]}"]
 
 
 @dataclass(frozen=True)
@@ -128,12 +147,12 @@ class CatalogStore:
         """Take the table out of the catalog if it is there. Being external, it leaves its files in place."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
 
-    def read(self, table: str) -> DataFrame:
-        """All rows of the table."""
+    def read(self, table: str, split: Split | None = None) -> DataFrame:
+        """All rows of the table. Spark divides the files between tasks by itself, so no ``split`` is needed."""
         return self.spark.table(self.sql_name(table))
 
-    def query(self, sql: str, split_on: str | None = None) -> DataFrame:
-        """The result of a query. Spark runs it in parallel by itself, so ``split_on`` is not needed."""
+    def query(self, sql: str, split: Split | None = None) -> DataFrame:
+        """The result of a query that Spark runs."""
         return self.spark.sql(sql)
 
 

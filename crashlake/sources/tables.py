@@ -14,6 +14,8 @@ from crashlake.sources import folders
 
 log = logging.getLogger(__name__)
 
+_WRITTEN = "_SUCCESS"
+_STARTED_EMPTY = "_STARTED_EMPTY"
 _CHANGES = "_changes"
 _CHANGE = "_change"
 _REMOVED = "_removed"
@@ -40,11 +42,11 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a complete table is stored here."""
-        return self._has("_SUCCESS") or self._has("_STARTED_EMPTY")
+        return self._has(_WRITTEN) or bool(self.changes())
 
     def read(self) -> DataFrame:
         """The current rows. Batches may differ in their columns; the gaps are null."""
-        base = self.spark.read.parquet(self.path) if self._has("_SUCCESS") else None
+        base = self.spark.read.parquet(self.path) if self._has(_WRITTEN) else None
         changes = self.changes()
         if not changes:
             if base is None:
@@ -112,8 +114,8 @@ class Table:
 
     def _next_change(self, label: str) -> str:
         if not folders.exists(self.spark, self.path):
-            folders.touch(self.spark, f"{self.path}/_STARTED_EMPTY")
-        elif not self.exists():
+            folders.touch(self.spark, f"{self.path}/{_STARTED_EMPTY}")
+        elif not (self._has(_WRITTEN) or self._has(_STARTED_EMPTY)):
             raise IncompleteTableError(f"Replace the half-written table at {self.path} before adding to it")
         return f"{self.path}/{_CHANGES}/{_CHANGE}={len(self.changes()) + 1:08d}-{label}"
 

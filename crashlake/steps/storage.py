@@ -12,7 +12,7 @@ from crashlake.operators.profile import profile_columns
 from crashlake.operators.versions import DELIVERY_COLUMNS
 from crashlake.plans.clean import cleaned
 from crashlake.plans.extract import STANDARD_PERIOD, download_folder
-from crashlake.plans.publish import default_store
+from crashlake.plans.publish import BY_CRASH_ID, default_store
 from crashlake.sources.json_files import FileScan
 from crashlake.sources.portal import RecordedPortal, Request, download
 from crashlake.sources.relational import CatalogStore, catalog_at
@@ -65,7 +65,7 @@ def sink_table_replace(spark: SparkSession, data_dir: str, output: str | None =
     """Replace the relational table ``crash`` by the clean crashes."""
     store = default_store(spark, output)
     store.replace(CRASH.name, cleaned(spark, data_dir, CRASH))
-    return store.read(CRASH.name)
+    return store.read(CRASH.name, BY_CRASH_ID)
 
 
 def scan_sql_query(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:

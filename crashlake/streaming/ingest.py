@@ -9,17 +9,17 @@ from pyspark.sql.streaming import StreamingQuery
 from crashlake.datasets import (
     CRASH,
     DATASETS,
+    FEED_TABLE,
     PEOPLE,
     RECORD_NO,
     RESPONSE_ID,
     VEHICLE,
     Dataset,
     by_dataset,
-    read_feed,
     read_raw,
 )
-from crashlake.functions.columns import fingerprint, named_struct, text_schema
-from crashlake.functions.json_arrays import parse_records, record_keys
+from crashlake.functions.columns import fingerprint, named_struct
+from crashlake.functions.json_arrays import parse_records
 from crashlake.lake import UNIT_ID_TEXT, Lake
 from crashlake.operators.columns import keep_columns
 from crashlake.operators.skew import with_key_in
@@ -27,9 +27,9 @@ from crashlake.plans.clean import store_all_clean
 from crashlake.plans.merge import WIDE_COLUMNS, vehicle_crash_pairs, widen
 from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.session import materialize, run_each, run_together
-from crashlake.sources.json_files import all_columns
+from crashlake.sources.json_files import inspect_bodies, invalid_rows, record_schema
 from crashlake.sources.portal import RESPONSE_SCHEMA, was_answered
-from crashlake.streaming.runner import STANDARD_DELIVERIES, backfill, read_inbox, start_stream
+from crashlake.streaming.runner import STANDARD_BATCHES, start_stream, stream_input
 
 
 def land_responses(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -40,13 +40,11 @@ def land_responses(responses: DataFrame, lake: Lake, every: str | None = None) -
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         name = f"stream-{batch_no}"
-        keyed = batch.withColumn("keys", F.when(was_answered(), record_keys("body")))
-        is_bad = F.col("keys").isNull()
-        inspected = materialize(keyed.withColumn("body", F.when(is_bad, F.col("body"))))
+        inspected = inspect_bodies(batch, by=["dataset"], is_usable=was_answered())
 
         def land(dataset: Dataset) -> None:
             of_dataset = F.col("dataset") == dataset.name
-            schema = text_schema(all_columns(inspected.where(of_dataset), dataset.columns))
+            schema = record_schema(inspected.where(of_dataset), dataset.columns)
             records = batch.where(of_dataset & was_answered()).select(
                 F.col("response_id").alias(RESPONSE_ID),
                 F.posexplode(parse_records("body", schema)).alias(RECORD_NO, "record"),
@@ -56,7 +54,7 @@ def land_responses(responses: DataFrame, lake: Lake, every: str | None = None) -
         run_together(
             lake.spark,
             lambda: run_each(lake.spark, land, DATASETS),
-            lambda: lake.quarantine("responses").append(inspected.where(is_bad).drop("keys"), name),
+            lambda: lake.quarantine("responses").append(invalid_rows(inspected), name),
         )
 
     return start_stream(responses, lake, "land_responses", write_batch, every)
@@ -119,45 +117,37 @@ def extend_wide_table(
 
 
 def stream_land_pages(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = STANDARD_DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
 ) -> DataFrame:
     """Land the recorded portal responses as a stream, each exactly once. Returns a line per landed record."""
     lake = Lake.at(spark, output)
-
-    def start() -> StreamingQuery:
-        return land_responses(read_inbox(lake, "responses", RESPONSE_SCHEMA), lake)
+    responses = stream_input(lake, "land_responses", data_dir, FEED_TABLE, RESPONSE_SCHEMA, batches)
+    land_responses(responses, lake).awaitTermination()
 
     def landed(dataset: Dataset) -> DataFrame:
         origin = lake.raw(dataset).read().select(RESPONSE_ID, RECORD_NO, dataset.record_id, "crash_date")
         return origin.toDF("response_id", "record_no", "record_id", "crash_date")
 
-    backfill(lake, {"responses": read_feed(spark, data_dir)}, start, deliveries)
     return by_dataset(spark, landed).select("response_id", "record_no", "dataset", "record_id", "crash_date")
 
 
 def stream_clean_vehicles(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = STANDARD_DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
 ) -> DataFrame:
     """Clean the raw vehicles as a stream, suppressing copies that are delivered again, and return the table."""
     lake = Lake.at(spark, output)
-
-    def start() -> StreamingQuery:
-        return clean_arriving_vehicles(read_inbox(lake, "vehicles", VEHICLE.schema), lake)
-
-    backfill(lake, {"vehicles": read_raw(spark, data_dir, VEHICLE)}, start, deliveries)
+    vehicles = stream_input(lake, "clean_vehicles", data_dir, VEHICLE.table, VEHICLE.schema, batches)
+    clean_arriving_vehicles(vehicles, lake).awaitTermination()
     return lake.clean(VEHICLE).read().drop(UNIT_ID_TEXT)
 
 
 def stream_wide_table(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = STANDARD_DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
 ) -> DataFrame:
     """Store the clean crashes and vehicles, then build the wide table from a stream of the raw people."""
     lake = Lake.at(spark, output)
     clean = store_all_clean({dataset: read_raw(spark, data_dir, dataset) for dataset in (CRASH, VEHICLE)}, lake)
     pairs = lake.state("vehicle_crash_pairs").replace(vehicle_crash_pairs(clean[CRASH], clean[VEHICLE]))
-
-    def start() -> StreamingQuery:
-        return extend_wide_table(read_inbox(lake, "people", PEOPLE.schema), pairs, lake)
-
-    backfill(lake, {"people": read_raw(spark, data_dir, PEOPLE)}, start, deliveries)
+    people = stream_input(lake, "wide_table", data_dir, PEOPLE.table, PEOPLE.schema, batches)
+    extend_wide_table(people, pairs, lake).awaitTermination()
     return keep_columns(lake.wide.read(), WIDE_COLUMNS)

@@ -8,17 +8,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE, Dataset, read_raw, read_updates
+from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE, Dataset, read_raw
+from crashlake.functions.columns import text_schema
 from crashlake.functions.parsing import as_time
 from crashlake.lake import Lake
 from crashlake.operators.skew import SLICE, hot_keys, slice_count
 from crashlake.operators.versions import VERSION
 from crashlake.session import small_table
 from crashlake.sources.tables import Table
-from crashlake.streaming.runner import STANDARD_DELIVERIES, backfill, read_inbox, start_stream
+from crashlake.streaming.runner import STANDARD_BATCHES, start_stream, stream_input
 
 MATCHES = "crash_vehicle_matches"
 
+_MATCH_DETAILS = {CRASH: ("lighting_condition",), VEHICLE: ("crash_unit_id", "unit_type")}
+
 
 def match_crashes_and_vehicles(
     crashes: DataFrame,
@@ -42,8 +45,8 @@ def match_crashes_and_vehicles(
         timed = rows.select(CRASH_ID, as_time("crash_date").alias(time), *details)
         return timed.dropna(subset=[CRASH_ID, time]).dropDuplicates()
 
-    crash_reports = reports(crashes, "crash_time", "lighting_condition")
-    vehicle_reports = reports(vehicles, "vehicle_time", "crash_unit_id", "unit_type")
+    crash_reports = reports(crashes, "crash_time", *_MATCH_DETAILS[CRASH])
+    vehicle_reports = reports(vehicles, "vehicle_time", *_MATCH_DETAILS[VEHICLE])
     matches = (
         crash_reports.withColumn(SLICE, F.explode(F.sequence(F.lit(0), slices - 1)))
         .join(vehicle_reports.withColumn(SLICE, F.pmod(F.hash("*"), slices)), [CRASH_ID, SLICE])
@@ -78,33 +81,27 @@ def follow_updates(updates: DataFrame, dataset: Dataset, lake: Lake, every: str
 
 
 def stream_crash_vehicle_match(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = STANDARD_DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
 ) -> DataFrame:
     """Match the raw crashes and vehicles as two separate streams, and return the stored matches."""
     lake = Lake.at(spark, output)
-    crashes = read_raw(spark, data_dir, CRASH).select(CRASH_ID, "crash_date", "lighting_condition")
-    vehicles = read_raw(spark, data_dir, VEHICLE).select(CRASH_ID, "crash_date", "crash_unit_id", "unit_type")
-    busy_crashes = hot_keys(vehicles, CRASH_ID)
 
-    def start() -> StreamingQuery:
-        arriving_crashes = read_inbox(lake, "match_crashes", CRASH.schema)
-        arriving_vehicles = read_inbox(lake, "match_vehicles", VEHICLE.schema)
-        return match_crashes_and_vehicles(arriving_crashes, arriving_vehicles, lake, busy_crashes)
+    def arriving(dataset: Dataset) -> DataFrame:
+        schema = text_schema([CRASH_ID, "crash_date", *_MATCH_DETAILS[dataset]])
+        return stream_input(lake, MATCHES, data_dir, dataset.table, schema, batches)
 
-    backfill(lake, {"match_crashes": crashes, "match_vehicles": vehicles}, start, deliveries)
+    busy_crashes = hot_keys(read_raw(spark, data_dir, VEHICLE), CRASH_ID)
+    match_crashes_and_vehicles(arriving(CRASH), arriving(VEHICLE), lake, busy_crashes).awaitTermination()
     return lake.report(MATCHES).read()
 
 
 def stream_latest_people(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = STANDARD_DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
 ) -> DataFrame:
     """Follow the person updates as a stream, and return each corrected person's current links and injury."""
     lake = Lake.at(spark, output)
-
-    def start() -> StreamingQuery:
-        return follow_updates(read_inbox(lake, "person_updates", PEOPLE.update_schema), PEOPLE, lake)
-
-    backfill(lake, {"person_updates": read_updates(spark, data_dir, PEOPLE)}, start, deliveries)
+    updates = stream_input(lake, "latest_people", data_dir, PEOPLE.updates_table, PEOPLE.update_schema, batches)
+    follow_updates(updates, PEOPLE, lake).awaitTermination()
     latest = latest_versions(lake, PEOPLE).read()
     return latest.select(
         "person_id", "update_id", "updated_at", CRASH_ID, "vehicle_id", "injury_classification", "update_count"

@@ -1,43 +1,58 @@
 """Starting streams, and feeding them stored tables.
 
-Every stream reads Parquet files that arrive in an inbox folder and keeps its checkpoint in the lake. Spark
-replays the batch that a stop interrupted, so each stream writes a batch in a way that can be repeated:
-appends go under the batch's number, and merges replace by key.
+Every stream keeps its checkpoint in the lake and resumes from there. Spark replays the batch that a stop
+interrupted, so each stream writes a batch in a way that can be repeated: appends go under the batch's number,
+and merges replace by key.
 """
 
 from __future__ import annotations
 
+import math
+import threading
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from crashlake.datasets import input_path
 from crashlake.lake import Lake
-from crashlake.session import run_each
-from crashlake.sources import folders
+from crashlake.operators.columns import keep_columns
+from crashlake.sources.tables import Table, read_parquet
 
-STANDARD_DELIVERIES = 3
+STANDARD_BATCHES = 3
 
+_MIN_ROWS_PER_FILE = 10_000
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_settings_lock = threading.Lock()
 
 
-def inbox(lake: Lake, name: str) -> str:
-    """The folder in which the files for one input of one stream arrive."""
-    return lake.folder("inbox", name)
+def stream_input(lake: Lake, stream: str, data_dir: str, table: str, schema: StructType, batches: int) -> DataFrame:
+    """An input table as the source of a stream, which catches up on it in about this many batches.
 
+    A folder of enough files is read where it lies, and files that arrive there later are picked up too.
+    Anything else is first copied into the lake as several files, because Spark never divides a file between
+    batches.
+    """
+    spark, path = lake.spark, input_path(data_dir, table)
+
+    def count_files(folder: str) -> int:
+        return len(spark.read.schema(schema).parquet(folder).inputFiles())
 
-def read_inbox(lake: Lake, name: str, schema: StructType | str) -> DataFrame:
-    """The rows of the files that arrive in an inbox or any folder below it, as a stream."""
-    return lake.spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(inbox(lake, name))
+    if Table(spark, path).changes() or count_files(path) < max(batches, 2):
+        copy = Table(spark, lake.folder("inbox", stream, table))
+        if not copy.exists():
+            _write_in_pieces(keep_columns(read_parquet(spark, path), schema.names), copy.path, batches)
+        path = copy.path
+    files_per_batch = math.ceil(count_files(path) / batches)
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
 
 
 def start_stream(
     rows: DataFrame,
     lake: Lake,
-    name: str,
+    stream: str,
     write_batch: Callable[[DataFrame, int], None],
     every: str | None,
     output_mode: str = "append",
@@ -49,51 +64,30 @@ def start_stream(
         # Reports come months late and none may be dropped, so state has no expiry and belongs on disk.
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
         # Each partition opens its own stores in every batch, and adaptive execution cannot merge them.
         "spark.sql.shuffle.partitions": str(lake.spark.sparkContext.defaultParallelism),
     }
     with _unless_set(lake.spark, defaults):
-        return writer.option("checkpointLocation", lake.folder("checkpoints", name)).start()
+        return writer.option("checkpointLocation", lake.folder("checkpoints", stream)).start()
 
 
-def backfill(lake: Lake, tables: Mapping[str, DataFrame], start: Callable[[], StreamingQuery], deliveries: int) -> None:
-    """Feed stored tables through a stream, by inbox name, in several deliveries: deliver, catch up, stop.
-
-    Every delivery after the first thus resumes from the checkpoint. A backfill that was stopped goes on with
-    the deliveries that it had not yet made.
-    """
-    spark = lake.spark
-
-    def outbox(name: str) -> str:
-        return lake.folder("outbox", name)
-
-    def pack(name: str) -> None:
-        folders.touch(spark, f"{inbox(lake, name)}/_OPEN")
-        if not folders.exists(spark, f"{outbox(name)}/_SUCCESS"):
-            parcels = tables[name].withColumn("_delivery", F.monotonically_increasing_id() % deliveries)
-            writer = parcels.write.partitionBy("_delivery").option("partitionOverwriteMode", "static")
-            writer.mode("overwrite").parquet(outbox(name))
-
-    run_each(spark, pack, tables)
-    for delivery in range(deliveries):
-        for name in tables:
-            parcel = f"{outbox(name)}/_delivery={delivery}"
-            if folders.exists(spark, parcel):
-                folders.move(spark, parcel, f"{inbox(lake, name)}/backfill-{delivery}")
-            elif delivery == 0:
-                # Even an empty table makes one batch, so that the stream's tables come to exist.
-                tables[name].limit(0).write.mode("ignore").parquet(f"{inbox(lake, name)}/backfill-0")
-        start().awaitTermination()
+def _write_in_pieces(rows: DataFrame, path: str, batches: int) -> None:
+    total = rows.count()
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    files = batches * max(1, min(cores, total // (batches * _MIN_ROWS_PER_FILE)))
+    rows.write.option("maxRecordsPerFile", math.ceil(total / files)).mode("overwrite").parquet(path)
 
 
 @contextmanager
 def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
     """Apply settings that the session leaves open. A stream copies them when it starts."""
-    unset = [name for name in defaults if spark.conf.get(name, None) is None]
-    for name in unset:
-        spark.conf.set(name, defaults[name])
-    try:
-        yield
-    finally:
+    with _settings_lock:
+        unset = [name for name in defaults if spark.conf.get(name, None) is None]
         for name in unset:
-            spark.conf.unset(name)
+            spark.conf.set(name, defaults[name])
+        try:
+            yield
+        finally:
+            for name in unset:
+                spark.conf.unset(name)

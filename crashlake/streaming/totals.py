@@ -10,7 +10,8 @@ from crashlake.analysis.timing import crash_totals
 from crashlake.dashboard.charts import ALL_CHARTS
 from crashlake.dashboard.refresh import CELL_KEY, chart_cells, chart_columns, with_zero_cells
 from crashlake.dashboard.wide_source import count_pairs, count_people
-from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE, read_raw
+from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE
+from crashlake.functions.columns import text_schema
 from crashlake.functions.parsing import as_time, as_year_month
 from crashlake.functions.times import start_of_hour
 from crashlake.lake import Lake
@@ -19,7 +20,7 @@ from crashlake.plans.clean import cleaned
 from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.sources.tables import Table
 from crashlake.streaming.ingest import pairs_of
-from crashlake.streaming.runner import STANDARD_DELIVERIES, backfill, read_inbox, start_stream
+from crashlake.streaming.runner import STANDARD_BATCHES, start_stream, stream_input
 
 HOUR_KEY = ("hour_start", "lighting_condition")
 
@@ -79,29 +80,23 @@ def track_dashboard(
 
 
 def stream_hourly_injuries(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = STANDARD_DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
 ) -> DataFrame:
     """Count crashes and injuries per hour and lighting from a stream of the raw crashes, and return the table."""
     lake = Lake.at(spark, output)
-    crashes = read_raw(spark, data_dir, CRASH).select("crash_date", *_HOURLY_DETAILS)
-
-    def start() -> StreamingQuery:
-        return track_hourly_injuries(read_inbox(lake, "hourly_crashes", CRASH.schema), lake)
-
-    backfill(lake, {"hourly_crashes": crashes}, start, deliveries)
+    schema = text_schema(["crash_date", *_HOURLY_DETAILS])
+    crashes = stream_input(lake, "hourly_injuries", data_dir, CRASH.table, schema, batches)
+    track_hourly_injuries(crashes, lake).awaitTermination()
     return hourly_injuries(lake).read()
 
 
 def stream_dashboard(
-    spark: SparkSession, data_dir: str, output: str | None = None, deliveries: int = STANDARD_DELIVERIES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
 ) -> DataFrame:
     """Keep all thirteen charts current over a stream of the raw people, and return the final chart data."""
     lake = Lake.at(spark, output)
     crashes, vehicles = cleaned(spark, data_dir, CRASH), cleaned(spark, data_dir, VEHICLE)
     pair_counts = lake.state("chart_pairs").replace(count_pairs(crashes, vehicles, chart_columns(ALL_CHARTS)))
-
-    def start() -> StreamingQuery:
-        return track_dashboard(read_inbox(lake, "dashboard_people", PEOPLE.schema), pair_counts, lake)
-
-    backfill(lake, {"dashboard_people": read_raw(spark, data_dir, PEOPLE)}, start, deliveries)
+    people = stream_input(lake, "dashboard", data_dir, PEOPLE.table, PEOPLE.schema, batches)
+    track_dashboard(people, pair_counts, lake).awaitTermination()
     return lake.report("dashboard").read()
