@@ -139,4 +139,6 @@ def _publish(spark: SparkSession, parsed: argparse.Namespace) -> None:
 
 def _fold(spark: SparkSession, parsed: argparse.Namespace) -> None:
     """Fold a table's appended and merged batches into plain Parquet files. Let its stream catch up and stop first."""
-    Table(spark, parsed.table.rstrip("/"), tuple(parsed.key)).rewrite()
+    table = Table(spark, parsed.table.rstrip("/"), tuple(parsed.key))
+    if table.changes() or not table.exists():
+        table.rewrite()

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from crashlake.datasets import CRASH, DATASETS, PEOPLE, VEHICLE, Dataset, Frames, read_all_raw, read_updates
 from crashlake.lake import UNIT_ID_TEXT, Lake, clean_key
 from crashlake.operators.columns import keep_columns, union_all
-from crashlake.operators.skew import with_key_in
+from crashlake.operators.skew import salted_join, with_key_in
 from crashlake.operators.versions import DELIVERY_COLUMNS, VERSION, newest_versions, overlay, unapplied_versions
 from crashlake.plans.clean import clean_for_storage
 from crashlake.plans.merge import WIDE_COLUMNS, load_wide_table, wide_rows
@@ -57,7 +57,8 @@ def apply_corrections(updates: Frames, lake: Lake, rules: Rules = STANDARD_RULES
     corrections = run_each(lake.spark, lambda each: _Correction(updates[each], each, lake, rules), DATASETS)
     crashes, vehicles, people = corrections[CRASH], corrections[VEHICLE], corrections[PEOPLE]
 
-    occupants = with_key_in(people.old_rows, _changed_vehicle_ids(crashes, vehicles), "vehicle_id")
+    seats = people.old_rows.select(people.key, "vehicle_id")
+    occupants = salted_join(seats, _changed_vehicle_ids(crashes, vehicles), "vehicle_id", "left_semi")
     # Wide rows are replaced by person id, and the repeats of one id may name different vehicles.
     affected = materialize(people.applied_to(with_key_in(people.old_rows, occupants, people.key)))
     their_vehicles = materialize(with_key_in(vehicles.applied_to(vehicles.old_rows), affected, "vehicle_id"))

@@ -83,7 +83,8 @@ Frames = dict[Dataset, DataFrame]
 RESPONSE_ID = "_response_id"
 RECORD_NO = "_record_no"
 COPIES = "_copies"
-STORAGE_COLUMNS = ("_id", RESPONSE_ID, RECORD_NO, COPIES)
+LANDING_COLUMNS = (RESPONSE_ID, RECORD_NO, COPIES)
+STORAGE_COLUMNS = ("_id", *LANDING_COLUMNS)
 
 # The values of injury_classification.
 NOT_INJURED = "NO INJURY"

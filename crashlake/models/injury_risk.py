@@ -28,7 +28,7 @@ TEXT_FEATURES = (
 )
 FEATURES = [*NUMERIC_FEATURES, *TEXT_FEATURES]
 
-_HASHED_DIMENSIONS = 2**14
+_HASHED_DIMENSIONS = 2**16
 # The precision of the normal prior on each coefficient. It weighs less the more crashes there are.
 _PRIOR_PRECISION = 10.0
 _RISK_BANDS = 10_000

@@ -18,6 +18,8 @@ Centre = tuple[float, float]
 
 _ZONE_SCHEMA = "zone_no int, zone_latitude double, zone_longitude double"
 _MAX_ITERATIONS = 40
+# A few far-off positions can use up the steps that choose the first centres, which leaves zones empty.
+_SEEDING_STEPS = (3, 10, 30)
 
 
 def crash_points(crashes: DataFrame) -> DataFrame:
@@ -32,8 +34,12 @@ def fit_centres(points: DataFrame, zones: int, seed: int) -> list[Centre]:
     few = weighted.take(zones + 1)
     if len(few) <= zones:
         return sorted((point.lat, point.lon) for point in few)
-    k_means = KMeans(k=zones, weightCol="count", seed=seed, maxIter=_MAX_ITERATIONS, tol=0.0)
-    model = k_means.fit(weighted.withColumn("features", array_to_vector(F.array("lat", "lon"))))
+    vectors = weighted.withColumn("features", array_to_vector(F.array("lat", "lon")))
+    for steps in _SEEDING_STEPS:
+        k_means = KMeans(k=zones, weightCol="count", seed=seed, initSteps=steps, maxIter=_MAX_ITERATIONS, tol=0.0)
+        model = k_means.fit(vectors)
+        if all(model.summary.clusterSizes):
+            break
     return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
 

@@ -44,8 +44,10 @@ def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
     def lot(end: str) -> Column:
         return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
 
-    ends = edges.select(F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot"))
-    return ends.groupBy("node").agg(F.min("lot")["node"].alias("target"))
+    ends = edges.select("a", F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot"))
+    # A leaf joins the lesser end of its one edge instead, which folds a star around its least node at once.
+    target = F.when(F.count("*") == 1, F.min("a")).otherwise(F.min("lot")["node"])
+    return ends.groupBy("node").agg(target.alias("target"))
 
 
 def _relabelled(edges: DataFrame, merged: DataFrame) -> DataFrame:

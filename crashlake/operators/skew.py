@@ -58,8 +58,10 @@ def salted_join(
 ) -> DataFrame:
     """An equi-join that spreads each hot key of ``large`` over many tasks.
 
-    A hot key's rows go to slices by a hash of their content, which a retried task repeats exactly, and only
-    that key's rows of ``other`` are copied to every slice. Null keys match nothing and are spread likewise.
+    A hot key's rows go to slices, and only that key's rows of ``other`` are copied to every slice. Null keys
+    match nothing and are spread likewise. The slice follows from a row's first column and its input partition:
+    that divides even exact copies, and unlike a random salt it is the same when a task is retried.
+
     Columns come as in ``large``, then ``other``; the key comes twice only if ``other_key`` names it apart.
     """
     if other_key:
@@ -68,7 +70,7 @@ def salted_join(
     on = [key]
     if slices:
         count = slice_count(key, slices)
-        large = large.withColumn(SLICE, F.when(count > 1, F.pmod(F.hash("*"), count)).otherwise(0))
+        large = large.withColumn(SLICE, F.pmod(F.hash(large[0], F.spark_partition_id()), count))
         other = other.where(column(key).isNotNull()).withColumn(SLICE, F.explode(F.sequence(F.lit(0), count - 1)))
         on.append(SLICE)
     apart = {name: f"_other_{name}" for name in on}

@@ -240,6 +240,8 @@ FROM (
 )
 """
 
+ETL_APPEND = f"SELECT table_name, row_count FROM ({ETL_RERUN_APPEND}) WHERE run_no = 1"
+
 ETL_RESTART_AFTER_STOP = f"""
 SELECT person_id, vehicle_id, crash_unit_id, crash_record_id_cv, injuries_total FROM ({wide_of()})
 """

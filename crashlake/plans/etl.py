@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -46,7 +47,7 @@ def append_load(
 
     Calling it again with the same ``run`` name resumes that run: finished stages are skipped, an unfinished
     one starts over, and no raw row is landed twice. With ``keep_wide_table``, the wide table is built only if
-    no complete one exists.
+    no complete one exists. The merge is a single plan, so there are never staging tables to drop.
     """
     spark = lake.spark
 
@@ -91,12 +92,25 @@ def etl_end_to_end(
     return keep_columns(full_load(portal, period, Lake.at(spark, output)), WIDE_COLUMNS)
 
 
-def etl_rerun_append(spark: SparkSession, data_dir: str, output: str | None = None, runs: int = 2) -> DataFrame:
-    """Show what loading the same records again does when raw rows are appended and the wide table is kept.
+def etl_append(
+    spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None, rules: Rules = STANDARD_RULES
+) -> DataFrame:
+    """Add raw tables to a lake, rebuild its clean and wide tables, and return the size of every table.
 
-    Returns every table's size after each run: the raw and clean tables grow, and the wide table goes stale.
+    Giving the name of a stopped ``run`` resumes it. A new run is named after the current time.
     """
     lake = Lake.at(spark, output)
+    append_load(read_all_raw(spark, data_dir), lake, run or f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", rules)
+    return table_sizes(lake)
+
+
+def etl_rerun_append(spark: SparkSession, data_dir: str, runs: int = 2) -> DataFrame:
+    """Show what loading the same records again does when raw rows are appended and the wide table is kept.
+
+    Starts from a new, empty lake, and returns every table's size after each run: the raw and clean tables
+    grow, and the wide table goes stale.
+    """
+    lake = Lake.at(spark)
     raw = read_all_raw(spark, data_dir)
     sizes = lake.report("table_sizes")
     for run_no in range(1, runs + 1):

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.datasets import CRASH, DATASETS, Dataset, by_dataset, read_feed, read_raw
@@ -49,11 +49,9 @@ def extract(portal: Portal, lake: Lake, period: Period = STANDARD_PERIOD, limit:
 
 def report_missing_pages(pages: DataFrame, lake: Lake) -> None:
     """Store the list of pages to fetch again, and warn if it is not empty."""
-    written = Observation()
     report = lake.report("missing_pages")
-    report.replace(missing_pages(pages).observe(written, F.count("*").alias("pages")))
-    if written.get["pages"]:
-        log.warning("%d pages have no good response; see %s", written.get["pages"], report.path)
+    if missing := report.replace(missing_pages(pages)).count():
+        log.warning("%d pages have no good response; see %s", missing, report.path)
 
 
 def describe_records(records: DataFrame) -> DataFrame:

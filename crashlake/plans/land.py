@@ -2,10 +2,21 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.datasets import COPIES, DATASETS, STORAGE_COLUMNS, Dataset, by_dataset, read_feed, read_raw
+from crashlake.datasets import (
+    COPIES,
+    DATASETS,
+    LANDING_COLUMNS,
+    STORAGE_COLUMNS,
+    Dataset,
+    by_dataset,
+    read_feed,
+    read_raw,
+)
 from crashlake.functions.columns import quoted
 from crashlake.lake import Lake
 from crashlake.operators.profile import profile_columns
@@ -15,6 +26,8 @@ from crashlake.session import run_each, run_together
 from crashlake.sources.json_files import DownloadFolder
 from crashlake.sources.portal import was_answered
 
+log = logging.getLogger(__name__)
+
 
 def land_files(downloads: DownloadFolder, lake: Lake, batch: str) -> None:
     """Stage each dataset's downloaded files as Parquet and append them to the raw zone as ``batch``.
@@ -23,12 +36,17 @@ def land_files(downloads: DownloadFolder, lake: Lake, batch: str) -> None:
     file that is not valid is set aside whole, in the quarantine ``<dataset>_files``.
     """
 
+    def set_aside(invalid: DataFrame, dataset: Dataset) -> None:
+        quarantine = lake.quarantine(f"{dataset.name}_files")
+        if files := quarantine.append(invalid, batch).count():
+            log.warning("%d files of batch %s are not valid; see %s", files, batch, quarantine.path)
+
     def land(dataset: Dataset) -> None:
         files = downloads.scan(dataset.name, dataset.columns)
         run_together(
             lake.spark,
             lambda: lake.raw(dataset).append(lake.staging(dataset).replace(files.records), batch),
-            lambda: lake.quarantine(f"{dataset.name}_files").append(files.invalid, batch),
+            lambda: set_aside(files.invalid, dataset),
         )
 
     run_each(lake.spark, land, DATASETS)
@@ -61,7 +79,7 @@ def land_raw_zone(spark: SparkSession, data_dir: str, output: str | None = None,
         land_files(downloads, lake, f"fetched-{span}")
 
     def profile(dataset: Dataset) -> DataFrame:
-        columns = profile_columns(lake.raw(dataset).read().drop(*STORAGE_COLUMNS))
+        columns = profile_columns(lake.raw(dataset).read().drop(*LANDING_COLUMNS))
         return columns.where(F.col("filled_count") > 0).drop("empty_count")
 
     return by_dataset(spark, profile)

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Callable, Iterable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from functools import partial
 from typing import TypeVar
 
@@ -23,6 +24,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Many jobs share their scans and cleaning. Keeping the generated classes keeps them compiled.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes building a plan five times slower.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
@@ -55,12 +58,19 @@ def materialize(rows: DataFrame) -> DataFrame:
     Parquet rather than a plain checkpoint, so that later steps prune columns and plan their joins from the
     true size. The files go when the application ends.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, f"{shared_folder(spark)}/scratch")
+    folder = _scratch_folder(rows.sparkSession)
     folder.remove_at_exit()
-    path = f"{folder.path}/rows"
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, folder)
+
+
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like ``materialize``, for applications that never end: the files go when the block is left."""
+    folder = _scratch_folder(rows.sparkSession)
+    try:
+        yield _stored(rows, folder)
+    finally:
+        folder.remove()
 
 
 def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: str) -> DataFrame:
@@ -81,3 +91,13 @@ def run_each(spark: SparkSession, job: Callable[[Item], Result], items: Iterable
     """Run ``job`` for all items at once and return its results by item."""
     items = list(items)
     return dict(zip(items, run_together(spark, *(partial(job, item) for item in items)), strict=True))
+
+
+def _scratch_folder(spark: SparkSession) -> OwnFolder:
+    return OwnFolder(spark, f"{shared_folder(spark)}/scratch")
+
+
+def _stored(rows: DataFrame, folder: OwnFolder) -> DataFrame:
+    path = f"{folder.path}/rows"
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

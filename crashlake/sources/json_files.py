@@ -88,7 +88,7 @@ def inspect_bodies(rows: DataFrame, by: Sequence[str] = (), is_usable: Column |
     keys = record_keys("body") if is_usable is None else F.when(is_usable, record_keys("body"))
     keyed = rows.select(*by, F.struct("*").alias("row"), keys.alias("keys"))
     findings = keyed.select(*by, "keys", F.when(F.col("keys").isNull(), F.col("row")).alias("invalid"))
-    return materialize(findings.select(*by, F.explode_outer("keys").alias("key"), "invalid").distinct())
+    return findings.select(*by, F.explode_outer("keys").alias("key"), "invalid").distinct()
 
 
 def invalid_rows(inspected: DataFrame) -> DataFrame:
@@ -106,7 +106,7 @@ def record_schema(inspected: DataFrame, known_columns: Sequence[str]) -> StructT
 
 def _scan(bodies: DataFrame, known_columns: Sequence[str]) -> FileScan:
     """One pass learns each file's keys and validity; the records are then parsed straight into columns."""
-    inspected = inspect_bodies(bodies)
+    inspected = materialize(inspect_bodies(bodies))
     schema = record_schema(inspected, known_columns)
     return FileScan(
         records=bodies.select(F.inline(parse_records("body", schema))),

@@ -8,10 +8,10 @@ from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 from crashlake.functions.columns import quoted
+from crashlake.session import materialized
 from crashlake.sources import folders
 
 JDBC_SETTINGS_PREFIX = "spark.crashlake.jdbc."
@@ -74,14 +74,14 @@ class JdbcStore:
         Each task is one transaction, but a task that is lost just after its commit would be run again. The
         stored rows are therefore counted, and the write fails rather than leave some of them doubled.
         """
-        sent = Observation()
-        # A shuffle rather than a coalesce: the work before the write must not shrink to the connections.
-        outgoing = rows.repartition(self.connections).observe(sent, F.count("*").alias("rows"))
-        writer = outgoing.write.option("batchsize", self.rows_per_trip)
-        writer.jdbc(self.options["url"], table, "overwrite", dict(self.options))
-        (stored,) = self.query(f"SELECT COUNT(*) AS stored FROM {table}").first()
-        if stored != sent.get["rows"]:
-            raise RuntimeError(f"Table {table} has {stored} rows where {sent.get['rows']} were sent; publish again")
+        # Computed first, so that the work before the write does not shrink to the number of connections.
+        with materialized(rows) as outgoing:
+            writer = outgoing.coalesce(self.connections).write.option("batchsize", self.rows_per_trip)
+            writer.jdbc(self.options["url"], table, "overwrite", dict(self.options))
+            sent = outgoing.count()
+        (stored,) = self.query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()
+        if stored != sent:
+            raise RuntimeError(f"Table {table} has {stored} rows where {sent} were sent; publish it again")
 
     def read(self, table: str, split: Split | None = None) -> DataFrame:
         """All rows of the table."""

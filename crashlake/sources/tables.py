@@ -9,6 +9,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashlake.sources import folders
 
@@ -52,8 +53,7 @@ class Table:
             if base is None:
                 raise IncompleteTableError(f"No complete table at {self.path}")
             return base
-        changed = self.spark.read.options(basePath=f"{self.path}/{_CHANGES}", mergeSchema=True).parquet(*changes)
-        rows = changed
+        rows = changed = self._read_changes(changes)
         if base is not None:
             rows = base.withColumn(_CHANGE, F.lit("")).unionByName(changed, allowMissingColumns=True)
         if _REMOVED in changed.columns:
@@ -119,6 +119,13 @@ class Table:
             raise IncompleteTableError(f"Replace the half-written table at {self.path} before adding to it")
         return f"{self.path}/{_CHANGES}/{_CHANGE}={len(self.changes()) + 1:08d}-{label}"
 
+    def _read_changes(self, changes: list[str]) -> DataFrame:
+        # The files of one write share their schema, so one footer of each tells all columns.
+        first_files = (f"{change}/part-00000-*" for change in changes)
+        columns = self.spark.read.parquet(*first_files, mergeSchema=True).schema
+        reader = self.spark.read.schema(StructType([*columns]).add(_CHANGE, "string"))
+        return reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*changes)
+
     def _without_replaced(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
         self._require_key()
         last_merge = merged.groupBy(*self.key).agg(F.max(_CHANGE).alias(_CHANGE))

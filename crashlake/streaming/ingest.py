@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,10 +28,10 @@ from crashlake.operators.skew import with_key_in
 from crashlake.plans.clean import store_all_clean
 from crashlake.plans.merge import WIDE_COLUMNS, vehicle_crash_pairs, widen
 from crashlake.plans.rules import STANDARD_RULES, Rules
-from crashlake.session import materialize, run_each, run_together
+from crashlake.session import materialized, run_together
 from crashlake.sources.json_files import inspect_bodies, invalid_rows, record_schema
 from crashlake.sources.portal import RESPONSE_SCHEMA, was_answered
-from crashlake.streaming.runner import STANDARD_BATCHES, start_stream, stream_input
+from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input
 
 
 def land_responses(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -38,24 +40,23 @@ def land_responses(responses: DataFrame, lake: Lake, every: str | None = None) -
     The other responses go to the quarantine ``responses``.
     """
 
+    def land(batch: DataFrame, inspected: DataFrame, name: str, dataset: Dataset) -> None:
+        of_dataset = F.col("dataset") == dataset.name
+        schema = record_schema(inspected.where(of_dataset), dataset.columns)
+        records = batch.where(of_dataset & was_answered()).select(
+            F.col("response_id").alias(RESPONSE_ID),
+            F.posexplode(parse_records("body", schema)).alias(RECORD_NO, "record"),
+        )
+        lake.raw(dataset).append(records.select("record.*", RESPONSE_ID, RECORD_NO), name)
+
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        name = f"stream-{batch_no}"
-        inspected = inspect_bodies(batch, by=["dataset"], is_usable=was_answered())
-
-        def land(dataset: Dataset) -> None:
-            of_dataset = F.col("dataset") == dataset.name
-            schema = record_schema(inspected.where(of_dataset), dataset.columns)
-            records = batch.where(of_dataset & was_answered()).select(
-                F.col("response_id").alias(RESPONSE_ID),
-                F.posexplode(parse_records("body", schema)).alias(RECORD_NO, "record"),
+        name = batch_name(batch_no)
+        with materialized(inspect_bodies(batch, by=["dataset"], is_usable=was_answered())) as inspected:
+            run_together(
+                lake.spark,
+                *(partial(land, batch, inspected, name, dataset) for dataset in DATASETS),
+                lambda: lake.quarantine("responses").append(invalid_rows(inspected), name),
             )
-            lake.raw(dataset).append(records.select("record.*", RESPONSE_ID, RECORD_NO), name)
-
-        run_together(
-            lake.spark,
-            lambda: run_each(lake.spark, land, DATASETS),
-            lambda: lake.quarantine("responses").append(invalid_rows(inspected), name),
-        )
 
     return start_stream(responses, lake, "land_responses", write_batch, every)
 
@@ -78,15 +79,15 @@ def clean_arriving_vehicles(
     first_seen = sorted_out.withColumn("variant", fingerprint(["clean", "rejected"])).dropDuplicates(["variant"])
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        name = f"stream-{batch_no}"
-        batch = materialize(batch.drop("variant"))
-        clean = batch.where(F.col("rejected").isNull()).select("clean.*", UNIT_ID_TEXT)
-        rejected = batch.dropna(subset="rejected").select(F.from_json("rejected", vehicles.schema).alias("raw"))
-        run_together(
-            lake.spark,
-            lambda: lake.clean(VEHICLE).append(clean, name),
-            lambda: lake.quarantine(VEHICLE.name).append(cleaning.rejected(rejected.select("raw.*")), name),
-        )
+        name = batch_name(batch_no)
+        with materialized(batch.drop("variant")) as new_rows:
+            clean = new_rows.dropna(subset="clean").select("clean.*", UNIT_ID_TEXT)
+            raw = new_rows.dropna(subset="rejected").select(F.from_json("rejected", vehicles.schema).alias("raw"))
+            run_together(
+                lake.spark,
+                lambda: lake.clean(VEHICLE).append(clean, name),
+                lambda: lake.quarantine(VEHICLE.name).append(cleaning.rejected(raw.select("raw.*")), name),
+            )
 
     return start_stream(first_seen, lake, "clean_vehicles", write_batch, every)
 
@@ -105,7 +106,7 @@ def extend_wide_table(
     """Clean arriving people, match them with stored ``vehicle_crash_pairs`` and append them to the wide table."""
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        name = f"stream-{batch_no}"
+        name = batch_name(batch_no)
         clean = lake.clean(PEOPLE).append(rules[PEOPLE].clean(batch), name)
         run_together(
             lake.spark,

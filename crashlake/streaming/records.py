@@ -16,7 +16,7 @@ from crashlake.operators.skew import SLICE, hot_keys, slice_count
 from crashlake.operators.versions import VERSION
 from crashlake.session import small_table
 from crashlake.sources.tables import Table
-from crashlake.streaming.runner import STANDARD_BATCHES, start_stream, stream_input
+from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input
 
 MATCHES = "crash_vehicle_matches"
 
@@ -55,7 +55,7 @@ def match_crashes_and_vehicles(
     )
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        lake.report(MATCHES).append(batch, f"stream-{batch_no}")
+        lake.report(MATCHES).append(batch, batch_name(batch_no))
 
     return start_stream(matches, lake, MATCHES, write_batch, every)
 

@@ -72,6 +72,11 @@ def start_stream(
         return writer.option("checkpointLocation", lake.folder("checkpoints", stream)).start()
 
 
+def batch_name(batch_no: int) -> str:
+    """The name under which a stream appends a batch, so that a replay takes the first attempt's place."""
+    return f"stream-{batch_no}"
+
+
 def _write_in_pieces(rows: DataFrame, path: str, batches: int) -> None:
     total = rows.count()
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -20,7 +20,7 @@ from crashlake.plans.clean import cleaned
 from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.sources.tables import Table
 from crashlake.streaming.ingest import pairs_of
-from crashlake.streaming.runner import STANDARD_BATCHES, start_stream, stream_input
+from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input
 
 HOUR_KEY = ("hour_start", "lighting_condition")
 
@@ -47,7 +47,7 @@ def track_hourly_injuries(crashes: DataFrame, lake: Lake, every: str | None = No
     )
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        logged = log.append(batch.sortWithinPartitions("hour_start"), f"stream-{batch_no}")
+        logged = log.append(batch.sortWithinPartitions("hour_start"), batch_name(batch_no))
         months = [row.year_month for row in logged.select("year_month").distinct().collect()]
         touched = with_key_in(log.read().where(F.col("year_month").isin(months)), logged, "hour_start")
         hourly_injuries(lake).merge(crash_totals(touched, *HOUR_KEY))

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import json
+import re
 from datetime import datetime
+from pathlib import Path
 
 import pytest
 
 from crashlake import cli
 from crashlake.datasets import PEOPLE
 from crashlake.functions.times import Period
+from crashlake.jobs import all_jobs
 from crashlake.sources.portal import RecordedPortal
 from crashlake.sources.relational import catalog_at
 from tests.support.compare import rows_of
@@ -28,6 +31,11 @@ def test_help_lists_every_job_with_its_purpose(capsys):
     assert "Injuries per hour of the day" in capsys.readouterr().out
 
 
+def test_the_documentation_lists_every_job():
+    listing = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text("utf-8")
+    assert set(re.findall(r"^\| `(\w+)`", listing, re.MULTILINE)) == all_jobs().keys()
+
+
 def test_periods_are_years_or_ranges():
     assert cli.period("2022") == Period.year(2022)
     assert cli.period("2023-01-01..2023-02-01T12:00:00") == Period(datetime(2023, 1, 1), datetime(2023, 2, 1, 12))

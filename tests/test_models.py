@@ -14,6 +14,7 @@ from crashlake.analysis.duckdb_sql import LOCATED_CRASHES, totals_by
 from crashlake.datasets import CRASH, PEOPLE, read_raw
 from crashlake.functions.duckdb_sql import integer, number, time
 from crashlake.models import forecast, injury_odds, injury_risk, segments, vehicle_type, zones
+from crashlake.session import small_table
 from tests.support.compare import rows_of, run_sql
 from tests.support.tables import crash, frame, person, vehicle, write_tables
 
@@ -172,6 +173,14 @@ def test_zones_are_converged_and_tighter_than_a_grid(lake, large_sample):
     assert distances.min(axis=1).sum() <= spread_within([pd.cut(zoned.lat, 4), pd.cut(zoned.lon, 5)])
 
 
+def test_far_off_positions_leave_no_zone_unused(spark):
+    cluster = [(f"c{n}", 10 + n % 17 * 1e-9, 10 + n // 17 * 1e-9) for n in range(300)]
+    far_off = [(f"far {power}", 10 + 10.0**power, 10.0) for power in (-5, -3, -1, 1)]
+    points = small_table(spark, cluster + far_off, "crash_record_id string, lat double, lon double")
+    zoned = zones.assign_zones(points, zones.fit_centres(points, 20, seed=1))
+    assert zoned.select("zone_no").distinct().count() == 20
+
+
 def test_segments_recover_planted_profiles(lake, tmp_path):
     wintry = {"weather_condition": "SNOW", "roadway_surface_cond": "ICE", "posted_speed_limit": "55", "crash_hour": "2"}
     urban = {"weather_condition": "clear ", "first_crash_type": "PEDESTRIAN", "injuries_total": "1", "crash_hour": "12"}

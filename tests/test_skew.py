@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from crashlake.operators import components
 from crashlake.operators.sequences import Sequences
 from crashlake.operators.skew import ROWS_PER_SLICE_SETTING, aggregate_for_join, hot_keys, salted_join
-from crashlake.session import small_table
+from crashlake.session import materialize, small_table
 from tests.support.compare import in_order, rows_of
 from tests.support.plans import largest_partition_share, plan_of
 
@@ -25,6 +25,7 @@ def cluster(spark):
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "16",
         "spark.sql.adaptive.coalescePartitions.enabled": "false",
+        "spark.sql.files.minPartitionNum": "24",
         ROWS_PER_SLICE_SETTING: "100",
     }
     for name, value in settings.items():
@@ -44,7 +45,7 @@ def test_hot_keys_are_the_heavy_ones_including_null(cluster):
     assert all(count == pytest.approx(30, abs=4) for count in slices.values())
 
 
-@pytest.mark.parametrize("how", ["inner", "left"])
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi"])
 def test_a_salted_join_gives_the_plain_result_from_balanced_tasks(cluster, how):
     large = skewed(cluster)
     other = small_table(cluster, [(None, -1), (0, -2), *((key, key) for key in range(7000))], "other long, value long")
@@ -56,6 +57,13 @@ def test_a_salted_join_gives_the_plain_result_from_balanced_tasks(cluster, how):
     assert largest_partition_share(salted) < 0.2
 
 
+def test_a_salted_join_divides_exact_copies(cluster):
+    copies = cluster.range(9000, numPartitions=24).select(F.lit(0).cast("long").alias("key"))
+    joined = salted_join(materialize(copies), cluster.range(3).toDF("key"), "key")
+    assert joined.count() == 9000
+    assert largest_partition_share(joined) < 0.5
+
+
 def test_adaptive_execution_can_split_a_join_with_a_prepared_aggregate(cluster):
     session = cluster.newSession()
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")

@@ -10,7 +10,8 @@ from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from crashlake.session import materialize, run_together, shared_folder, small_table
+from crashlake.session import materialize, materialized, run_together, shared_folder, small_table
+from crashlake.sources import folders
 from crashlake.sources.tables import IncompleteTableError, Table, read_parquet
 from tests.support.compare import rows_of
 
@@ -106,6 +107,13 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_folder(spark).removeprefix("file:") in file
 
 
+def test_a_scoped_intermediate_result_is_removed_afterwards(spark):
+    with materialized(spark.range(3).coalesce(1)) as rows:
+        (file,) = rows.inputFiles()
+        assert rows.count() == 3
+    assert not folders.exists(spark, file)
+
+
 @pytest.mark.parametrize("master", ["yarn", "local-cluster[2,1,1024]"])
 def test_a_cluster_must_name_its_shared_folder(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
