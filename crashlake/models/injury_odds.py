@@ -37,7 +37,7 @@ def odds_ratios(people: DataFrame) -> DataFrame:
     """
     terms = term_conditions()
     outcome = F.col("injury_classification")
-    flags = [condition.eqNullSafe(True).alias(name) for name, condition in terms.items()]
+    flags = [F.coalesce(condition, F.lit(False)).alias(name) for name, condition in terms.items()]
     kinds = people.where(outcome.isin(NOT_INJURED, *INJURED)).groupBy(*flags, outcome != NOT_INJURED).count()
 
     table = np.array(sorted(kinds.collect()), dtype=np.int64).reshape(-1, len(terms) + 2)

@@ -67,7 +67,7 @@ def compact_raw(lake: Lake, dataset: Dataset) -> DataFrame:
 
 
 def land_raw_zone(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
-    """Save every recorded response as a file and land the files in batches, in the order of fetching.
+    """Save all recorded responses as files and land these in batches, in the order of fetching.
 
     Returns what the raw zone then holds: per dataset and filled column, its rows, values and distinct values.
     """
@@ -75,7 +75,7 @@ def land_raw_zone(spark: SparkSession, data_dir: str, output: str | None = None,
     downloads = download_folder(lake)
     answered = read_feed(spark, data_dir).where(was_answered())
     for span, responses in split_by_time(answered, "fetched_at", batches).items():
-        downloads.write_bodies(responses)
+        downloads.write_responses(responses)
         land_files(downloads, lake, f"fetched-{span}")
 
     def profile(dataset: Dataset) -> DataFrame:

@@ -5,6 +5,7 @@ Such a file cannot be split between tasks, so scale comes from many files of bou
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from crashlake.functions.columns import text_schema
-from crashlake.functions.json_arrays import parse_records, record_keys
+from crashlake.functions.json_arrays import count_records, parse_records, record_keys
 from crashlake.functions.numbers import floor_div
 from crashlake.operators.columns import SchemaError
 from crashlake.session import materialize, small_table
@@ -23,6 +24,8 @@ PAGES_PER_FILE = 32
 RECORDS_PER_PAGE = 1000
 MAX_COLUMNS = 5000
 
+_JSON_SPACE = " \t\r\n"
+
 
 class InvalidFileError(ValueError):
     """A file is not one complete JSON array of objects."""
@@ -50,10 +53,23 @@ class DownloadFolder:
     spark: SparkSession
     path: str
 
-    def write_bodies(self, responses: DataFrame) -> None:
-        """Save each row's ``body``, valid or not, as one file of its ``dataset``."""
-        files = responses.select("dataset", "body").write.partitionBy("dataset").mode("overwrite")
-        files.options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(self.path)
+    def write_responses(self, responses: DataFrame) -> None:
+        """Save response bodies as they are. Valid ones share a file, and each other one gets its own.
+
+        A file per response would mean millions of small files, each to be created, listed and opened.
+        """
+        shared_files = max(1, math.ceil(responses.count() / PAGES_PER_FILE))
+        array = F.btrim("body", F.lit(_JSON_SPACE))
+        has_records = F.col("record_count") > 0
+        pieces = responses.withColumn("record_count", count_records("body")).select(
+            "dataset",
+            F.when(has_records, F.pmod(F.hash("response_id"), shared_files)).alias("shared_file"),
+            F.when(has_records, None).otherwise(F.col("response_id")).alias("own_file"),
+            F.when(has_records, array.substr(F.lit(2), F.length(array) - 2)).otherwise(F.col("body")).alias("text"),
+        )
+        files = pieces.groupBy("dataset", "shared_file", "own_file").agg(F.collect_list("text").alias("texts"))
+        body = F.when(F.col("own_file").isNull(), _as_array("texts")).otherwise(F.get("texts", 0))
+        self._write(files.select("dataset", body))
 
     def write_records(self, records: DataFrame) -> None:
         """Pack the records of a download into arrays, in page order, a bounded number to a file."""
@@ -61,8 +77,7 @@ class DownloadFolder:
         files = records.groupBy(
             "dataset", floor_div("page_no", PAGES_PER_FILE), floor_div("record_no", RECORDS_PER_PAGE)
         ).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        body = F.concat(F.lit("["), F.array_join("entries.json", ",\n"), F.lit("]"))
-        self.write_bodies(files.withColumn("body", body))
+        self._write(files.select("dataset", _as_array("entries.json")))
 
     def scan(self, dataset: str, known_columns: Sequence[str] = ()) -> FileScan:
         """Read a dataset's files, of which there may be none."""
@@ -73,6 +88,10 @@ class DownloadFolder:
             return scan_json_arrays(self.spark, folder, known_columns)
         return _scan(small_table(self.spark, [], "file string, body string"), known_columns)
 
+    def _write(self, files: DataFrame) -> None:
+        writer = files.toDF("dataset", "body").write.partitionBy("dataset").mode("overwrite")
+        writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(self.path)
+
 
 def scan_json_arrays(spark: SparkSession, path: str, known_columns: Sequence[str] = ()) -> FileScan:
     """Read a file, folder or glob of JSON arrays, whether written on one line or many."""
@@ -104,6 +123,10 @@ def record_schema(inspected: DataFrame, known_columns: Sequence[str]) -> StructT
     return text_schema([*known_columns, *sorted({row.key for row in found} - set(known_columns))])
 
 
+def _as_array(elements: str) -> Column:
+    return F.concat(F.lit("["), F.array_join(elements, ",\n"), F.lit("]"))
+
+
 def _scan(bodies: DataFrame, known_columns: Sequence[str]) -> FileScan:
     """One pass learns each file's keys and validity; the records are then parsed straight into columns."""
     inspected = materialize(inspect_bodies(bodies))

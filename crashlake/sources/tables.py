@@ -121,8 +121,7 @@ class Table:
 
     def _read_changes(self, changes: list[str]) -> DataFrame:
         # The files of one write share their schema, so one footer of each tells all columns.
-        first_files = (f"{change}/part-00000-*" for change in changes)
-        columns = self.spark.read.parquet(*first_files, mergeSchema=True).schema
+        columns = self.spark.read.parquet(*changes, mergeSchema=True, pathGlobFilter="part-00000-*").schema
         reader = self.spark.read.schema(StructType([*columns]).add(_CHANGE, "string"))
         return reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*changes)
 

@@ -18,19 +18,26 @@ from tests.support.tables import write_tables
 
 REPOSITORY = Path(__file__).resolve().parents[1]
 
+# The tests run many tiny plans, so the JVM is tuned for a quick start rather than for throughput.
+JVM_OPTIONS = (
+    "-Xms2g",
+    "-XX:+UseParallelGC",
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+)
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory: pytest.TempPathFactory) -> Iterator[SparkSession]:
     scratch = tmp_path_factory.mktemp("spark")
-    # The tests run many tiny plans, so the JVM is tuned for a quick start rather than for throughput.
-    jvm_options = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
     session = build_session(
         "local[*]",
         {
             "spark.driver.memory": "6g",
-            "spark.driver.extraJavaOptions": f"{jvm_options} -Dderby.system.home={scratch}",
+            "spark.driver.extraJavaOptions": " ".join([*JVM_OPTIONS, f"-Dderby.system.home={scratch}"]),
             "spark.executorEnv.PYTHONPATH": str(REPOSITORY),
             "spark.sql.shuffle.partitions": "8",
+            "spark.sql.ui.explainMode": "simple",
             "spark.sql.warehouse.dir": str(scratch / "warehouse"),
             "spark.ui.showConsoleProgress": "false",
             # A zone with daylight saving shows up any clock time that is passed through the session's zone.
