@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.analysis.places import forward_steps
+from crashlake.analysis.places import FORWARD_STEPS
 from crashlake.datasets import CRASH, CRASH_ID, read_raw
 from crashlake.functions.columns import named_struct
 from crashlake.functions.numbers import floor_div
@@ -63,11 +63,12 @@ def _linked_neighbours(cells: DataFrame, max_numbers_apart: int, max_micros_apar
         time_apart = F.greatest(there["first"] - here["last"], here["first"] - there["last"])
         return (F.abs(here["number"] - there["number"]) <= max_numbers_apart) & (time_apart <= max_micros_apart)
 
-    visitors = cells.select("*", forward_steps()).select(
+    steps = F.array(*(named_struct(slots=F.lit(y), blocks=F.lit(x)) for y, x in FORWARD_STEPS))
+    visitors = cells.select("*", F.inline(steps)).select(
         "street",
         "direction",
-        F.try_add("block", "step_x").alias("block"),
-        (F.col("slot") + F.col("step_y")).alias("slot"),
+        F.try_add("block", "blocks").alias("block"),
+        (F.col("slot") + F.col("slots")).alias("slot"),
         F.col("addresses").alias("visiting"),
         F.col("least_id").alias("visitor_id"),
     )

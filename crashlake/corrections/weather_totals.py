@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from crashlake.corrections.upsert import unversioned
 from crashlake.dashboard.charts import INJURIES, PERSON_COUNT
+from crashlake.dashboard.wide_source import head_counts
 from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE, Frames, read_updates
 from crashlake.functions.predicates import is_present
 from crashlake.lake import Lake
-from crashlake.operators.skew import aggregate_for_join
 from crashlake.operators.versions import VERSION, unapplied_versions
 from crashlake.plans.clean import all_cleaned
 from crashlake.plans.rules import STANDARD_RULES
@@ -38,12 +38,12 @@ class WeatherTotals:
 
     def start(self, clean: Frames) -> None:
         """Store the totals of these clean tables."""
-        head_counts, crashes = run_together(
+        heads, crashes = run_together(
             self.totals.spark,
-            lambda: self._head_counts.replace(_people_per_crash_id(clean[VEHICLE], clean[PEOPLE])),
+            lambda: self._head_counts.replace(head_counts(clean[VEHICLE], clean[PEOPLE])),
             lambda: self._crashes.replace(unversioned(_injuries_per_crash(clean[CRASH]))),
         )
-        self._store_totals(self._movements.replace(_contribution(crashes, head_counts, is_correction=False)))
+        self._store_totals(self._movements.replace(_contribution(crashes, heads, is_correction=False)))
 
     def correct(self, updates: DataFrame) -> DataFrame:
         """Merge crash updates into the totals, and return these. Updates seen before change nothing."""
@@ -70,12 +70,6 @@ class WeatherTotals:
         return self.totals.replace(totals.where("occurs").drop("occurs").withColumn("difference", difference))
 
 
-def _people_per_crash_id(vehicles: DataFrame, people: DataFrame) -> DataFrame:
-    """How many wide rows one crash row of each id gives, or would give once it is reported."""
-    heads = aggregate_for_join(people, ["vehicle_id"], F.count("*").alias("heads"))
-    return vehicles.join(heads, "vehicle_id").groupBy(CRASH_ID).agg(F.sum("heads").alias("heads"))
-
-
 def _injuries_per_crash(crashes: DataFrame) -> DataFrame:
     return crashes.groupBy(CRASH_ID, WEATHER).agg(F.count("*").alias("copies"), F.sum(INJURIES).alias(INJURIES))
 
@@ -93,9 +87,9 @@ def _correction_rows(updates: DataFrame, stored: DataFrame) -> DataFrame:
     return unapplied_versions(reduced, stored, CRASH_ID)
 
 
-def _contribution(crashes: DataFrame, head_counts: DataFrame, is_correction: bool) -> DataFrame:
+def _contribution(crashes: DataFrame, heads_by_crash: DataFrame, is_correction: bool) -> DataFrame:
     heads = F.col("heads") * F.col("sign") if is_correction else F.col("heads")
-    reached = crashes.where(is_present(WEATHER)).join(head_counts, CRASH_ID)
+    reached = crashes.where(is_present(WEATHER)).join(heads_by_crash, CRASH_ID)
     return reached.groupBy(WEATHER).agg(
         F.sum(heads * F.col(INJURIES)).alias(INJURIES),
         F.sum(heads * F.col("copies")).alias(PERSON_COUNT),

@@ -6,57 +6,49 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.dashboard.charts import FILTER_COLUMNS, INJURIES, INJURY_CHARTS, PERSON_COUNT
-from crashlake.dashboard.wide_source import WideSource, wide_of_inputs
-from crashlake.datasets import CRASH, FATAL, INJURED, NOT_INJURED
+from crashlake.dashboard.wide_source import JoinedWide, WideSource, wide_of_inputs
+from crashlake.datasets import CRASH_ID, FATAL, INJURED, NOT_INJURED
+from crashlake.functions.columns import named_struct
 from crashlake.functions.predicates import is_present
 from crashlake.lake import Lake
 from crashlake.operators.aggregates import sum_if
 
 
-def hourly_cube(wide: WideSource) -> DataFrame:
+def hourly_cube(wide: JoinedWide) -> DataFrame:
     """People, injuries and distinct crashes per hour, for each value of each filter and for all of them."""
     device, lighting = FILTER_COLUMNS
-    counts = wide.counts(["crash_record_id_cv", "crash_hour", device, lighting, INJURIES])
-    crashes = (
-        counts.where(is_present("crash_record_id_cv"))
-        .groupBy("crash_record_id_cv", "crash_hour", device, lighting)
-        .agg(F.sum(PERSON_COUNT).alias("people"), F.sum(F.col(INJURIES) * F.col(PERSON_COUNT)).alias("injuries"))
-    )
+    matched = wide.by_crash(["crash_hour", device, lighting, INJURIES]).where(F.col(PERSON_COUNT) > 0)
     choices = [["crash_hour", *chosen] for chosen in ([device, lighting], [device], [lighting], [])]
-    cube = crashes.groupingSets(choices, "crash_hour", device, lighting).agg(
+    cube = matched.groupingSets(choices, "crash_hour", device, lighting).agg(
         F.grouping(device).cast("boolean").alias("all_devices"),
         F.grouping(lighting).cast("boolean").alias("all_lightings"),
-        F.sum("people").alias(PERSON_COUNT),
-        F.sum("injuries").alias(INJURIES),
-        F.count_distinct("crash_record_id_cv").alias("crash_count"),
+        F.sum(PERSON_COUNT).alias(PERSON_COUNT),
+        F.sum(F.col(INJURIES) * F.col(PERSON_COUNT)).alias(INJURIES),
+        F.count_distinct(CRASH_ID).alias("crash_count"),
     )
     return cube.select(
         "crash_hour", "all_devices", device, "all_lightings", lighting, PERSON_COUNT, INJURIES, "crash_count"
     )
 
 
-def compare_injury_totals(crashes: DataFrame, wide: WideSource) -> DataFrame:
+def compare_injury_totals(wide: JoinedWide) -> DataFrame:
     """For every bar of the injury charts, its height beside the total that counts each clean crash once."""
     dimensions = [chart.keys[0] for chart in INJURY_CHARTS]
-
-    def by_category(rows: DataFrame, *kept: str) -> DataFrame:
-        as_text = rows.withColumn("crash_hour", F.col("crash_hour").cast("string"))
-        return as_text.unpivot(list(kept), dimensions, "dimension", "category")
-
-    true_totals = (
-        by_category(crashes, "crash_record_id", INJURIES)
-        .groupBy("dimension", "category", "crash_record_id")
-        .agg(F.max(INJURIES).alias(INJURIES))
+    bars = (named_struct(dimension=F.lit(name), category=F.col(name).cast("string")) for name in dimensions)
+    return (
+        wide.by_crash([*dimensions, INJURIES])
+        .fillna(0, PERSON_COUNT)
+        .select(CRASH_ID, INJURIES, PERSON_COUNT, F.inline(F.array(*bars)))
+        .where(is_present("category"))
+        .groupBy("dimension", "category", CRASH_ID)
+        .agg(F.max(INJURIES).alias("once"), F.sum(F.col(INJURIES) * F.col(PERSON_COUNT)).alias("charted"))
         .groupBy("dimension", "category")
-        .agg(F.count("*").alias("crash_count"), F.sum(INJURIES).alias("true_injuries"))
-    )
-    charted_totals = (
-        by_category(wide.counts([*dimensions, INJURIES]), INJURIES, PERSON_COUNT)
-        .groupBy("dimension", "category")
-        .agg(F.sum(F.col(INJURIES) * F.col(PERSON_COUNT)).alias("dashboard_injuries"))
+        .agg(
+            F.count("*").alias("crash_count"),
+            F.sum("once").alias("true_injuries"),
+            F.sum("charted").alias("dashboard_injuries"),
+        )
     )
-    compared = true_totals.where(is_present("category")).join(charted_totals, ["dimension", "category"], "left")
-    return compared.fillna(0, "dashboard_injuries")
 
 
 def injury_rates(wide: WideSource) -> DataFrame:
@@ -85,8 +77,7 @@ def filter_cube(spark: SparkSession, data_dir: str, output: str | None = None) -
 
 def injury_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """Compare the charts' injury totals, which count a crash once per person, with the true ones."""
-    wide = wide_of_inputs(spark, data_dir)
-    return compare_injury_totals(wide.clean[CRASH], wide)
+    return compare_injury_totals(wide_of_inputs(spark, data_dir))
 
 
 def injury_rate_by_speed_and_airbag(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,9 +21,11 @@ def chart_data(wide: WideSource, chart: Chart, selection: Selection = EVERYTHING
     the most frequent value down; a heat map has all its cells and their range, and ignores the selection.
     """
     if chart.is_heat_map:
-        filled = aggregates.fill_matrix(_totals(wide.counts(chart.columns), chart), *chart.keys, chart.measure)
+        cells = _totals(wide.counts(chart.columns, skip_nulls=True), chart)
+        filled = aggregates.fill_matrix(cells, *chart.keys, chart.measure)
         return aggregates.with_range(filled, chart.measure).orderBy(*chart.keys)
-    totals = _totals(wide.counts([*chart.columns, *selection.choices]).where(selection.keeps()), chart)
+    counts = wide.counts([*chart.columns, *selection.choices], skip_nulls=True)
+    totals = _totals(counts.where(selection.keeps()), chart)
     if chart == charts.BY_LIGHTING:
         return aggregates.with_share(totals, chart.measure).orderBy(*chart.keys)
     if chart.measure == charts.INJURIES:

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.dashboard.charts import PERSON_COUNT
-from crashlake.datasets import CRASH, PEOPLE, VEHICLE, Frames
+from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE, Frames
 from crashlake.functions.predicates import is_present
 from crashlake.operators.columns import rename
 from crashlake.operators.skew import aggregate_for_join
@@ -23,8 +23,11 @@ PAIR_COUNT = "pair_count"
 class WideSource(Protocol):
     """Wide rows, as far as a total needs to know them."""
 
-    def counts(self, columns: Iterable[str]) -> DataFrame:
-        """Rows of these wide columns, each standing for ``person_count`` wide rows. They may repeat."""
+    def counts(self, columns: Iterable[str], skip_nulls: bool = False) -> DataFrame:
+        """Rows of these wide columns, each standing for ``person_count`` wide rows. They may repeat.
+
+        With ``skip_nulls``, the caller has no use for rows in which all these columns are null.
+        """
 
 
 @dataclass(frozen=True)
@@ -33,7 +36,7 @@ class StoredWide:
 
     rows: DataFrame
 
-    def counts(self, columns: Iterable[str]) -> DataFrame:
+    def counts(self, columns: Iterable[str], skip_nulls: bool = False) -> DataFrame:
         """A scan of just these columns."""
         return self.rows.select(*dict.fromkeys(columns), F.lit(1).alias(PERSON_COUNT))
 
@@ -48,12 +51,29 @@ class JoinedWide:
 
     clean: Frames
 
-    def counts(self, columns: Iterable[str]) -> DataFrame:
+    def counts(self, columns: Iterable[str], skip_nulls: bool = False) -> DataFrame:
         """Two joins of counts that carry just these columns."""
         columns = list(dict.fromkeys(columns))
+        if skip_nulls and set(columns) <= set(self.clean[CRASH].columns) - {CRASH_ID}:
+            return self.by_crash(columns).where(F.col(PERSON_COUNT) > 0).drop(CRASH_ID)
         pairs = count_pairs(self.clean[CRASH], self.clean[VEHICLE], columns)
         return count_people(self.clean[PEOPLE], pairs, columns)
 
+    def by_crash(self, columns: Iterable[str]) -> DataFrame:
+        """Each clean crash id with each variant of these crash columns, and its ``person_count`` or null.
+
+        This is the cheaper way where it applies: no crash column is carried through vehicles and people.
+        """
+        variants = self.clean[CRASH].groupBy(CRASH_ID, *columns).agg(F.count("*").alias("copies"))
+        counted = variants.join(head_counts(self.clean[VEHICLE], self.clean[PEOPLE]), CRASH_ID, "left")
+        return counted.withColumn(PERSON_COUNT, F.col("copies") * F.col("heads")).drop("copies", "heads")
+
+
+def head_counts(vehicles: DataFrame, people: DataFrame) -> DataFrame:
+    """Per crash id, in ``heads``, how many wide rows each of its crash rows gives, or would give if reported."""
+    per_vehicle = aggregate_for_join(people, ["vehicle_id"], F.count("*").alias("heads"))
+    return vehicles.join(per_vehicle, "vehicle_id").groupBy(CRASH_ID).agg(F.sum("heads").alias("heads"))
+
 
 def count_pairs(crashes: DataFrame, vehicles: DataFrame, columns: list[str]) -> DataFrame:
     """The ``pair_count`` of vehicle-crash pairs per ``vehicle_id_cv`` and their own among the columns."""

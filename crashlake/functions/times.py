@@ -57,4 +57,7 @@ class Period:
 
     def contains(self, text: ColumnOrName) -> Column:
         """True where the text is a time within the period."""
-        return as_time(text).between(time_literal(self.start), time_literal(self.end))
+        # Valid times sort like their text. Unlike the exact test, this one reaches the statistics of a scan.
+        first, last = (moment.isoformat(timespec="seconds") for moment in (self.start, self.end))
+        is_nearby = column(text).between(first, f"{last}.999999")
+        return is_nearby & as_time(text).between(time_literal(self.start), time_literal(self.end))

@@ -1,34 +1,43 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020)."""
+"""Connected components by randomised contraction, after Bögeholz, Brand and Todor (ICDE 2020)."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Iterator
+from itertools import batched
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from crashlake.operators.skew import aggregate_for_join
 from crashlake.session import materialize
 
+# With Spark's default batch size, a task holds a million edges at a time however large its partition is.
+_BATCHES_AT_ONCE = 100
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """Label the nodes of an undirected graph, given as columns ``a`` and ``b`` of any one orderable type.
+    """Label the nodes of an undirected graph, given as columns ``a`` and ``b`` of text or of integers.
 
     Returns ``node``, ``component`` (the least node connected to it) and ``component_size`` for every node
-    that has an edge to another. In each pass every node merges into whichever of itself and its neighbours
-    hashes lowest. That shrinks any graph by a constant factor on average, so even a long chain takes a
-    logarithmic number of passes, each on less data, and no neighbourhood is ever gathered in one place.
+    that has an edge to another. In each pass the nodes draw lots, and each merges into the lowest lot that
+    some task's share of the edges connects it to. That shrinks the graph by a constant factor on average, so
+    even a long chain takes a logarithmic number of passes, each on less data, and neither a component nor a
+    node's neighbours ever have to fit in one task.
     """
     edges = materialize(_simplified(edges))
     merges = []
     while not merges or not edges.isEmpty():
-        merged = materialize(_merge_targets(edges, seed=len(merges)))
+        candidates = _lowest_lots(edges, seed=len(merges))
+        merged = materialize(candidates.groupBy("node").agg(F.min_by("target", "lot").alias("target")))
         merges.append(merged)
         edges = materialize(_simplified(_relabelled(edges, merged)))
 
     labels = merges.pop()
     for merged in reversed(merges):
-        later = labels.toDF("target", "final")
-        labels = merged.join(later, "target", "left").select("node", F.coalesce("final", "target").alias("target"))
-    labels = materialize(labels)
+        onward = merged.join(labels.toDF("target", "final"), "target", "left")
+        labels = materialize(onward.select("node", F.coalesce("final", "target").alias("target")))
     components = aggregate_for_join(
         labels, ["target"], F.min("node").alias("component"), F.count("*").alias("component_size")
     )
@@ -40,16 +49,33 @@ def _simplified(edges: DataFrame) -> DataFrame:
     return proper.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
 
 
-def _merge_targets(edges: DataFrame, seed: int) -> DataFrame:
-    def lot(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("hash"), F.col(end).alias("node"))
-
-    ends = edges.select("a", F.explode(F.array("a", "b")).alias("node"), F.least(lot("a"), lot("b")).alias("lot"))
-    # A leaf joins the lesser end of its one edge instead, which folds a star around its least node at once.
-    target = F.when(F.count("*") == 1, F.min("a")).otherwise(F.min("lot")["node"])
-    return ends.groupBy("node").agg(target.alias("target"))
-
-
 def _relabelled(edges: DataFrame, merged: DataFrame) -> DataFrame:
     moved = edges.join(merged.toDF("a", "new_a"), "a").join(merged.toDF("b", "new_b"), "b")
     return moved.select(F.col("new_a").alias("a"), F.col("new_b").alias("b"))
+
+
+def _lowest_lots(edges: DataFrame, seed: int) -> DataFrame:
+    """For each ``node`` of each share of the edges, the ``target`` with the lowest ``lot`` that it reaches there."""
+
+    # Nested, so that it travels with the task and the executors need not have this package installed.
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for share in map(pa.Table.from_batches, batched(batches, _BATCHES_AT_ONCE)):
+            ends = pa.concat_arrays(share["a"].chunks + share["b"].chunks).dictionary_encode()
+            nodes, numbers = ends.dictionary, ends.indices.to_numpy()
+            lots = np.empty(len(nodes), np.int64)
+            lots[numbers] = np.concatenate([share["lot_a"], share["lot_b"]])
+
+            # With the nodes numbered by lot, hooking the greater root under the lesser keeps the lowest on top.
+            by_lot = np.argsort(lots)
+            a, b = np.split(np.argsort(by_lot)[numbers], 2)
+            root = np.arange(len(nodes))
+            while (root[a] != root[b]).any():
+                np.minimum.at(root, np.maximum(root[a], root[b]), np.minimum(root[a], root[b]))
+                while (root != root[root]).any():
+                    root = root[root]
+            targets = by_lot[root]
+            yield pa.record_batch({"node": nodes.take(by_lot), "target": nodes.take(targets), "lot": lots[targets]})
+
+    node_type = dict(edges.dtypes)["a"]
+    with_lots = edges.withColumns({f"lot_{end}": F.xxhash64(F.lit(seed), end) for end in ("a", "b")})
+    return with_lots.mapInArrow(search, f"node {node_type}, target {node_type}, lot bigint")

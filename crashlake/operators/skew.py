@@ -12,17 +12,17 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.columns import column
 
+# How many rows of one key may stay together before the key is split.
 ROWS_PER_SLICE_SETTING = "spark.crashlake.skew.rowsPerSlice"
 DEFAULT_ROWS_PER_SLICE = 20_000
+
 MAX_HOT_KEYS = 100
 MAX_SLICES = 4096
 SAMPLED_ROWS_PER_SLICE = 50
 SLICE = "_slice"
 
-
-def rows_per_slice(rows: DataFrame) -> int:
-    """How many rows of one key may stay together before the key is split."""
-    return int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
+_PARTNER = "_partner_key"
+_PARTNER_SLICE = "_partner_slice"
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
@@ -31,7 +31,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
     Estimated from a sample of that one column. The answer only steers where rows go, never which rows come
     out: a key that is missed is handled whole, or split by adaptive execution.
     """
-    slice_size = rows_per_slice(rows)
+    slice_size = int(rows.sparkSession.conf.get(ROWS_PER_SLICE_SETTING, str(DEFAULT_ROWS_PER_SLICE)))
     fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_size)
     sampled = rows.select(column(key).alias("value")).sample(fraction, seed=1)
     sizes = sampled.groupBy("value").agg((F.count("*") / (fraction * slice_size)).alias("slices"))
@@ -64,18 +64,14 @@ def salted_join(
 
     Columns come as in ``large``, then ``other``; the key comes twice only if ``other_key`` names it apart.
     """
-    if other_key:
-        other = other.withColumn(key, column(other_key))
-    slices = hot_keys(large, key)
-    on = [key]
-    if slices:
-        count = slice_count(key, slices)
-        large = large.withColumn(SLICE, F.pmod(F.hash(large[0], F.spark_partition_id()), count))
-        other = other.where(column(key).isNotNull()).withColumn(SLICE, F.explode(F.sequence(F.lit(0), count - 1)))
-        on.append(SLICE)
-    apart = {name: f"_other_{name}" for name in on}
-    condition = [column(name) == column(other_name) for name, other_name in apart.items()]
-    return large.join(other.withColumnsRenamed(apart), condition, how).drop(SLICE, *apart.values())
+    partners = other.withColumn(_PARTNER, column(other_key)) if other_key else other.withColumnRenamed(key, _PARTNER)
+    matches = column(key) == F.col(_PARTNER)
+    if slices := hot_keys(large, key):
+        large = large.withColumn(SLICE, F.pmod(F.hash(large[0], F.spark_partition_id()), slice_count(key, slices)))
+        every_slice = F.explode(F.sequence(F.lit(0), slice_count(_PARTNER, slices) - 1))
+        partners = partners.where(F.col(_PARTNER).isNotNull()).withColumn(_PARTNER_SLICE, every_slice)
+        matches &= F.col(SLICE) == F.col(_PARTNER_SLICE)
+    return large.join(partners, matches, how).drop(SLICE, _PARTNER, _PARTNER_SLICE)
 
 
 def aggregate_for_join(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
@@ -85,7 +81,7 @@ def aggregate_for_join(rows: DataFrame, keys: list[str], *aggregates: Column) ->
     on the join key would lend the join its own partitioning instead. Grouping by one more, redundant value
     prevents that, at the price of shuffling the already reduced side again.
     """
-    return rows.groupBy(*keys, F.hash(*keys).alias(SLICE)).agg(*aggregates).drop(SLICE)
+    return rows.groupBy(*keys, F.hash(*keys).alias("_redundant")).agg(*aggregates).drop("_redundant")
 
 
 def distinct_for_join(rows: DataFrame, *keys: str) -> DataFrame:

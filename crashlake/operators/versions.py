@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlake.functions.columns import quoted
 from crashlake.functions.times import time_literal
+from crashlake.operators.skew import distinct_for_join
 
 VERSION = ("updated_at", "update_id")
 DELIVERY_COLUMNS = (*VERSION, "landed_at")
@@ -32,7 +33,7 @@ def unapplied_versions(updates: DataFrame, applied: DataFrame, record_id: str) -
 
 def overlay(rows: DataFrame, replacements: DataFrame, key: str, replaced: DataFrame | None = None) -> DataFrame:
     """``rows`` with ``replacements`` instead of all rows of their keys, or of the keys in ``replaced``."""
-    keys = (replacements if replaced is None else replaced).select(key)
+    keys = distinct_for_join(replacements if replaced is None else replaced, key)
     untouched = rows.join(keys, key, "left_anti").select(*map(quoted, rows.columns))
     return untouched.unionByName(replacements, allowMissingColumns=True)
 

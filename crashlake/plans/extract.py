@@ -41,7 +41,7 @@ def extract(portal: Portal, lake: Lake, period: Period = STANDARD_PERIOD, limit:
     result = download(portal, standard_requests(period, limit))
     run_together(
         lake.spark,
-        lambda: download_folder(lake).write_records(result.records),
+        lambda: download_folder(lake).write_records(result),
         lambda: report_missing_pages(result.pages, lake),
     )
     return result

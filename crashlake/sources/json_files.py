@@ -15,13 +15,13 @@ from pyspark.sql.types import StructType
 
 from crashlake.functions.columns import text_schema
 from crashlake.functions.json_arrays import count_records, parse_records, record_keys
-from crashlake.functions.numbers import floor_div
 from crashlake.operators.columns import SchemaError
 from crashlake.session import materialize, small_table
 from crashlake.sources import folders
+from crashlake.sources.portal import Download
 
-PAGES_PER_FILE = 32
-RECORDS_PER_PAGE = 1000
+BYTES_PER_FILE = 4 * 2**20
+RECORDS_PER_FILE = 5000
 MAX_COLUMNS = 5000
 
 _JSON_SPACE = " \t\r\n"
@@ -58,26 +58,26 @@ class DownloadFolder:
 
         A file per response would mean millions of small files, each to be created, listed and opened.
         """
-        shared_files = max(1, math.ceil(responses.count() / PAGES_PER_FILE))
+        (size,) = responses.agg(F.sum(F.octet_length("body"))).first()
+        shared_file = _one_of((size or 0) / BYTES_PER_FILE, "response_id")
         array = F.btrim("body", F.lit(_JSON_SPACE))
         has_records = F.col("record_count") > 0
         pieces = responses.withColumn("record_count", count_records("body")).select(
             "dataset",
-            F.when(has_records, F.pmod(F.hash("response_id"), shared_files)).alias("shared_file"),
+            F.when(has_records, shared_file).alias("shared_file"),
             F.when(has_records, None).otherwise(F.col("response_id")).alias("own_file"),
             F.when(has_records, array.substr(F.lit(2), F.length(array) - 2)).otherwise(F.col("body")).alias("text"),
         )
-        files = pieces.groupBy("dataset", "shared_file", "own_file").agg(F.collect_list("text").alias("texts"))
+        files = _gathered(pieces, "dataset", "shared_file", "own_file")
         body = F.when(F.col("own_file").isNull(), _as_array("texts")).otherwise(F.get("texts", 0))
         self._write(files.select("dataset", body))
 
-    def write_records(self, records: DataFrame) -> None:
-        """Pack the records of a download into arrays, in page order, a bounded number to a file."""
-        entry = F.struct("page_no", "record_no", F.to_json("record").alias("json"))
-        files = records.groupBy(
-            "dataset", floor_div("page_no", PAGES_PER_FILE), floor_div("record_no", RECORDS_PER_PAGE)
-        ).agg(F.sort_array(F.collect_list(entry)).alias("entries"))
-        self._write(files.select("dataset", _as_array("entries.json")))
+    def write_records(self, download: Download) -> None:
+        """Save the records of a download, a few thousand to a file whatever the size of its pages."""
+        (size,) = download.pages.agg(F.sum("record_count")).first()
+        file = _one_of((size or 0) / RECORDS_PER_FILE, "page_no", "record_no")
+        texts = download.records.select("dataset", file.alias("file"), F.to_json("record").alias("text"))
+        self._write(_gathered(texts, "dataset", "file").select("dataset", _as_array("texts")))
 
     def scan(self, dataset: str, known_columns: Sequence[str] = ()) -> FileScan:
         """Read a dataset's files, of which there may be none."""
@@ -123,6 +123,15 @@ def record_schema(inspected: DataFrame, known_columns: Sequence[str]) -> StructT
     return text_schema([*known_columns, *sorted({row.key for row in found} - set(known_columns))])
 
 
+def _one_of(files: float, *identity: str) -> Column:
+    return F.pmod(F.hash(*identity), max(1, math.ceil(files)))
+
+
+def _gathered(pieces: DataFrame, *file: str) -> DataFrame:
+    """The ``texts`` of each file. Lists do not shrink by a partial aggregate, so the shuffle comes first."""
+    return pieces.repartition(*file).groupBy(*file).agg(F.collect_list("text").alias("texts"))
+
+
 def _as_array(elements: str) -> Column:
     return F.concat(F.lit("["), F.array_join(elements, ",\n"), F.lit("]"))
 

@@ -73,7 +73,7 @@ class Table:
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name has only letters, digits, '_', '.' and '-', unlike {batch!r}")
         label = f"append-{batch}"
-        earlier = [path for path in self.changes() if re.search(rf"=\d+-{re.escape(label)}$", path)]
+        earlier = [change for change in self.changes() if _number_and_label(change)[1] == label]
         return self._write(rows, earlier[0] if earlier else self._next_change(label))
 
     def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
@@ -117,7 +117,8 @@ class Table:
             folders.touch(self.spark, f"{self.path}/{_STARTED_EMPTY}")
         elif not (self._has(_WRITTEN) or self._has(_STARTED_EMPTY)):
             raise IncompleteTableError(f"Replace the half-written table at {self.path} before adding to it")
-        return f"{self.path}/{_CHANGES}/{_CHANGE}={len(self.changes()) + 1:08d}-{label}"
+        last = max((_number_and_label(change)[0] for change in self.changes()), default=0)
+        return f"{self.path}/{_CHANGES}/{_CHANGE}={last + 1:08d}-{label}"
 
     def _read_changes(self, changes: list[str]) -> DataFrame:
         # The files of one write share their schema, so one footer of each tells all columns.
@@ -145,3 +146,8 @@ def read_parquet(spark: SparkSession, path: str) -> DataFrame:
     """Rows at ``path``: a table with appended batches, or plain Parquet from any writer."""
     table = Table(spark, path)
     return table.read() if table.changes() else spark.read.parquet(path)
+
+
+def _number_and_label(change: str) -> tuple[int, str]:
+    number, _, label = change.rpartition("=")[2].partition("-")
+    return int(number), label

@@ -104,7 +104,7 @@ def table_drop(spark: SparkSession, data_dir: str, output: str | None = None) ->
 
 def _downloaded(spark: SparkSession, data_dir: str, output: str | None, dataset: Dataset) -> FileScan:
     folder = download_folder(Lake.at(spark, output))
-    folder.write_records(download(RecordedPortal(read_feed(spark, data_dir)), [Request(dataset.name)]).records)
+    folder.write_records(download(RecordedPortal(read_feed(spark, data_dir)), [Request(dataset.name)]))
     return folder.scan(dataset.name, dataset.columns)
 
 

@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import ArrayType
 
 from crashlake.datasets import (
     CRASH,
@@ -71,9 +72,10 @@ def clean_arriving_vehicles(
     cleaning = rules[VEHICLE]
     is_kept = cleaning.is_kept()
     clean_row = named_struct(**{name: cleaning.clean_value(name) for name in cleaning.clean(vehicles).columns})
+    # The few rejects ride along as one JSON column, so that the kept rows need not carry every raw column.
     sorted_out = vehicles.where(cleaning.passes_filters()).select(
         F.when(is_kept, clean_row).alias("clean"),
-        F.when(~is_kept, F.to_json(F.struct("*"))).alias("rejected"),
+        F.when(~is_kept, F.to_json(F.array(F.struct("*")))).alias("rejected"),
         F.col(VEHICLE.record_id).alias(UNIT_ID_TEXT),
     )
     first_seen = sorted_out.withColumn("variant", fingerprint(["clean", "rejected"])).dropDuplicates(["variant"])
@@ -82,11 +84,11 @@ def clean_arriving_vehicles(
         name = batch_name(batch_no)
         with materialized(batch.drop("variant")) as new_rows:
             clean = new_rows.dropna(subset="clean").select("clean.*", UNIT_ID_TEXT)
-            raw = new_rows.dropna(subset="rejected").select(F.from_json("rejected", vehicles.schema).alias("raw"))
+            raw = new_rows.select(F.inline(F.from_json("rejected", ArrayType(vehicles.schema))))
             run_together(
                 lake.spark,
                 lambda: lake.clean(VEHICLE).append(clean, name),
-                lambda: lake.quarantine(VEHICLE.name).append(cleaning.rejected(raw.select("raw.*")), name),
+                lambda: lake.quarantine(VEHICLE.name).append(cleaning.rejected(raw), name),
             )
 
     return start_stream(first_seen, lake, "clean_vehicles", write_batch, every)

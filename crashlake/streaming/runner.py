@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from crashlake.datasets import input_path
 from crashlake.lake import Lake
 from crashlake.operators.columns import keep_columns
+from crashlake.sources import folders
 from crashlake.sources.tables import Table, read_parquet
 
 STANDARD_BATCHES = 3
@@ -31,22 +32,18 @@ _settings_lock = threading.Lock()
 def stream_input(lake: Lake, stream: str, data_dir: str, table: str, schema: StructType, batches: int) -> DataFrame:
     """An input table as the source of a stream, which catches up on it in about this many batches.
 
-    A folder of enough files is read where it lies, and files that arrive there later are picked up too.
-    Anything else is first copied into the lake as several files, because Spark never divides a file between
-    batches.
+    A folder of files is read where it lies, and files that arrive there later are picked up too. A table that
+    is one file, which Spark would never divide between batches, or that has changes not yet folded in, is
+    first copied into the lake as several files.
     """
     spark, path = lake.spark, input_path(data_dir, table)
-
-    def count_files(folder: str) -> int:
-        return len(spark.read.schema(schema).parquet(folder).inputFiles())
-
-    if Table(spark, path).changes() or count_files(path) < max(batches, 2):
-        copy = Table(spark, lake.folder("inbox", stream, table))
-        if not copy.exists():
-            _write_in_pieces(keep_columns(read_parquet(spark, path), schema.names), copy.path, batches)
-        path = copy.path
-    files_per_batch = math.ceil(count_files(path) / batches)
-    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(path)
+    copy = Table(spark, lake.folder("inbox", stream, table))
+    if not copy.exists() and (folders.is_file(spark, path) or Table(spark, path).changes()):
+        _write_in_pieces(keep_columns(read_parquet(spark, path), schema.names), copy.path, batches)
+    source = copy.path if copy.exists() else path
+    files = len(spark.read.schema(schema).parquet(source).inputFiles())
+    files_per_batch = max(1, math.ceil(files / batches))
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
 def start_stream(

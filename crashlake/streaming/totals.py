@@ -49,8 +49,10 @@ def track_hourly_injuries(crashes: DataFrame, lake: Lake, every: str | None = No
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         logged = log.append(batch.sortWithinPartitions("hour_start"), batch_name(batch_no))
         months = [row.year_month for row in logged.select("year_month").distinct().collect()]
-        touched = with_key_in(log.read().where(F.col("year_month").isin(months)), logged, "hour_start")
-        hourly_injuries(lake).merge(crash_totals(touched, *HOUR_KEY))
+        recounted = crash_totals(log.read().where(F.col("year_month").isin(months)), *HOUR_KEY)
+        # Spark moves this filter ahead of the count if it can broadcast the hours. Otherwise it stays behind,
+        # where a very busy hour is already a few rows.
+        hourly_injuries(lake).merge(with_key_in(recounted, logged, "hour_start"))
 
     return start_stream(reports.dropna(subset="year_month"), lake, "hourly_injuries", write_batch, every)
 

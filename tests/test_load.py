@@ -79,6 +79,11 @@ def test_cleaning_is_one_stage_that_reads_only_kept_columns(spark, example):
     assert scanned_columns(vehicles) == [set(vehicles.columns)]
 
 
+def test_a_period_is_pushed_down_to_the_scan(spark, example):
+    crashes = read_all_raw(spark, example)[CRASH].where(extract.STANDARD_PERIOD.contains("crash_date"))
+    assert "GreaterThanOrEqual(crash_date,2023-01-01T00:00:00)" in plan_of(crashes)
+
+
 def test_the_gate_leaves_a_failing_datasets_table_untouched(lake, example, tmp_path):
     clean.strict_load_gate(lake.spark, example, lake.root)
     later = write_tables(tmp_path / "later", crashes=[crash("new")], people=[person("p", "new", "1", age="abc")])

@@ -113,14 +113,16 @@ def components_by_search(edges):
     return [(node, *label) for node, label in labelled.items()]
 
 
-def test_components_of_a_long_chain_a_hub_and_scattered_edges_take_few_passes(spark, monkeypatch):
+@pytest.mark.parametrize("edges_per_batch", [2, 10_000])
+def test_components_of_a_long_chain_a_hub_and_scattered_edges_take_few_passes(spark, monkeypatch, edges_per_batch):
+    session = spark.newSession()
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", edges_per_batch)
     chance = random.Random(1)
     edges = [*pairwise(range(3000)), *((5000, spoke) for spoke in range(4000, 6000)), (9999, 9999), (1, 0)]
     edges += [(chance.randrange(7000, 8000), chance.randrange(7000, 8000)) for _ in range(500)]
     writes = []
-    materialize = components.materialize
     monkeypatch.setattr(components, "materialize", lambda rows: writes.append(rows) or materialize(rows))
 
-    labels = components.connected_components(small_table(spark, edges, "a long, b long"))
+    labels = components.connected_components(small_table(session, edges, "a long, b long"))
     assert rows_of(labels) == in_order(components_by_search(edges))
     assert len(writes) < 45

@@ -17,7 +17,7 @@ from crashlake.plans.extract import download_folder, extract
 from crashlake.plans.publish import copy_raw_to_table, publish_report_table
 from crashlake.session import small_table
 from crashlake.sources import live_portal
-from crashlake.sources.json_files import InvalidFileError, scan_json_arrays
+from crashlake.sources.json_files import RECORDS_PER_FILE, InvalidFileError, scan_json_arrays
 from crashlake.sources.live_portal import HttpGet, LivePortal, PageFetcher
 from crashlake.sources.portal import RecordedPortal, Request, download, missing_pages
 from crashlake.sources.relational import JdbcStore, Split, catalog_at, configured_store
@@ -65,14 +65,23 @@ def test_a_request_selects_columns_a_period_and_a_limit(spark):
 def test_an_extract_never_reuses_the_files_of_an_earlier_one(lake):
     pages = response(1, "crash", 0, [crash("Žižka")]), response(2, "crash", 99, [crash("b")])
     extract(recorded(lake.spark, *pages), lake)
-    files = sorted(Path(lake.folder("downloads")).glob("dataset=crash/part-*"))
-    assert sorted(json.loads(file.read_text("utf-8"))[0]["crash_record_id"] for file in files) == ["b", "Žižka"]
+    (file,) = Path(lake.folder("downloads")).glob("dataset=crash/part-*")
+    assert sorted(record["crash_record_id"] for record in json.loads(file.read_text("utf-8"))) == ["b", "Žižka"]
 
     extract(recorded(lake.spark, response(3, "crash", 0, None, status=503)), lake)
     assert download_folder(lake).scan("crash", CRASH.columns).records.count() == 0
     assert rows_of(lake.report("missing_pages").read().select("dataset", "page_no")) == [("crash", 0)]
 
 
+def test_even_one_huge_page_is_saved_as_files_of_bounded_size(lake):
+    page = response(1, "people", 0, [{"person_id": str(number)} for number in range(4 * RECORDS_PER_FILE)])
+    download_folder(lake).write_records(download(recorded(lake.spark, page), [Request("people")]))
+    files = Path(lake.folder("downloads")).glob("dataset=people/part-*")
+    sizes = [len(json.loads(file.read_text())) for file in files]
+    assert sum(sizes) == 4 * RECORDS_PER_FILE
+    assert max(sizes) < 1.1 * RECORDS_PER_FILE
+
+
 def test_a_live_portal_is_read_page_by_page_with_retries(spark):
     records = [crash(f"c{number:02d}") for number in range(23)]
     fetcher = PageFetcher(FakePortal(records, flaky_offset=5, dead_offset=10), attempts=3, first_pause_seconds=0)

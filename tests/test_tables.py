@@ -30,7 +30,7 @@ def pairs(table, *rows):
 def failing_midway(rows):
     """Rows whose write starts and then fails in a task."""
     bomb = rows.sparkSession.range(1).select(F.raise_error(F.lit("stopped")).cast("string").alias("key"))
-    return rows.unionByName(bomb, allowMissingColumns=True)
+    return rows.unionByName(bomb, allowMissingColumns=True).coalesce(1)
 
 
 def test_replace_discards_all_earlier_rows(table):
@@ -84,19 +84,29 @@ def test_merges_replace_all_earlier_rows_of_a_key(table):
 def test_a_stopped_merge_leaves_the_table_as_it_was(table):
     table.replace(pairs(table, ("a", 1)))
     with pytest.raises(JOB_FAILURE):
-        table.merge(failing_midway(pairs(table, ("a", 2))).coalesce(1))
+        table.merge(failing_midway(pairs(table, ("a", 2))))
     assert rows_of(table.read()) == [("a", 1)]
     table.merge(pairs(table, ("a", 3)))
     assert rows_of(table.read()) == [("a", 3)]
 
 
+def test_a_stopped_repeat_of_an_old_batch_does_not_cost_a_later_merge(table):
+    table.append(pairs(table, ("a", 1)), "old")
+    table.merge(pairs(table, ("b", 2)))
+    with pytest.raises(JOB_FAILURE):
+        table.append(failing_midway(pairs(table)), "old")
+    table.merge(pairs(table, ("c", 3)))
+    table.append(pairs(table, ("a", 1)), "old")
+    assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
+
+
 def test_a_rewrite_keeps_its_backup_until_the_replacement_is_complete(table, tmp_path):
     table.replace(pairs(table, ("a", 1), ("a", 1)))
     table.rewrite()
     assert list(tmp_path.glob("table.backup*")) == []
 
     with pytest.raises(JOB_FAILURE):
-        table.rewrite(lambda rows: failing_midway(rows).coalesce(1))
+        table.rewrite(failing_midway)
     (backup,) = tmp_path.glob("table.backup*")
     assert rows_of(table.rewrite(lambda rows: rows.distinct())) == [("a", 1)]
     assert list(tmp_path.glob("table.backup*")) == [backup]
