@@ -39,10 +39,10 @@ def job_options(job: Job) -> list[inspect.Parameter]:
 
 
 def _is_job(function: Job) -> bool:
-    signature = inspect.signature(function)
+    signature = inspect.signature(function, eval_str=True)
     return (
         not function.__name__.startswith("_")
         and list(signature.parameters)[:2] == ["spark", "data_dir"]
-        and signature.return_annotation == DataFrame.__name__
+        and signature.return_annotation is DataFrame
         and all(option.default is not option.empty for option in job_options(function))
     )

@@ -21,7 +21,7 @@ from crashlake.datasets import (
     by_dataset,
     read_raw,
 )
-from crashlake.functions.columns import fingerprint, named_struct
+from crashlake.functions.columns import fingerprint, named_struct, quoted
 from crashlake.functions.json_arrays import parse_records
 from crashlake.lake import UNIT_ID_TEXT, Lake
 from crashlake.operators.columns import keep_columns
@@ -70,12 +70,13 @@ def clean_arriving_vehicles(
     The stream remembers a fingerprint per row. Rows that fail a conversion are quarantined, each once too.
     """
     cleaning = rules[VEHICLE]
-    is_kept = cleaning.is_kept()
+    judged = vehicles.where(cleaning.passes_filters()).withColumn("_is_kept", cleaning.is_kept())
+    is_kept, raw_row = F.col("_is_kept"), F.struct(*map(quoted, vehicles.columns))
     clean_row = named_struct(**{name: cleaning.clean_value(name) for name in cleaning.clean(vehicles).columns})
     # The few rejects ride along as one JSON column, so that the kept rows need not carry every raw column.
-    sorted_out = vehicles.where(cleaning.passes_filters()).select(
+    sorted_out = judged.select(
         F.when(is_kept, clean_row).alias("clean"),
-        F.when(~is_kept, F.to_json(F.array(F.struct("*")))).alias("rejected"),
+        F.when(~is_kept, F.to_json(F.array(raw_row))).alias("rejected"),
         F.col(VEHICLE.record_id).alias(UNIT_ID_TEXT),
     )
     first_seen = sorted_out.withColumn("variant", fingerprint(["clean", "rejected"])).dropDuplicates(["variant"])

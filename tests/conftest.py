@@ -86,3 +86,9 @@ def empty(tmp_path_factory: pytest.TempPathFactory) -> str:
 @pytest.fixture(scope="session")
 def example(tmp_path_factory: pytest.TempPathFactory) -> str:
     return write_tables(tmp_path_factory.mktemp("example"), **worked_example.TABLES)
+
+
+@pytest.fixture(params=["awkward", "large_sample"])
+def any_tables(request: pytest.FixtureRequest) -> str:
+    """Both a few very dirty rows and many realistic ones."""
+    return request.getfixturevalue(request.param)

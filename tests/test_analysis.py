@@ -77,14 +77,14 @@ def test_double_reports_agree_with_comparing_every_pair(spark, tmp_path):
     assert_matches_sql(double_reports.double_report_groups(spark, tables), duckdb_sql.DOUBLE_REPORT_GROUPS, tables)
 
 
-def test_distinct_crashes_are_close_and_unmoved_by_repeats(spark, large_sample):
+def test_distinct_crashes_are_close_and_unmoved_by_repeats(spark, any_tables):
     exact_sql = f"""
     SELECT coalesce(make, 'UNKNOWN') AS brand, coalesce(month, 'all'), count(*), count(DISTINCT crash_record_id)
     FROM (SELECT *, strftime({time("crash_date")}, '%Y-%m') AS month FROM vehicles)
     WHERE month IS NOT NULL AND crash_record_id IS NOT NULL GROUP BY brand, ROLLUP (month) ORDER BY 1, 2
     """
-    _, exact = run_sql(exact_sql, large_sample)
-    vehicles = read_raw(spark, large_sample, VEHICLE)
+    _, exact = run_sql(exact_sql, any_tables)
+    vehicles = read_raw(spark, any_tables, VEHICLE)
     estimated = rows_of(estimates.crashes_per_make(vehicles))
     assert [row[:3] for row in estimated] == [row[:3] for row in exact]
     assert all(abs(row[3] - true[3]) <= 0.05 * true[3] + 1 for row, true in zip(estimated, exact, strict=True))
@@ -92,13 +92,13 @@ def test_distinct_crashes_are_close_and_unmoved_by_repeats(spark, large_sample):
     assert rows_of(doubled) == [(make, month, 2 * rows, estimate) for make, month, rows, estimate in estimated]
 
 
-def test_age_quantiles_are_within_one_percent_of_their_rank(spark, large_sample):
+def test_age_quantiles_are_within_one_percent_of_their_rank(spark, any_tables):
     ages_sql = f"""
     SELECT person_type, injury_classification, list(years ORDER BY years)
     FROM (SELECT *, {number("age")} AS years FROM people) WHERE years BETWEEN 0 AND 110 GROUP BY ALL
     """
-    groups = {(role, injury): ages for role, injury, ages in run_sql(ages_sql, large_sample)[1]}
-    estimated = rows_of(estimates.approx_age_quantiles(spark, large_sample))
+    groups = {(role, injury): ages for role, injury, ages in run_sql(ages_sql, any_tables)[1]}
+    estimated = rows_of(estimates.approx_age_quantiles(spark, any_tables))
     assert len(estimated) == 5 * len(groups)
     for role, injury, percentile, size, age in estimated:
         ages = groups[role, injury]

@@ -124,6 +124,8 @@ def test_decimal_floor_is_exact(spark):
     texts = [f"{thousandths / 1000:.3f}" for thousandths in range(-2100, 2100, 7) if thousandths]
     texts += ["1.001", " +1001e-3 ", "0.0001001E4", "-.001", "12.", "9e1", "-1e-60", "1e-60", "-179.9990000001"]
     texts += ["12.000" + "9" * 60, "-12.001" + "0" * 60 + "1"]
+    near_tens = ("0.0009999999999", "0.0010000000001", "0.9999999999", "1.0000000001", "10.000", "99.9999999999")
+    texts += [sign + text for text in near_tens for sign in "+-"]
     expected = {text: math.floor(Fraction(text) * 1000) for text in texts}
     assert evaluate(spark, decimal_floor("text", 3), texts) == expected
 

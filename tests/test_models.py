@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections import Counter, defaultdict
-from datetime import timedelta
+from datetime import date, timedelta
 
 import numpy as np
 import pandas as pd
@@ -55,13 +55,37 @@ def test_injury_risk_is_calibrated_and_ranks_as_well_as_the_crash_type(lake, lar
     assert reported.area_under_roc == pytest.approx(area_under_roc(later.risk, later.hurt), abs=0.001)
 
 
+def test_injury_risk_learns_a_planted_cause_and_scores_odd_rows(lake, tmp_path):
+    def reported(name, kind, hurt, **values):
+        return crash(name, first_crash_type=kind, injuries_total=str(int(hurt)), **values)
+
+    earlier = [reported(f"a{n}", "HEAD ON", n % 10 < 8) for n in range(500)]
+    earlier += [reported(f"b{n}", "PARKED", n % 10 < 1) for n in range(500)]
+    later = [
+        *[reported("head on", "HEAD ON", False)] * 2,
+        reported("same, but hurt", " head on", True),
+        reported("parked", "PARKED", True),
+        reported("unseen", "METEOR", False, crash_hour="5 PM", posted_speed_limit=None),
+        *(reported("disputed", kind, True) for kind in ("PARKED", None)),
+        crash("no label", injuries_total="n/a"),
+    ]
+    crashes = [*earlier, *(record | {"crash_date": "2023-07-01T00:00:00"} for record in later)]
+    scored = injury_risk.injury_risk_model(lake.spark, write_tables(tmp_path / "tables", crashes=crashes), lake.root)
+    risks = {name: risk for name, _, risk in rows_of(scored)}
+
+    assert list(risks) == ["head on", "parked", "same, but hurt", "unseen"]
+    assert risks["head on"] == risks["same, but hurt"] == pytest.approx(0.8, abs=0.06)
+    assert risks["parked"] == pytest.approx(0.1, abs=0.06)
+    assert risks["parked"] < risks["unseen"] < risks["head on"]
+
+
 def test_injury_risk_without_both_outcomes_is_one_probability(lake, tmp_path):
     crashes = [crash("seen", injuries_total="0"), crash("new", injuries_total="2", crash_date="2023-07-01T00:00:00")]
     scored = injury_risk.injury_risk_model(lake.spark, write_tables(tmp_path / "tables", crashes=crashes), lake.root)
     assert rows_of(scored) == [("new", True, 0.25)]
 
 
-def test_odds_ratios_minimise_the_penalised_loss_over_all_rows(spark, large_sample):
+def test_odds_ratios_minimise_the_penalised_loss_over_all_rows(spark, any_tables):
     people = query(
         f"""
         SELECT true AS intercept, safety_equipment = 'NOT USED' AS unprotected,
@@ -70,9 +94,9 @@ def test_odds_ratios_minimise_the_penalised_loss_over_all_rows(spark, large_samp
             injury_classification != 'NO INJURY' AS hurt
         FROM people WHERE injury_classification IN ('NO INJURY', 'POSSIBLE', 'MINOR', 'INCAPACITATING', 'FATAL')
         """,
-        large_sample,
+        any_tables,
     ).eq(True)
-    terms = injury_odds.injury_odds_ratios(spark, large_sample).toPandas()
+    terms = injury_odds.injury_odds_ratios(spark, any_tables).toPandas()
     design, coefficients = people[terms.term].to_numpy(float), np.log(terms.odds_ratio.to_numpy())
     errors = 1 / (1 + np.exp(-design @ coefficients)) - people.hurt.to_numpy()
     gradient = design.T @ errors / len(people) + 0.0001 * coefficients * (terms.term != "intercept")
@@ -152,12 +176,28 @@ def test_the_forecast_matches_the_weekday_mean_and_never_sees_its_days(lake, lar
     assert [row[3] for row in rows_of(forecast.backtest(crashes.union(surge), 28))] == [row[3] for row in tested]
 
 
-def test_zones_are_converged_and_tighter_than_a_grid(lake, large_sample):
+def test_a_steady_weekly_rhythm_is_forecast_exactly(spark):
+    days = [date(2023, 1, 2) + timedelta(days=n) for n in range(63)]
+    crashes = [
+        crash(f"{day} {n}", crash_date=f"{day}T08:00:00", lighting_condition=lighting)
+        for day in days
+        for n in range(1 + day.weekday())
+        for lighting in ("DUSK", "DUSK", "", None)
+    ]
+    crashes += [crash("too new", crash_date=f"{days[-1]}T08:00:00", lighting_condition="DAWN")]
+    crashes += [crash("undated", crash_date="soon", lighting_condition="DUSK")]
+    tested = rows_of(forecast.backtest(frame(spark, CRASH, crashes), 28))
+
+    assert [row[:2] for row in tested] == [(lighting, day) for lighting in ("", "DUSK") for day in days[-28:]]
+    assert all(actual == 1 + day.weekday() == pytest.approx(predicted) for _, day, actual, predicted in tested)
+
+
+def test_zones_are_converged_and_tighter_than_a_grid(lake, any_tables):
     points = query(
         f"SELECT DISTINCT ON (crash_record_id) crash_record_id, lat, lon FROM {LOCATED_CRASHES} ORDER BY ALL",
-        large_sample,
+        any_tables,
     )
-    assigned = zones.crash_location_zones(lake.spark, large_sample, lake.root).toPandas()
+    assigned = zones.crash_location_zones(lake.spark, any_tables, lake.root).toPandas()
     zoned = points.merge(assigned, how="outer", validate="1:1")
     positions = zoned[["lat", "lon"]]
     centres = np.array([row[1:] for row in rows_of(lake.report("zone_centres").read())])

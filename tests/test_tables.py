@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import tempfile
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -131,6 +132,13 @@ def test_a_cluster_must_name_its_shared_folder(master):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
 
 
+def test_a_single_machine_gets_a_temporary_shared_folder(tmp_path, monkeypatch):
+    monkeypatch.setattr(tempfile, "tempdir", str(tmp_path))
+    chosen = [None]
+    context = SimpleNamespace(master="local[2]", getCheckpointDir=lambda: chosen[-1], setCheckpointDir=chosen.append)
+    assert Path(shared_folder(SimpleNamespace(sparkContext=context, conf={}))).parent == tmp_path
+
+
 def test_jobs_run_together_keep_their_order_and_their_errors(spark):
     assert run_together(spark, spark.range(3).count, spark.range(1).count) == [3, 1]
     with pytest.raises(ZeroDivisionError):
