@@ -82,10 +82,10 @@ def _changed_vehicle_ids(crashes: _Correction, vehicles: _Correction) -> DataFra
 def refresh_wide_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Apply the three update tables to the lake's clean and wide tables, and return the wide table.
 
-    A lake that has no wide table yet is first loaded from the raw tables.
+    A lake that lacks any of these tables is first loaded from the raw tables.
     """
     lake = Lake.at(spark, output)
-    if not lake.wide.exists():
+    if not all(table.exists() for table in (lake.wide, *map(lake.clean, DATASETS))):
         load_wide_table(read_all_raw(spark, data_dir), lake)
     apply_corrections(run_each(spark, lambda dataset: read_updates(spark, data_dir, dataset), DATASETS), lake)
     return keep_columns(lake.wide.read(), WIDE_COLUMNS)

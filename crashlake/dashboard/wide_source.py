@@ -62,7 +62,7 @@ class JoinedWide:
     def by_crash(self, columns: Iterable[str]) -> DataFrame:
         """Each clean crash id with each variant of these crash columns, and its ``person_count`` or null.
 
-        This is the cheaper way where it applies: no crash column is carried through vehicles and people.
+        Where it applies this shuffles less, since no crash column is carried through vehicles and people.
         """
         variants = self.clean[CRASH].groupBy(CRASH_ID, *columns).agg(F.count("*").alias("copies"))
         counted = variants.join(head_counts(self.clean[VEHICLE], self.clean[PEOPLE]), CRASH_ID, "left")

@@ -10,6 +10,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 ColumnOrName = Column | str
 
+# By default, JSON keeps only the milliseconds of a time.
+_WHOLE_TIMES = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
 
 def quoted(name: str) -> str:
     """``name`` as an identifier that Spark takes literally."""
@@ -33,4 +36,4 @@ def text_schema(names: Iterable[str]) -> StructType:
 
 def fingerprint(names: Iterable[str]) -> Column:
     """A 32-byte SHA-256 digest that stands for the values of these columns, with null equal to null."""
-    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, names))), 256))
+    return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, names)), _WHOLE_TIMES), 256))

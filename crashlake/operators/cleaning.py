@@ -40,10 +40,14 @@ class CleaningRules:
     filters: tuple[RowFilter, ...] = ()
     dropped_must_exist: bool = True
 
+    @property
+    def columns(self) -> list[str]:
+        """The columns that the rules fill, filter by or convert."""
+        return list(dict.fromkeys([*self.fills, *self.types, *(row_filter.column for row_filter in self.filters)]))
+
     def check_columns(self, raw: DataFrame) -> None:
         """Fail unless ``raw`` has every column that the rules need."""
-        needed = [*self.fills, *self.types, *(row_filter.column for row_filter in self.filters)]
-        require_columns(raw, [*needed, *self.drop] if self.dropped_must_exist else needed)
+        require_columns(raw, [*self.columns, *self.drop] if self.dropped_must_exist else self.columns)
 
     def passes_filters(self) -> Column:
         """True for the raw rows that no filter removes."""

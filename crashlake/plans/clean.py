@@ -21,6 +21,7 @@ from crashlake.datasets import (
 )
 from crashlake.lake import UNIT_ID_TEXT, Lake, clean_key
 from crashlake.operators.cleaning import CleaningRules
+from crashlake.operators.columns import require_columns
 from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.session import run_each, run_together
 
@@ -53,10 +54,16 @@ def store_clean(raw: DataFrame, dataset: Dataset, lake: Lake, rules: Rules = STA
     return stored.drop(UNIT_ID_TEXT)
 
 
-def store_all_clean(raw: Frames, lake: Lake, rules: Rules = STANDARD_RULES) -> Frames:
-    """Replace the clean tables of all given datasets. None is touched if any of them lacks a column."""
+def check_inputs(raw: Frames, rules: Rules) -> None:
+    """Fail unless each dataset has the columns that its rules need and that its clean table is known to keep."""
     for dataset, rows in raw.items():
         rules[dataset].check_columns(rows)
+        require_columns(rows, set(dataset.columns) - set(rules[dataset].drop))
+
+
+def store_all_clean(raw: Frames, lake: Lake, rules: Rules = STANDARD_RULES) -> Frames:
+    """Replace the clean tables of all given datasets. None is touched if any of them lacks a column."""
+    check_inputs(raw, rules)
     return run_each(lake.spark, lambda dataset: store_clean(raw[dataset], dataset, lake, rules), raw)
 
 
@@ -110,8 +117,7 @@ def strict_load_gate(
     """
     lake = Lake.at(spark, output)
     raw = read_all_raw(spark, data_dir)
-    for dataset, rows in raw.items():
-        rules[dataset].check_columns(rows)
+    check_inputs(raw, rules)
 
     def load_if_flawless(dataset: Dataset) -> DataFrame:
         verdict = lake.report(f"load_gate_{dataset.name}").replace(count_failures(raw[dataset], rules[dataset]))

@@ -21,7 +21,7 @@ from crashlake.datasets import (
     by_dataset,
     read_raw,
 )
-from crashlake.functions.columns import fingerprint, named_struct, quoted
+from crashlake.functions.columns import named_struct, quoted
 from crashlake.functions.json_arrays import parse_records
 from crashlake.lake import UNIT_ID_TEXT, Lake
 from crashlake.operators.columns import keep_columns
@@ -32,6 +32,7 @@ from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.session import materialized, run_together
 from crashlake.sources.json_files import inspect_bodies, invalid_rows, record_schema
 from crashlake.sources.portal import RESPONSE_SCHEMA, was_answered
+from crashlake.streaming.copies import first_arrivals
 from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input
 
 
@@ -67,7 +68,7 @@ def clean_arriving_vehicles(
 ) -> StreamingQuery:
     """Append each different clean vehicle row to the clean table once, however late a copy of it comes.
 
-    The stream remembers a fingerprint per row. Rows that fail a conversion are quarantined, each once too.
+    Rows that fail a conversion are quarantined, each once too.
     """
     cleaning = rules[VEHICLE]
     judged = vehicles.where(cleaning.passes_filters()).withColumn("_is_kept", cleaning.is_kept())
@@ -79,11 +80,11 @@ def clean_arriving_vehicles(
         F.when(~is_kept, F.to_json(F.array(raw_row))).alias("rejected"),
         F.col(VEHICLE.record_id).alias(UNIT_ID_TEXT),
     )
-    first_seen = sorted_out.withColumn("variant", fingerprint(["clean", "rejected"])).dropDuplicates(["variant"])
+    first_seen = first_arrivals(sorted_out, ["clean", "rejected"])
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         name = batch_name(batch_no)
-        with materialized(batch.drop("variant")) as new_rows:
+        with materialized(batch) as new_rows:
             clean = new_rows.dropna(subset="clean").select("clean.*", UNIT_ID_TEXT)
             raw = new_rows.select(F.inline(F.from_json("rejected", ArrayType(vehicles.schema))))
             run_together(

@@ -16,6 +16,7 @@ from crashlake.operators.skew import SLICE, hot_keys, slice_count
 from crashlake.operators.versions import VERSION
 from crashlake.session import small_table
 from crashlake.sources.tables import Table
+from crashlake.streaming.copies import first_arrivals
 from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input
 
 MATCHES = "crash_vehicle_matches"
@@ -43,7 +44,7 @@ def match_crashes_and_vehicles(
 
     def reports(rows: DataFrame, time: str, *details: str) -> DataFrame:
         timed = rows.select(CRASH_ID, as_time("crash_date").alias(time), *details)
-        return timed.dropna(subset=[CRASH_ID, time]).dropDuplicates()
+        return first_arrivals(timed.dropna(subset=[CRASH_ID, time]), timed.columns)
 
     crash_reports = reports(crashes, "crash_time", *_MATCH_DETAILS[CRASH])
     vehicle_reports = reports(vehicles, "vehicle_time", *_MATCH_DETAILS[VEHICLE])

@@ -98,7 +98,9 @@ def stream_dashboard(
     """Keep all thirteen charts current over a stream of the raw people, and return the final chart data."""
     lake = Lake.at(spark, output)
     crashes, vehicles = cleaned(spark, data_dir, CRASH), cleaned(spark, data_dir, VEHICLE)
-    pair_counts = lake.state("chart_pairs").replace(count_pairs(crashes, vehicles, chart_columns(ALL_CHARTS)))
-    people = stream_input(lake, "dashboard", data_dir, PEOPLE.table, PEOPLE.schema, batches)
+    charted = chart_columns(ALL_CHARTS)
+    pair_counts = lake.state("chart_pairs").replace(count_pairs(crashes, vehicles, charted))
+    schema = text_schema(name for name in PEOPLE.columns if name in (*charted, *STANDARD_RULES[PEOPLE].columns))
+    people = stream_input(lake, "dashboard", data_dir, PEOPLE.table, schema, batches)
     track_dashboard(people, pair_counts, lake).awaitTermination()
     return lake.report("dashboard").read()

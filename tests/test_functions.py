@@ -144,6 +144,11 @@ def test_fingerprints_tell_where_a_value_stands(spark):
     assert prints.distinct().count() == len(set(rows))
 
 
+def test_fingerprints_tell_microseconds_apart(spark):
+    times = [(datetime(2023, 3, 12, 2, 30, 0, micros),) for micros in (1, 2)]
+    assert small_table(spark, times, "at timestamp_ntz").select(fingerprint(["at"])).distinct().count() == 2
+
+
 def _records_by_python(text):
     def reject(constant):
         raise ValueError(constant)

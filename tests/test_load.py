@@ -93,6 +93,14 @@ def test_the_gate_leaves_a_failing_datasets_table_untouched(lake, example, tmp_p
     assert [rows.count() for rows in lake.read_clean().values()] == [1, 0, 7]
 
 
+def test_no_clean_table_is_touched_if_any_dataset_lacks_a_column(lake, example):
+    raw = read_all_raw(lake.spark, example)
+    raw[PEOPLE] = raw[PEOPLE].drop("injury_classification")
+    with pytest.raises(SchemaError, match="injury_classification"):
+        clean.store_all_clean(raw, lake)
+    assert not Path(lake.root).exists()
+
+
 def test_people_reach_their_crash_only_through_a_clean_vehicle(lake, example):
     assert crash_of_person(merge.build_wide_table(lake.spark, example, lake.root)) == CRASH_OF_PERSON
     assert len(lake.wide.read().columns) == 17 + 24 + 20

@@ -10,10 +10,10 @@ from pyspark.errors import StreamingQueryException
 
 from crashlake.datasets import CRASH
 from crashlake.jobs import jobs_of
-from crashlake.streaming import duckdb_sql, totals
+from crashlake.streaming import duckdb_sql, ingest, totals
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.stops import stop_after_write
-from tests.support.tables import crash, frame
+from tests.support.tables import crash, frame, vehicle, write_tables
 
 TABLE_OF_STREAM = {
     "stream_land_pages": "raw/people.parquet",
@@ -38,6 +38,17 @@ def test_a_stream_resumes_after_a_stop_in_its_second_batch(lake, awkward, name):
     assert len(list(commits.glob("[0-9]*"))) == 3
 
 
+def test_vehicles_count_as_copies_by_their_clean_values_and_rejects_are_kept_whole(lake, tmp_path):
+    rejected = vehicle("2-A", "c", "8", towed_to="the yard")
+    spellings = [vehicle("1", "c", "7", make="UNKNOWN"), vehicle("01", "c", "7.0", towed_to="elsewhere")]
+    tables = write_tables(tmp_path / "tables", vehicles=[*spellings * 20, rejected, vehicle("1", "c", "7", make="")])
+    clean = ingest.stream_clean_vehicles(lake.spark, tables, lake.root)
+
+    assert rows_of(clean.select("crash_unit_id", "vehicle_id", "make")) == [(1, 7.0, ""), (1, 7.0, "UNKNOWN")]
+    quarantined = lake.quarantine("vehicle").read().select("crash_unit_id", "towed_to", "quarantine_reason")
+    assert rows_of(quarantined) == [("2-A", "the yard", "crash_unit_id is no integer")]
+
+
 def test_files_that_arrive_months_late_correct_the_stored_hours(lake, tmp_path):
     def deliver(*crashes):
         frame(lake.spark, CRASH, crashes).coalesce(1).write.mode("append").parquet(str(tmp_path / "crashes.parquet"))
