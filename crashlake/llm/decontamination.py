@@ -8,7 +8,6 @@ hash join therefore misses no overlap, and comparing the words around each hit r
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import reduce
 from itertools import combinations
 
 from pyspark.sql import Column, DataFrame
@@ -36,8 +35,8 @@ class SpacedSeeds:
     masks: tuple[str, ...] = ("####-##", "##--#-###")
 
     def __post_init__(self) -> None:
-        if self.window > 31 or not self.catches(self.window, self.substitutions):
-            raise ValueError(f"The window must have at most 31 words and the masks must catch every overlap: {self}")
+        if not self.catches(self.window, self.substitutions):
+            raise ValueError(f"The masks would miss some overlaps: {self}")
 
     @property
     def shortest(self) -> int:
@@ -122,7 +121,7 @@ def _cell() -> Column:
 
 def _cell_bits() -> Column:
     """Three bits of the cell, chosen by other bits of the seed. A shift uses only six bits of its distance."""
-    return reduce(Column.bitwiseOR, (F.expr(f"shiftleft(1L, int(seed >> {skip}))") for skip in (40, 48, 56)))
+    return F.expr(" | ".join(f"shiftleft(1L, int(seed >> {skip}))" for skip in (40, 48, 56)))
 
 
 def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds, cells: DataFrame | None = None) -> DataFrame:
@@ -147,26 +146,15 @@ def _seeds(texts: DataFrame, key: str, seeds: SpacedSeeds, cells: DataFrame | No
 
 
 def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
-    """The windows around each hit that lie within both texts and differ in few enough words."""
-
-    def flags(condition: str) -> Column:
-        places = range(seeds.reach + seeds.window)
-        return F.expr(" | ".join(f"if({condition.format(i=place)}, {1 << place}L, 0L)" for place in places))
-
-    tolerances = F.array(*(F.lit(seeds.tolerance(words)) for words in range(seeds.window + 1)))
-    compared = hits.withColumns(
-        {
-            "outside": flags("context[{i}] IS NULL OR expected[{i}] IS NULL"),
-            "changed": flags("context[{i}] != expected[{i}]"),
-            "span": F.expr(f"shiftleft(1L, greatest(window, {seeds.shortest})) - 1"),
-            "tolerance": F.get(tolerances, F.col("window")),
-        }
-    )
-    shifted = compared.withColumn("shift", F.explode(F.sequence(F.lit(0), F.lit(seeds.reach))))
+    """The windows around each hit that differ in few enough words. One that leaves either text sums to null."""
+    changed = F.zip_with("context", "expected", lambda found, expected: (found != expected).cast("int"))
+    shifted = hits.withColumn("changed", changed).withColumn("shift", F.explode(F.lit(list(range(seeds.reach + 1)))))
+    window = F.slice("changed", F.col("shift") + 1, F.greatest("window", F.lit(seeds.shortest)))
     windows = shifted.withColumns(
         {
             "start": F.col("position") - seeds.reach + F.col("shift"),
-            "substitutions": F.expr("bit_count(shiftright(changed, shift) & span)"),
+            "substitutions": F.aggregate(window, F.lit(0), lambda total, one: total + one),
         }
     )
-    return windows.where("(shiftright(outside, shift) & span) = 0 AND substitutions <= tolerance")
+    tolerances = F.lit([seeds.tolerance(words) for words in range(seeds.window + 1)])
+    return windows.where(F.col("substitutions") <= F.get(tolerances, F.col("window")))
