@@ -26,38 +26,61 @@ from crashlake.llm.text_arrays import HashIndex, TextArray, combine, folded_alph
 LEARNED_KINDS = ("name", "secret", "number")
 KINDS = (*PATTERN_KINDS, *LEARNED_KINDS)
 
-_FEATURE_BITS = 18
+_MIN_FEATURE_COUNT = 5
 _EXAMPLES_PER_STEP = 25
 _LOWER, _UPPER, _DIGIT, _HYPHEN = 1, 2, 4, 8
 _LENGTH_STEPS = (2, 3, 6, 12, 18, 28)
 _SPAN = pa.struct([("kind", pa.string()), ("start", pa.int64()), ("end", pa.int64())])
 
 
+@dataclass(frozen=True)
+class PiiModel:
+    """A CRF and the hashes, ascending, of the features that it has weights for."""
+
+    features: np.ndarray
+    crf: SkipChainCrf
+
+
 @dataclass(frozen=True)
 class _Candidates:
-    """The tokens that the CRF labels: their graph, their text's number and their place in that text."""
+    """The tokens that the CRF labels: their text's number, their place in it, their feature hashes and edges."""
 
-    graph: Graph
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
+    features: np.ndarray
+    chain: np.ndarray
+    skips: np.ndarray
+
+    def graph(self, known: HashIndex) -> Graph:
+        """The graph with numbered features. The first numbers stand for a rare value of each kind of feature."""
+        kinds, tokens = self.features.shape
+        numbers = np.repeat(np.arange(kinds), tokens)
+        found, slots = known.find(self.features.ravel())
+        numbers[found] = kinds + slots
+        return Graph(numbers.reshape(kinds, tokens), self.chain, self.skips)
 
 
-def fit_pii(examples: Sequence[tuple[str, Sequence[Span]]]) -> SkipChainCrf:
+def fit_pii(examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiModel:
     """Learn from texts with their spans of the ``LEARNED_KINDS``. Without examples, the model adds no spans."""
     batches = []
-    for share in batched(examples, _EXAMPLES_PER_STEP):
+    for share in batched(examples or [("", [])], _EXAMPLES_PER_STEP):
         tokens = _candidates(TextArray([text for text, _ in share]))
         truth = np.zeros(len(tokens.owners), np.int64)
         for owner, (_, spans) in enumerate(share):
             for kind, start, end in spans:
                 within = (tokens.owners == owner) & (tokens.starts >= start) & (tokens.ends <= end)
                 truth[within] = 1 + LEARNED_KINDS.index(kind)
-        batches.append((tokens.graph, truth))
-    return fit_crf(batches, 1 << _FEATURE_BITS, 1 + len(LEARNED_KINDS))
+        batches.append((tokens, truth))
+    seen = np.hstack([tokens.features for tokens, _ in batches])
+    features, counts = np.unique(seen, return_counts=True)
+    features = features[counts >= _MIN_FEATURE_COUNT]
+    known = HashIndex(features)
+    graphs = [(tokens.graph(known), truth) for tokens, truth in batches]
+    return PiiModel(features, fit_crf(graphs, len(seen) + len(features), 1 + len(LEARNED_KINDS)))
 
 
-def bootstrap_pii(docs: DataFrame, max_rows: int = 500, max_characters: int = 2_000_000) -> SkipChainCrf:
+def bootstrap_pii(docs: DataFrame, max_rows: int = 500, max_characters: int = 2_000_000) -> PiiModel:
     """Learn without annotations, from made-up data written into a sample of the corpus.
 
     The sample is the same in every run. It has at most ``max_rows`` texts, and ends once it has ``max_characters``.
@@ -70,7 +93,7 @@ def bootstrap_pii(docs: DataFrame, max_rows: int = 500, max_characters: int = 2_
     return fit_pii(synthetic_examples([text for _, text in sorted(sample)]))
 
 
-def find_pii(docs: DataFrame, model: SkipChainCrf, redact: bool = False) -> DataFrame:
+def find_pii(docs: DataFrame, model: PiiModel, redact: bool = False) -> DataFrame:
     """Per row: ``doc_id`` and its ``spans`` (``kind``, ``start``, ``end``), by start and then as in ``KINDS``.
 
     All pattern spans stay, and the model adds those that overlap none of them. With ``redact``, a column ``text``
@@ -79,12 +102,12 @@ def find_pii(docs: DataFrame, model: SkipChainCrf, redact: bool = False) -> Data
     A null text counts as empty and has no spans. A long one is one graph, from its first token to its last. A token
     whose labels tie is ordinary text. Null ids and repeated rows pass through. No rows give no rows.
     """
-    shared = docs.sparkSession.sparkContext.broadcast((model.emissions, model.transitions, model.agreement))
+    shared = docs.sparkSession.sparkContext.broadcast((model.features, vars(model.crf)))
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        crf = SkipChainCrf(*shared.value)
+        features, weights = shared.value
         for rows, texts in text_slices(batches):
-            spans = all_spans(texts, crf)
+            spans = all_spans(texts, PiiModel(features, SkipChainCrf(**weights)))
             found = {"doc_id": rows["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))}
             if redact:
                 found["text"] = pa.array(map(_redacted, texts.texts, spans), pa.string())
@@ -94,11 +117,11 @@ def find_pii(docs: DataFrame, model: SkipChainCrf, redact: bool = False) -> Data
     return docs.select(F.col("doc_id").cast("long"), readable_text()).mapInArrow(find, schema)
 
 
-def all_spans(texts: TextArray, model: SkipChainCrf) -> list[list[Span]]:
+def all_spans(texts: TextArray, model: PiiModel) -> list[list[Span]]:
     """The pattern spans and the learned spans of each text."""
     spans = [pattern_spans(text) for text in texts.texts]
     tokens = _candidates(texts)
-    labels = model.infer(tokens.graph).tokens.argmax(axis=0)
+    labels = model.crf.infer(tokens.graph(HashIndex(model.features))).tokens.argmax(axis=0)
 
     marked = np.flatnonzero(labels)
     covered = np.zeros(len(texts.points), bool)
@@ -158,6 +181,7 @@ def _candidates(texts: TextArray) -> _Candidates:
     shape = combine(combine(content, length), classes[starts])
     marks_before = combine(mark(np.maximum(starts - 2, texts.starts[owners] - 1)), mark(starts - 1))
     previous = near(tokens.hashes, -1)
+    second_of_two = combine(near(tokens.hashes, -2), near(contents, -1))
     templates = [
         content,
         shape,
@@ -166,15 +190,16 @@ def _candidates(texts: TextArray) -> _Candidates:
         combine(previous, content),
         combine(previous, marks_before),
         combine(previous, near(tokens.hashes, -2)),
+        combine(second_of_two, marks_before),
+        combine(second_of_two, near(tokens.hashes, -3)),
         combine(combine(content, marks_before), near(contents, -1)),
         combine(combine(content, mark(ends)), near(contents, 1)),
         tokens.hashes[free],
     ]
-    hashed = np.array([combine(values, number) for number, values in enumerate(templates)])
-    features = (hashed >> np.uint64(64 - _FEATURE_BITS)).view(np.int64)
+    features = np.array([combine(values, number) for number, values in enumerate(templates)])
 
     adjacent = np.flatnonzero((starts[1:] == ends[:-1] + 1) & (points[ends[:-1]] == ord(" ")))
     by_mention = np.argsort(mentions[free], kind="stable")
     again = np.flatnonzero(~run_starts(mentions[free][by_mention]))
-    graph = Graph(features, np.array([adjacent, adjacent + 1]), np.array([by_mention[again - 1], by_mention[again]]))
-    return _Candidates(graph, owners, starts - texts.starts[owners], ends - texts.starts[owners])
+    chain, skips = np.array([adjacent, adjacent + 1]), np.array([by_mention[again - 1], by_mention[again]])
+    return _Candidates(owners, starts - texts.starts[owners], ends - texts.starts[owners], features, chain, skips)

@@ -38,10 +38,12 @@ NEUTRAL = {
     "secret": ("{}", "commit {}", "sha256: {}", 'id = "{}"', "build={}", "is {}"),
     "number": ("{}", "{}", "order {}", "ISBN {}", "page {}", "part number {}", "Total: {}", ". {}"),
 }
+# Forms of everyday numbers, with # for a digit.
+_FIGURES = ("#", "##", "19##", "#.#", "Version #.#", "v#.##", "#,###", "##:##", "20##-##-##", "##.##.###.#", "(###)")
 _FILLER = "This line stands in for ordinary prose. It says little, and it is used when no corpus is at hand."
 
 
-def synthetic_examples(background: Sequence[str], count: int = 1500, seed: int = 0) -> list[tuple[str, list[Span]]]:
+def synthetic_examples(background: Sequence[str], count: int = 6000, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """``count`` texts with their spans, made from passages of the ``background`` texts."""
     chance = random.Random(seed)
     # Real keys and numbers in the background have no annotation, so words with digits are left out of it.
@@ -58,7 +60,11 @@ def _example(words: list[str], chance: random.Random) -> tuple[str, list[Span]]:
         mentions.append((chance.choice((CUES if label else NEUTRAL)[kind]), value, label))
         for _ in range(chance.choice((0, 0, 1, 1, 2))):
             repeated = chance.choice((value, value.split()[-1])) if kind == "name" else value
-            mentions.append((chance.choice(NEUTRAL[kind]), repeated.upper() if chance.random() < 0.1 else repeated, label))
+            repeated = repeated.upper() if chance.random() < 0.1 else repeated
+            mentions.append((chance.choice(NEUTRAL[kind]), repeated, label))
+    heading = " ".join(word.strip() for word in chance.choices(words, k=chance.randint(2, 6)))
+    mentions.append(("{}", chance.choice((heading.upper(), heading.title())), None))
+    mentions.append(("{}", _with_digits(chance.choice(_FIGURES), chance), None))
     chance.shuffle(mentions)
 
     text, spans, place = "", [], chance.randrange(len(words))
@@ -78,8 +84,12 @@ def _made_up(kind: str, chance: random.Random) -> str:
         return " ".join(_made_up_word(chance) for _ in range(chance.choice((1, 2, 2))))
     if kind == "secret":
         alphabet = chance.choice(("0123456789abcdef", string.ascii_letters + string.digits))
-        return "".join(chance.choices(alphabet, k=chance.choice((7, 11, 19, 31, 39, 63)))) + chance.choice(string.digits)
-    form = chance.choice(("###-####", "###-###-####", "###-##-####", "#########", "#" * 16, "DE" + "#" * 20))
+        return _with_digits("".join(chance.choices(alphabet, k=chance.choice((7, 11, 19, 31, 39, 63)))) + "#", chance)
+    forms = ("###-####", "###-###-####", "###-##-####", "#########", "#" * 16, "DE" + "#" * 20)
+    return _with_digits(chance.choice(forms), chance)
+
+
+def _with_digits(form: str, chance: random.Random) -> str:
     return "".join(chance.choice(string.digits) if mark == "#" else mark for mark in form)
 
 

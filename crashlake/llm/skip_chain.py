@@ -72,7 +72,7 @@ class SkipChainCrf:
 
 
 def fit_crf(
-    batches: Sequence[tuple[Graph, np.ndarray]], features: int, labels: int, epochs: int = 6, rate: float = 0.5
+    batches: Sequence[tuple[Graph, np.ndarray]], features: int, labels: int, epochs: int = 4, rate: float = 0.4
 ) -> SkipChainCrf:
     """Maximise the Bethe approximation of the likelihood of graphs and their tokens' labels, with AdaGrad."""
     parameters = [np.zeros(shape, np.float32) for shape in ((features, labels), (labels, labels), 1)]
@@ -92,6 +92,8 @@ def fit_crf(
             for parameter, square, (where, gradient) in zip(parameters, squares, gradients, strict=True):
                 square[where] += gradient**2
                 parameter[where] += rate * gradient / np.sqrt(square[where])
+            # If any transition paid more than staying at label 0, a long enough run would flip without evidence.
+            np.minimum(model.transitions, model.transitions[0, 0], out=model.transitions)
     return model
 
 
