@@ -30,22 +30,26 @@ from crashlake.session import materialize
 # The word offsets that make a feature: n-grams of up to three words, and pairs that skip one or two.
 GRAMS = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 
+_TOP_BIT = np.uint64(1 << 63)
+
 
 @dataclass(frozen=True)
 class FtrlSettings:
     """The learner's rates and penalties, and which features it is offered.
 
     A feature is offered if ``min_support`` toxic documents have it and its G statistic against the label reaches
-    ``min_evidence``. ``max_features`` bounds the features at each step, and so everything that is broadcast.
+    ``word_evidence``. Features of several words are far more numerous, so chance takes them further, and they need
+    ``phrase_evidence``. ``max_features`` bounds the features at each step, and so everything that is broadcast.
     """
 
-    alpha: float = 0.5
+    alpha: float = 0.3
     beta: float = 1.0
-    l1: float = 2.0
+    l1: float = 1.0
     l2: float = 0.1
     epochs: int = 8
     min_support: int = 2
-    min_evidence: float = 8.0
+    word_evidence: float = 10.8
+    phrase_evidence: float = 24.0
     max_features: int = 500_000
 
 
@@ -64,10 +68,11 @@ def fit_toxicity(
     """Learn from the whole texts of at most ``max_rows`` documents that ``labels`` (``doc_id``, ``label``) marks.
 
     Spark counts the sample's features; only the offered ones of each document are gathered for the learner. Null
-    labels and ids are ignored, and a repeated row counts once. Without labels, the model scores everything one half.
+    labels and ids are ignored, and a repeated text counts once. Without labels, the model scores everything one half.
     """
     chosen = F.broadcast(label_sample(docs, labels, max_rows))
-    sample = materialize(docs.select("doc_id", readable_text()).join(chosen, "doc_id").distinct())
+    labelled = docs.select("doc_id", readable_text()).join(chosen, "doc_id")
+    sample = materialize(labelled.groupBy("text", "label").agg(F.min("doc_id").alias("doc_id")))
     features, values = _offered_features(sample, settings)
     table = _feature_lists(sample, features).orderBy("doc_id", "features").limit(max_rows).toArrow()
     lists = table["features"].combine_chunks()
@@ -126,7 +131,9 @@ def ftrl_proximal(
 def _all_features(texts: TextArray) -> tuple[np.ndarray, np.ndarray]:
     words = texts.tokens(texts.mapped(folded_alphanumeric))
     hashes, owners = zip(*map(words.grams, GRAMS), strict=True)
-    return np.concatenate(hashes), np.concatenate(owners)
+    # The top bit, the sign in Spark, tells features of several words from single words.
+    marked = [part | _TOP_BIT if len(gram) > 1 else part & ~_TOP_BIT for gram, part in zip(GRAMS, hashes, strict=True)]
+    return np.concatenate(marked), np.concatenate(owners)
 
 
 def _listed_features(texts: TextArray, index: HashIndex) -> tuple[np.ndarray, np.ndarray]:
@@ -189,7 +196,8 @@ def _offered_features(sample: DataFrame, settings: FtrlSettings) -> tuple[np.nda
         (2 * (split - _log_likelihood(F.lit(n_toxic), F.lit(n_clean)))).alias("evidence"),
         F.log((toxic + toxic_share) / n_toxic / ((clean + 1 - toxic_share) / n_clean)).alias("value"),
     )
-    offered = best(rated.where(F.col("evidence") >= settings.min_evidence), "evidence")
+    needed = F.when(F.col("feature") < 0, settings.phrase_evidence).otherwise(settings.word_evidence)
+    offered = best(rated.where(F.col("evidence") >= needed), "evidence")
     return offered["feature"].to_numpy().view(np.uint64), offered["value"].to_numpy()
 
 
