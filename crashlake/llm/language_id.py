@@ -129,13 +129,13 @@ def rejection_threshold(scores: np.ndarray, right: np.ndarray, settings: Languag
 
 
 def _training_sample(docs: DataFrame, settings: LanguageSettings) -> list[tuple[str, str]]:
-    usable = docs.where(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}"))
-    rows = usable.select(F.xxhash64("doc_id", "text", "lang").alias("lot"), readable_text(), F.col("lang").cast("string"))
-    sizes = docs.where(F.col("lang").isNotNull()).groupBy(F.col("lang").cast("string").alias("lang")).count()
+    labelled = docs.select("doc_id", readable_text(), F.col("lang").cast("string")).where(F.col("lang").isNotNull())
+    rows = labelled.where(F.col("text").rlike(r"\p{L}")).select(F.xxhash64("*").alias("lot"), "text", "lang")
+    sizes = labelled.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(settings.max_rows)
 
     # Scaling a uniform lot by the size of its language gives rare languages as many early lots as common ones.
     turn = (F.pmod("lot", F.lit(1 << 53)).cast("double") * F.col("count")).alias("turn")
-    lots = rows.select("lot", "lang", F.length("text").alias("length")).join(sizes, "lang").select("*", turn)
+    lots = rows.join(F.broadcast(sizes), "lang").select("lot", "lang", F.length("text").alias("length"), turn)
     drawn = lots.distinct().orderBy("turn", "lot").limit(settings.max_rows)
     used = F.sum("length").over(Window.partitionBy("lang").orderBy("turn", "lot")) - F.col("length")
     n_languages = F.size(F.collect_set("lang").over(Window.partitionBy(F.lit(0))))
@@ -198,7 +198,8 @@ def _descend(
         error[example.language] -= 1
         error *= settings.learning_rate * (1 - step / len(order))
         # Dividing by the shares' squared length moves the average equally far for short and for long texts.
-        embeddings[example.buckets] = rows - np.outer(example.shares / (example.shares @ example.shares), weights @ error)
+        steps = example.shares / (example.shares @ example.shares)
+        embeddings[example.buckets] = rows - np.outer(steps, weights @ error)
         weights -= np.outer(hidden, error) / (1 + hidden @ hidden)
     return embeddings, weights
 
