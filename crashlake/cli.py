@@ -88,7 +88,7 @@ def build_parser() -> argparse.ArgumentParser:
     fold.set_defaults(run=_fold)
 
     for name, job in all_jobs().items():
-        _add_job_arguments(add_command(name, job), job)
+        add_job_arguments(add_command(name, job), job)
     return parser
 
 
@@ -100,18 +100,23 @@ def main(arguments: Sequence[str] | None = None) -> None:
     parsed.run(build_session(parsed.master), parsed)
 
 
-def _add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+def add_job_arguments(command: argparse.ArgumentParser, job: Job) -> None:
+    """Make a command run a job, with the job's parameters as its options."""
     command.add_argument("data_dir", help="the folder of input tables")
     command.add_argument("--save", metavar="FOLDER", help="write the whole result as Parquet, to a new folder")
     command.add_argument("--show", metavar="ROWS", type=int, default=40, help="otherwise, print this many rows")
     for option in job_options(job):
+        flag = f"--{option.name.replace('_', '-')}"
+        if option.annotation is bool:
+            command.add_argument(flag, action=argparse.BooleanOptionalAction, default=option.default)
+            continue
         if option.annotation in _PARSED_TYPES:
             parse = _PARSED_TYPES[option.annotation]
             explanation = parse.__doc__
         else:
             parse = _PLAIN_TYPES[option.annotation]
-            explanation = "the lake to write to" if option.name == "output" else f"default: {option.default}"
-        command.add_argument(f"--{option.name.replace('_', '-')}", type=parse, default=option.default, help=explanation)
+            explanation = "the lake to work in" if option.name == "output" else f"default: {option.default}"
+        command.add_argument(flag, type=parse, default=option.default, help=explanation)
     command.set_defaults(run=partial(_run_job, job))
 
 
@@ -138,7 +143,5 @@ def _publish(spark: SparkSession, parsed: argparse.Namespace) -> None:
 
 
 def _fold(spark: SparkSession, parsed: argparse.Namespace) -> None:
-    """Fold a table's appended and merged batches into plain Parquet files. Let its stream catch up and stop first."""
-    table = Table(spark, parsed.table.rstrip("/"), tuple(parsed.key))
-    if table.changes() or not table.exists():
-        table.rewrite()
+    """Fold a table's merges into plain Parquet files. Let its stream catch up and stop first."""
+    Table(spark, parsed.table.rstrip("/"), tuple(parsed.key)).fold()

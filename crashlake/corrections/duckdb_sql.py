@@ -2,20 +2,23 @@
 
 from __future__ import annotations
 
-from crashlake.datasets import CRASH, DATASETS, PEOPLE, VEHICLE, Dataset
+from crashlake.datasets import CRASH, DATASETS, Dataset
 from crashlake.functions.duckdb_sql import integer, time
-from crashlake.plans.duckdb_sql import listed_columns, wide_of
+from crashlake.plans.duckdb_sql import CONVERSION_CHECKS, CORRECTED_WIDE_TABLE, corrected, listed_columns, wide_of
 
 
-def _corrected(dataset: Dataset) -> str:
-    updates, record_id = dataset.updates_table, dataset.record_id
-    return f"""(
-    SELECT *, CAST(NULL AS BIGINT) AS update_id FROM {dataset.table}
-    WHERE {record_id} NOT IN (SELECT {record_id} FROM {updates})
-    UNION ALL
-    SELECT * EXCLUDE (update_id, updated_at, landed_at), update_id FROM {updates}
-    QUALIFY row_number() OVER (PARTITION BY {record_id} ORDER BY updated_at DESC, update_id DESC) = 1
-    )"""
+def _fixed(dataset: Dataset) -> str:
+    values = (
+        f"""
+        CASE WHEN {is_fine} THEN {column} ELSE coalesce((
+            SELECT arg_max([new_value], (record_id IS NOT NULL, fix_id)) FROM value_fixes
+            WHERE dataset = '{dataset.name}' AND column_name = '{column}' AND raw_value IS NOT DISTINCT FROM {column}
+                AND coalesce(record_id, {dataset.record_id}) = {dataset.record_id}
+        ), [{column}])[1] END AS {column}
+        """
+        for column, is_fine in CONVERSION_CHECKS[dataset.name].items()
+    )
+    return f"(SELECT * REPLACE ({', '.join(values)}) FROM {dataset.table})"
 
 
 def _injuries_by_weather(wide: str) -> str:
@@ -25,15 +28,17 @@ def _injuries_by_weather(wide: str) -> str:
     )"""
 
 
-UPSERT_CRASHES = f"SELECT * FROM {_corrected(CRASH)}"
+UPSERT_CRASHES = f"SELECT * FROM {corrected(CRASH)}"
+
+REFRESH_WIDE_TABLE = listed_columns(CORRECTED_WIDE_TABLE)
 
-REFRESH_WIDE_TABLE = listed_columns(wide_of(_corrected(CRASH), _corrected(VEHICLE), _corrected(PEOPLE)))
+REPROCESS_QUARANTINE = listed_columns(wide_of(*map(_fixed, DATASETS)))
 
 REFRESH_REPORT_TOTALS = f"""
 SELECT weather_condition, coalesce(earlier.total, 0) AS total_before, coalesce(later.total, 0) AS total_after,
     total_after - total_before AS difference
 FROM {_injuries_by_weather(wide_of())} earlier
-FULL JOIN {_injuries_by_weather(wide_of(_corrected(CRASH)))} later USING (weather_condition)
+FULL JOIN {_injuries_by_weather(wide_of(corrected(CRASH)))} later USING (weather_condition)
 """
 
 RELOAD_YEAR_PARTITIONS = f"""
@@ -41,7 +46,7 @@ SELECT coalesce(strftime({time("crash_date")}, '%Y-%m'), 'unknown') AS year_mont
     count(DISTINCT crash_record_id) AS crash_count, count(update_id) AS updated_rows,
     CAST(coalesce(sum({integer("injuries_total")}), 0) AS BIGINT) AS injuries_total
 FROM (
-    SELECT * FROM {_corrected(CRASH)} WHERE year({time("crash_date")}) = 2023
+    SELECT * FROM {corrected(CRASH)} WHERE year({time("crash_date")}) = 2023
     UNION ALL SELECT *, NULL FROM crashes WHERE year({time("crash_date")}) IS DISTINCT FROM 2023
 )
 GROUP BY year_month

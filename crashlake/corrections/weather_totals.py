@@ -18,6 +18,8 @@ from crashlake.session import materialize, run_together
 
 WEATHER = "weather_condition"
 
+_CORRECTION = "correction_no"
+
 
 class WeatherTotals:
     """The report ``weather_totals``, and the per-crash state from which corrections to it are worked out.
@@ -30,7 +32,7 @@ class WeatherTotals:
         self.totals = lake.report("weather_totals")
         self._head_counts = lake.state("weather_head_counts")
         self._crashes = lake.state("weather_crashes", CRASH_ID)
-        self._movements = lake.state("weather_movements")
+        self._movements = lake.state("weather_movements", _CORRECTION)
 
     def is_started(self) -> bool:
         """Whether the first totals have been worked out."""
@@ -41,20 +43,21 @@ class WeatherTotals:
         heads, crashes = run_together(
             self.totals.spark,
             lambda: self._head_counts.replace(head_counts(clean[VEHICLE], clean[PEOPLE])),
-            lambda: self._crashes.replace(unversioned(_injuries_per_crash(clean[CRASH]))),
+            lambda: self._crashes.replace(_numbered(unversioned(_injuries_per_crash(clean[CRASH])), 0)),
         )
-        self._store_totals(self._movements.replace(_contribution(crashes, heads, is_correction=False)))
+        self._store_totals(self._movements.replace(_numbered(_contribution(crashes, heads, is_correction=False), 0)))
 
     def correct(self, updates: DataFrame) -> DataFrame:
         """Merge crash updates into the totals, and return these. Updates seen before change nothing."""
         stored = self._crashes.read()
         fresh = materialize(_correction_rows(updates, stored))
-        withdrawn = stored.join(fresh, CRASH_ID, "left_semi")
+        withdrawn = stored.drop(_CORRECTION).join(fresh, CRASH_ID, "left_semi")
         signed = fresh.withColumn("sign", F.lit(1)).unionByName(withdrawn.withColumn("sign", F.lit(-1)))
-        # Named after the state that it starts from: a run that stops before the merge below is redone in place.
-        batch = f"correction-{len(self._crashes.changes()) + 1}"
-        self._movements.append(_contribution(signed, self._head_counts.read(), is_correction=True), batch)
-        self._crashes.merge(fresh)
+        # Numbered after the state that it starts from: a run that stops between the two merges is redone in place.
+        number = (stored.agg(F.max(_CORRECTION)).first()[0] or 0) + 1
+        movements = _numbered(_contribution(signed, self._head_counts.read(), is_correction=True), number)
+        self._movements.merge(movements, removed=_numbered(self.totals.spark.range(1), number))
+        self._crashes.merge(_numbered(fresh, number))
         return self._store_totals(self._movements.read())
 
     def _store_totals(self, movements: DataFrame) -> DataFrame:
@@ -70,6 +73,10 @@ class WeatherTotals:
         return self.totals.replace(totals.where("occurs").drop("occurs").withColumn("difference", difference))
 
 
+def _numbered(rows: DataFrame, correction: int) -> DataFrame:
+    return rows.withColumn(_CORRECTION, F.lit(correction))
+
+
 def _injuries_per_crash(crashes: DataFrame) -> DataFrame:
     return crashes.groupBy(CRASH_ID, WEATHER).agg(F.count("*").alias("copies"), F.sum(INJURIES).alias(INJURIES))
 

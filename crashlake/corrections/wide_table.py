@@ -5,15 +5,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from crashlake.datasets import CRASH, DATASETS, PEOPLE, VEHICLE, Dataset, Frames, read_all_raw, read_updates
+from crashlake.datasets import CRASH, DATASETS, PEOPLE, VEHICLE, Dataset, Frames, read_all_updates
 from crashlake.lake import UNIT_ID_TEXT, Lake, clean_key
 from crashlake.operators.columns import keep_columns, union_all
 from crashlake.operators.skew import salted_join, with_key_in
 from crashlake.operators.versions import DELIVERY_COLUMNS, VERSION, newest_versions, overlay, unapplied_versions
 from crashlake.plans.clean import clean_for_storage
-from crashlake.plans.merge import WIDE_COLUMNS, load_wide_table, wide_rows
+from crashlake.plans.merge import WIDE_COLUMNS, complete_lake, wide_rows
 from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.session import materialize, run_each, run_together
+from crashlake.sources.tables import Table
 
 
 class _Correction:
@@ -57,18 +58,45 @@ def apply_corrections(updates: Frames, lake: Lake, rules: Rules = STANDARD_RULES
     corrections = run_each(lake.spark, lambda each: _Correction(updates[each], each, lake, rules), DATASETS)
     crashes, vehicles, people = corrections[CRASH], corrections[VEHICLE], corrections[PEOPLE]
 
-    seats = people.old_rows.select(people.key, "vehicle_id")
-    occupants = salted_join(seats, _changed_vehicle_ids(crashes, vehicles), "vehicle_id", "left_semi")
-    # Wide rows are replaced by person id, and the repeats of one id may name different vehicles.
-    affected = materialize(people.applied_to(with_key_in(people.old_rows, occupants, people.key)))
-    their_vehicles = materialize(with_key_in(vehicles.applied_to(vehicles.old_rows), affected, "vehicle_id"))
-    their_crashes = with_key_in(crashes.applied_to(crashes.old_rows), their_vehicles, "crash_record_id")
-
-    rebuilt = wide_rows({CRASH: their_crashes, VEHICLE: their_vehicles.drop(UNIT_ID_TEXT), PEOPLE: affected})
+    occupants = _people_of_vehicles(people.old_rows, _changed_vehicle_ids(crashes, vehicles))
+    affected = materialize(people.applied_to(occupants))
+    rebuilt = _wide_rows_of(affected, vehicles.applied_to(vehicles.old_rows), crashes.applied_to(crashes.old_rows))
     lake.wide.merge(rebuilt, removed=people.keys)
     run_each(lake.spark, _Correction.store, corrections.values())
 
 
+def correct_clean_tables(updates: Frames, lake: Lake, rules: Rules = STANDARD_RULES) -> None:
+    """Apply updates to the clean tables only. The wide table lags behind until it is merged anew."""
+    run_each(lake.spark, lambda dataset: _Correction(updates[dataset], dataset, lake, rules).store(), updates)
+
+
+def extend_to_wide_table(added: Frames, lake: Lake) -> None:
+    """Rebuild the wide rows of everyone affected by rows that were added to the clean tables."""
+    clean = lake.read_clean()
+    in_added_crashes = with_key_in(clean[VEHICLE], added[CRASH], CRASH.record_id)
+    vehicle_ids = union_all(rows.select("vehicle_id") for rows in (added[VEHICLE], in_added_crashes)).distinct()
+    affected = materialize(_people_of_vehicles(clean[PEOPLE], materialize(vehicle_ids), added[PEOPLE]))
+    lake.wide.merge(_wide_rows_of(affected, clean[VEHICLE], clean[CRASH]))
+
+
+def fold_corrections(lake: Lake) -> None:
+    """Make the clean and wide tables plain Parquet again, so that other tools see their corrections too."""
+    run_each(lake.spark, Table.fold, [lake.wide, *map(lake.clean, DATASETS)])
+
+
+def _people_of_vehicles(people: DataFrame, vehicle_ids: DataFrame, *others: DataFrame) -> DataFrame:
+    """Wide rows are replaced by person id, so this has all rows of such a person, whichever vehicles they name."""
+    occupants = salted_join(people.select(PEOPLE.record_id, "vehicle_id"), vehicle_ids, "vehicle_id", "left_semi")
+    ids = union_all(rows.select(PEOPLE.record_id) for rows in (occupants, *others))
+    return with_key_in(people, ids, PEOPLE.record_id)
+
+
+def _wide_rows_of(people: DataFrame, vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
+    their_vehicles = materialize(with_key_in(vehicles, people, "vehicle_id").drop(UNIT_ID_TEXT))
+    their_crashes = with_key_in(crashes, their_vehicles, CRASH.record_id)
+    return wide_rows({CRASH: their_crashes, VEHICLE: their_vehicles, PEOPLE: people})
+
+
 def _changed_vehicle_ids(crashes: _Correction, vehicles: _Correction) -> DataFrame:
     """The vehicle ids whose people see a change: before and after a vehicle's update, or through its crash."""
     changed = (
@@ -79,13 +107,16 @@ def _changed_vehicle_ids(crashes: _Correction, vehicles: _Correction) -> DataFra
     return materialize(union_all(rows.select("vehicle_id") for rows in changed).distinct())
 
 
-def refresh_wide_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+def refresh_wide_table(
+    spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = STANDARD_RULES, fold: bool = True
+) -> DataFrame:
     """Apply the three update tables to the lake's clean and wide tables, and return the wide table.
 
-    A lake that lacks any of these tables is first loaded from the raw tables.
+    Tables that the lake lacks are first built from the raw tables. Without ``fold``, only the changed rows are
+    written, and readers other than this library see them when the tables next fold by themselves.
     """
-    lake = Lake.at(spark, output)
-    if not all(table.exists() for table in (lake.wide, *map(lake.clean, DATASETS))):
-        load_wide_table(read_all_raw(spark, data_dir), lake)
-    apply_corrections(run_each(spark, lambda dataset: read_updates(spark, data_dir, dataset), DATASETS), lake)
+    lake = complete_lake(spark, data_dir, output)
+    apply_corrections(read_all_updates(spark, data_dir), lake, rules)
+    if fold:
+        fold_corrections(lake)
     return keep_columns(lake.wide.read(), WIDE_COLUMNS)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from crashlake.plans.duckdb_sql import CLEAN_CRASHES, wide_of
+from crashlake.plans.duckdb_sql import CLEAN_CRASHES, CORRECTED_WIDE_TABLE, wide_of
 
 _WITH_WIDE = f"WITH wide AS MATERIALIZED ({wide_of()})"
 
@@ -103,13 +103,39 @@ SELECT 'device_condition' AS dimension, device_condition AS option_value FROM wi
 UNION SELECT 'lighting_condition', lighting_condition FROM wide
 """
 
-DASHBOARD_REFRESH = f"""
-{_WITH_WIDE}
-{_filterable_cells("wide")}
-UNION ALL SELECT 'lighting_by_weekday', lighting_condition, crash_day_of_week, NULL, person_count
-FROM ({lighting_matrix("crash_day_of_week")})
-UNION ALL SELECT 'lighting_by_month', lighting_condition, NULL, crash_month, person_count
-FROM ({lighting_matrix("crash_month")})
+
+def _dashboard(wide: str, selected: str = "true") -> str:
+    return f"""
+    WITH wide AS MATERIALIZED ({wide}), selected AS (SELECT * FROM wide WHERE {selected})
+    {_filterable_cells("selected")}
+    UNION ALL SELECT 'lighting_by_weekday', lighting_condition, crash_day_of_week, NULL, person_count
+    FROM ({lighting_matrix("crash_day_of_week")})
+    UNION ALL SELECT 'lighting_by_month', lighting_condition, NULL, crash_month, person_count
+    FROM ({lighting_matrix("crash_month")})
+    """
+
+
+DASHBOARD_REFRESH = _dashboard(wide_of())
+
+CHARTS_FROM_STORED_WIDE = _dashboard(
+    CORRECTED_WIDE_TABLE,
+    """device_condition IN ('NO CONTROLS', 'FUNCTIONING PROPERLY')
+    AND lighting_condition IN ('DARKNESS', 'DARKNESS, STREET LIT')""",
+)
+
+_LENIENT_WIDE = wide_of(
+    crashes="(SELECT * REPLACE (coalesce(street_direction, 'Unknown') AS street_direction) FROM crashes)",
+    people="(SELECT * REPLACE (coalesce(sex, 'NOT RECORDED') AS sex) FROM people)",
+).replace("<= 2024", "<= 2025")
+
+RULE_CHANGE_IMPACT = f"""
+SELECT report, category, weekday_text, axis_number, CAST(sum(earlier) AS BIGINT) AS total_before,
+    CAST(sum(later) AS BIGINT) AS total_after, total_after - total_before AS difference
+FROM (
+    SELECT *, total AS earlier, 0 AS later FROM ({DASHBOARD_REFRESH})
+    UNION ALL SELECT *, 0, total FROM ({_dashboard(_LENIENT_WIDE)})
+)
+GROUP BY report, category, weekday_text, axis_number
 """
 
 

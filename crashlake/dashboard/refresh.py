@@ -16,18 +16,16 @@ from crashlake.dashboard.charts import (
     COUNT_CHARTS,
     FILTER_COLUMNS,
     HEAT_MAPS,
+    INJURIES,
     INJURY_CHARTS,
-    REPORT_COLUMNS,
+    PERSON_COUNT,
     Chart,
 )
-from crashlake.dashboard.reports import filter_values
-from crashlake.dashboard.wide_source import StoredWide, WideSource, wide_of_inputs
-from crashlake.datasets import read_input
+from crashlake.dashboard.wide_source import StoredWide, WideSource, current_wide
+from crashlake.datasets import read_all_raw, read_input
 from crashlake.lake import Lake
 from crashlake.operators.aggregates import fill_matrix
-from crashlake.operators.columns import keep_columns
-from crashlake.plans.clean import all_cleaned
-from crashlake.plans.merge import wide_rows
+from crashlake.plans.merge import wide_rows_of_raw
 from crashlake.session import materialize, run_together
 
 PLACE_TYPES = {"category": "string", "weekday_text": "string", "axis_number": "double"}
@@ -41,6 +39,14 @@ _PLACES = {
     "vehicle_year": "axis_number",
 }
 
+# Groups of columns with few combinations of values. Each chart's keys lie together in exactly one of them.
+_FAMILIES = (
+    (*FILTER_COLUMNS, "crash_day_of_week", "crash_month", INJURIES),
+    ("crash_hour", "weather_condition", "street_direction", INJURIES),
+    ("most_severe_injury", "road_defect", "sex", "vehicle_defect", INJURIES),
+    ("vehicle_year", "first_contact_point", "vehicle_type"),
+)
+
 
 def chart_columns(charts: Sequence[Chart]) -> list[str]:
     """The wide columns that these charts read."""
@@ -49,8 +55,7 @@ def chart_columns(charts: Sequence[Chart]) -> list[str]:
 
 def chart_cells(counts: DataFrame, charts: Sequence[Chart] = ALL_CHARTS, by: Sequence[str] = ()) -> DataFrame:
     """The non-empty cells of these charts, per value of the columns ``by``. Cells of two inputs add up."""
-    cells = counts.select(*by, F.inline(F.array(*map(_cell, charts))))
-    return cells.where(F.col("total").isNotNull()).groupBy(*by, *CELL_KEY).agg(F.sum("total").alias("total"))
+    return _summed(counts.select(*by, F.inline(F.array(*map(_cell, charts)))), *by)
 
 
 def with_zero_cells(cells: DataFrame) -> DataFrame:
@@ -62,18 +67,37 @@ def with_zero_cells(cells: DataFrame) -> DataFrame:
     return complete
 
 
-def refresh_dashboard(wide: DataFrame, lake: Lake) -> DataFrame:
-    """Replace the reports ``dashboard`` and ``filter_options``, and return the former as stored."""
-    source = StoredWide(keep_columns(wide, REPORT_COLUMNS))
+def family_counts(counts: DataFrame) -> DataFrame:
+    """People per combination of values within each family of chart columns; the other families' columns are null.
 
-    def store_charts() -> DataFrame:
-        cells = materialize(chart_cells(source.counts(chart_columns(ALL_CHARTS))))
-        return lake.report("dashboard").replace(with_zero_cells(cells))
+    A chart shows no row whose keys are null, so it finds exactly its own family's rows here. ``has_filters`` marks
+    the family with the two filter columns.
+    """
+    columns = dict.fromkeys(name for family in _FAMILIES for name in family)
+    return counts.groupingSets(_FAMILIES, *columns).agg(
+        F.sum(PERSON_COUNT).alias(PERSON_COUNT), (F.grouping(FILTER_COLUMNS[0]) == 0).alias("has_filters")
+    )
 
-    def store_filters() -> DataFrame:
-        return lake.report("filter_options").replace(filter_values(source))
 
-    return run_together(lake.spark, store_charts, store_filters)[0]
+def dashboard_cells(wide: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of all charts and of both filter lists. The wide rows are scanned once, before this returns."""
+    families = family_counts(StoredWide(wide).counts([*chart_columns(ALL_CHARTS), *FILTER_COLUMNS]))
+    options = [_placed(name, {"category": name}, F.when(F.col("has_filters"), 0)) for name in FILTER_COLUMNS]
+    cells = materialize(_summed(families.select(F.inline(F.array(*map(_cell, ALL_CHARTS), *options)))))
+    is_option = F.col("report").isin(*FILTER_COLUMNS)
+    filters = cells.where(is_option).select(F.col("report").alias("dimension"), F.col("category").alias("option_value"))
+    return with_zero_cells(cells.where(~is_option)), filters
+
+
+def refresh_dashboard(wide: DataFrame, lake: Lake) -> DataFrame:
+    """Replace the reports ``dashboard`` and ``filter_options``, and return the former as stored."""
+    charts, filters = dashboard_cells(wide)
+    stored, _ = run_together(
+        lake.spark,
+        lambda: lake.report("dashboard").replace(charts),
+        lambda: lake.report("filter_options").replace(filters),
+    )
+    return stored
 
 
 def answer_selections(wide: WideSource, selections: DataFrame) -> DataFrame:
@@ -104,13 +128,18 @@ def _places(chart: Chart) -> dict[str, str]:
 
 
 def _cell(chart: Chart) -> Column:
-    keys = _places(chart)
+    return _placed(chart.name, _places(chart), F.when(chart.shows(), chart.amount()))
+
+
+def _placed(report: str, keys: dict[str, str], total: Column) -> Column:
     places = (
-        (F.col(keys[place]) if place in keys else F.lit(None)).cast(type_name).alias(place)
-        for place, type_name in PLACE_TYPES.items()
+        F.expr(f"CAST({keys.get(place, 'NULL')} AS {type_name}) AS {place}") for place, type_name in PLACE_TYPES.items()
     )
-    total = F.when(chart.shows(), chart.amount()).cast("bigint")
-    return F.struct(F.lit(chart.name).alias("report"), *places, total.alias("total"))
+    return F.struct(F.lit(report).alias("report"), *places, total.cast("bigint").alias("total"))
+
+
+def _summed(cells: DataFrame, *by: str) -> DataFrame:
+    return cells.where(F.col("total").isNotNull()).groupBy(*by, *CELL_KEY).agg(F.sum("total").alias("total"))
 
 
 def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -119,9 +148,9 @@ def dashboard_refresh(spark: SparkSession, data_dir: str, output: str | None = N
     A lake that has no wide table yet first gets one from the raw tables.
     """
     lake = Lake.at(spark, output)
-    return refresh_dashboard(lake.wide.create_if_absent(lambda: wide_rows(all_cleaned(spark, data_dir))), lake)
+    return refresh_dashboard(lake.wide.create_if_absent(lambda: wide_rows_of_raw(read_all_raw(spark, data_dir))), lake)
 
 
-def dashboard_by_selection(spark: SparkSession, data_dir: str) -> DataFrame:
+def dashboard_by_selection(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The eleven filterable charts for every saved choice of device and lighting conditions."""
-    return answer_selections(wide_of_inputs(spark, data_dir), read_input(spark, data_dir, "filter_selections"))
+    return answer_selections(current_wide(spark, data_dir, output), read_input(spark, data_dir, "filter_selections"))

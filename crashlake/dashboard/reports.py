@@ -1,4 +1,7 @@
-"""One chart at a time, in the order and with the extras in which it is drawn."""
+"""One chart at a time, in the order and with the extras in which it is drawn.
+
+Given a lake that has a wide table, each job is one scan of that table. Otherwise it cleans and joins the raw tables.
+"""
 
 from __future__ import annotations
 
@@ -7,7 +10,7 @@ from pyspark.sql import functions as F
 
 from crashlake.dashboard import charts
 from crashlake.dashboard.charts import EVERYTHING, FILTER_COLUMNS, Chart, Selection
-from crashlake.dashboard.wide_source import WideSource, wide_of_inputs
+from crashlake.dashboard.wide_source import WideSource, current_wide
 from crashlake.datasets import FATAL
 from crashlake.lake import Lake
 from crashlake.operators import aggregates
@@ -49,79 +52,103 @@ def _totals(counts: DataFrame, chart: Chart) -> DataFrame:
     return aggregates.sum_by(counts.where(chart.shows()), chart.keys, chart.amount(), chart.measure)
 
 
-def injuries_by_lighting(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def injuries_by_lighting(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """Injuries per lighting condition, and each one's share of all."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_LIGHTING, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_LIGHTING, selection)
 
 
-def injuries_by_weather(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def injuries_by_weather(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """Injuries per weather condition."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_WEATHER, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_WEATHER, selection)
 
 
-def injuries_by_direction(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def injuries_by_direction(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """Injuries per street direction."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_DIRECTION, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_DIRECTION, selection)
 
 
-def injuries_by_hour(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def injuries_by_hour(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """Injuries per hour of the day, to see when they peak."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_HOUR, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_HOUR, selection)
 
 
-def injuries_by_severity(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def injuries_by_severity(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """Injuries per most severe injury of the crash."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_SEVERITY, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_SEVERITY, selection)
 
 
-def injuries_by_road_defect(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def injuries_by_road_defect(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """Injuries per road defect."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_ROAD_DEFECT, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_ROAD_DEFECT, selection)
 
 
 def lighting_by_weekday(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """People per lighting condition and weekday, also stored as a matrix with a column per weekday."""
-    return store_heat_map(wide_of_inputs(spark, data_dir), charts.WEEKDAY_MAP, Lake.at(spark, output))
+    return store_heat_map(current_wide(spark, data_dir, output), charts.WEEKDAY_MAP, Lake.at(spark, output))
 
 
 def lighting_by_month(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """People per lighting condition and month, also stored as a matrix with a column per month."""
-    return store_heat_map(wide_of_inputs(spark, data_dir), charts.MONTH_MAP, Lake.at(spark, output))
+    return store_heat_map(current_wide(spark, data_dir, output), charts.MONTH_MAP, Lake.at(spark, output))
 
 
-def count_by_vehicle_year(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def count_by_vehicle_year(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """People per model year of their vehicle, most frequent first."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_VEHICLE_YEAR, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_VEHICLE_YEAR, selection)
 
 
-def count_by_vehicle_defect(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def count_by_vehicle_defect(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """People per real defect of their vehicle, most frequent first."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_VEHICLE_DEFECT, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_VEHICLE_DEFECT, selection)
 
 
-def count_by_contact_point(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def count_by_contact_point(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """People per first point of contact on their vehicle, most frequent first."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_CONTACT_POINT, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_CONTACT_POINT, selection)
 
 
-def count_by_vehicle_type(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def count_by_vehicle_type(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """People per known type of their vehicle, most frequent first."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_VEHICLE_TYPE, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_VEHICLE_TYPE, selection)
 
 
-def count_by_sex(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def count_by_sex(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """People per sex, with or without a vehicle, most frequent first."""
-    return chart_data(wide_of_inputs(spark, data_dir), charts.BY_SEX, selection)
+    return chart_data(current_wide(spark, data_dir, output), charts.BY_SEX, selection)
 
 
-def fatal_contact_points(spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING) -> DataFrame:
+def fatal_contact_points(
+    spark: SparkSession, data_dir: str, selection: Selection = EVERYTHING, output: str | None = None
+) -> DataFrame:
     """First points of contact on the vehicles of people who died, most frequent first."""
     chart = charts.BY_CONTACT_POINT
-    counts = wide_of_inputs(spark, data_dir).counts([*chart.columns, "injury_classification", *selection.choices])
+    counts = current_wide(spark, data_dir, output).counts([*chart.columns, "injury_classification", *selection.choices])
     fatal = counts.where((F.col("injury_classification") == FATAL) & selection.keeps())
     return aggregates.in_count_order(_totals(fatal, chart), *chart.keys, chart.measure)
 
 
-def filter_options(spark: SparkSession, data_dir: str) -> DataFrame:
+def filter_options(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The values that the dashboard's two filters offer."""
-    return filter_values(wide_of_inputs(spark, data_dir))
+    return filter_values(current_wide(spark, data_dir, output))

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from crashlake.dashboard.charts import PERSON_COUNT
 from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE, Frames
 from crashlake.functions.predicates import is_present
+from crashlake.lake import Lake
 from crashlake.operators.columns import rename
 from crashlake.operators.skew import aggregate_for_join
 from crashlake.plans.clean import all_cleaned
@@ -55,7 +56,8 @@ class JoinedWide:
         """Two joins of counts that carry just these columns."""
         columns = list(dict.fromkeys(columns))
         if skip_nulls and set(columns) <= set(self.clean[CRASH].columns) - {CRASH_ID}:
-            return self.by_crash(columns).where(F.col(PERSON_COUNT) > 0).drop(CRASH_ID)
+            reached = self.clean[CRASH].join(head_counts(self.clean[VEHICLE], self.clean[PEOPLE]), CRASH_ID)
+            return reached.select(*columns, F.col("heads").alias(PERSON_COUNT))
         pairs = count_pairs(self.clean[CRASH], self.clean[VEHICLE], columns)
         return count_people(self.clean[PEOPLE], pairs, columns)
 
@@ -98,5 +100,12 @@ def wide_of_inputs(spark: SparkSession, data_dir: str) -> JoinedWide:
     return JoinedWide(all_cleaned(spark, data_dir))
 
 
+def current_wide(spark: SparkSession, data_dir: str, output: str | None) -> WideSource:
+    """The stored wide table of the lake at ``output``, with its corrections; without one, ``wide_of_inputs``."""
+    if output and (table := Lake.at(spark, output).wide).exists():
+        return StoredWide(table.read())
+    return wide_of_inputs(spark, data_dir)
+
+
 def _own_columns(rows: DataFrame, names: list[str]) -> list[str]:
     return [name for name in rows.columns if name in names]

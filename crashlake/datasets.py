@@ -121,6 +121,11 @@ def read_updates(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFr
     return read_input(spark, data_dir, dataset.updates_table)
 
 
+def read_all_updates(spark: SparkSession, data_dir: str) -> Frames:
+    """The later versions of all three datasets' records."""
+    return run_each(spark, lambda dataset: read_updates(spark, data_dir, dataset), DATASETS)
+
+
 def read_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The recorded answers of the portal, one per page request.
 

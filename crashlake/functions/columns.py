@@ -6,7 +6,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import ArrayType, StringType, StructField, StructType
 
 ColumnOrName = Column | str
 
@@ -37,3 +37,13 @@ def text_schema(names: Iterable[str]) -> StructType:
 def fingerprint(names: Iterable[str]) -> Column:
     """A 32-byte SHA-256 digest that stands for the values of these columns, with null equal to null."""
     return F.unhex(F.sha2(F.to_json(F.struct(*map(quoted, names)), _WHOLE_TIMES), 256))
+
+
+def packed_row(names: Iterable[str]) -> Column:
+    """These columns as one text, which costs far less than they do in the rows where it is left null."""
+    return F.to_json(F.array(F.struct(*map(quoted, names))), _WHOLE_TIMES)
+
+
+def unpacked_rows(packed: str, schema: StructType) -> Column:
+    """Selects the columns of a ``packed_row`` again. A null gives no row."""
+    return F.inline(F.from_json(packed, ArrayType(schema), _WHOLE_TIMES))

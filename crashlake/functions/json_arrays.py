@@ -46,4 +46,9 @@ def count_records(text: ColumnOrName) -> Column:
 
 def record_keys(text: ColumnOrName) -> Column:
     """The different keys of the array's objects, or null if the text is not valid."""
-    return F.array_distinct(F.flatten(F.transform(parse_records(text), F.map_keys)))
+    return keys_of(parse_records(text))
+
+
+def keys_of(records: ColumnOrName) -> Column:
+    """The different keys of parsed records."""
+    return F.array_distinct(F.flatten(F.transform(records, F.map_keys)))

@@ -24,7 +24,7 @@ def jobs_of(package: str) -> dict[str, Job]:
     jobs = {}
     for found in pkgutil.iter_modules(folder.__path__, f"{folder.__name__}."):
         functions = inspect.getmembers(importlib.import_module(found.name), inspect.isfunction)
-        jobs |= {name: job for name, job in functions if job.__module__ == found.name and _is_job(job)}
+        jobs |= {name: job for name, job in functions if job.__module__ == found.name and is_job(job)}
     return jobs
 
 
@@ -38,7 +38,8 @@ def job_options(job: Job) -> list[inspect.Parameter]:
     return list(inspect.signature(job, eval_str=True).parameters.values())[2:]
 
 
-def _is_job(function: Job) -> bool:
+def is_job(function: Job) -> bool:
+    """Whether a function has the form of a job."""
     signature = inspect.signature(function, eval_str=True)
     return (
         not function.__name__.startswith("_")

@@ -26,13 +26,13 @@ def daily_counts(crashes: DataFrame) -> DataFrame:
     return dated.groupBy(LIGHTING, "day").agg(F.count_distinct(CRASH_ID).alias("crashes"))
 
 
-def forecast_days(history: DataFrame, first_day: int, days: range) -> DataFrame:
+def forecast_days(history: DataFrame, first_day: int, days: range, learning_days: int = LEARNING_DAYS) -> DataFrame:
     """A ``forecast`` for each of ``days`` and each lighting condition of a history that ends just before.
 
     It blends a condition's own mean on that weekday with its share of all conditions' mean on that weekday.
     A rare condition, whose own weekdays are mostly noise, leans on the latter.
     """
-    recent = range(max(first_day, days.start - LEARNING_DAYS), days.start)
+    recent = range(max(first_day, days.start - learning_days), days.start)
     is_recent, weekday = F.col("day") >= recent.start, F.pmod("day", WEEK_DAYS)
     recent_total = sum_if(is_recent, "crashes")
 
@@ -53,12 +53,12 @@ def forecast_days(history: DataFrame, first_day: int, days: range) -> DataFrame:
     return ahead.select(LIGHTING, "day", forecast.alias("forecast"))
 
 
-def backtest(crashes: DataFrame, held_back_days: int) -> DataFrame:
+def backtest(crashes: DataFrame, held_back_days: int, learning_days: int = LEARNING_DAYS) -> DataFrame:
     """Forecast the last days from those before, and put the ``actual_count`` beside each forecast."""
     counts = materialize(daily_counts(crashes))
     first_day, last_day = (day or 0 for day in counts.agg(F.min("day"), F.max("day")).first())
     held_back = range(last_day - held_back_days + 1, last_day + 1)
-    forecasts = forecast_days(counts.where(F.col("day") < held_back.start), first_day, held_back)
+    forecasts = forecast_days(counts.where(F.col("day") < held_back.start), first_day, held_back, learning_days)
     return forecasts.join(counts, [LIGHTING, "day"], "left").select(
         LIGHTING,
         F.date_from_unix_date("day").alias("crash_day"),
@@ -68,14 +68,19 @@ def backtest(crashes: DataFrame, held_back_days: int) -> DataFrame:
 
 
 def forecast_daily_crashes(
-    spark: SparkSession, data_dir: str, output: str | None = None, held_back_days: int = 28
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    held_back_days: int = 28,
+    learning_days: int = LEARNING_DAYS,
 ) -> DataFrame:
     """Forecast four weeks of daily crashes per lighting condition, tested against the days held back.
 
+    Level and rhythm come from the last ``learning_days`` before those.
     The report ``forecast_error`` has the mean absolute error and the bias.
     """
     lake = Lake.at(spark, output)
-    tested = lake.report("forecast").replace(backtest(read_raw(spark, data_dir, CRASH), held_back_days))
+    tested = lake.report("forecast").replace(backtest(read_raw(spark, data_dir, CRASH), held_back_days, learning_days))
     error = F.col("forecast") - F.col("actual_count")
     summary = tested.agg(F.avg(F.abs(error)).alias("mean_absolute_error"), F.avg(error).alias("bias"))
     lake.report("forecast_error").replace(summary)

@@ -6,7 +6,7 @@ from collections.abc import Mapping
 
 from pyspark.ml import Pipeline
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer
+from pyspark.ml.feature import HashingTF
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -26,7 +26,8 @@ SETTING_COLUMNS = (
 )
 UNINFORMATIVE = ("UNKNOWN", "OTHER")
 
-_VOCABULARY_SIZE = 512
+# Traits are hashed, so every one counts however many spellings the categories have.
+_TRAIT_DIMENSIONS = 1 << 14
 _TRAITS_DESCRIBED = 4
 _MIN_TRAIT_SHARE = 0.25
 _MIN_TRAIT_LIFT = 1.2
@@ -77,7 +78,7 @@ def assign_segments(crashes: DataFrame, segments: int, seed: int) -> DataFrame:
     kinds = materialize(crashes.groupBy("traits").count())
     if len(kinds.take(2)) < 2:
         return crashes.withColumn("segment_no", F.lit(0))
-    encoder = CountVectorizer(inputCol="traits", outputCol="features", vocabSize=_VOCABULARY_SIZE, binary=True)
+    encoder = HashingTF(inputCol="traits", outputCol="features", numFeatures=_TRAIT_DIMENSIONS, binary=True)
     k_means = KMeans(k=segments, weightCol="count", predictionCol="segment_no", seed=seed)
     return Pipeline(stages=[encoder, k_means]).fit(kinds).transform(crashes).drop("features")
 

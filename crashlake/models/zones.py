@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 
 from pyspark.ml.clustering import KMeans
@@ -14,6 +15,8 @@ from crashlake.datasets import CRASH, CRASH_ID, read_raw
 from crashlake.lake import Lake
 from crashlake.session import materialize, small_table
 
+log = logging.getLogger(__name__)
+
 Centre = tuple[float, float]
 
 _ZONE_SCHEMA = "zone_no int, zone_latitude double, zone_longitude double"
@@ -40,6 +43,8 @@ def fit_centres(points: DataFrame, zones: int, seed: int) -> list[Centre]:
         model = k_means.fit(vectors)
         if all(model.summary.clusterSizes):
             break
+    else:
+        log.warning("%d of %d zones have no crash; try another seed", model.summary.clusterSizes.count(0), zones)
     return sorted(tuple(centre.tolist()) for centre in model.clusterCenters())
 
 

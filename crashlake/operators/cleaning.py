@@ -68,6 +68,11 @@ class CleaningRules:
             outcome = F.when(self._passes(row_filter), outcome).otherwise(row_filter.outcome)
         return outcome
 
+    @property
+    def outcomes(self) -> list[str]:
+        """Every value that ``outcome`` can have."""
+        return [*dict.fromkeys(row_filter.outcome for row_filter in self.filters), BAD_VALUE, KEPT]
+
     def clean_value(self, name: str) -> Column:
         """A raw column after its fill and conversion; null where it does not convert."""
         value = filled(name, self.fills)
@@ -76,9 +81,12 @@ class CleaningRules:
     def clean(self, raw: DataFrame) -> DataFrame:
         """The kept rows, filled and typed. Works on batches and streams alike."""
         self.check_columns(raw)
+        return self.converted(raw.where(self.is_kept()))
+
+    def converted(self, raw: DataFrame) -> DataFrame:
+        """All rows, whatever their outcome, with the columns of the clean table."""
         values = {name: self.clean_value(name) for name in {**self.fills, **self.types}}
-        kept = raw.where(self.is_kept()).withColumns(values)
-        return drop_columns(kept, self.drop, must_exist=self.dropped_must_exist)
+        return drop_columns(raw.withColumns(values), self.drop, must_exist=self.dropped_must_exist)
 
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The whole raw rows that fail a conversion, with a column that names every failure."""

@@ -53,8 +53,19 @@ def convert_or_fail(rows: DataFrame, types: Mapping[str, ValueType]) -> DataFram
     require_columns(rows, types)
 
     def converted(name: str, value_type: ValueType) -> Column:
-        text = column(name)
-        complaint = F.concat(F.lit(f"{name} is no {value_type.name}: "), F.coalesce(text, F.lit("null")))
-        return F.when(value_type.accepts(text), value_type.parse(text)).otherwise(F.raise_error(complaint))
+        text, failure = column(name), F.raise_error(_complaint(name, value_type))
+        return F.when(value_type.accepts(text), value_type.parse(text)).otherwise(failure)
 
     return rows.withColumns({name: converted(name, value_type) for name, value_type in types.items()})
+
+
+def convert_or_report(rows: DataFrame, types: Mapping[str, ValueType]) -> DataFrame:
+    """Convert the named columns of every row. A value that does not convert is null, and in ``conversion_error``."""
+    require_columns(rows, types)
+    complaints = (F.when(~kind.accepts(column(name)), _complaint(name, kind)) for name, kind in types.items())
+    reported = rows.withColumn("conversion_error", F.nullif(F.concat_ws("; ", *complaints), F.lit("")))
+    return reported.withColumns({name: kind.parse(column(name)) for name, kind in types.items()})
+
+
+def _complaint(name: str, value_type: ValueType) -> Column:
+    return F.concat(F.lit(f"{name} is no {value_type.name}: "), F.coalesce(column(name), F.lit("null")))

@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
+from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.datasets import (
@@ -19,14 +20,18 @@ from crashlake.datasets import (
     read_all_raw,
     read_raw,
 )
+from crashlake.functions.columns import packed_row, unpacked_rows
 from crashlake.lake import UNIT_ID_TEXT, Lake, clean_key
-from crashlake.operators.cleaning import CleaningRules
+from crashlake.operators.cleaning import BAD_VALUE, KEPT, CleaningRules
 from crashlake.operators.columns import require_columns
 from crashlake.plans.rules import STANDARD_RULES, Rules
-from crashlake.session import run_each, run_together
+from crashlake.session import materialized, run_each, run_together, small_table
 
 log = logging.getLogger(__name__)
 
+_OUTCOME = "_outcome"
+_REJECTED = "_rejected"
+
 
 def cleaned(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
     """An input table cleaned by the standard rules on the fly, for jobs that store no clean table."""
@@ -40,20 +45,38 @@ def all_cleaned(spark: SparkSession, data_dir: str) -> Frames:
 
 def clean_for_storage(raw: DataFrame, dataset: Dataset, rules: Rules = STANDARD_RULES) -> DataFrame:
     """Clean rows that also carry the key by which their stored table takes corrections."""
-    keyed = raw.drop(*STORAGE_COLUMNS).withColumn(clean_key(dataset), F.col(dataset.record_id))
-    return rules[dataset].clean(keyed)
+    return rules[dataset].clean(_keyed(raw, dataset))
+
 
+def store_clean(
+    raw: DataFrame, dataset: Dataset, lake: Lake, rules: Rules = STANDARD_RULES, outcomes: Observation | None = None
+) -> DataFrame:
+    """Replace a dataset's clean table and its quarantine, and return the clean rows as stored.
 
-def store_clean(raw: DataFrame, dataset: Dataset, lake: Lake, rules: Rules = STANDARD_RULES) -> DataFrame:
-    """Replace a dataset's clean table and its quarantine, and return the clean rows as stored."""
-    stored, _ = run_together(
-        lake.spark,
-        lambda: lake.replace_clean(dataset, clean_for_storage(raw, dataset, rules)),
-        lambda: lake.quarantine(dataset.name).replace(rules[dataset].rejected(raw)),
-    )
+    The raw rows are scanned once. That pass also counts them by their outcome, into ``outcomes`` if it is given.
+    """
+    cleaning, outcome = rules[dataset], F.col(_OUTCOME)
+    cleaning.check_columns(raw)
+    counts = (F.count_if(outcome == name).alias(name) for name in cleaning.outcomes)
+    judged = raw.withColumn(_OUTCOME, cleaning.outcome()).observe(outcomes or "outcomes", *counts)
+    # The few rejects ride along as one JSON column, so that the kept rows need not carry every raw column.
+    whole_row = F.when(outcome == BAD_VALUE, packed_row(raw.columns))
+    wanted = judged.where(outcome.isin(KEPT, BAD_VALUE)).withColumn(_REJECTED, whole_row)
+    with materialized(cleaning.converted(_keyed(wanted, dataset))) as rows:
+        stored, _ = run_together(
+            lake.spark,
+            lambda: lake.replace_clean(dataset, rows.where(outcome == KEPT).drop(_OUTCOME, _REJECTED)),
+            lambda: lake.quarantine(dataset.name).replace(
+                cleaning.rejected(rows.select(unpacked_rows(_REJECTED, raw.schema)))
+            ),
+        )
     return stored.drop(UNIT_ID_TEXT)
 
 
+def _keyed(raw: DataFrame, dataset: Dataset) -> DataFrame:
+    return raw.drop(*STORAGE_COLUMNS).withColumn(clean_key(dataset), F.col(dataset.record_id))
+
+
 def check_inputs(raw: Frames, rules: Rules) -> None:
     """Fail unless each dataset has the columns that its rules need and that its clean table is known to keep."""
     for dataset, rows in raw.items():
@@ -67,6 +90,12 @@ def store_all_clean(raw: Frames, lake: Lake, rules: Rules = STANDARD_RULES) -> F
     return run_each(lake.spark, lambda dataset: store_clean(raw[dataset], dataset, lake, rules), raw)
 
 
+def raw_without_clean_table(lake: Lake, data_dir: str) -> Frames:
+    """The input tables of those datasets of which the lake has no clean table yet."""
+    absent = [dataset for dataset in DATASETS if not lake.clean(dataset).exists()]
+    return run_each(lake.spark, lambda dataset: read_raw(lake.spark, data_dir, dataset), absent)
+
+
 def count_failures(raw: DataFrame, rules: CleaningRules) -> DataFrame:
     """Per converted column, how many of the rows that pass the filters fail in it, and if none fail at all."""
     checks = rules.convertible()
@@ -98,14 +127,17 @@ def clean_all_datasets(
     spark: SparkSession, data_dir: str, output: str | None = None, rules: Rules = STANDARD_RULES
 ) -> DataFrame:
     """Replace all three clean tables, and count the raw rows by what became of them."""
+    lake = Lake.at(spark, output)
     raw = read_all_raw(spark, data_dir)
-    store_all_clean(raw, Lake.at(spark, output), rules)
+    check_inputs(raw, rules)
 
-    def count_outcomes(dataset: Dataset) -> DataFrame:
-        outcome = rules[dataset].outcome().alias("outcome")
-        return raw[dataset].groupBy(outcome).agg(F.count("*").alias("row_count"))
+    def clean_and_count(dataset: Dataset) -> list[tuple[str, str, int]]:
+        outcomes = Observation()
+        store_clean(raw[dataset], dataset, lake, rules, outcomes)
+        return [(dataset.name, outcome, rows) for outcome, rows in outcomes.get.items() if rows]
 
-    return by_dataset(spark, count_outcomes)
+    counts = chain.from_iterable(run_each(spark, clean_and_count, DATASETS).values())
+    return small_table(spark, counts, "dataset string, outcome string, row_count long")
 
 
 def strict_load_gate(

@@ -138,6 +138,18 @@ def listed_columns(wide: str) -> str:
     return f"SELECT {', '.join(WIDE_COLUMNS)} FROM ({wide})"
 
 
+def corrected(dataset: Dataset) -> str:
+    """A raw table in which each record's newest update, with its ``update_id``, has replaced its rows."""
+    updates, record_id = dataset.updates_table, dataset.record_id
+    return f"""(
+    SELECT *, CAST(NULL AS BIGINT) AS update_id FROM {dataset.table}
+    WHERE {record_id} NOT IN (SELECT {record_id} FROM {updates})
+    UNION ALL
+    SELECT * EXCLUDE (update_id, updated_at, landed_at), update_id FROM {updates}
+    QUALIFY row_number() OVER (PARTITION BY {record_id} ORDER BY updated_at DESC, update_id DESC) = 1
+    )"""
+
+
 def _downloaded(dataset: Dataset) -> str:
     return f"(SELECT {record_columns(dataset)} FROM downloaded WHERE dataset = '{dataset.name}')"
 
@@ -147,6 +159,13 @@ CLEAN_VEHICLES = _clean_vehicles("vehicles")
 CLEAN_PEOPLE = _clean_people("people")
 JOIN_PEOPLE_CRASH_VEHICLE = wide_of()
 BUILD_WIDE_TABLE = listed_columns(wide_of())
+CORRECTED_WIDE_TABLE = wide_of(corrected(CRASH), corrected(VEHICLE), corrected(PEOPLE))
+
+PUBLISH_CLEAN_TABLES = f"""
+SELECT 'crash' AS dataset, * FROM ({CLEAN_CRASHES})
+UNION ALL BY NAME SELECT 'vehicle' AS dataset, * FROM ({CLEAN_VEHICLES})
+UNION ALL BY NAME SELECT 'people' AS dataset, * FROM ({CLEAN_PEOPLE})
+"""
 
 EXTRACT_DATASETS = f"""
 SELECT dataset, page_no, record_no, {RECORD_ID} AS record_id, record['crash_date'] AS crash_date,

@@ -14,8 +14,8 @@ from crashlake.functions.times import Period
 from crashlake.lake import Lake
 from crashlake.operators.columns import keep_columns, stack
 from crashlake.plans.clean import store_all_clean
-from crashlake.plans.extract import STANDARD_PERIOD, download_folder, extract
-from crashlake.plans.merge import WIDE_COLUMNS, wide_rows
+from crashlake.plans.extract import STANDARD_PERIOD, downloaded_records, extract
+from crashlake.plans.merge import WIDE_COLUMNS, load_wide_table, wide_rows
 from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.session import run_each
 from crashlake.sources import folders
@@ -30,24 +30,31 @@ def full_load(portal: Portal, period: Period, lake: Lake, rules: Rules = STANDAR
     Every stage replaces its output, so running twice gives the same tables.
     """
     log.info("Loading %s to %s into %s", period.start, period.end, lake.root)
-    extract(portal, lake, period)
+    result = extract(portal, lake, period)
 
     def land(dataset: Dataset) -> DataFrame:
-        files = download_folder(lake).scan(dataset.name, dataset.columns)
-        return lake.raw(dataset).replace(files.records_or_fail())
+        table, shelves = lake.raw(dataset), downloaded_records(result, lake, dataset)
+        table.replace(next(shelves))
+        for number, records in enumerate(shelves, start=1):
+            table.append(records, f"shelf-{number}")
+        return table.read()
 
-    raw = run_each(lake.spark, land, DATASETS)
-    return lake.wide.replace(wide_rows(store_all_clean(raw, lake, rules)))
+    return load_wide_table(run_each(lake.spark, land, DATASETS), lake, rules)
 
 
 def append_load(
-    raw: Frames, lake: Lake, run: str, rules: Rules = STANDARD_RULES, keep_wide_table: bool = False
+    raw: Frames,
+    lake: Lake,
+    run: str,
+    rules: Rules = STANDARD_RULES,
+    keep_wide_table: bool = False,
+    merged: Callable[[Frames], DataFrame] = wide_rows,
 ) -> None:
     """Append records to the raw zone, and rebuild the clean and wide tables from all that it holds.
 
     Calling it again with the same ``run`` name resumes that run: finished stages are skipped, an unfinished
     one starts over, and no raw row is landed twice. With ``keep_wide_table``, the wide table is built only if
-    no complete one exists. The merge is a single plan, so there are never staging tables to drop.
+    no complete one exists. ``merged`` gives its rows as a single plan, so there are never staging tables to drop.
     """
     spark = lake.spark
 
@@ -59,12 +66,17 @@ def append_load(
 
     def merge() -> None:
         if not (keep_wide_table and lake.wide.exists()):
-            lake.wide.replace(wide_rows(lake.read_clean()))
+            lake.wide.replace(merged(lake.read_clean()))
 
     for stage in (land, clean, merge):
         _run_once(stage, lake, run)
 
 
+def new_run_name() -> str:
+    """A name for a run that has none: the current time."""
+    return f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}"
+
+
 def _run_once(stage: Callable[[], None], lake: Lake, run: str) -> None:
     marker = lake.folder("runs", run, f"{stage.__name__}.done")
     if folders.exists(lake.spark, marker):
@@ -100,7 +112,7 @@ def etl_append(
     Giving the name of a stopped ``run`` resumes it. A new run is named after the current time.
     """
     lake = Lake.at(spark, output)
-    append_load(read_all_raw(spark, data_dir), lake, run or f"{datetime.now(UTC):%Y%m%dT%H%M%S%f}", rules)
+    append_load(read_all_raw(spark, data_dir), lake, run or new_run_name(), rules)
     return table_sizes(lake)
 
 

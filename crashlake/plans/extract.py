@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Iterator
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from crashlake.functions.times import Period
 from crashlake.lake import Lake
 from crashlake.operators.limits import first_rows
 from crashlake.session import run_together
-from crashlake.sources.json_files import DownloadFolder
+from crashlake.sources.json_files import DownloadFolder, read_records, record_schema
 from crashlake.sources.portal import Download, Portal, RecordedPortal, Request, download, missing_pages
 from crashlake.sources.tables import Table
 
@@ -47,6 +48,12 @@ def extract(portal: Portal, lake: Lake, period: Period = STANDARD_PERIOD, limit:
     return result
 
 
+def downloaded_records(result: Download, lake: Lake, dataset: Dataset) -> Iterator[DataFrame]:
+    """The records in the files of a download, a shelf at a time, with the columns that the download found."""
+    schema = record_schema(result.keys.where(F.col("dataset") == dataset.name), dataset.columns)
+    return (read_records(files, schema) for files in download_folder(lake).shelves(dataset.name))
+
+
 def report_missing_pages(pages: DataFrame, lake: Lake) -> None:
     """Store the list of pages to fetch again, and warn if it is not empty."""
     report = lake.report("missing_pages")

@@ -23,7 +23,7 @@ from crashlake.operators.profile import profile_columns
 from crashlake.operators.versions import split_by_time
 from crashlake.plans.extract import download_folder
 from crashlake.session import run_each, run_together
-from crashlake.sources.json_files import DownloadFolder
+from crashlake.sources.json_files import DownloadFolder, FileScan, scan_files
 from crashlake.sources.portal import was_answered
 
 log = logging.getLogger(__name__)
@@ -36,19 +36,23 @@ def land_files(downloads: DownloadFolder, lake: Lake, batch: str) -> None:
     file that is not valid is set aside whole, in the quarantine ``<dataset>_files``.
     """
 
-    def set_aside(invalid: DataFrame, dataset: Dataset) -> None:
+    def set_aside(invalid: DataFrame, dataset: Dataset, name: str) -> None:
         quarantine = lake.quarantine(f"{dataset.name}_files")
-        if files := quarantine.append(invalid, batch).count():
+        quarantine.append(invalid, name)
+        if files := invalid.count():
             log.warning("%d files of batch %s are not valid; see %s", files, batch, quarantine.path)
 
-    def land(dataset: Dataset) -> None:
-        files = downloads.scan(dataset.name, dataset.columns)
+    def land_shelf(files: FileScan, dataset: Dataset, name: str) -> None:
         run_together(
             lake.spark,
-            lambda: lake.raw(dataset).append(lake.staging(dataset).replace(files.records), batch),
-            lambda: set_aside(files.invalid, dataset),
+            lambda: lake.raw(dataset).append(lake.staging(dataset).replace(files.records), name),
+            lambda: set_aside(files.invalid, dataset, name),
         )
 
+    def land(dataset: Dataset) -> None:
+        for number, files in enumerate(downloads.shelves(dataset.name)):
+            land_shelf(scan_files(files, dataset.columns), dataset, f"{batch}-{number}")
+
     run_each(lake.spark, land, DATASETS)
 
 

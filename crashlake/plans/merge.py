@@ -7,13 +7,15 @@ vehicle id, so every join here is salted on its many side.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashlake.datasets import CRASH, PEOPLE, VEHICLE, Frames, read_all_raw
+from crashlake.datasets import CRASH, DATASETS, PEOPLE, STORAGE_COLUMNS, VEHICLE, Frames, read_all_raw
 from crashlake.functions.predicates import is_present
 from crashlake.lake import Lake
 from crashlake.operators.columns import keep_columns, rename, require_distinct_names
 from crashlake.operators.skew import distinct_for_join, salted_join
-from crashlake.plans.clean import all_cleaned, cleaned, store_all_clean
+from crashlake.plans.clean import cleaned, raw_without_clean_table, store_all_clean
+from crashlake.plans.rules import STANDARD_RULES, Rules
 
 # The wide table's columns that jobs return: the person's, the crash's, the vehicle's. It stores more.
 WIDE_COLUMNS = """
@@ -34,19 +36,25 @@ WIDE_CRASH_KEYS = {"crash_record_id": "crash_record_id_cv"}
 WIDE_VEHICLE_KEYS = {"crash_record_id": "crash_record_id_v", "vehicle_id": "vehicle_id_cv"}
 
 
-def vehicle_crash_pairs(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
+def vehicle_crash_pairs(crashes: DataFrame, vehicles: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """What a person can be matched with: each vehicle that has an id, beside its crash, in wide names."""
     crashes, vehicles = rename(crashes, WIDE_CRASH_KEYS), rename(vehicles, WIDE_VEHICLE_KEYS)
     require_distinct_names(crashes, vehicles)
     reachable = vehicles.where(is_present("vehicle_id_cv"))
-    pairs = salted_join(reachable, crashes, "crash_record_id_v", other_key="crash_record_id_cv")
+    pairs = salted_join(reachable, crashes, "crash_record_id_v", "inner", "crash_record_id_cv", keys_like)
     return keep_columns(pairs, crashes.columns + vehicles.columns)
 
 
-def widen(people: DataFrame, pairs: DataFrame) -> DataFrame:
+def widen(people: DataFrame, pairs: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
     """Each person beside every pair of their vehicle id, or once beside nulls."""
     require_distinct_names(people, pairs)
-    return salted_join(people, pairs, "vehicle_id", "left", other_key="vehicle_id_cv")
+    return salted_join(people, pairs, "vehicle_id", "left", "vehicle_id_cv", keys_like)
+
+
+def check_wide_columns(clean: Frames) -> None:
+    """Fail, without reading a row, if the columns of these clean tables would collide in the wide table."""
+    crashes, vehicles = rename(clean[CRASH], WIDE_CRASH_KEYS), rename(clean[VEHICLE], WIDE_VEHICLE_KEYS)
+    require_distinct_names(clean[PEOPLE], crashes, vehicles)
 
 
 def wide_rows(clean: Frames) -> DataFrame:
@@ -54,6 +62,14 @@ def wide_rows(clean: Frames) -> DataFrame:
     return widen(clean[PEOPLE], vehicle_crash_pairs(clean[CRASH], clean[VEHICLE]))
 
 
+def wide_rows_of_raw(raw: Frames) -> DataFrame:
+    """``wide_rows`` of tables that are cleaned on the fly. Hot keys are sampled from the raw key columns alone."""
+    clean = {dataset: STANDARD_RULES[dataset].clean(rows) for dataset, rows in raw.items()}
+    crash_ids = raw[VEHICLE].select(F.col("crash_record_id").alias("crash_record_id_v"))
+    vehicle_ids = raw[PEOPLE].select(F.col("vehicle_id").try_cast("double"))
+    return widen(clean[PEOPLE], vehicle_crash_pairs(clean[CRASH], clean[VEHICLE], crash_ids), vehicle_ids)
+
+
 def crashes_with_vehicles(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each crash beside every vehicle in it, or once beside nulls.
 
@@ -82,14 +98,36 @@ def crashes_with_people(crashes: DataFrame, people: DataFrame) -> DataFrame:
     return keep_columns(salted_join(people, crashes, "crash_record_id"), crashes.columns + details.columns)
 
 
-def load_wide_table(raw: Frames, lake: Lake) -> DataFrame:
-    """Store the three clean tables, then the wide table from them, and return it as stored."""
-    return lake.wide.replace(wide_rows(store_all_clean(raw, lake)))
+def merge_stored_tables(lake: Lake) -> DataFrame:
+    """Replace the wide table by the merge of the stored clean tables, which stay as they are."""
+    return load_wide_table({}, lake)
+
+
+def load_wide_table(raw: Frames, lake: Lake, rules: Rules = STANDARD_RULES) -> DataFrame:
+    """Replace the clean tables of the given datasets, then the wide table from all three, and return it as stored.
+
+    Nothing is written if columns would collide.
+    """
+    kept = lake.read_clean(tuple(dataset for dataset in DATASETS if dataset not in raw))
+    check_wide_columns(kept | {each: rows.drop(*STORAGE_COLUMNS, *rules[each].drop) for each, rows in raw.items()})
+    return lake.wide.replace(wide_rows(kept | store_all_clean(raw, lake, rules)))
+
+
+def complete_lake(spark: SparkSession, data_dir: str, output: str | None) -> Lake:
+    """The lake at ``output``, once those of its clean and wide tables that it lacks are built from the raw tables."""
+    lake = Lake.at(spark, output)
+    if (absent := raw_without_clean_table(lake, data_dir)) or not lake.wide.exists():
+        load_wide_table(absent, lake)
+    return lake
 
 
 def build_wide_table(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Clean the three datasets and merge them into the stored wide table, a row per person."""
-    return keep_columns(load_wide_table(read_all_raw(spark, data_dir), Lake.at(spark, output)), WIDE_COLUMNS)
+    """Merge the lake's clean tables, as they stand, into its wide table: a row per person.
+
+    Only a clean table that the lake lacks is first made from the raw table.
+    """
+    lake = Lake.at(spark, output)
+    return keep_columns(load_wide_table(raw_without_clean_table(lake, data_dir), lake), WIDE_COLUMNS)
 
 
 def join_crash_vehicle(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -117,4 +155,4 @@ def join_crash_people(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def join_people_crash_vehicle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every clean person with their vehicle and its crash, in all columns, without storing anything."""
-    return wide_rows(all_cleaned(spark, data_dir))
+    return wide_rows_of_raw(read_all_raw(spark, data_dir))

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from crashlake.dashboard.charts import REPORT_COLUMNS
-from crashlake.datasets import CRASH, STORAGE_COLUMNS, input_path
+from crashlake.datasets import CRASH, DATASETS, PEOPLE, STORAGE_COLUMNS, VEHICLE, Dataset, input_path, read_all_raw
 from crashlake.lake import Lake
-from crashlake.plans.clean import all_cleaned
-from crashlake.plans.merge import wide_rows
+from crashlake.plans.clean import raw_without_clean_table, store_all_clean
+from crashlake.plans.merge import wide_rows_of_raw
 from crashlake.sources.relational import RelationalStore, Split, configured_store
 from crashlake.sources.tables import read_parquet
 
@@ -16,6 +20,8 @@ from crashlake.sources.tables import read_parquet
 BY_CRASH_ID = Split(CRASH.record_id, tuple("123456789abcdef"))
 BY_HOUR = Split("crash_hour", range(0, 24, 2))
 
+STANDARD_NAMES = {dataset: dataset.name for dataset in DATASETS}
+
 
 def default_store(spark: SparkSession, output: str | None) -> RelationalStore:
     """The session's JDBC database, or without one, catalog tables in the lake's ``warehouse`` folder."""
@@ -28,11 +34,17 @@ def copy_raw(spark: SparkSession, raw_location: str, store: RelationalStore, tab
     return store.read(table, BY_CRASH_ID)
 
 
+def publish_clean(lake: Lake, store: RelationalStore, names: Mapping[Dataset, str] = STANDARD_NAMES) -> None:
+    """Replace a relational table per dataset by the lake's clean table as it stands, unknown columns included."""
+    clean = lake.read_clean(tuple(names))
+    for dataset, name in names.items():
+        store.replace(name, clean[dataset])
+
+
 def publish_lake(lake: Lake, store: RelationalStore) -> None:
     """Replace the relational tables ``crash``, ``vehicle``, ``people`` and ``wide`` by the lake's."""
-    tables = {dataset.name: rows for dataset, rows in lake.read_clean().items()} | {"wide": lake.wide.read()}
-    for name, rows in tables.items():
-        store.replace(name, rows)
+    publish_clean(lake, store)
+    store.replace("wide", lake.wide.read())
 
 
 def query_report_columns(store: RelationalStore, table: str) -> DataFrame:
@@ -51,7 +63,31 @@ def copy_raw_to_table(
 def publish_report_table(
     spark: SparkSession, data_dir: str, output: str | None = None, table: str = "wide"
 ) -> DataFrame:
-    """Publish the wide table to the relational store, and query the dashboard's columns back from there."""
-    store = default_store(spark, output)
-    store.replace(table, wide_rows(all_cleaned(spark, data_dir)))
+    """Publish the wide table to the relational store, and query the dashboard's columns back from there.
+
+    That is the lake's wide table if it has one, and otherwise the merge of the raw tables.
+    """
+    lake = Lake.at(spark, output)
+    store = default_store(spark, lake.root)
+    store.replace(table, lake.wide.read() if lake.wide.exists() else wide_rows_of_raw(read_all_raw(spark, data_dir)))
     return query_report_columns(store, table)
+
+
+def publish_clean_tables(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    crash_table: str = CRASH.name,
+    vehicle_table: str = VEHICLE.name,
+    people_table: str = PEOPLE.name,
+) -> DataFrame:
+    """Publish the lake's three clean tables to the relational store, and return all rows as the store has them.
+
+    A clean table that the lake lacks is first made from the raw table.
+    """
+    lake = Lake.at(spark, output)
+    store_all_clean(raw_without_clean_table(lake, data_dir), lake)
+    store, names = default_store(spark, lake.root), {CRASH: crash_table, VEHICLE: vehicle_table, PEOPLE: people_table}
+    publish_clean(lake, store, names)
+    published = (store.read(names[each], BY_CRASH_ID).select(F.lit(each.name).alias("dataset"), "*") for each in names)
+    return reduce(lambda first, second: first.unionByName(second, allowMissingColumns=True), published)

@@ -4,49 +4,40 @@ from __future__ import annotations
 
 import logging
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from crashlake.datasets import read_all_raw
+from crashlake.datasets import PEOPLE, Frames, read_all_raw
 from crashlake.lake import Lake
 from crashlake.plans.etl import append_load
-from crashlake.sources.tables import Table
+from crashlake.plans.merge import wide_rows
 
 log = logging.getLogger(__name__)
 
+PLANNED_STOP = "The drill stops the merge here"
 
-class PlannedStopError(RuntimeError):
-    """Ends the first run of the drill."""
 
-
-class _StoppingTable(Table):
-    """Stops like a process that is killed while it commits: some data files are in place, the marker is not."""
-
-    def replace(self, rows: DataFrame) -> DataFrame:
-        unmarked = rows.sample(0.5, seed=1).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-        unmarked.mode("overwrite").parquet(self.path)
-        raise PlannedStopError(f"Stopped halfway through writing {self.path}")
-
-
-class StoppingLake(Lake):
-    """A lake in which every attempt to write the wide table is stopped halfway."""
-
-    @property
-    def wide(self) -> Table:
-        """The wide table, which cannot be completed."""
-        table = super().wide
-        return _StoppingTable(table.spark, table.path, table.key)
+def wide_rows_then_failure(clean: Frames) -> DataFrame:
+    """The wide rows, followed by a task that fails on every attempt and so aborts the job that is writing them."""
+    rows = wide_rows(clean)
+    failure = F.raise_error(F.lit(PLANNED_STOP)).cast("string").alias(PEOPLE.record_id)
+    return rows.unionByName(rows.sparkSession.range(0, 1, 1, 1).select(failure), allowMissingColumns=True)
 
 
 def etl_restart_after_stop(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stop a load in the middle of its merge, restart it, and return the keys of the wide table it ends with.
+    """Let a load fail while it writes the wide table, restart it, and return the keys of the table it ends with.
 
     The drill always works in a new lake of its own.
     """
     lake = Lake.at(spark)
     raw = read_all_raw(spark, data_dir)
     try:
-        append_load(raw, StoppingLake(spark, lake.root), "drill", keep_wide_table=True)
-    except PlannedStopError as stop:
-        log.info("%s; restarting", stop)
+        append_load(raw, lake, "drill", keep_wide_table=True, merged=wide_rows_then_failure)
+    except (PySparkException, Py4JJavaError) as failure:
+        if PLANNED_STOP not in str(failure):
+            raise
+        log.info("The write of %s was stopped; restarting", lake.wide.path)
     append_load(raw, lake, "drill", keep_wide_table=True)
     return lake.wide.read().select("person_id", "vehicle_id", "crash_unit_id", "crash_record_id_cv", "injuries_total")

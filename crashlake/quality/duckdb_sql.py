@@ -10,10 +10,12 @@ from crashlake.plans.duckdb_sql import (
     CLEAN_PEOPLE,
     CLEAN_VEHICLES,
     CONVERSION_CHECKS,
+    CORRECTED_WIDE_TABLE,
     GOOD_RESPONSES,
     IS_GOOD_RESPONSE,
     USED_RESPONSES,
     records_of,
+    wide_of,
 )
 
 FEED_PAGE_AUDIT = f"""
@@ -149,3 +151,17 @@ SELECT * FROM (
 )
 WHERE stated_units != found_units OR stated_injuries != found_injuries
 """
+
+STALE_WIDE_AUDIT = f"""
+WITH kept AS MATERIALIZED ({wide_of()}), expected AS MATERIALIZED ({CORRECTED_WIDE_TABLE})
+SELECT person_id, count(*) FILTER (kind = 'stored') AS stored_rows,
+    count(*) FILTER (kind = 'expected') AS expected_rows,
+    count(*) FILTER (kind = 'obsolete') AS obsolete_rows, count(*) FILTER (kind = 'missing') AS missing_rows
+FROM (
+    SELECT person_id, 'stored' AS kind FROM kept
+    UNION ALL SELECT person_id, 'expected' FROM expected
+    UNION ALL SELECT person_id, 'obsolete' FROM (FROM kept EXCEPT ALL FROM expected)
+    UNION ALL SELECT person_id, 'missing' FROM (FROM expected EXCEPT ALL FROM kept)
+)
+GROUP BY person_id HAVING obsolete_rows + missing_rows > 0
+"""

@@ -5,7 +5,8 @@ from __future__ import annotations
 import tempfile
 from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar, copy_context
 from functools import partial
 from typing import TypeVar
 
@@ -32,6 +33,8 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session tuned for these jobs. They give the same results in any other session."""
@@ -58,13 +61,24 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once into the shared folder, where they outlive any executor.
 
     Parquet rather than a plain checkpoint, so that later steps prune columns and plan their joins from the
-    true size. The files go when the application ends.
+    true size. The files go when the application ends, or else the enclosing ``scratch_scope``.
     """
     folder = _scratch_folder(rows.sparkSession)
-    folder.remove_at_exit()
+    if scope := _scope.get():
+        scope.callback(folder.remove)
+    else:
+        folder.remove_at_exit()
     return _stored(rows, folder)
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove what ``materialize`` stores within the block when it is left, as each batch of a stream must."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 @contextmanager
 def materialized(rows: DataFrame) -> Iterator[DataFrame]:
     """Like ``materialize``, for applications that never end: the files go when the block is left."""
@@ -85,7 +99,7 @@ def small_table(spark: SparkSession, rows: Iterable[Sequence[object]], schema: s
 def run_together(spark: SparkSession, *jobs: Callable[[], Result]) -> list[Result]:
     """Submit independent jobs at once, so that one fills the cores that another leaves idle."""
     with ThreadPoolExecutor(max_workers=len(jobs) or 1) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, inheritable_thread_target(spark)(job)) for job in jobs]
     return [future.result() for future in futures]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator, Sequence
 from datetime import UTC, datetime
 
 from py4j.java_gateway import JavaObject
@@ -14,6 +15,11 @@ def _resolve(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _matches(spark: SparkSession, pattern: str) -> Sequence[JavaObject]:
+    file_system, location = _resolve(spark, pattern)
+    return file_system.globStatus(location) or []
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _resolve(spark, path)
@@ -23,7 +29,30 @@ def exists(spark: SparkSession, path: str) -> bool:
 def is_file(spark: SparkSession, path: str) -> bool:
     """Whether ``path`` is a single file rather than a folder."""
     file_system, location = _resolve(spark, path)
-    return file_system.getFileStatus(location).isFile()
+    return file_system.exists(location) and file_system.getFileStatus(location).isFile()
+
+
+def make(spark: SparkSession, path: str) -> None:
+    """Create a folder, and those above it, unless it is there."""
+    file_system, location = _resolve(spark, path)
+    file_system.mkdirs(location)
+
+
+def move(spark: SparkSession, path: str, target: str) -> None:
+    """Give a file or folder a new path on the same file system, in a folder that exists."""
+    file_system, location = _resolve(spark, path)
+    if not file_system.rename(location, _resolve(spark, target)[1]):
+        raise OSError(f"Could not move {path} to {target}")
+
+
+def names(spark: SparkSession, pattern: str) -> Iterator[str]:
+    """The last part of each path that matches a glob pattern, in name order."""
+    return (status.getPath().getName() for status in _matches(spark, pattern))
+
+
+def count(spark: SparkSession, pattern: str) -> int:
+    """How many paths match a glob pattern."""
+    return len(_matches(spark, pattern))
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -34,9 +63,7 @@ def touch(spark: SparkSession, path: str) -> None:
 
 def finished_outputs(spark: SparkSession, pattern: str) -> list[str]:
     """The folders matching a glob pattern that Spark has written to the end, in name order."""
-    file_system, location = _resolve(spark, f"{pattern}/_SUCCESS")
-    markers = file_system.globStatus(location) or []
-    return sorted(marker.getPath().getParent().toString() for marker in markers)
+    return sorted(marker.getPath().getParent().toString() for marker in _matches(spark, f"{pattern}/_SUCCESS"))
 
 
 class OwnFolder:

@@ -5,10 +5,11 @@ Such a file cannot be split between tasks, so scale comes from many files of bou
 
 from __future__ import annotations
 
-import math
-from collections.abc import Sequence
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -20,8 +21,8 @@ from crashlake.session import materialize, small_table
 from crashlake.sources import folders
 from crashlake.sources.portal import Download
 
-BYTES_PER_FILE = 4 * 2**20
-RECORDS_PER_FILE = 5000
+# A body with more different keys than this is no page of a table, and is set aside as invalid.
+MAX_KEYS_PER_BODY = 1000
 MAX_COLUMNS = 5000
 
 _JSON_SPACE = " \t\r\n"
@@ -48,55 +49,87 @@ class FileScan:
 
 @dataclass(frozen=True)
 class DownloadFolder:
-    """A folder of downloaded files, with one subfolder per dataset. Each write replaces all of them."""
+    """Downloaded files under ``dataset=<name>/shelf=<number>``. Each write replaces all of them.
+
+    Every task packs its own records into files, so nothing is shuffled for that. A shelf holds the files of a bounded
+    number of tasks, and whoever lands a download lists one shelf at a time.
+    """
 
     spark: SparkSession
     path: str
+    bytes_per_file: int = 32 * 2**20
+    tasks_per_shelf: int = 2000
 
     def write_responses(self, responses: DataFrame) -> None:
         """Save response bodies as they are. Valid ones share a file, and each other one gets its own.
 
         A file per response would mean millions of small files, each to be created, listed and opened.
         """
-        (size,) = responses.agg(F.sum(F.octet_length("body"))).first()
-        shared_file = _one_of((size or 0) / BYTES_PER_FILE, "response_id")
         array = F.btrim("body", F.lit(_JSON_SPACE))
-        has_records = F.col("record_count") > 0
-        pieces = responses.withColumn("record_count", count_records("body")).select(
-            "dataset",
-            F.when(has_records, shared_file).alias("shared_file"),
-            F.when(has_records, None).otherwise(F.col("response_id")).alias("own_file"),
-            F.when(has_records, array.substr(F.lit(2), F.length(array) - 2)).otherwise(F.col("body")).alias("text"),
-        )
-        files = _gathered(pieces, "dataset", "shared_file", "own_file")
-        body = F.when(F.col("own_file").isNull(), _as_array("texts")).otherwise(F.get("texts", 0))
-        self._write(files.select("dataset", body))
+        elements = array.substr(F.lit(2), F.length(array) - 2)
+        checked = responses.withColumn("shared", F.coalesce(count_records("body") > 0, F.lit(False)))
+        text = F.when(F.col("shared"), elements).otherwise(F.coalesce("body", F.lit("")))
+        self._write(checked.select("dataset", "shared", text.alias("text")))
 
     def write_records(self, download: Download) -> None:
-        """Save the records of a download, a few thousand to a file whatever the size of its pages."""
-        (size,) = download.pages.agg(F.sum("record_count")).first()
-        file = _one_of((size or 0) / RECORDS_PER_FILE, "page_no", "record_no")
-        texts = download.records.select("dataset", file.alias("file"), F.to_json("record").alias("text"))
-        self._write(_gathered(texts, "dataset", "file").select("dataset", _as_array("texts")))
-
-    def scan(self, dataset: str, known_columns: Sequence[str] = ()) -> FileScan:
-        """Read a dataset's files, of which there may be none."""
+        """Save the records of a download in files of bounded size, whatever the size of its pages."""
+        self._write(download.records.select("dataset", F.lit(True).alias("shared"), F.to_json("record").alias("text")))
+
+    def shelves(self, dataset: str) -> Iterator[DataFrame]:
+        """A dataset's files as ``file`` and ``body``, a shelf at a time. Without any, there is one empty shelf."""
         if not folders.exists(self.spark, f"{self.path}/_SUCCESS"):
             raise FileNotFoundError(f"No finished download at {self.path}")
         folder = f"{self.path}/dataset={dataset}"
-        if folders.exists(self.spark, folder):
-            return scan_json_arrays(self.spark, folder, known_columns)
-        return _scan(small_table(self.spark, [], "file string, body string"), known_columns)
-
-    def _write(self, files: DataFrame) -> None:
-        writer = files.toDF("dataset", "body").write.partitionBy("dataset").mode("overwrite")
+        if not folders.exists(self.spark, folder):
+            yield small_table(self.spark, [], "file string, body string")
+        for shelf in folders.names(self.spark, f"{folder}/shelf=*"):
+            yield _whole_files(self.spark, f"{folder}/{shelf}")
+
+    def _write(self, pieces: DataFrame) -> None:
+        limit = self.bytes_per_file
+
+        # Nested, so that it travels with the task and the executors need not have this package installed.
+        def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            def file(dataset: str, body: bytes) -> pa.RecordBatch:
+                return pa.record_batch({"dataset": [dataset], "body": pa.array([body], pa.string())})
+
+            open_files = defaultdict(bytearray)
+            for batch in batches:
+                columns = batch["dataset"], batch["shared"], batch["text"].cast(pa.binary())
+                for dataset, shared, text in zip(*(values.to_pylist() for values in columns), strict=True):
+                    if not shared:
+                        yield file(dataset, text)
+                        continue
+                    open_files[dataset] += (b",\n" if open_files[dataset] else b"[") + text
+                    if len(open_files[dataset]) >= limit:
+                        yield file(dataset, bytes(open_files.pop(dataset) + b"]"))
+            yield from (file(dataset, bytes(body + b"]")) for dataset, body in open_files.items())
+
+        files = pieces.mapInArrow(pack, "dataset string, body string")
+        shelved = files.withColumn("shelf", F.floor(F.spark_partition_id() / self.tasks_per_shelf))
+        writer = shelved.write.partitionBy("dataset", "shelf").mode("overwrite")
         writer.options(maxRecordsPerFile=1, partitionOverwriteMode="static").text(self.path)
 
 
 def scan_json_arrays(spark: SparkSession, path: str, known_columns: Sequence[str] = ()) -> FileScan:
     """Read a file, folder or glob of JSON arrays, whether written on one line or many."""
-    files = spark.read.text(path, wholetext=True)
-    return _scan(files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body")), known_columns)
+    return scan_files(_whole_files(spark, path), known_columns)
+
+
+def scan_files(files: DataFrame, known_columns: Sequence[str]) -> FileScan:
+    """One pass learns each file's keys and validity; the records are then parsed straight into columns."""
+    inspected = materialize(inspect_bodies(files))
+    schema = record_schema(inspected, known_columns)
+    return FileScan(
+        records=valid_rows(files, inspected, "file").select(F.inline(parse_records("body", schema))),
+        invalid=invalid_rows(inspected),
+    )
+
+
+def read_records(files: DataFrame, schema: StructType) -> DataFrame:
+    """The records of files whose keys are known, in a single pass. An invalid file fails the job."""
+    complaint = F.raise_error(F.concat(F.lit("Not one JSON array of objects: "), "file"))
+    return files.select(F.inline(F.coalesce(parse_records("body", schema), complaint)))
 
 
 def inspect_bodies(rows: DataFrame, by: Sequence[str] = (), is_usable: Column | None = None) -> DataFrame:
@@ -106,8 +139,20 @@ def inspect_bodies(rows: DataFrame, by: Sequence[str] = (), is_usable: Column |
     """
     keys = record_keys("body") if is_usable is None else F.when(is_usable, record_keys("body"))
     keyed = rows.select(*by, F.struct("*").alias("row"), keys.alias("keys"))
-    findings = keyed.select(*by, "keys", F.when(F.col("keys").isNull(), F.col("row")).alias("invalid"))
-    return findings.select(*by, F.explode_outer("keys").alias("key"), "invalid").distinct()
+    too_wide = F.array_size("keys") > MAX_KEYS_PER_BODY
+    findings = keyed.select(
+        *by,
+        F.when(~too_wide, F.col("keys")).alias("keys"),
+        F.when(F.col("keys").isNull() | too_wide, F.col("row")).alias("invalid"),
+        too_wide.alias("too_wide"),
+    )
+    return findings.select(*by, F.explode_outer("keys").alias("key"), "invalid", "too_wide").distinct()
+
+
+def valid_rows(rows: DataFrame, inspected: DataFrame, key: str) -> DataFrame:
+    """The rows but those that parse and still are invalid. Bodies that do not parse give no records anyway."""
+    too_wide = inspected.where("too_wide").select(f"invalid.{key}")
+    return rows if too_wide.isEmpty() else rows.join(too_wide, key, "left_anti")
 
 
 def invalid_rows(inspected: DataFrame) -> DataFrame:
@@ -123,24 +168,6 @@ def record_schema(inspected: DataFrame, known_columns: Sequence[str]) -> StructT
     return text_schema([*known_columns, *sorted({row.key for row in found} - set(known_columns))])
 
 
-def _one_of(files: float, *identity: str) -> Column:
-    return F.pmod(F.hash(*identity), max(1, math.ceil(files)))
-
-
-def _gathered(pieces: DataFrame, *file: str) -> DataFrame:
-    """The ``texts`` of each file. Lists do not shrink by a partial aggregate, so the shuffle comes first."""
-    return pieces.repartition(*file).groupBy(*file).agg(F.collect_list("text").alias("texts"))
-
-
-def _as_array(elements: str) -> Column:
-    return F.concat(F.lit("["), F.array_join(elements, ",\n"), F.lit("]"))
-
-
-def _scan(bodies: DataFrame, known_columns: Sequence[str]) -> FileScan:
-    """One pass learns each file's keys and validity; the records are then parsed straight into columns."""
-    inspected = materialize(inspect_bodies(bodies))
-    schema = record_schema(inspected, known_columns)
-    return FileScan(
-        records=bodies.select(F.inline(parse_records("body", schema))),
-        invalid=invalid_rows(inspected),
-    )
+def _whole_files(spark: SparkSession, path: str) -> DataFrame:
+    files = spark.read.text(path, wholetext=True)
+    return files.select(F.col("_metadata.file_path").alias("file"), F.col("value").alias("body"))

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from crashlake.functions.json_arrays import count_records, parse_records
+from crashlake.functions.json_arrays import count_records, keys_of, parse_records
 from crashlake.functions.predicates import any_of
 from crashlake.functions.times import Period
 from crashlake.operators.columns import union_all
@@ -67,11 +67,13 @@ class Download:
     """The outcome of a download.
 
     ``records`` has ``dataset``, ``page_no``, ``record_no`` (its place in the response, from 0) and
-    ``record``, a map of text. ``pages`` is the ``page_status`` of every page that was asked for.
+    ``record``, a map of text. ``pages`` is the ``page_status`` of every page that was asked for. ``keys``
+    lists each ``key`` that the used responses of a ``dataset`` have and that was asked for.
     """
 
     records: DataFrame
     pages: DataFrame
+    keys: DataFrame
 
 
 def was_answered() -> Column:
@@ -84,17 +86,17 @@ def with_record_count(responses: DataFrame) -> DataFrame:
     return responses.withColumn("record_count", F.when(was_answered(), count_records("body")).cast("bigint"))
 
 
-def page_status(counted: DataFrame) -> DataFrame:
-    """Per page of ``with_record_count`` responses: how its attempts ended, and which one is used."""
+def page_status(counted: DataFrame, *details: str) -> DataFrame:
+    """Per page of ``with_record_count`` responses: how its attempts ended, which one is used, and its ``details``."""
     is_good = F.col("record_count").isNotNull()
-    newest_good = F.max(F.when(is_good, F.struct("fetched_at", "response_id", "record_count")))
+    newest_good = F.max(F.when(is_good, F.struct("fetched_at", "response_id", "record_count", *details)))
     return counted.groupBy("dataset", "page_no").agg(
         F.count("*").alias("attempts"),
         F.count_if(~was_answered()).alias("http_failures"),
         F.count_if(was_answered() & ~is_good).alias("bad_bodies"),
         F.count_if(is_good).alias("good_responses"),
         newest_good["response_id"].alias("used_response_id"),
-        newest_good["record_count"].alias("record_count"),
+        *(newest_good[name].alias(name) for name in ("record_count", *details)),
     )
 
 
@@ -108,16 +110,20 @@ def download(portal: Portal, requests: Sequence[Request]) -> Download:
     """The requested records, with their values unchanged.
 
     The responses to use are chosen from a few numbers per response, so the bodies of a page that was
-    retried very often never meet in one task.
+    retried very often never meet in one task. The pass that checks the bodies also learns their keys.
     """
     if len({request.dataset for request in requests}) != len(requests):
         raise ValueError("Ask for each dataset once")
     responses = portal.responses(requests)
-    pages = materialize(page_status(with_record_count(responses)))
+    parsed = responses.withColumn("records", F.when(was_answered(), parse_records("body")))
+    inspected = parsed.withColumns({"record_count": F.array_size("records").cast("bigint"), "keys": keys_of("records")})
+    pages = materialize(page_status(inspected, "keys"))
     used = responses.join(pages.select(F.col("used_response_id").alias("response_id")), "response_id", "left_semi")
     records = used.select("dataset", "page_no", F.posexplode(parse_records("body")).alias("record_no", "record"))
-    wanted = records.where(any_of(map(_is_wanted, requests))).withColumn("record", _wanted_keys(requests))
-    return Download(_within_limits(wanted, requests), pages)
+    wanted_values = F.map_filter("record", lambda key, _: _is_wanted_key(key, requests))
+    wanted = records.where(any_of(map(_is_wanted, requests))).withColumn("record", wanted_values)
+    keys = pages.select("dataset", F.explode("keys").alias("key")).where(_is_wanted_key(F.col("key"), requests))
+    return Download(_within_limits(wanted, requests), pages.drop("keys"), keys.distinct())
 
 
 def _is_wanted(request: Request) -> Column:
@@ -125,12 +131,9 @@ def _is_wanted(request: Request) -> Column:
     return of_dataset & request.period.contains(F.col("record")[DATE_KEY]) if request.period else of_dataset
 
 
-def _wanted_keys(requests: Sequence[Request]) -> Column:
-    def is_unwanted(key: Column, request: Request) -> Column:
-        return (F.col("dataset") == request.dataset) & ~key.isin(*request.columns)
-
+def _is_wanted_key(key: Column, requests: Sequence[Request]) -> Column:
     selective = [request for request in requests if request.columns]
-    return F.map_filter("record", lambda key, _: ~any_of(is_unwanted(key, request) for request in selective))
+    return ~any_of((F.col("dataset") == request.dataset) & ~key.isin(*request.columns) for request in selective)
 
 
 def _within_limits(records: DataFrame, requests: Sequence[Request]) -> DataFrame:

@@ -3,12 +3,13 @@
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Protocol
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 
 from crashlake.functions.columns import quoted
 from crashlake.session import materialized
@@ -16,6 +17,8 @@ from crashlake.sources import folders
 
 JDBC_SETTINGS_PREFIX = "spark.crashlake.jdbc."
 
+_DROPPED = "_DROPPED"
+
 
 @dataclass(frozen=True)
 class Split:
@@ -122,19 +125,35 @@ class CatalogStore:
         return quoted(name)
 
     def exists(self, table: str) -> bool:
-        """Whether the catalog has the table and its files are complete."""
-        listed = self.spark.catalog.tableExists(self.sql_name(table))
-        return listed and folders.exists(self.spark, f"{self.location}/{table}/_SUCCESS")
+        """Whether the table's files are complete and it was not dropped, whichever application wrote it."""
+        written, dropped = (f"{self.location}/{table}/{marker}" for marker in ("_SUCCESS", _DROPPED))
+        return folders.exists(self.spark, written) and not folders.exists(self.spark, dropped)
 
     def replace(self, table: str, rows: DataFrame) -> None:
         """Overwrite the table's files and its entry in the catalog."""
-        name = self.sql_name(table)
-        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :at", {"at": self.location})
-        rows.write.saveAsTable(name, format="parquet", mode="overwrite", path=f"{self.location}/{table}")
+        self._save(table, rows.write, f"{self.location}/{table}")
+
+    def replace_bucketed(self, table: str, rows: DataFrame, key: str, buckets: int) -> None:
+        """Like ``replace``, in a layout that joins on ``key`` without being shuffled."""
+        writer = rows.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key)
+        self._save(table, writer, f"{self.location}/{table}")
+
+    @contextmanager
+    def staging(self, table: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """A table that lasts as long as the block. Its entry and its files are then removed."""
+        folder = folders.OwnFolder(self.spark, f"{self.location}/staging")
+        try:
+            self._save(table, rows.write, f"{folder.path}/{table}")
+            yield self.read(table)
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+            folder.remove()
 
     def create_if_absent(self, table: str, rows: DataFrame) -> None:
         """Store the rows unless the table exists; they are not even computed then."""
-        if not self.exists(table):
+        if self.exists(table):
+            self._register(table)
+        else:
             self.replace(table, rows)
 
     def copy(self, table: str, new_name: str) -> None:
@@ -146,15 +165,32 @@ class CatalogStore:
     def drop(self, table: str) -> None:
         """Take the table out of the catalog if it is there. Being external, it leaves its files in place."""
         self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
+        if self.exists(table):
+            folders.touch(self.spark, f"{self.location}/{table}/{_DROPPED}")
 
     def read(self, table: str, split: Split | None = None) -> DataFrame:
         """All rows of the table. Spark divides the files between tasks by itself, so no ``split`` is needed."""
+        self._register(table)
         return self.spark.table(self.sql_name(table))
 
     def query(self, sql: str, split: Split | None = None) -> DataFrame:
         """The result of a query that Spark runs."""
         return self.spark.sql(sql)
 
+    def _create_database(self) -> None:
+        self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {quoted(self.database)} LOCATION :at", {"at": self.location})
+
+    def _save(self, table: str, writer: DataFrameWriter, path: str) -> None:
+        name = self.sql_name(table)
+        self._create_database()
+        writer.saveAsTable(name, format="parquet", mode="overwrite", path=path)
+
+    def _register(self, table: str) -> None:
+        """Without a metastore, a new application's catalog does not list the tables that earlier ones wrote."""
+        if not self.spark.catalog.tableExists(self.sql_name(table)) and self.exists(table):
+            self._create_database()
+            self.spark.catalog.createTable(self.sql_name(table), f"{self.location}/{table}", "parquet")
+
 
 def configured_store(spark: SparkSession, location: str) -> RelationalStore:
     """The database named by the ``spark.crashlake.jdbc.*`` settings, or else a catalog database there."""

@@ -15,26 +15,32 @@ from crashlake.sources import folders
 
 log = logging.getLogger(__name__)
 
+# A table folds its merges into plain files once it has this many.
+MAX_CHANGES = 16
+
 _WRITTEN = "_SUCCESS"
-_STARTED_EMPTY = "_STARTED_EMPTY"
+_BATCHES = "_batches"
+_INCOMING = "_incoming"
 _CHANGES = "_changes"
 _CHANGE = "_change"
 _REMOVED = "_removed"
-_BATCH_NAME = re.compile(r"[A-Za-z0-9_.-]+")
+_BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
+
+Transform = Callable[[DataFrame], DataFrame]
 
 
 class IncompleteTableError(RuntimeError):
-    """The table was never written, or its last write did not finish."""
+    """The table was never written, or its first write did not finish."""
 
 
 @dataclass(frozen=True)
 class Table:
-    """A folder of Parquet files, with one subfolder of ``_changes`` per later append or merge.
+    """A folder of Parquet files. A write that is stopped leaves either the old rows or all the new ones.
 
-    A folder counts only once Spark has marked it as finished, so a stopped append or merge leaves the table
-    as it was. Both write only the rows they bring, whatever the size of the table; ``rewrite`` folds them
-    back into plain files. ``key`` names the columns by which ``merge`` replaces rows. A table has one writer
-    at a time.
+    New rows always go to a folder of their own first, and count once Spark has marked that folder as finished. An
+    append then moves its files in, and a replacement is copied over the table. A merge stays in ``_changes`` until
+    the table is folded; only then do other Parquet readers see it. ``key`` names the columns by which ``merge``
+    replaces rows. A table has one writer at a time.
     """
 
     spark: SparkSession
@@ -43,38 +49,57 @@ class Table:
 
     def exists(self) -> bool:
         """Whether a complete table is stored here."""
-        return self._has(_WRITTEN) or bool(self.changes())
+        return self._has(_WRITTEN) or bool(self._backups() or self._incoming() or self.changes())
+
+    def is_plain(self) -> bool:
+        """Whether the files in the table's folder are exactly its rows."""
+        return not (self._backups() or self._incoming() or self.changes())
 
     def read(self) -> DataFrame:
         """The current rows. Batches may differ in their columns; the gaps are null."""
-        base = self.spark.read.parquet(self.path) if self._has(_WRITTEN) else None
-        changes = self.changes()
-        if not changes:
-            if base is None:
-                raise IncompleteTableError(f"No complete table at {self.path}")
-            return base
-        rows = changed = self._read_changes(changes)
-        if base is not None:
-            rows = base.withColumn(_CHANGE, F.lit("")).unionByName(changed, allowMissingColumns=True)
-        if _REMOVED in changed.columns:
-            rows = self._without_replaced(rows, changed.where(F.col(_REMOVED).isNotNull()))
-        return rows.drop(_CHANGE, _REMOVED)
+        if backups := self._backups():
+            return self.spark.read.parquet(backups[-1])
+        parts = [self.path] * self._has(_WRITTEN)
+        base = self.spark.read.parquet(self.path) if parts and not self._has(_BATCHES) else None
+        if base is None and (parts := parts + self._incoming()):
+            base = self.spark.read.schema(self._columns(parts)).parquet(*parts)
+        if changes := self.changes():
+            return self._with_changes(base, changes)
+        if base is None:
+            raise IncompleteTableError(f"No complete table at {self.path}")
+        return base
 
     def replace(self, rows: DataFrame) -> DataFrame:
-        """Store ``rows``, which must not read this table, instead of what it held. Returns them as stored."""
-        return self._write(rows, self.path)
+        """Store ``rows`` instead of what the table held, and return them as stored."""
+        return self._replace_from_backup(rows) if self.exists() else self._write(rows, self.path)
 
     def create_if_absent(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows, built and written first unless a complete table exists."""
         return self.read() if self.exists() else self.replace(build())
 
-    def append(self, rows: DataFrame, batch: str) -> DataFrame:
-        """Add a named batch and return it as stored. A batch that comes again takes its own earlier place."""
+    def rewrite(self, transform: Transform = lambda rows: rows) -> DataFrame:
+        """Replace the table by a function of its own rows, as plain files. It still knows which batches it has."""
+        self._finish_stopped_writes()
+        return self._replace_from_backup(self.read(), transform, keep_batches=True)
+
+    def fold(self) -> DataFrame:
+        """Make the table plain Parquet for any reader, unless it is, and return its rows."""
+        return self.read() if self.is_plain() else self.rewrite()
+
+    def append(self, rows: DataFrame, batch: str) -> None:
+        """Add a named batch, unless the table has it already. Only its own rows are written."""
         if not _BATCH_NAME.fullmatch(batch):
             raise ValueError(f"A batch name has only letters, digits, '_', '.' and '-', unlike {batch!r}")
-        label = f"append-{batch}"
-        earlier = [change for change in self.changes() if _number_and_label(change)[1] == label]
-        return self._write(rows, earlier[0] if earlier else self._next_change(label))
+        self._prepare_to_add()
+        if self._has(f"{_BATCHES}/{batch}"):
+            log.info("%s already has batch %s", self.path, batch)
+            return
+        folders.make(self.spark, f"{self.path}/{_BATCHES}")
+        incoming = folders.OwnFolder(self.spark, f"{self.path}/{_INCOMING}/append")
+        self._write_own(rows, incoming, batch)
+        self._move_in(f"{incoming.path}/{batch}")
+        incoming.remove()
+        self._fold_if_due()
 
     def merge(self, rows: DataFrame, removed: DataFrame | None = None) -> None:
         """Replace all stored rows of each key in ``rows``, and take out those of each key in ``removed``."""
@@ -83,24 +108,20 @@ class Table:
         if removed is not None:
             tombstones = removed.select(*self.key, F.lit(True).alias(_REMOVED))
             change = change.unionByName(tombstones, allowMissingColumns=True)
+        self._prepare_to_add()
         self._write(change, self._next_change("merge"))
-
-    def rewrite(self, transform: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> DataFrame:
-        """Replace the table by a function of its own rows, as plain Parquet files.
-
-        The rows are first copied under a backup name, and the backup is dropped only once its replacement
-        is complete. A rewrite that finds the table half written starts from the backup of the stopped one.
-        """
-        current = self.read() if self.exists() else self._last_backup()
-        backup = folders.OwnFolder(self.spark, f"{self.path}.backup")
-        stored = self.replace(transform(self._write(current, backup.path)))
-        backup.remove()
-        return stored
+        self._fold_if_due()
 
     def changes(self) -> list[str]:
-        """The folders of the finished appends and merges, oldest first."""
+        """The folders of the merges that are not yet folded in, and of appends after them, oldest first."""
         return folders.finished_outputs(self.spark, f"{self.path}/{_CHANGES}/*")
 
+    def _incoming(self) -> list[str]:
+        return folders.finished_outputs(self.spark, f"{self.path}/{_INCOMING}/*/*")
+
+    def _backups(self) -> list[str]:
+        return folders.finished_outputs(self.spark, f"{self.path}.backup-*/rows")
+
     def _has(self, name: str) -> bool:
         return folders.exists(self.spark, f"{self.path}/{name}")
 
@@ -112,19 +133,78 @@ class Table:
         rows.write.mode("overwrite").parquet(path)
         return self.spark.read.schema(rows.schema).parquet(path)
 
+    def _write_own(self, rows: DataFrame, folder: folders.OwnFolder, name: str) -> DataFrame:
+        try:
+            return self._write(rows, f"{folder.path}/{name}")
+        finally:
+            if not folders.exists(self.spark, f"{folder.path}/{name}/{_WRITTEN}"):
+                folder.remove()
+
     def _next_change(self, label: str) -> str:
-        if not folders.exists(self.spark, self.path):
-            folders.touch(self.spark, f"{self.path}/{_STARTED_EMPTY}")
-        elif not (self._has(_WRITTEN) or self._has(_STARTED_EMPTY)):
+        return f"{self.path}/{_CHANGES}/{_CHANGE}={len(self.changes()) + 1:08d}-{label}"
+
+    def _fold_if_due(self) -> None:
+        if len(self.changes()) >= MAX_CHANGES:
+            self.rewrite()
+
+    def _prepare_to_add(self) -> None:
+        self._finish_stopped_writes()
+        if folders.exists(self.spark, self.path) and not any(map(self._has, (_WRITTEN, _BATCHES, _CHANGES))):
             raise IncompleteTableError(f"Replace the half-written table at {self.path} before adding to it")
-        last = max((_number_and_label(change)[0] for change in self.changes()), default=0)
-        return f"{self.path}/{_CHANGES}/{_CHANGE}={last + 1:08d}-{label}"
 
-    def _read_changes(self, changes: list[str]) -> DataFrame:
+    def _finish_stopped_writes(self) -> None:
+        if backups := self._backups():
+            log.warning("Restoring %s from %s, which can be removed afterwards", self.path, backups[-1])
+            self._copy_over(self.spark.read.parquet(backups[-1]), backups[-1].removesuffix("/rows"))
+        for folder in self._incoming():
+            self._move_in(folder)
+
+    def _move_in(self, folder: str) -> None:
+        *_, write, batch = folder.split("/")
+        if self.changes():
+            folders.touch(self.spark, f"{self.path}/{_BATCHES}/{batch}")
+            folders.move(self.spark, folder, self._next_change("append"))
+            return
+        folders.touch(self.spark, f"{self.path}/{_WRITTEN}")
+        # The new names sort by age, after those of a first write, and so do the columns that the files bring.
+        for name in folders.names(self.spark, f"{folder}/part-*"):
+            folders.move(self.spark, f"{folder}/{name}", f"{self.path}/part-{write}-{name}")
+        folders.move(self.spark, f"{folder}/{_WRITTEN}", f"{self.path}/{_BATCHES}/{batch}")
+
+    def _replace_from_backup(
+        self, rows: DataFrame, transform: Transform = lambda rows: rows, keep_batches: bool = False
+    ) -> DataFrame:
+        """A finished backup stands for the table until its replacement is complete, and only then is dropped."""
+        backup = folders.OwnFolder(self.spark, f"{self.path}.backup")
+        if keep_batches:
+            self._copy_batch_names(self.path, backup.path)
+        stored = self._copy_over(transform(self._write_own(rows, backup, "rows")), backup.path)
+        backup.remove()
+        return stored
+
+    def _copy_over(self, rows: DataFrame, backup: str) -> DataFrame:
+        stored = self._write(rows, self.path)
+        self._copy_batch_names(backup, self.path)
+        for spent in self._backups():
+            folders.move(self.spark, f"{spent}/{_WRITTEN}", f"{spent}/_REPLACED")
+        return stored
+
+    def _copy_batch_names(self, source: str, target: str) -> None:
+        for name in folders.names(self.spark, f"{source}/{_BATCHES}/*"):
+            folders.touch(self.spark, f"{target}/{_BATCHES}/{name}")
+
+    def _columns(self, parts: list[str]) -> StructType:
         # The files of one write share their schema, so one footer of each tells all columns.
-        columns = self.spark.read.parquet(*changes, mergeSchema=True, pathGlobFilter="part-00000-*").schema
-        reader = self.spark.read.schema(StructType([*columns]).add(_CHANGE, "string"))
-        return reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*changes)
+        return self.spark.read.parquet(*parts, mergeSchema=True, pathGlobFilter="*part-00000-*").schema
+
+    def _with_changes(self, base: DataFrame | None, changes: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(StructType([*self._columns(changes)]).add(_CHANGE, "string"))
+        rows = changed = reader.option("basePath", f"{self.path}/{_CHANGES}").parquet(*changes)
+        if base is not None:
+            rows = base.withColumn(_CHANGE, F.lit("")).unionByName(changed, allowMissingColumns=True)
+        if _REMOVED in changed.columns:
+            rows = self._without_replaced(rows, changed.where(F.col(_REMOVED).isNotNull()))
+        return rows.drop(_CHANGE, _REMOVED)
 
     def _without_replaced(self, rows: DataFrame, merged: DataFrame) -> DataFrame:
         self._require_key()
@@ -134,20 +214,8 @@ class Table:
         stored = rows.where(~F.col(_REMOVED).eqNullSafe(True)).alias("stored")
         return stored.join(last_merge.alias("merged"), [*same_key, is_older], "left_anti")
 
-    def _last_backup(self) -> DataFrame:
-        backups = folders.finished_outputs(self.spark, f"{self.path}.backup-*")
-        if not backups:
-            raise IncompleteTableError(f"No complete table or backup at {self.path}")
-        log.warning("Restoring %s from %s, which can be removed afterwards", self.path, backups[-1])
-        return self.spark.read.parquet(backups[-1])
-
 
 def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """Rows at ``path``: a table with appended batches, or plain Parquet from any writer."""
+    """Rows at ``path``: a ``Table``, or plain Parquet from any writer."""
     table = Table(spark, path)
-    return table.read() if table.changes() else spark.read.parquet(path)
-
-
-def _number_and_label(change: str) -> tuple[int, str]:
-    number, _, label = change.rpartition("=")[2].partition("-")
-    return int(number), label
+    return table.read() if not folders.is_file(spark, path) and table.exists() else spark.read.parquet(path)

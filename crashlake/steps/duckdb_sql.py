@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from crashlake.dashboard.duckdb_sql import lighting_matrix
 from crashlake.datasets import CRASH, PEOPLE, VEHICLE
-from crashlake.functions.duckdb_sql import is_in_2023, number
+from crashlake.functions.duckdb_sql import integer, is_in_2023, is_optional_number, number
 from crashlake.plans import duckdb_sql as load
 
 SOURCE_PAGED_JSON = f"""
@@ -88,14 +88,29 @@ FILL_NUMBER = "SELECT crash_record_id, coalesce(injuries_total, '0') AS injuries
 
 PARSE_NUMBER_LENIENT = f"SELECT crash_unit_id, vehicle_year, {number('vehicle_year')} AS model_year FROM vehicles"
 
-CAST_DOUBLE = f"SELECT person_id, vehicle_id, age FROM ({load.CLEAN_PEOPLE})"
 
-CAST_LONG = f"""
-SELECT crash_record_id, posted_speed_limit, street_no, num_units, injuries_total, crash_hour, crash_month
-FROM ({load.CLEAN_CRASHES})
-"""
+def _converted(**types: str) -> tuple[str, str]:
+    """A select list that converts columns to "integer", "number" or "lenient", and the report of its failures."""
+    values, complaints = [], []
+    for column, kind in types.items():
+        values.append(f"{integer(column) if kind == 'integer' else number(column)} AS {column}")
+        fails = f"{integer(column)} IS NULL" if kind == "integer" else f"NOT {is_optional_number(column)}"
+        if kind != "lenient":
+            complaints.append(f"CASE WHEN {fails} THEN '{column} is no {kind}: ' || coalesce({column}, 'null') END")
+    return ", ".join(values), f"nullif(concat_ws('; ', {', '.join(complaints)}), '') AS conversion_error"
+
+
+_CRASH_INTEGERS = ("posted_speed_limit", "street_no", "num_units", "injuries_total", "crash_hour", "crash_month")
+
+CAST_DOUBLE = "SELECT person_id, {}, {} FROM people".format(*_converted(vehicle_id="number", age="number"))
 
-CONFORM_SCHEMA = f"SELECT * REPLACE ({load.VEHICLE_VALUES}) FROM {load.kept_rows('vehicle', 'vehicles')}"
+CAST_LONG = "SELECT crash_record_id, {}, {} FROM crashes".format(
+    *_converted(**dict.fromkeys(_CRASH_INTEGERS, "integer"))
+)
+
+CONFORM_SCHEMA = "SELECT * REPLACE ({}), {} FROM vehicles".format(
+    *_converted(crash_unit_id="integer", vehicle_id="number", vehicle_year="lenient", occupant_cnt="number")
+)
 
 LIMIT_ROWS = "SELECT person_id, crash_date FROM people ORDER BY person_id, crash_date NULLS FIRST LIMIT 500000"
 
@@ -120,10 +135,15 @@ SELECT lighting_condition, crash_month, count(*) AS row_count FROM ({load.CLEAN_
 WHERE lighting_condition IS NOT NULL GROUP BY ALL
 """
 
-AGG_PIVOT_ZERO_FILL = f"""
-SELECT lighting_condition,
-    {", ".join(f"count(*) FILTER (crash_month = {month}) AS crash_month_{month}" for month in range(1, 13))}
-FROM ({load.CLEAN_CRASHES}) WHERE lighting_condition IS NOT NULL GROUP BY lighting_condition
+# DuckDB orders pivoted columns as text, so each heading is led by its padded rank until they are in place.
+AGG_PIVOT_ZERO_FILL = rf"""
+SELECT lighting_condition, COLUMNS('^\d+ (.*)') AS '\1' FROM (
+    PIVOT (
+        SELECT lighting_condition,
+            printf('%09d crash_month_%d', dense_rank() OVER (ORDER BY crash_month), crash_month) AS heading
+        FROM ({load.CLEAN_CRASHES}) WHERE lighting_condition IS NOT NULL
+    ) ON heading USING count(*)
+)
 """
 
 AGG_MATRIX_RANGE = f"""

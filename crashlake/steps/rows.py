@@ -2,28 +2,29 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.dashboard.charts import FILTER_COLUMNS, PLACEHOLDER_VEHICLE_TYPES, REPORT_COLUMNS, Selection
-from crashlake.datasets import CRASH, FATAL, PEOPLE, VEHICLE, Dataset, read_raw
+from crashlake.datasets import CRASH, FATAL, PEOPLE, VEHICLE, Dataset, read_all_raw, read_raw
 from crashlake.functions.parsing import as_number
 from crashlake.functions.predicates import is_at_most, is_none_of, is_present
 from crashlake.functions.times import Period
 from crashlake.operators.columns import drop_columns, keep_columns, rename
-from crashlake.operators.conversion import convert_or_fail, fill_nulls
+from crashlake.operators.conversion import ValueType, convert_or_fail, convert_or_report, fill_nulls
 from crashlake.operators.limits import first_rows
 from crashlake.plans import rules
-from crashlake.plans.clean import all_cleaned
 from crashlake.plans.extract import STANDARD_CAP, STANDARD_PERIOD
-from crashlake.plans.merge import WIDE_VEHICLE_KEYS, wide_rows
+from crashlake.plans.merge import WIDE_VEHICLE_KEYS, wide_rows_of_raw
 
 UNCONTROLLED_AFTER_DARK = Selection(devices=("NO CONTROLS", None), lightings=("DARKNESS", "DARKNESS, STREET LIT"))
 
 
 def project_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nineteen columns of the wide rows that the dashboard loads."""
-    return keep_columns(wide_rows(all_cleaned(spark, data_dir)), REPORT_COLUMNS)
+    return keep_columns(wide_rows_of_raw(read_all_raw(spark, data_dir)), REPORT_COLUMNS)
 
 
 def exclude_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,19 +94,19 @@ def parse_number_lenient(spark: SparkSession, data_dir: str) -> DataFrame:
     return _with_id(spark, data_dir, VEHICLE, "vehicle_year").withColumn("model_year", as_number("vehicle_year"))
 
 
-def cast_double(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle ids and ages of the people that cleaning keeps, as numbers."""
-    return _converted(spark, data_dir, PEOPLE).select(PEOPLE.record_id, *rules.PEOPLE_TYPES)
+def cast_double(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
+    """Every person's vehicle id and age as numbers. Bad text is reported in its row, or fails with ``fail_fast``."""
+    return _converted(_with_id(spark, data_dir, PEOPLE, *rules.PEOPLE_TYPES), rules.PEOPLE_TYPES, fail_fast)
 
 
-def cast_long(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counts and codes of the crashes that cleaning keeps, as integers that are never null."""
-    return _converted(spark, data_dir, CRASH).select(CRASH.record_id, *rules.CRASH_TYPES)
+def cast_long(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
+    """Every crash's counts and codes as integers. Null or bad text is reported, or fails with ``fail_fast``."""
+    return _converted(_with_id(spark, data_dir, CRASH, *rules.CRASH_TYPES), rules.CRASH_TYPES, fail_fast)
 
 
-def conform_schema(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles that cleaning keeps, with a type map applied in one step and all other columns as text."""
-    return _converted(spark, data_dir, VEHICLE)
+def conform_schema(spark: SparkSession, data_dir: str, fail_fast: bool = False) -> DataFrame:
+    """Every vehicle with a type map applied in one step, its failures reported, and all other columns as they are."""
+    return _converted(read_raw(spark, data_dir, VEHICLE), rules.VEHICLE_TYPES, fail_fast)
 
 
 def limit_rows(spark: SparkSession, data_dir: str, cap: int = STANDARD_CAP) -> DataFrame:
@@ -117,7 +118,5 @@ def _with_id(spark: SparkSession, data_dir: str, dataset: Dataset, *columns: str
     return keep_columns(read_raw(spark, data_dir, dataset), [dataset.record_id, *columns])
 
 
-def _converted(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
-    cleaning = rules.STANDARD_RULES[dataset]
-    kept = read_raw(spark, data_dir, dataset).where(cleaning.is_kept())
-    return convert_or_fail(fill_nulls(kept, cleaning.fills), cleaning.types)
+def _converted(rows: DataFrame, types: Mapping[str, ValueType], fail_fast: bool) -> DataFrame:
+    return convert_or_fail(rows, types) if fail_fast else convert_or_report(rows, types)

@@ -7,13 +7,13 @@ from pyspark.sql import functions as F
 
 from crashlake.datasets import CRASH, PEOPLE, VEHICLE, Dataset, read_feed, read_raw, read_updates
 from crashlake.lake import Lake
-from crashlake.operators.columns import keep_columns
+from crashlake.operators.columns import keep_columns, union_all
 from crashlake.operators.profile import profile_columns
 from crashlake.operators.versions import DELIVERY_COLUMNS
 from crashlake.plans.clean import cleaned
-from crashlake.plans.extract import STANDARD_PERIOD, download_folder
+from crashlake.plans.etl import new_run_name
+from crashlake.plans.extract import STANDARD_PERIOD, download_folder, downloaded_records
 from crashlake.plans.publish import BY_CRASH_ID, default_store
-from crashlake.sources.json_files import FileScan
 from crashlake.sources.portal import RecordedPortal, Request, download
 from crashlake.sources.relational import CatalogStore, catalog_at
 
@@ -27,12 +27,12 @@ def source_paged_json(spark: SparkSession, data_dir: str, limit: int | None = No
 
 def scan_json_array(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Download all people into JSON array files, and read their known columns from there."""
-    return keep_columns(_downloaded(spark, data_dir, output, PEOPLE).records_or_fail(), PEOPLE.columns)
+    return keep_columns(_downloaded(spark, data_dir, output, PEOPLE), PEOPLE.columns)
 
 
 def scan_sparse_records(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Read downloaded vehicles, whose keys differ from record to record, and profile the resulting columns."""
-    return profile_columns(_downloaded(spark, data_dir, output, VEHICLE).records_or_fail())
+    return profile_columns(_downloaded(spark, data_dir, output, VEHICLE))
 
 
 def sink_parquet(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -45,20 +45,26 @@ def scan_parquet(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_raw(spark, data_dir, PEOPLE)
 
 
-def sink_raw_append(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Append the raw crashes and then their later versions to the raw zone, which keeps them all."""
-    zone = Lake.at(spark, output).raw(CRASH)
-    zone.append(read_raw(spark, data_dir, CRASH), "first-load")
-    zone.append(read_updates(spark, data_dir, CRASH).drop(*DELIVERY_COLUMNS), "updates")
+def sink_raw_append(spark: SparkSession, data_dir: str, output: str | None = None, run: str | None = None) -> DataFrame:
+    """Append the raw crashes and then their later versions to the raw zone, which keeps all loads.
+
+    Giving the name of a stopped ``run`` resumes it. A new run is named after the current time.
+    """
+    zone, run = Lake.at(spark, output).raw(CRASH), run or new_run_name()
+    zone.append(read_raw(spark, data_dir, CRASH), f"{run}-records")
+    zone.append(read_updates(spark, data_dir, CRASH).drop(*DELIVERY_COLUMNS), f"{run}-updates")
     return zone.read()
 
 
 def scan_raw(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Read a raw zone whose batches differ in their columns: people, and updates with their delivery details."""
-    zone = Lake.at(spark, output).raw(PEOPLE)
-    zone.append(read_raw(spark, data_dir, PEOPLE), "first-load")
-    zone.append(read_updates(spark, data_dir, PEOPLE), "updates")
-    return zone.read()
+    """Read batches of raw people that differ in their columns, without writing anything.
+
+    These are the lake's raw zone if it has one, and otherwise the folder's people and their updates.
+    """
+    if output and (zone := Lake.at(spark, output).raw(PEOPLE)).exists():
+        return zone.read()
+    people, updates = read_raw(spark, data_dir, PEOPLE), read_updates(spark, data_dir, PEOPLE)
+    return people.unionByName(updates, allowMissingColumns=True)
 
 
 def sink_table_replace(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -91,21 +97,18 @@ def table_create_if_absent(spark: SparkSession, data_dir: str, output: str | Non
 
 
 def table_drop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Count clean vehicles per make by way of a staging table, which is dropped afterwards."""
+    """Count clean vehicles per make by way of a staging table, which is then dropped with its files."""
     catalog = catalog_at(spark, Lake.at(spark, output).folder("warehouse"))
-    catalog.replace("vehicle_staging", cleaned(spark, data_dir, VEHICLE).select("make"))
-    try:
-        counts = catalog.read("vehicle_staging").groupBy("make").agg(F.count("*").alias("vehicle_count"))
-        catalog.replace("vehicles_by_make", counts)
-    finally:
-        catalog.drop("vehicle_staging")
+    with catalog.staging("vehicle_staging", cleaned(spark, data_dir, VEHICLE).select("make")) as staged:
+        catalog.replace("vehicles_by_make", staged.groupBy("make").agg(F.count("*").alias("vehicle_count")))
     return catalog.read("vehicles_by_make")
 
 
-def _downloaded(spark: SparkSession, data_dir: str, output: str | None, dataset: Dataset) -> FileScan:
-    folder = download_folder(Lake.at(spark, output))
-    folder.write_records(download(RecordedPortal(read_feed(spark, data_dir)), [Request(dataset.name)]))
-    return folder.scan(dataset.name, dataset.columns)
+def _downloaded(spark: SparkSession, data_dir: str, output: str | None, dataset: Dataset) -> DataFrame:
+    lake = Lake.at(spark, output)
+    result = download(RecordedPortal(read_feed(spark, data_dir)), [Request(dataset.name)])
+    download_folder(lake).write_records(result)
+    return union_all(downloaded_records(result, lake, dataset))
 
 
 def _catalog_with_vehicles(spark: SparkSession, data_dir: str, output: str | None) -> CatalogStore:

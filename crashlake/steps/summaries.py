@@ -9,8 +9,7 @@ from crashlake.dashboard.charts import FILTER_COLUMNS, INJURIES
 from crashlake.datasets import CRASH, VEHICLE
 from crashlake.operators import aggregates
 from crashlake.plans.clean import cleaned
-
-MONTHS = range(1, 13)
+from crashlake.session import materialize
 
 _LIGHTING = "lighting_condition"
 _ROW_COUNT = "row_count"
@@ -32,8 +31,8 @@ def agg_pair_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def agg_pivot_zero_fill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Crashes per lighting condition, with one column for each month of the calendar."""
-    return aggregates.pivot_matrix(agg_pair_counts(spark, data_dir), _LIGHTING, "crash_month", _ROW_COUNT, MONTHS)
+    """Crashes per lighting condition, with one column for each month that occurs."""
+    return aggregates.pivot_matrix(materialize(agg_pair_counts(spark, data_dir)), _LIGHTING, "crash_month", _ROW_COUNT)
 
 
 def agg_matrix_range(spark: SparkSession, data_dir: str) -> DataFrame:

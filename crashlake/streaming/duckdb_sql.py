@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from crashlake.analysis.duckdb_sql import totals_by
+from crashlake.corrections.duckdb_sql import REFRESH_WIDE_TABLE
 from crashlake.dashboard.duckdb_sql import DASHBOARD_REFRESH
 from crashlake.functions.duckdb_sql import time
 from crashlake.plans.duckdb_sql import BUILD_WIDE_TABLE, CLEAN_VEHICLES, GOOD_RESPONSES, RECORD_ID, records_of
@@ -32,3 +33,5 @@ FROM person_updates QUALIFY row_number() OVER (PARTITION BY person_id ORDER BY u
 STREAM_HOURLY_INJURIES = totals_by(hour_start="date_trunc('hour', moment)", lighting_condition="lighting_condition")
 
 STREAM_DASHBOARD = DASHBOARD_REFRESH
+
+STREAM_CORRECTIONS = REFRESH_WIDE_TABLE

@@ -7,7 +7,6 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import ArrayType
 
 from crashlake.datasets import (
     CRASH,
@@ -19,21 +18,23 @@ from crashlake.datasets import (
     VEHICLE,
     Dataset,
     by_dataset,
-    read_raw,
 )
-from crashlake.functions.columns import named_struct, quoted
+from crashlake.functions.columns import named_struct, packed_row, unpacked_rows
 from crashlake.functions.json_arrays import parse_records
 from crashlake.lake import UNIT_ID_TEXT, Lake
 from crashlake.operators.columns import keep_columns
 from crashlake.operators.skew import with_key_in
-from crashlake.plans.clean import store_all_clean
+from crashlake.plans.clean import cleaned
 from crashlake.plans.merge import WIDE_COLUMNS, vehicle_crash_pairs, widen
 from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.session import materialized, run_together
-from crashlake.sources.json_files import inspect_bodies, invalid_rows, record_schema
+from crashlake.sources.json_files import inspect_bodies, invalid_rows, record_schema, valid_rows
 from crashlake.sources.portal import RESPONSE_SCHEMA, was_answered
+from crashlake.sources.relational import catalog_at
 from crashlake.streaming.copies import first_arrivals
-from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input
+from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input, with_added_columns
+
+_VEHICLE_HASH = "_vehicle_hash"
 
 
 def land_responses(responses: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -42,10 +43,10 @@ def land_responses(responses: DataFrame, lake: Lake, every: str | None = None) -
     The other responses go to the quarantine ``responses``.
     """
 
-    def land(batch: DataFrame, inspected: DataFrame, name: str, dataset: Dataset) -> None:
+    def land(valid: DataFrame, inspected: DataFrame, name: str, dataset: Dataset) -> None:
         of_dataset = F.col("dataset") == dataset.name
         schema = record_schema(inspected.where(of_dataset), dataset.columns)
-        records = batch.where(of_dataset & was_answered()).select(
+        records = valid.where(of_dataset & was_answered()).select(
             F.col("response_id").alias(RESPONSE_ID),
             F.posexplode(parse_records("body", schema)).alias(RECORD_NO, "record"),
         )
@@ -54,9 +55,10 @@ def land_responses(responses: DataFrame, lake: Lake, every: str | None = None) -
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         name = batch_name(batch_no)
         with materialized(inspect_bodies(batch, by=["dataset"], is_usable=was_answered())) as inspected:
+            valid = valid_rows(batch, inspected, "response_id")
             run_together(
                 lake.spark,
-                *(partial(land, batch, inspected, name, dataset) for dataset in DATASETS),
+                *(partial(land, valid, inspected, name, dataset) for dataset in DATASETS),
                 lambda: lake.quarantine("responses").append(invalid_rows(inspected), name),
             )
 
@@ -72,12 +74,12 @@ def clean_arriving_vehicles(
     """
     cleaning = rules[VEHICLE]
     judged = vehicles.where(cleaning.passes_filters()).withColumn("_is_kept", cleaning.is_kept())
-    is_kept, raw_row = F.col("_is_kept"), F.struct(*map(quoted, vehicles.columns))
+    is_kept = F.col("_is_kept")
     clean_row = named_struct(**{name: cleaning.clean_value(name) for name in cleaning.clean(vehicles).columns})
     # The few rejects ride along as one JSON column, so that the kept rows need not carry every raw column.
     sorted_out = judged.select(
         F.when(is_kept, clean_row).alias("clean"),
-        F.when(~is_kept, F.to_json(F.array(raw_row))).alias("rejected"),
+        F.when(~is_kept, packed_row(vehicles.columns)).alias("rejected"),
         F.col(VEHICLE.record_id).alias(UNIT_ID_TEXT),
     )
     first_seen = first_arrivals(sorted_out, ["clean", "rejected"])
@@ -86,7 +88,7 @@ def clean_arriving_vehicles(
         name = batch_name(batch_no)
         with materialized(batch) as new_rows:
             clean = new_rows.dropna(subset="clean").select("clean.*", UNIT_ID_TEXT)
-            raw = new_rows.select(F.inline(F.from_json("rejected", ArrayType(vehicles.schema))))
+            raw = new_rows.select(unpacked_rows("rejected", vehicles.schema))
             run_together(
                 lake.spark,
                 lambda: lake.clean(VEHICLE).append(clean, name),
@@ -96,27 +98,43 @@ def clean_arriving_vehicles(
     return start_stream(first_seen, lake, "clean_vehicles", write_batch, every)
 
 
-def pairs_of(people: DataFrame, pairs: DataFrame) -> DataFrame:
-    """The stored pairs that these people can match.
+def store_pairs(pairs: DataFrame, lake: Lake, name: str) -> DataFrame:
+    """Store rows that people will be matched with, in buckets by their ``vehicle_id_cv``.
 
-    Spark broadcasts the ids of a small batch to filter the scan, where a left join would shuffle all pairs.
+    The buckets go by a hash of it, because Spark makes no use of buckets on a floating-point key.
     """
-    return with_key_in(pairs, people, "vehicle_id_cv", other_key="vehicle_id")
+    catalog, buckets = catalog_at(lake.spark, lake.folder("state")), lake.spark.conf.get("spark.sql.shuffle.partitions")
+    hashed = pairs.withColumn(_VEHICLE_HASH, F.xxhash64("vehicle_id_cv"))
+    catalog.replace_bucketed(name, hashed, _VEHICLE_HASH, int(buckets))
+    return catalog.read(name)
+
+
+def pairs_of(people: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those rows of ``store_pairs`` that these people can match. However many they are, only their ids travel."""
+    ids = people.select(F.xxhash64("vehicle_id").alias(_VEHICLE_HASH))
+    return with_key_in(pairs, ids, _VEHICLE_HASH).drop(_VEHICLE_HASH)
+
+
+def current_clean(lake: Lake, data_dir: str, dataset: Dataset) -> DataFrame:
+    """The lake's clean table with its corrections, or if it has none, the input table cleaned on the fly."""
+    has_table = lake.clean(dataset).exists()
+    return lake.read_clean((dataset,))[dataset] if has_table else cleaned(lake.spark, data_dir, dataset)
 
 
 def extend_wide_table(
     people: DataFrame, pairs: DataFrame, lake: Lake, rules: Rules = STANDARD_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Clean arriving people, match them with stored ``vehicle_crash_pairs`` and append them to the wide table."""
+    """Clean arriving people, match them with the pairs of ``store_pairs`` and append them to the wide table."""
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         name = batch_name(batch_no)
-        clean = lake.clean(PEOPLE).append(rules[PEOPLE].clean(batch), name)
-        run_together(
-            lake.spark,
-            lambda: lake.wide.append(widen(clean, pairs_of(clean, pairs)), name),
-            lambda: lake.quarantine(PEOPLE.name).append(rules[PEOPLE].rejected(batch), name),
-        )
+        with materialized(rules[PEOPLE].clean(batch)) as clean:
+            run_together(
+                lake.spark,
+                lambda: lake.clean(PEOPLE).append(clean, name),
+                lambda: lake.wide.append(widen(clean, pairs_of(clean, pairs)), name),
+                lambda: lake.quarantine(PEOPLE.name).append(rules[PEOPLE].rejected(batch), name),
+            )
 
     return start_stream(people, lake, "wide_table", write_batch, every)
 
@@ -141,7 +159,8 @@ def stream_clean_vehicles(
 ) -> DataFrame:
     """Clean the raw vehicles as a stream, suppressing copies that are delivered again, and return the table."""
     lake = Lake.at(spark, output)
-    vehicles = stream_input(lake, "clean_vehicles", data_dir, VEHICLE.table, VEHICLE.schema, batches)
+    schema = with_added_columns(spark, data_dir, VEHICLE.table, VEHICLE.schema)
+    vehicles = stream_input(lake, "clean_vehicles", data_dir, VEHICLE.table, schema, batches, ignores_repeats=True)
     clean_arriving_vehicles(vehicles, lake).awaitTermination()
     return lake.clean(VEHICLE).read().drop(UNIT_ID_TEXT)
 
@@ -149,10 +168,11 @@ def stream_clean_vehicles(
 def stream_wide_table(
     spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
 ) -> DataFrame:
-    """Store the clean crashes and vehicles, then build the wide table from a stream of the raw people."""
+    """Extend the wide table from a stream of the raw people, against the lake's clean crashes and vehicles."""
     lake = Lake.at(spark, output)
-    clean = store_all_clean({dataset: read_raw(spark, data_dir, dataset) for dataset in (CRASH, VEHICLE)}, lake)
-    pairs = lake.state("vehicle_crash_pairs").replace(vehicle_crash_pairs(clean[CRASH], clean[VEHICLE]))
-    people = stream_input(lake, "wide_table", data_dir, PEOPLE.table, PEOPLE.schema, batches)
+    crashes, vehicles = (current_clean(lake, data_dir, dataset) for dataset in (CRASH, VEHICLE))
+    pairs = store_pairs(vehicle_crash_pairs(crashes, vehicles), lake, "vehicle_crash_pairs")
+    schema = with_added_columns(spark, data_dir, PEOPLE.table, PEOPLE.schema)
+    people = stream_input(lake, "wide_table", data_dir, PEOPLE.table, schema, batches)
     extend_wide_table(people, pairs, lake).awaitTermination()
     return keep_columns(lake.wide.read(), WIDE_COLUMNS)

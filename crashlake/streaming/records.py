@@ -17,7 +17,7 @@ from crashlake.operators.versions import VERSION
 from crashlake.session import small_table
 from crashlake.sources.tables import Table
 from crashlake.streaming.copies import first_arrivals
-from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input
+from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input, with_added_columns
 
 MATCHES = "crash_vehicle_matches"
 
@@ -30,17 +30,21 @@ def match_crashes_and_vehicles(
     lake: Lake,
     busy_crashes: Mapping[str, int] | None = None,
     every: str | None = None,
+    least_slices: int = 8,
 ) -> StreamingQuery:
     """Append each crash and vehicle with the same crash id, dated within an hour, to a report of matches.
 
     Either side may come first and the other any time later. Copies are dropped before the join, so no match
-    repeats. ``busy_crashes`` names ids with very many vehicles and the slices to spread each over; the first
-    start records it for good, since the stored state is laid out by it.
+    repeats. Any id may turn hot later, so the vehicles of every one are spread over ``least_slices``, at the price
+    of as many copies of its few crash columns. ``busy_crashes`` names ids that are known to need more. The first
+    start records both for good, since the stored state is laid out by them.
     """
-    layout = lake.state("busy_crashes").create_if_absent(
-        lambda: small_table(lake.spark, (busy_crashes or {}).items(), f"{CRASH_ID} string, slices int")
+    wanted = {**(busy_crashes or {}), None: least_slices}
+    recorded = lake.state("crash_slices").create_if_absent(
+        lambda: small_table(lake.spark, wanted.items(), f"{CRASH_ID} string, slices int")
     )
-    slices = slice_count(CRASH_ID, dict(layout.collect()))
+    layout = dict(recorded.collect())
+    slices = F.greatest(slice_count(CRASH_ID, layout), F.lit(layout[None]))
 
     def reports(rows: DataFrame, time: str, *details: str) -> DataFrame:
         timed = rows.select(CRASH_ID, as_time("crash_date").alias(time), *details)
@@ -89,7 +93,7 @@ def stream_crash_vehicle_match(
 
     def arriving(dataset: Dataset) -> DataFrame:
         schema = text_schema([CRASH_ID, "crash_date", *_MATCH_DETAILS[dataset]])
-        return stream_input(lake, MATCHES, data_dir, dataset.table, schema, batches)
+        return stream_input(lake, MATCHES, data_dir, dataset.table, schema, batches, ignores_repeats=True)
 
     busy_crashes = hot_keys(read_raw(spark, data_dir, VEHICLE), CRASH_ID)
     match_crashes_and_vehicles(arriving(CRASH), arriving(VEHICLE), lake, busy_crashes).awaitTermination()
@@ -101,7 +105,8 @@ def stream_latest_people(
 ) -> DataFrame:
     """Follow the person updates as a stream, and return each corrected person's current links and injury."""
     lake = Lake.at(spark, output)
-    updates = stream_input(lake, "latest_people", data_dir, PEOPLE.updates_table, PEOPLE.update_schema, batches)
+    schema = with_added_columns(spark, data_dir, PEOPLE.updates_table, PEOPLE.update_schema)
+    updates = stream_input(lake, "latest_people", data_dir, PEOPLE.updates_table, schema, batches)
     follow_updates(updates, PEOPLE, lake).awaitTermination()
     latest = latest_versions(lake, PEOPLE).read()
     return latest.select(

@@ -9,40 +9,61 @@ from __future__ import annotations
 
 import math
 import threading
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from itertools import islice
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from crashlake.datasets import input_path
+from crashlake.datasets import STORAGE_COLUMNS, input_path
+from crashlake.functions.columns import column, text_schema
 from crashlake.lake import Lake
-from crashlake.operators.columns import keep_columns
+from crashlake.session import materialized
 from crashlake.sources import folders
 from crashlake.sources.tables import Table, read_parquet
 
 STANDARD_BATCHES = 3
 
-_MIN_ROWS_PER_FILE = 10_000
+_LOCAL_STATE_PARTITIONS = 8
+_MAX_FILES_PER_BATCH = 10_000
+_DATA_FILES = "[^_.]*"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _settings_lock = threading.Lock()
 
 
-def stream_input(lake: Lake, stream: str, data_dir: str, table: str, schema: StructType, batches: int) -> DataFrame:
-    """An input table as the source of a stream, which catches up on it in about this many batches.
+class UnfollowableInputError(RuntimeError):
+    """A stream's input has changed otherwise than by new files, so reading on would lose or double rows."""
 
-    A folder of files is read where it lies, and files that arrive there later are picked up too. A table that
-    is one file, which Spark would never divide between batches, or that has changes not yet folded in, is
-    first copied into the lake as several files.
+
+def with_added_columns(spark: SparkSession, data_dir: str, table: str, known: StructType) -> StructType:
+    """A schema to declare for an input table: the known columns, and as text any others that it has by now."""
+    path = input_path(data_dir, table)
+    has_rows = folders.is_file(spark, path) or folders.count(spark, f"{path}/{_DATA_FILES}")
+    present = read_parquet(spark, path).columns if has_rows else []
+    return StructType([*known, *text_schema(name for name in present if name not in (*known.names, *STORAGE_COLUMNS))])
+
+
+def stream_input(
+    lake: Lake, stream: str, data_dir: str, table: str, schema: StructType, batches: int, ignores_repeats: bool = False
+) -> DataFrame:
+    """A growing input table as the source of a stream, which catches up on it in about this many batches.
+
+    A folder of files is read where it lies, with all files that arrive or are appended later. Once it has been
+    rewritten, all its rows would come again, which is an error unless the stream ``ignores_repeats``. Spark would
+    never divide a table that is one file, so at each start its new rows are copied into the lake as several files.
     """
-    spark, path = lake.spark, input_path(data_dir, table)
-    copy = Table(spark, lake.folder("inbox", stream, table))
-    if not copy.exists() and (folders.is_file(spark, path) or Table(spark, path).changes()):
-        _write_in_pieces(keep_columns(read_parquet(spark, path), schema.names), copy.path, batches)
-    source = copy.path if copy.exists() else path
-    files = len(spark.read.schema(schema).parquet(source).inputFiles())
-    files_per_batch = max(1, math.ceil(files / batches))
+    spark, source = lake.spark, input_path(data_dir, table)
+    inbox, followed = Table(spark, lake.folder("inbox", stream, table)), lake.folder("state", "followed", stream, table)
+    if inbox.exists() or (folders.is_file(spark, source) and not folders.exists(spark, followed)):
+        _deliver_new_rows(read_parquet(spark, source), schema, inbox, batches)
+        source = inbox.path
+    else:
+        _check_followable(spark, source, followed, ignores_repeats)
+    files = folders.count(spark, f"{source}/{_DATA_FILES}")
+    files_per_batch = min(max(1, math.ceil(files / batches)), _MAX_FILES_PER_BATCH)
     return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(source)
 
 
@@ -62,23 +83,61 @@ def start_stream(
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
         "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
-        # Each partition opens its own stores in every batch, and adaptive execution cannot merge them.
-        "spark.sql.shuffle.partitions": str(lake.spark.sparkContext.defaultParallelism),
     }
+    # The first start fixes the state's partitions for good. On a cluster they are Spark's own setting, whatever
+    # executors happen to be up; one machine would only waste time opening that many stores in every batch.
+    if lake.spark.sparkContext.master.partition("[")[0] == "local":
+        defaults["spark.sql.shuffle.partitions"] = str(_LOCAL_STATE_PARTITIONS)
     with _unless_set(lake.spark, defaults):
         return writer.option("checkpointLocation", lake.folder("checkpoints", stream)).start()
 
 
 def batch_name(batch_no: int) -> str:
-    """The name under which a stream appends a batch, so that a replay takes the first attempt's place."""
+    """The name under which a stream appends a batch, so that a replay adds nothing."""
     return f"stream-{batch_no}"
 
 
-def _write_in_pieces(rows: DataFrame, path: str, batches: int) -> None:
-    total = rows.count()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    files = batches * max(1, min(cores, total // (batches * _MIN_ROWS_PER_FILE)))
-    rows.write.option("maxRecordsPerFile", math.ceil(total / files)).mode("overwrite").parquet(path)
+def add_to_totals(lake: Lake, stream: str, batch_no: int, amounts: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The running sums, per ``key``, of all other columns of ``amounts`` up to this batch.
+
+    They alternate between two tables. A batch adds its own amounts to those that the batch before left in the other
+    table, so replaying it gives the same totals again.
+    """
+    if batch_no:
+        amounts = amounts.unionByName(lake.state(f"{stream}_totals_{(batch_no - 1) % 2}").read())
+    sums = (F.sum(name).alias(name) for name in amounts.columns if name not in key)
+    return lake.state(f"{stream}_totals_{batch_no % 2}").replace(amounts.groupBy(*key).agg(*sums))
+
+
+def _check_followable(spark: SparkSession, source: str, followed: str, ignores_repeats: bool) -> None:
+    """``followed`` keeps the name of one file of the source. No rewrite leaves that file in place."""
+    if folders.is_file(spark, source) or not Table(spark, source).is_plain():
+        raise UnfollowableInputError(f"{source} is not a folder of plain Parquet files at present; fold it first")
+    known = next(folders.names(spark, f"{followed}/*"), None)
+    if known is None:
+        for name in islice(folders.names(spark, f"{source}/{_DATA_FILES}"), 1):
+            folders.touch(spark, f"{followed}/{name}")
+    elif not (ignores_repeats or folders.exists(spark, f"{source}/{known}")):
+        raise UnfollowableInputError(f"{source} was rewritten since this stream read it; start over in a new lake")
+
+
+def _deliver_new_rows(table: DataFrame, schema: StructType, inbox: Table, files: int) -> None:
+    def declared(rows: DataFrame) -> DataFrame:
+        absent = {each.name: F.lit(None).cast(each.dataType) for each in schema if each.name not in rows.columns}
+        return rows.withColumns(absent).select(*map(column, schema.names))
+
+    if not inbox.exists():
+        inbox.append(_in_pieces(declared(table), files), "first")
+        return
+    delivered = inbox.read()
+    with materialized(declared(table).exceptAll(declared(delivered))) as new_rows:
+        if not new_rows.isEmpty():
+            inbox.append(_in_pieces(new_rows, files), f"after-{delivered.count()}")
+
+
+def _in_pieces(rows: DataFrame, pieces: int) -> DataFrame:
+    """Consecutive runs of the rows as partitions."""
+    return rows.withColumn("_row", F.monotonically_increasing_id()).repartitionByRange(pieces, "_row").drop("_row")
 
 
 @contextmanager

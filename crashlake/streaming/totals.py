@@ -2,81 +2,74 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from crashlake.analysis.timing import crash_totals
 from crashlake.dashboard.charts import ALL_CHARTS
 from crashlake.dashboard.refresh import CELL_KEY, chart_cells, chart_columns, with_zero_cells
 from crashlake.dashboard.wide_source import count_pairs, count_people
 from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE
 from crashlake.functions.columns import text_schema
-from crashlake.functions.parsing import as_time, as_year_month
+from crashlake.functions.parsing import as_integer, as_time
 from crashlake.functions.times import start_of_hour
 from crashlake.lake import Lake
-from crashlake.operators.skew import with_key_in
-from crashlake.plans.clean import cleaned
 from crashlake.plans.rules import STANDARD_RULES, Rules
 from crashlake.sources.tables import Table
-from crashlake.streaming.ingest import pairs_of
-from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input
+from crashlake.streaming.copies import first_arrivals
+from crashlake.streaming.ingest import current_clean, pairs_of, store_pairs
+from crashlake.streaming.runner import STANDARD_BATCHES, add_to_totals, start_stream, stream_input
 
 HOUR_KEY = ("hour_start", "lighting_condition")
 
-_HOURLY_DETAILS = (CRASH_ID, "lighting_condition", "injuries_total")
-
 
 def hourly_injuries(lake: Lake) -> Table:
     """The table that ``track_hourly_injuries`` keeps."""
-    return lake.report("hourly_injuries", *HOUR_KEY)
+    return lake.report("hourly_injuries")
 
 
 def track_hourly_injuries(crashes: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep distinct crashes and their injuries per hour of event time and lighting, however late they come.
 
-    A windowed aggregate would have to hold every hour's crash ids as one state value. Instead the few needed
-    columns of each report are logged in order of time, and a batch recounts just the hours that it touches,
-    skipping the other months by the files' statistics.
+    Spark's state holds the different injury counts that each crash has stated in a group, each with the time of the
+    batch that brought it. A batch thus sees what its own reports change, and adds just that to the stored totals.
+    No earlier report is read again, and a busy hour is spread over the state by its crash ids.
     """
-    log = lake.state("hourly_reports")
     reports = crashes.select(
-        as_year_month("crash_date").alias("year_month"),
         start_of_hour(as_time("crash_date")).alias("hour_start"),
-        *_HOURLY_DETAILS,
+        "lighting_condition",
+        CRASH_ID,
+        as_integer("injuries_total").alias("injuries"),
     )
+    news = first_arrivals(reports.dropna(subset="hour_start"), reports.columns)
+    stated = F.collect_list(F.struct("batch_time", "injuries")).alias("stated")
+    per_crash = news.withColumn("batch_time", F.current_timestamp()).groupBy(*HOUR_KEY, CRASH_ID).agg(stated)
+
+    def greatest(statements: Column) -> Column:
+        return F.coalesce(F.array_max(statements["injuries"]), F.lit(0))
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        logged = log.append(batch.sortWithinPartitions("hour_start"), batch_name(batch_no))
-        months = [row.year_month for row in logged.select("year_month").distinct().collect()]
-        recounted = crash_totals(log.read().where(F.col("year_month").isin(months)), *HOUR_KEY)
-        # Spark moves this filter ahead of the count if it can broadcast the hours. Otherwise it stays behind,
-        # where a very busy hour is already a few rows.
-        hourly_injuries(lake).merge(with_key_in(recounted, logged, "hour_start"))
+        earlier = F.filter("stated", lambda statement: statement["batch_time"] < F.array_max("stated.batch_time"))
+        differences = batch.select(
+            *HOUR_KEY,
+            (F.size(earlier) == 0).cast("bigint").alias("crash_count"),
+            (greatest(F.col("stated")) - greatest(earlier)).alias("injuries_total"),
+        )
+        hourly_injuries(lake).replace(add_to_totals(lake, "hourly_injuries", batch_no, differences, HOUR_KEY))
 
-    return start_stream(reports.dropna(subset="year_month"), lake, "hourly_injuries", write_batch, every)
+    return start_stream(per_crash, lake, "hourly_injuries", write_batch, every, output_mode="update")
 
 
 def track_dashboard(
     people: DataFrame, pair_counts: DataFrame, lake: Lake, rules: Rules = STANDARD_RULES, every: str | None = None
 ) -> StreamingQuery:
-    """Replace the report ``dashboard`` after each batch of people, given ``count_pairs`` of the chart columns.
-
-    The running totals alternate between two tables. A batch adds its own cells to those that the batch before
-    left in the other table, so replaying it gives the same totals again.
-    """
+    """Replace the report ``dashboard`` after each batch of people, given the stored ``count_pairs`` of the charts."""
     columns = chart_columns(ALL_CHARTS)
 
-    def totals_after(batch_no: int) -> Table:
-        return lake.state(f"dashboard_totals_{batch_no % 2}")
-
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         clean = rules[PEOPLE].clean(batch)
         cells = chart_cells(count_people(clean, pairs_of(clean, pair_counts), columns))
-        if batch_no:
-            both = cells.unionByName(totals_after(batch_no - 1).read())
-            cells = both.groupBy(*CELL_KEY).agg(F.sum("total").alias("total"))
-        lake.report("dashboard").replace(with_zero_cells(totals_after(batch_no).replace(cells)))
+        lake.report("dashboard").replace(with_zero_cells(add_to_totals(lake, "dashboard", batch_no, cells, CELL_KEY)))
 
     return start_stream(people, lake, "dashboard", write_batch, every)
 
@@ -86,8 +79,8 @@ def stream_hourly_injuries(
 ) -> DataFrame:
     """Count crashes and injuries per hour and lighting from a stream of the raw crashes, and return the table."""
     lake = Lake.at(spark, output)
-    schema = text_schema(["crash_date", *_HOURLY_DETAILS])
-    crashes = stream_input(lake, "hourly_injuries", data_dir, CRASH.table, schema, batches)
+    schema = text_schema([CRASH_ID, "crash_date", "lighting_condition", "injuries_total"])
+    crashes = stream_input(lake, "hourly_injuries", data_dir, CRASH.table, schema, batches, ignores_repeats=True)
     track_hourly_injuries(crashes, lake).awaitTermination()
     return hourly_injuries(lake).read()
 
@@ -97,9 +90,9 @@ def stream_dashboard(
 ) -> DataFrame:
     """Keep all thirteen charts current over a stream of the raw people, and return the final chart data."""
     lake = Lake.at(spark, output)
-    crashes, vehicles = cleaned(spark, data_dir, CRASH), cleaned(spark, data_dir, VEHICLE)
+    crashes, vehicles = (current_clean(lake, data_dir, dataset) for dataset in (CRASH, VEHICLE))
     charted = chart_columns(ALL_CHARTS)
-    pair_counts = lake.state("chart_pairs").replace(count_pairs(crashes, vehicles, charted))
+    pair_counts = store_pairs(count_pairs(crashes, vehicles, charted), lake, "chart_pairs")
     schema = text_schema(name for name in PEOPLE.columns if name in (*charted, *STANDARD_RULES[PEOPLE].columns))
     people = stream_input(lake, "dashboard", data_dir, PEOPLE.table, schema, batches)
     track_dashboard(people, pair_counts, lake).awaitTermination()

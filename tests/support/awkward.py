@@ -13,7 +13,8 @@ from datetime import datetime, timedelta
 from pathlib import Path
 
 from crashlake.datasets import CRASH, PEOPLE, VEHICLE, Dataset
-from tests.support.tables import Record, response, update, write_tables
+from crashlake.plans.rules import STANDARD_RULES
+from tests.support.tables import Record, fix, response, update, write_tables
 
 _ODD_INTEGERS = (None, "", " 7 ", "+3", "-2", "025", "30.0", "1,200", "NaN", "\t4", "5\n", "٣", "9223372036854775808")
 _ODD_NUMBERS = (None, None, "", "NaN", " NaN", "7.", ".5", "1e1", "-0", " 12 ", "12d", "Infinity", "1e999", "0x10")
@@ -162,6 +163,16 @@ class _Maker:
             for number, record in enumerate(records)
         ]
 
+    def fixes(self, count: int) -> list[Record]:
+        pick, fixes = self.random.choice, []
+        for number in range(count):
+            dataset, make = pick(((CRASH, self.crash), (VEHICLE, self.vehicle), (PEOPLE, self.person)))
+            column = pick([*STANDARD_RULES[dataset].types, "no_such_column"])
+            record_id = None if number % 20 == 0 else make()[dataset.record_id]
+            raw, new = pick((None, "1", *_ODD_NUMBERS)), pick(("1", "2", "3", None, "abc"))
+            fixes.append(fix(number, dataset.name, column, record_id, raw, new))
+        return fixes
+
     def responses(self, count: int) -> list[Record]:
         makers = {CRASH.name: self.crash, VEHICLE.name: self.vehicle, PEOPLE.name: self.person}
         responses = []
@@ -193,6 +204,7 @@ def write_awkward_tables(folder: Path, seed: int = 1) -> str:
         vehicle_updates=maker.updates(VEHICLE, maker.vehicle, 150),
         person_updates=maker.updates(PEOPLE, maker.person, 150),
         feed_pages=maker.responses(90),
+        value_fixes=maker.fixes(4000),
         filter_selections=[
             {"selection_id": 10 * row + column, "device_conditions": devices, "lighting_conditions": lightings}
             for row, devices in enumerate(choices)

@@ -18,6 +18,7 @@ INPUT_TABLES = (
     "person_updates",
     "feed_pages",
     "filter_selections",
+    "value_fixes",
 )
 
 

@@ -4,9 +4,11 @@ from __future__ import annotations
 
 import io
 import re
-from contextlib import redirect_stdout
+from collections.abc import Iterator
+from contextlib import contextmanager, redirect_stdout
+from unittest.mock import patch
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 
@@ -27,3 +29,17 @@ def largest_partition_share(rows: DataFrame) -> float:
     """The share of all rows that the busiest task produces."""
     sizes = [row["count"] for row in rows.withColumn("task", F.spark_partition_id()).groupBy("task").count().collect()]
     return max(sizes) / sum(sizes)
+
+
+@contextmanager
+def scans_while_writing(folder: str) -> Iterator[list[str]]:
+    """Collects one entry for each scan of files under ``folder`` by the writes within the block."""
+    write, scans = DataFrameWriter.parquet, []
+
+    def note_scans(writer: DataFrameWriter, path: str) -> None:
+        if any(folder in file for file in writer._df.inputFiles()):
+            scans.extend(re.findall("FileScan .*", writer._df._jdf.queryExecution().sparkPlan().toString()))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_scans):
+        yield scans

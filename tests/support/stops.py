@@ -26,3 +26,17 @@ def stop_after_write(folder: str, occurrence: int = 1) -> Iterator[None]:
 
     with patch.object(DataFrameWriter, "parquet", write_then_stop):
         yield
+
+
+@contextmanager
+def stop_during_write(table: str) -> Iterator[None]:
+    """Let a task fail in every write of Parquet to exactly this folder, once Spark has begun to overwrite it."""
+    write = DataFrameWriter.parquet
+
+    def fail_in_a_task(writer: DataFrameWriter, path: str) -> None:
+        if path == table:
+            writer = writer._df.where("assert_true(rand() > 1, 'Stopped') IS NULL").write.mode("overwrite")
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", fail_in_a_task):
+        yield

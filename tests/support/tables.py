@@ -32,6 +32,8 @@ _SCHEMAS = {
         "device_conditions": pa.list_(pa.string()),
         "lighting_conditions": pa.list_(pa.string()),
     },
+    "value_fixes": {"fix_id": pa.int64()}
+    | dict.fromkeys(("dataset", "column_name", "record_id", "raw_value", "new_value"), pa.string()),
     **{dataset.table: dict.fromkeys(dataset.columns, pa.string()) for dataset in DATASETS},
     **{
         dataset.updates_table: {"update_id": pa.int64(), "updated_at": _TIME, "landed_at": _TIME}
@@ -67,6 +69,11 @@ def update(update_id: int, record: Record, made_on_day: int = 0, landed_on_day:
     return {"update_id": update_id, **times, **record}
 
 
+def fix(fix_id: int, dataset: str, column: str, record_id: str | None, raw: str | None, new: str | None) -> Record:
+    """A clerk's correction of a raw value, in one record or in all."""
+    return dict(zip(_SCHEMAS["value_fixes"], (fix_id, dataset, column, record_id, raw, new), strict=True))
+
+
 def response(
     response_id: int,
     dataset: str,

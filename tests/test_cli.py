@@ -63,7 +63,7 @@ def test_load_then_publish(lake, tmp_path, monkeypatch):
 
 
 def test_fold_leaves_plain_parquet(lake):
-    table = lake.raw(PEOPLE)
-    table.append(frame(lake.spark, PEOPLE, PEOPLE_IN_THEM), "first")
-    run(lake.spark, "fold", table.path)
+    table = lake.clean(PEOPLE)
+    table.merge(frame(lake.spark, PEOPLE, PEOPLE_IN_THEM))
+    run(lake.spark, "fold", table.path, "--key", PEOPLE.record_id)
     assert lake.spark.read.parquet(table.path).count() == len(PEOPLE_IN_THEM)

@@ -6,13 +6,15 @@ from pathlib import Path
 
 import pytest
 
-from crashlake.corrections import duckdb_sql, monthly_zone, upsert, weather_totals, wide_table
+from crashlake.corrections import duckdb_sql, monthly_zone, quarantine, upsert, weather_totals, wide_table
 from crashlake.datasets import CRASH, DATASETS, VEHICLE, read_all_raw, read_updates
 from crashlake.plans.clean import all_cleaned
-from crashlake.plans.merge import load_wide_table
+from crashlake.plans.merge import load_wide_table, merge_stored_tables
+from crashlake.plans.rules import cleaning_rules
+from crashlake.quality.staleness import STALE_ROWS, stale_wide_audit
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.stops import StopError, stop_after_write
-from tests.support.tables import crash, frame, person, update, vehicle, write_tables
+from tests.support.tables import crash, fix, frame, person, update, vehicle, write_tables
 
 
 def test_an_older_version_never_wins_and_a_repeat_changes_nothing(lake):
@@ -63,6 +65,8 @@ AFTER_CORRECTIONS = [
     ("twice", "c2"),
 ]
 
+GENERAL_FIXES = [("abc", "30"), ("abc", "31"), ("xyz", "40"), ("7", "8")]
+
 
 def refreshed(lake, tables):
     wide = wide_table.refresh_wide_table(lake.spark, tables, lake.root)
@@ -85,6 +89,52 @@ def test_corrections_apply_again_after_a_reload(lake, corrected):
     assert refreshed(lake, corrected) == AFTER_CORRECTIONS
 
 
+def test_the_audit_names_the_rows_by_which_the_wide_table_lags(lake, corrected):
+    assert rows_of(stale_wide_audit(lake.spark, corrected, lake.root)) == [
+        *((f"in {vehicle_id}", 1, 1, 1, 1) for vehicle_id in (10, 12, 13, 14, 15)),
+        ("new", 0, 1, 0, 1),
+        ("rejected", 1, 0, 1, 0),
+        ("twice", 2, 2, 1, 1),
+    ]
+    stale = lake.report(STALE_ROWS).read().where("person_id = 'in 10'")
+    assert rows_of(stale.select("crash_record_id_cv", "staleness")) == [("c1", "obsolete"), ("c2", "missing")]
+    merge_stored_tables(lake)
+    assert stale_wide_audit(lake.spark, "unread", lake.root).isEmpty()
+
+
+@pytest.mark.parametrize("stopped_at", ["clean/people", "quarantine/people", "wide"])
+def test_fixed_rows_leave_the_quarantine_once_also_after_a_stop(lake, tmp_path, stopped_at):
+    tables = write_tables(
+        tmp_path / "tables",
+        crashes=[crash("c", street_no=None)],
+        vehicles=[vehicle("1-A", "c", "10")],
+        people=[
+            person("waiting", "c", "10", age="7"),
+            *[person("general", "c", None, age="abc")] * 2,
+            *(person(name, "c", None, age="abc") for name in ("own fix", "cleared", "no chain")),
+        ],
+        value_fixes=[
+            fix(1, "vehicle", "crash_unit_id", "1-A", "1-A", "1"),
+            fix(2, "people", "age", "own fix", "abc", "20"),
+            fix(3, "people", "age", "cleared", "abc", None),
+            fix(4, "people", "age", "no chain", "abc", "xyz"),
+            *(fix(number, "people", "age", None, *values) for number, values in enumerate(GENERAL_FIXES, 5)),
+        ],
+    )
+    load_wide_table(read_all_raw(lake.spark, tables), lake)
+
+    def reprocess():
+        wide = quarantine.reprocess_quarantine(lake.spark, tables, lake.root, cleaning_rules({CRASH: {"street_no": 0}}))
+        return rows_of(wide.select("person_id", "age", "crash_unit_id"))
+
+    with stop_after_write(lake.folder(stopped_at)), pytest.raises(StopError):
+        reprocess()
+    released = [("cleared", None, None), *[("general", 31.0, None)] * 2, ("own fix", 20.0, None), ("waiting", 7.0, 1)]
+    assert reprocess() == released
+    left = lake.quarantine("people").read().select("person_id", "age", "quarantine_reason")
+    assert rows_of(left) == [("no chain", "abc", "age is no number")]
+
+
 def test_weather_totals_survive_overlapping_batches_and_a_stop(lake, awkward):
     weather = weather_totals.WeatherTotals(lake)
     weather.start(all_cleaned(lake.spark, awkward))

@@ -4,16 +4,19 @@ from __future__ import annotations
 
 import pytest
 
-from crashlake.dashboard import charts, preview, refresh, reports
+from crashlake.corrections.wide_table import refresh_wide_table
+from crashlake.dashboard import charts, preview, refresh, reports, requests, rule_change
 from crashlake.dashboard.charts import REPORT_COLUMNS, Selection
 from crashlake.dashboard.wide_source import StoredWide
 from crashlake.datasets import CRASH
 from crashlake.plans.clean import all_cleaned, cleaned
 from crashlake.plans.duckdb_sql import wide_of
-from crashlake.plans.merge import wide_rows
+from crashlake.plans.merge import build_wide_table, wide_rows
 from crashlake.session import materialize
 from tests.support.compare import rows_of, run_sql
-from tests.support.plans import plan_of, scanned_columns
+from tests.support.plans import plan_of, scanned_columns, scans_while_writing
+from tests.support.tables import update, write_tables
+from tests.support.worked_example import CRASHES, TABLES
 
 
 @pytest.fixture(scope="module")
@@ -84,6 +87,45 @@ def test_a_chart_reads_only_its_columns_and_counts_people_before_joining(spark,
     assert not any(operator in plan for operator in ("Python", "CartesianProduct", "NestedLoop"))
 
 
+def test_a_refresh_scans_the_wide_table_once(lake, example):
+    build_wide_table(lake.spark, example, lake.root)
+    with scans_while_writing(lake.wide.path) as scans:
+        refresh.dashboard_refresh(lake.spark, "unread", lake.root)
+    assert len(scans) == 1
+
+
+def test_charts_of_a_lake_are_one_pruned_scan_and_show_its_corrections(lake, tmp_path):
+    correction = update(1, CRASHES[1] | {"injuries_total": "4"})
+    refresh_wide_table(lake.spark, write_tables(tmp_path / "tables", **TABLES, crash_updates=[correction]), lake.root)
+    dark = Selection(lightings=["DARKNESS"])
+    chart = reports.injuries_by_hour(lake.spark, "unread", dark, lake.root)
+    assert scanned_columns(chart) == [{"crash_hour", "injuries_total", "lighting_condition"}]
+    assert "EqualTo(lighting_condition,DARKNESS)" in plan_of(chart)
+    assert "Join" not in plan_of(chart)
+    assert rows_of(chart) == [(23, 4, 1)]
+
+    names = "injuries_by_hour,lighting_by_month"
+    answer = requests.charts_from_stored_wide(lake.spark, "unread", lake.root, names, dark)
+    assert rows_of(answer) == [
+        ("injuries_by_hour", None, None, 23.0, 4),
+        ("lighting_by_month", "DARKNESS", None, 1.0, 1),
+        ("lighting_by_month", "DAYLIGHT", None, 1.0, 3),
+    ]
+    assert requests.filter_lists(lake).count() == 5
+
+
+def test_changed_rules_move_the_figures_once(lake, example):
+    impact = rule_change.rule_change_impact(lake.spark, example, lake.root)
+    moved = impact.where("report IN ('count_by_sex', 'injuries_by_direction') AND difference != 0")
+    assert rows_of(moved.select("category", "total_before", "total_after")) == [
+        ("N", 6, 7),
+        ("NOT RECORDED", 0, 1),
+        ("UNKNOWN", 1, 0),
+        ("Unknown", 0, 5),
+    ]
+    assert rule_change.rule_change_impact(lake.spark, example, lake.root).where("difference != 0").isEmpty()
+
+
 @pytest.mark.parametrize("size", [4000, 50_000])
 def test_a_preview_scales_up_to_the_true_counts(lake, awkward, size):
     _, true_counts = run_sql(f"SELECT lighting_condition, count(*) FROM ({wide_of()}) GROUP BY 1", awkward)

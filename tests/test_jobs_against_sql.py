@@ -1,15 +1,20 @@
-"""Every job against the SQL statement of its result, on sample tables, awkward tables and empty ones."""
+"""Every job against the SQL statement of its result, on sample tables, awkward tables and empty ones.
+
+On the awkward tables, a job that works in a lake runs there twice.
+"""
 
 from __future__ import annotations
 
 import importlib
 from collections.abc import Iterator
 from concurrent.futures import Future, ThreadPoolExecutor
+from inspect import signature
 
 import pytest
 from pyspark.sql import SparkSession
 
 from crashlake.jobs import JOB_PACKAGES, all_jobs, jobs_of
+from crashlake.lake import Lake
 from tests.support.compare import assert_matches_sql
 
 JOBS = all_jobs()
@@ -30,13 +35,19 @@ CASES = [
     *((name, "small_sample") for name in ("etl_end_to_end", "build_wide_table", "dashboard_refresh")),
 ]
 
+# A second run of these in the same lake adds to it or starts from changed tables. They have tests of their own.
+NOT_IDEMPOTENT = {"etl_append", "sink_raw_append", "rule_change_impact"}
+RUN_TWICE = {name for name in STATEMENTS.keys() - NOT_IDEMPOTENT if "output" in signature(JOBS[name]).parameters}
+
 
-def check_job(spark: SparkSession, name: str, data_dir: str) -> None:
-    result = JOBS[name](spark, data_dir)
-    if name in STATEMENTS:
-        assert_matches_sql(result, STATEMENTS[name], data_dir)
-    else:
-        result.collect()
+def check_job(spark: SparkSession, name: str, data_dir: str, rerun: bool) -> None:
+    runs = [{"output": Lake.at(spark).root}] * 2 if rerun and name in RUN_TWICE else [{}]
+    for options in runs:
+        result = JOBS[name](spark, data_dir, **options)
+        if name in STATEMENTS:
+            assert_matches_sql(result, STATEMENTS[name], data_dir)
+        else:
+            result.collect()
 
 
 @pytest.fixture(scope="module")
@@ -50,6 +61,7 @@ def checks(request: pytest.FixtureRequest, spark: SparkSession, large_scale: Spa
             large_scale if case["tables"] == "awkward" else spark,
             case["name"],
             request.getfixturevalue(case["tables"]),
+            rerun=case["tables"] == "awkward",
         )
         for case in selected
     }

@@ -6,15 +6,17 @@ import json
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crashlake.datasets import CRASH, DATASETS, PEOPLE, VEHICLE, read_all_raw
 from crashlake.operators.columns import SchemaError
-from crashlake.plans import clean, documents, etl, extract, land, merge
-from crashlake.plans.restart_drill import PlannedStopError, StoppingLake
+from crashlake.plans import clean, documents, etl, extract, land, merge, publish
+from crashlake.plans.restart_drill import PLANNED_STOP, wide_rows_then_failure
 from crashlake.plans.rules import STANDARD_RULES, cleaning_rules
 from tests.support.compare import rows_of
-from tests.support.plans import plan_of, scanned_columns
+from tests.support.plans import plan_of, scanned_columns, scans_while_writing
+from tests.support.stops import stop_during_write
 from tests.support.tables import crash, frame, person, response, vehicle, write_tables
 from tests.support.worked_example import CRASH_OF_PERSON, CRASHES, PEOPLE_IN_THEM, TABLES, VEHICLES
 
@@ -27,6 +29,10 @@ def folders_of(lake):
     return {path.name for path in Path(lake.root).iterdir()}
 
 
+def files_of(folder):
+    return sorted(Path(folder).rglob("*.parquet"))
+
+
 def test_every_raw_row_is_accounted_for(lake, example):
     assert rows_of(clean.clean_all_datasets(lake.spark, example, lake.root)) == [
         ("crash", "kept", 3),
@@ -154,9 +160,9 @@ def test_compacting_again_removes_nothing_and_keeps_counting(lake):
 
 def test_a_stopped_load_resumes_without_doubling_or_redoing_anything(lake, example):
     raw = read_all_raw(lake.spark, example)
-    with pytest.raises(PlannedStopError):
-        etl.append_load(raw, StoppingLake(lake.spark, lake.root), "night", keep_wide_table=True)
-    assert list(Path(lake.wide.path).glob("*.parquet"))
+    with pytest.raises(PySparkException, match=PLANNED_STOP):
+        etl.append_load(raw, lake, "night", keep_wide_table=True, merged=wide_rows_then_failure)
+    assert Path(lake.wide.path).exists()
     assert not lake.wide.exists()
     clean_files = sorted(Path(lake.folder("clean")).rglob("*.parquet"))
 
@@ -167,6 +173,47 @@ def test_a_stopped_load_resumes_without_doubling_or_redoing_anything(lake, examp
     assert folders_of(lake) == {"raw", "clean", "quarantine", "wide", "runs"}
 
 
+def test_a_task_that_fails_in_the_wide_write_leaves_the_earlier_table(lake, example, tmp_path):
+    etl.etl_append(lake.spark, example, lake.root)
+    more = read_all_raw(lake.spark, write_tables(tmp_path / "more", people=[person("p8", "c1", "10")]))
+    with pytest.raises(PySparkException, match=PLANNED_STOP):
+        etl.append_load(more, lake, "night", merged=wide_rows_then_failure)
+    assert crash_of_person(lake.spark.read.parquet(lake.wide.path)) == CRASH_OF_PERSON
+    etl.append_load(more, lake, "night")
+    assert crash_of_person(lake.wide.read()) == [*CRASH_OF_PERSON, ("p8", "c1")]
+
+
+def test_the_merge_and_publishing_take_the_clean_tables_as_they_stand(lake, example):
+    clean.clean_all_datasets(lake.spark, example, lake.root, cleaning_rules(latest_model_year=2025))
+    clean_files = files_of(lake.folder("clean"))
+    assert ("p6", "c4") in crash_of_person(merge.build_wide_table(lake.spark, "unread", lake.root))
+    published = publish.publish_clean_tables(lake.spark, "unread", lake.root)
+    assert rows_of(published.groupBy("dataset").count()) == [("crash", 3), ("people", 7), ("vehicle", 6)]
+    assert files_of(lake.folder("clean")) == clean_files
+
+
+def test_colliding_columns_fail_the_merge_before_any_write(lake, example):
+    clean.store_clean(frame(lake.spark, PEOPLE, PEOPLE_IN_THEM).withColumn("make", F.lit("x")), PEOPLE, lake)
+    before = files_of(lake.root)
+    with pytest.raises(SchemaError, match="collide: make"):
+        merge.build_wide_table(lake.spark, example, lake.root)
+    assert files_of(lake.root) == before
+
+
+def test_cleaning_scans_each_raw_table_once(lake, example):
+    with scans_while_writing(example) as scans:
+        account = clean.clean_all_datasets(lake.spark, example, lake.root)
+    assert (len(scans), account.inputFiles()) == (3, [])
+
+
+def test_a_stopped_compaction_resumes_with_every_row(lake, example):
+    lake.raw(CRASH).append(frame(lake.spark, CRASH, [crash("a"), crash("a"), crash("b")]), "first")
+    with stop_during_write(lake.raw(CRASH).path), pytest.raises(PySparkException, match="Stopped"):
+        land.compact_raw_zone(lake.spark, example, lake.root)
+    compacted = land.compact_raw_zone(lake.spark, example, lake.root).where("dataset = 'crash'")
+    assert rows_of(compacted.select("record_id", "copies")) == [("a", 2), ("b", 1)]
+
+
 def test_a_capped_extract_keeps_the_least_ids_and_says_so(lake, example):
     kept = extract.capped_year_extract(lake.spark, example, lake.root, cap=4)
     assert rows_of(kept.where("dataset = 'vehicle'")) == [("vehicle", unit, True) for unit in ("1", "10", "2", "3")]

@@ -9,15 +9,23 @@ from pathlib import Path
 from urllib.error import HTTPError
 
 import pytest
+from pyspark.errors import PySparkException
 
 from crashlake.datasets import CRASH
 from crashlake.functions.times import Period
 from crashlake.plans import duckdb_sql
 from crashlake.plans.extract import download_folder, extract
-from crashlake.plans.publish import copy_raw_to_table, publish_report_table
+from crashlake.plans.land import land_files
+from crashlake.plans.publish import copy_raw_to_table, publish_clean_tables, publish_report_table
 from crashlake.session import small_table
 from crashlake.sources import live_portal
-from crashlake.sources.json_files import RECORDS_PER_FILE, InvalidFileError, scan_json_arrays
+from crashlake.sources.json_files import (
+    MAX_KEYS_PER_BODY,
+    DownloadFolder,
+    InvalidFileError,
+    read_records,
+    scan_json_arrays,
+)
 from crashlake.sources.live_portal import HttpGet, LivePortal, PageFetcher
 from crashlake.sources.portal import RecordedPortal, Request, download, missing_pages
 from crashlake.sources.relational import JdbcStore, Split, catalog_at, configured_store
@@ -65,21 +73,30 @@ def test_a_request_selects_columns_a_period_and_a_limit(spark):
 def test_an_extract_never_reuses_the_files_of_an_earlier_one(lake):
     pages = response(1, "crash", 0, [crash("Žižka")]), response(2, "crash", 99, [crash("b")])
     extract(recorded(lake.spark, *pages), lake)
-    (file,) = Path(lake.folder("downloads")).glob("dataset=crash/part-*")
+    (file,) = Path(lake.folder("downloads")).glob("dataset=crash/*/part-*")
     assert sorted(record["crash_record_id"] for record in json.loads(file.read_text("utf-8"))) == ["b", "Žižka"]
 
     extract(recorded(lake.spark, response(3, "crash", 0, None, status=503)), lake)
-    assert download_folder(lake).scan("crash", CRASH.columns).records.count() == 0
+    assert [files.count() for files in download_folder(lake).shelves("crash")] == [0]
     assert rows_of(lake.report("missing_pages").read().select("dataset", "page_no")) == [("crash", 0)]
 
 
-def test_even_one_huge_page_is_saved_as_files_of_bounded_size(lake):
-    page = response(1, "people", 0, [{"person_id": str(number)} for number in range(4 * RECORDS_PER_FILE)])
-    download_folder(lake).write_records(download(recorded(lake.spark, page), [Request("people")]))
-    files = Path(lake.folder("downloads")).glob("dataset=people/part-*")
-    sizes = [len(json.loads(file.read_text())) for file in files]
-    assert sum(sizes) == 4 * RECORDS_PER_FILE
-    assert max(sizes) < 1.1 * RECORDS_PER_FILE
+def test_even_one_huge_page_is_saved_as_files_of_bounded_size(spark, tmp_path):
+    page = response(1, "people", 0, [{"person_id": str(number)} for number in range(20_000)])
+    folder = DownloadFolder(spark, str(tmp_path), bytes_per_file=100_000)
+    folder.write_records(download(recorded(spark, page), [Request("people")]))
+    bodies = [file.read_text() for file in tmp_path.glob("dataset=people/*/part-*")]
+    assert sum(len(json.loads(body)) for body in bodies) == 20_000
+    assert max(map(len, bodies)) < 100_100
+
+
+def test_files_are_packed_where_they_are_and_landed_a_shelf_at_a_time(lake):
+    pages = frame(lake.spark, "feed_pages", [response(n, "crash", n, [crash(f"c{n}")]) for n in range(12)])
+    folder = DownloadFolder(lake.spark, lake.folder("downloads"), tasks_per_shelf=2)
+    folder.write_responses(pages.repartitionByRange(6, "page_no"))
+    assert [files.count() for files in folder.shelves("crash")] == [2, 2, 2]
+    land_files(folder, lake, "night")
+    assert lake.raw(CRASH).read().count() == 12
 
 
 def test_a_live_portal_is_read_page_by_page_with_retries(spark):
@@ -131,6 +148,20 @@ def test_nothing_of_an_invalid_file_is_read(spark, tmp_path):
         scan.records_or_fail()
 
 
+def test_a_file_with_absurdly_many_keys_is_set_aside(spark, tmp_path):
+    (tmp_path / "fine.json").write_text('[{"id": "1"}]')
+    (tmp_path / "absurd.json").write_text(json.dumps([dict.fromkeys(["id", *range(6 * MAX_KEYS_PER_BODY)], "2")]))
+    scan = scan_json_arrays(spark, str(tmp_path))
+    assert rows_of(scan.records) == [("1",)]
+    assert [Path(row.file).name for row in scan.invalid.collect()] == ["absurd.json"]
+
+
+def test_a_file_that_was_damaged_after_its_download_fails_the_load(spark):
+    files = small_table(spark, [("cut_off.json", '[{"crash_record_id": "a"}, {')], "file string, body string")
+    with pytest.raises(PySparkException, match="cut_off"):
+        read_records(files, CRASH.schema).collect()
+
+
 def test_catalog_tables_are_created_once_copied_and_dropped(spark, tmp_path):
     catalog = catalog_at(spark, str(tmp_path))
     catalog.create_if_absent("first", spark.range(2))
@@ -174,6 +205,10 @@ def test_the_report_columns_survive_a_database(with_database, awkward):
     assert_matches_sql(publish_report_table(with_database, awkward), duckdb_sql.PUBLISH_REPORT_TABLE, awkward)
 
 
+def test_the_clean_tables_survive_a_database(with_database, awkward):
+    assert_matches_sql(publish_clean_tables(with_database, awkward), duckdb_sql.PUBLISH_CLEAN_TABLES, awkward)
+
+
 @pytest.mark.parametrize("split", [Split("number", [0, 5]), Split("text", ["b", "o'c"]), Split("number", [3])])
 def test_a_split_read_gives_every_row_once(with_database, split):
     values = [(-9, ""), (0, "b"), (5, "o'c"), (99, "zz"), (None, None)]

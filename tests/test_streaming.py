@@ -7,13 +7,19 @@ from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
-from crashlake.datasets import CRASH
+from crashlake.datasets import CRASH, PEOPLE, VEHICLE
 from crashlake.jobs import jobs_of
+from crashlake.lake import Lake
+from crashlake.session import run_each
+from crashlake.sources.tables import Table
 from crashlake.streaming import duckdb_sql, ingest, totals
+from crashlake.streaming.runner import UnfollowableInputError
 from tests.support.compare import assert_matches_sql, rows_of
+from tests.support.plans import plan_of
 from tests.support.stops import stop_after_write
-from tests.support.tables import crash, frame, vehicle, write_tables
+from tests.support.tables import crash, frame, person, response, update, vehicle, write_tables
 
 TABLE_OF_STREAM = {
     "stream_land_pages": "raw/people.parquet",
@@ -23,6 +29,7 @@ TABLE_OF_STREAM = {
     "stream_latest_people": "reports/latest_people",
     "stream_hourly_injuries": "reports/hourly_injuries",
     "stream_dashboard": "reports/dashboard",
+    "stream_corrections": "wide/_changes",
 }
 
 
@@ -66,3 +73,85 @@ def test_files_that_arrive_months_late_correct_the_stored_hours(lake, tmp_path):
     assert catch_up() == [(january, None, 2, 3), (june, None, 1, 0)]
     assert not Path(lake.folder("inbox")).exists()
     assert lake.spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
+
+
+def delivery(number):
+    """One more record in every table. The update gives the person an age."""
+    the_crash = crash(f"c{number}", injuries_total=str(number))
+    the_vehicle = vehicle(str(number), f"c{number}", str(number))
+    the_person = person(f"p{number}", f"c{number}", str(number), sex="F")
+    return {
+        "crashes": [the_crash],
+        "vehicles": [the_vehicle],
+        "people": [the_person],
+        "crash_updates": [update(number, the_crash)],
+        "vehicle_updates": [update(number, the_vehicle)],
+        "person_updates": [update(number, the_person | {"age": "9"})],
+        "feed_pages": [response(number, "vehicle", number, [the_vehicle | {f"new_{number}": "x"}])],
+    }
+
+
+AFTER_TWO_DELIVERIES = {
+    "stream_land_pages": ("response_id, record_id", [(1, "1"), (2, "2")]),
+    "stream_clean_vehicles": ("crash_unit_id", [(1,), (2,)]),
+    "stream_wide_table": ("person_id, crash_record_id_cv", [("p1", "c1"), ("p2", "c2")]),
+    "stream_crash_vehicle_match": ("crash_record_id, crash_unit_id", [("c1", "1"), ("c2", "2")]),
+    "stream_latest_people": ("person_id, update_count", [("p1", 1), ("p2", 1)]),
+    "stream_hourly_injuries": ("crash_count, injuries_total", [(2, 3)]),
+    "stream_dashboard": ("sum(total) FILTER (WHERE category = 'F'), max(total)", [(2, 3)]),
+    "stream_corrections": ("person_id, age, crash_record_id_cv", [("p1", 9.0, "c1"), ("p2", 9.0, "c2")]),
+}
+
+
+@pytest.mark.parametrize("start", ["plain table", "appended table", "single file"])
+def test_every_stream_follows_a_growing_table(spark, tmp_path, start):
+    def deliver(number):
+        def into_table(name):
+            table, rows = Table(spark, f"{tmp_path}/{name}.parquet"), frame(spark, name, delivery(number)[name])
+            return table.replace(rows) if (start, number) == ("plain table", 1) else table.append(rows, str(number))
+
+        if start == "single file":
+            so_far = [delivery(earlier) for earlier in range(1, number + 1)]
+            write_tables(tmp_path, **{name: [each[name][0] for each in so_far] for name in delivery(number)})
+        else:
+            run_each(spark, into_table, delivery(number))
+
+    def catch_up(name):
+        result = jobs_of("streaming")[name](spark, str(tmp_path), str(tmp_path / name), batches=1)
+        return rows_of(result.selectExpr(*AFTER_TWO_DELIVERIES[name][0].split(", ")))
+
+    for number in (1, 2):
+        deliver(number)
+        results = run_each(spark, catch_up, jobs_of("streaming"))
+    assert results == {name: rows for name, (_, rows) in AFTER_TWO_DELIVERIES.items()}
+
+
+def test_landed_pages_flow_on_into_the_clean_table_with_their_new_columns(lake, tmp_path):
+    for number in (1, 2):
+        pages = frame(lake.spark, "feed_pages", delivery(number)["feed_pages"])
+        Table(lake.spark, f"{tmp_path}/feed_pages.parquet").append(pages, str(number))
+        ingest.stream_land_pages(lake.spark, str(tmp_path), lake.root, batches=1)
+        clean = ingest.stream_clean_vehicles(lake.spark, lake.folder("raw"), lake.root, batches=1)
+        lake.raw(VEHICLE).rewrite()
+    assert rows_of(clean.select("crash_unit_id", "new_1", "new_2")) == [(1, "x", None), (2, None, "x")]
+
+
+def test_unknown_people_columns_reach_the_wide_table_and_a_rewritten_input_is_refused(lake, tmp_path):
+    source = Lake.at(lake.spark, str(tmp_path / "source"))
+    for dataset in (CRASH, VEHICLE, PEOPLE):
+        rows = frame(lake.spark, dataset, delivery(1)[dataset.table])
+        source.raw(dataset).replace(rows.withColumn("shoe size", F.lit("9")) if dataset == PEOPLE else rows)
+    ingest.stream_wide_table(lake.spark, source.folder("raw"), lake.root)
+    assert rows_of(lake.wide.read().select("person_id", "shoe size")) == [("p1", "9")]
+
+    source.raw(PEOPLE).rewrite()
+    with pytest.raises(UnfollowableInputError, match="rewritten"):
+        ingest.stream_wide_table(lake.spark, source.folder("raw"), lake.root)
+
+
+def test_stored_pairs_are_not_shuffled_to_meet_a_large_batch(large_scale, tmp_path):
+    ids = large_scale.range(100).selectExpr("double(id) AS vehicle_id")
+    pairs = ingest.store_pairs(ids.toDF("vehicle_id_cv"), Lake.at(large_scale, str(tmp_path)), "pairs")
+    matched = ingest.pairs_of(ids.where("vehicle_id < 3"), pairs)
+    assert "Bucketed: true" in plan_of(matched)
+    assert rows_of(matched) == [(0.0,), (1.0,), (2.0,)]

@@ -12,9 +12,10 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from crashlake.session import materialize, materialized, run_together, shared_folder, small_table
-from crashlake.sources import folders
+from crashlake.sources import folders, tables
 from crashlake.sources.tables import IncompleteTableError, Table, read_parquet
 from tests.support.compare import rows_of
+from tests.support.stops import StopError, stop_after_write, stop_during_write
 
 JOB_FAILURE = (PySparkException, Py4JJavaError)
 
@@ -91,16 +92,54 @@ def test_a_stopped_merge_leaves_the_table_as_it_was(table):
     assert rows_of(table.read()) == [("a", 3)]
 
 
-def test_a_stopped_repeat_of_an_old_batch_does_not_cost_a_later_merge(table):
+def test_a_repeat_of_an_old_batch_is_not_even_computed_and_costs_no_later_merge(table):
     table.append(pairs(table, ("a", 1)), "old")
     table.merge(pairs(table, ("b", 2)))
-    with pytest.raises(JOB_FAILURE):
-        table.append(failing_midway(pairs(table)), "old")
+    table.append(failing_midway(pairs(table)), "old")
     table.merge(pairs(table, ("c", 3)))
+    table.rewrite()
     table.append(pairs(table, ("a", 1)), "old")
     assert rows_of(table.read()) == [("a", 1), ("b", 2), ("c", 3)]
 
 
+def test_appended_rows_are_plain_parquet_also_after_a_stop(table):
+    table.append(pairs(table, ("a", 1)), "1")
+    with pytest.raises(JOB_FAILURE):
+        table.append(failing_midway(pairs(table, ("b", 2))), "2")
+    assert rows_of(table.read()) == [("a", 1)]
+    with stop_after_write(table.path), pytest.raises(StopError):
+        table.append(pairs(table, ("b", 2)), "2")
+    assert rows_of(table.read()) == [("a", 1), ("b", 2)]
+
+    table.append(pairs(table, ("b", 2)), "2")
+    assert table.is_plain()
+    assert rows_of(table.spark.read.parquet(table.path)) == [("a", 1), ("b", 2)]
+
+
+def test_merges_fold_by_themselves(table, monkeypatch):
+    monkeypatch.setattr(tables, "MAX_CHANGES", 3)
+    pending = []
+    for number in range(6):
+        table.merge(pairs(table, ("a", number), (f"only {number % 2}", number)))
+        pending.append(len(table.changes()))
+    assert pending == [1, 2, 0, 1, 2, 0]
+    assert rows_of(table.spark.read.parquet(table.path)) == [("a", 5), ("only 0", 4), ("only 1", 5)]
+
+
+def test_a_failed_replace_leaves_the_old_rows_or_all_new_ones(table, tmp_path):
+    table.replace(pairs(table, ("old", 1)))
+    with pytest.raises(JOB_FAILURE):
+        table.replace(failing_midway(pairs(table, ("new", 2))))
+    assert rows_of(table.read()) == rows_of(table.spark.read.parquet(table.path)) == [("old", 1)]
+    assert list(tmp_path.glob("table.*")) == []
+
+    with stop_during_write(table.path), pytest.raises(JOB_FAILURE):
+        table.replace(pairs(table, ("new", 2)))
+    assert rows_of(table.read()) == [("new", 2)]
+    table.append(pairs(table, ("more", 3)), "more")
+    assert rows_of(table.spark.read.parquet(table.path)) == [("more", 3), ("new", 2)]
+
+
 def test_a_rewrite_keeps_its_backup_until_the_replacement_is_complete(table, tmp_path):
     table.replace(pairs(table, ("a", 1), ("a", 1)))
     table.rewrite()
