@@ -31,7 +31,8 @@ class LanguageSettings:
 
     The sample holds at most ``max_rows`` whole texts, about equally many per language. A language stops adding texts
     once it has used its even share of ``max_characters``. The rejection threshold is the lowest one, from
-    ``min_score`` up, at which accepted calibration examples are right with ``precision``.
+    ``min_score`` up, at which accepted calibration texts are right with ``precision``. That floor lies below one
+    half, which is all that a sound text in two known languages can score.
     """
 
     bucket_bits: int = 18
@@ -41,7 +42,7 @@ class LanguageSettings:
     max_rows: int = 3000
     max_characters: int = 12_000_000
     precision: float = 0.95
-    min_score: float = 0.5
+    min_score: float = 0.4
 
 
 @dataclass(frozen=True)
@@ -59,6 +60,7 @@ class _Example:
     buckets: np.ndarray
     shares: np.ndarray
     language: int
+    is_excerpt: bool
 
 
 def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings()) -> LanguageModel:
@@ -82,7 +84,9 @@ def fit_languages(docs: DataFrame, settings: LanguageSettings = LanguageSettings
     logits = np.array([example.shares @ embeddings[example.buckets] @ weights for example in calibration])
     truth = np.array([example.language for example in calibration])
     sharpness = _inverse_temperature(logits, truth)
-    threshold = rejection_threshold(_softmax(sharpness * logits).max(axis=1), logits.argmax(axis=1) == truth, settings)
+    whole = [not example.is_excerpt for example in calibration]
+    chances = _softmax(sharpness * logits[whole])
+    threshold = rejection_threshold(chances.max(axis=1), chances.argmax(axis=1) == truth[whole], settings)
     return LanguageModel(languages, embeddings, sharpness * weights, threshold)
 
 
@@ -179,7 +183,7 @@ def _examples(text: str, language: int, bucket_bits: int, random: np.random.Gene
     examples = []
     for subwords in filter(len, _subword_buckets(TextArray([text, *excerpts]), bucket_bits)):
         buckets, counts = np.unique(subwords, return_counts=True)
-        examples.append(_Example(buckets, (counts / len(subwords)).astype(np.float32), language))
+        examples.append(_Example(buckets, (counts / len(subwords)).astype(np.float32), language, bool(examples)))
     return examples
 
 

@@ -26,7 +26,9 @@ ODD_ROWS = [(-1, None), (-2, ""), (-3, "?!"), (-3, "?!"), (None, "?!")]
 ALPHABETS = {"north": "aeklmnst", "south": "oubdgrzñ"}
 
 
-@pytest.mark.parametrize(("job", "label", "least"), [(jobs.quality_scores, "quality", 0.98), (jobs.toxicity_scores, "toxic", 0.9)])
+@pytest.mark.parametrize(
+    ("job", "label", "least"), [(jobs.quality_scores, "quality", 0.98), (jobs.toxicity_scores, "toxic", 0.9)]
+)
 def test_held_out_labels_are_predicted(spark, large_sample, job, label, least):
     scores = job(spark, large_sample)
     assert scores.dtypes == [("doc_id", "bigint"), ("held_out", "boolean"), ("score", "double"), ("predicted", "int")]
@@ -38,7 +40,8 @@ def test_held_out_labels_are_predicted(spark, large_sample, job, label, least):
 def test_held_out_languages_are_predicted_with_honest_scores(spark, large_sample):
     tested = jobs.document_languages(spark, large_sample).where("held_out")
     tested = tested.join(read_input(spark, large_sample, "documents"), "doc_id")
-    accuracy, score, rejected = tested.selectExpr("avg(int(lang = lang_pred))", "avg(score)", "avg(int(rejected))").first()
+    means = tested.selectExpr("avg(int(lang = lang_pred))", "avg(score)", "avg(int(rejected))")
+    accuracy, score, rejected = means.first()
     assert accuracy > 0.99
     assert score == pytest.approx(accuracy, abs=0.01)
     assert rejected < 0.005
@@ -55,10 +58,12 @@ def test_without_labels_every_odd_row_scores_one_half(spark, fit, score):
 
 
 def test_statistics_of_a_small_text():
-    empty, small = (dict(zip(STATISTICS, row, strict=True)) for row in document_statistics(TextArray(["", "Go go!\n7 #"])))
+    statistics = document_statistics(TextArray(["", "Go go!\n7 #"]))
+    empty, small = (dict(zip(STATISTICS, row, strict=True)) for row in statistics)
     assert not any(empty.values())
     expected = {"characters": 10, "words": 3, "words_per_line": 1.5, "upper_case_share": 0.1, "symbol_share": 0.1}
-    expected |= {"finished_line_share": 0.5, "distinct_word_share": 2 / 3, "top_word_share": 2 / 3, "top_pair_share": 0.5}
+    expected |= {"finished_line_share": 0.5, "distinct_word_share": 2 / 3, "top_word_share": 2 / 3}
+    expected |= {"top_pair_share": 0.5}
     assert {name: small[name] for name in expected} == pytest.approx(expected)
 
 
@@ -88,8 +93,8 @@ def test_quality_sees_the_end_of_a_long_text(spark):
 def test_the_l1_penalty_zeroes_useless_weights():
     present = np.random.default_rng(2).random((2000, 200)) < 0.01
     present[::5, 0] = True
-    settings = FtrlSettings(l1=5, epochs=2)
-    weights, intercept = ftrl_proximal([np.flatnonzero(row) for row in present], present[:, 0] * 1, np.ones(200), settings)
+    examples, settings = [np.flatnonzero(row) for row in present], FtrlSettings(l1=5, epochs=2)
+    weights, intercept = ftrl_proximal(examples, present[:, 0] * 1, np.ones(200), settings)
     assert np.flatnonzero(weights).tolist() == [0]
     assert intercept < -2 < 2 < intercept + weights[0]
 
@@ -100,7 +105,8 @@ def test_toxicity_learns_words_that_offend_only_together(spark):
         return f"{prose(number, 20)} blorp {prose(-number, gap, 'vwxyz')} snarg"
 
     rows = [(number, text(number, 1 if number % 3 == 0 else 6)) for number in range(1, 150)]
-    model = fit_toxicity(documents(spark, rows), labelled(spark, [(number, int(number % 3 == 0)) for number, _ in rows]))
+    labels = labelled(spark, [(number, int(number % 3 == 0)) for number, _ in rows])
+    model = fit_toxicity(documents(spark, rows), labels)
     assert len(model.features) == 1
     tested = [(1, text(500, 1).upper()), (2, text(501, 6)), (3, f"{prose(7, 80_000)} {text(502, 1)}"), (4, None)]
     scored = rows_of(score_toxicity(documents(spark, tested), model))
@@ -109,7 +115,8 @@ def test_toxicity_learns_words_that_offend_only_together(spark):
 
 def test_odd_rows_get_their_stated_languages(spark):
     known = [(number, prose(number, 30, letters), name) for name, letters in ALPHABETS.items() for number in range(40)]
-    model = fit_languages(documents(spark, [*known, (99, None, "void"), (98, "123", "void"), (97, "abc", None)], "lang"))
+    useless = [(99, None, "void"), (98, "123", "void"), (97, "abc", None)]
+    model = fit_languages(documents(spark, [*known, *useless], "lang"))
     assert model.languages == ("north", "south")
 
     mostly_south = f"{prose(1, 10_000, ALPHABETS['north'])} {prose(2, 50_000, ALPHABETS['south'])}"
@@ -129,6 +136,13 @@ def test_an_unknown_script_is_rejected(spark, small_sample):
     assert greek.lang_pred in model.languages
 
 
+def test_a_text_in_two_known_languages_is_kept(spark, small_sample):
+    docs = read_input(spark, small_sample, "documents")
+    first, second = (docs.where(f"lang = '{lang}' AND n_chars > 1500").first().text for lang in ("en", "de"))
+    blends = documents(spark, [(cut, f"{first[:cut]} {second[cut:1500]}") for cut in range(0, 1500, 10)])
+    assert drop_unidentified(blends, fit_languages(docs)).count() == 150
+
+
 def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
     model = fit_languages(documents(spark, [], "lang"))
     found = identify_languages(documents(spark, [(1, "words"), (2, "42")]), model)
@@ -137,6 +151,6 @@ def test_a_model_without_languages_rejects_only_texts_without_letters(spark):
 
 
 def test_the_threshold_rises_until_accepted_predictions_are_precise():
-    scores, settings = np.array([0.9, 0.8, 0.7, 0.6, 0.55, 0.3]), LanguageSettings(precision=0.95)
+    scores, settings = np.array([0.9, 0.8, 0.7, 0.6, 0.55, 0.3]), LanguageSettings(precision=0.95, min_score=0.5)
     assert rejection_threshold(scores, np.array([1, 1, 1, 0, 1, 0]), settings) == 0.7
     assert rejection_threshold(scores, np.array([1, 1, 1, 1, 1, 0]), settings) == 0.5
