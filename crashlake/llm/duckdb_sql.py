@@ -20,7 +20,7 @@ WINDOW by_merit AS (PARTITION BY content ORDER BY size DESC, doc_id)
 NEAR_DUPLICATE_GROUPS = f"""
 WITH RECURSIVE shingles AS MATERIALIZED (
     SELECT DISTINCT doc_id,
-        unnest([array_to_string(words[start:start + 4], ' ') FOR start IN range(1, greatest(len(words) - 3, 2))]) AS gram
+        unnest([array_to_string(words[i:i + 4], ' ') FOR i IN range(1, greatest(len(words) - 3, 2))]) AS gram
     FROM (SELECT doc_id, {_WORDS} AS words FROM documents) WHERE len(words) > 0
 ), sizes AS (
     SELECT doc_id, count(gram) AS size FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id

@@ -27,7 +27,7 @@ from crashlake.llm.documents import WHITESPACE, readable_text, row_key, without_
 from crashlake.llm.text_arrays import HashIndex, TextArray, combine, mix, places_in_runs, run_starts, text_slices
 from crashlake.operators.components import connected_components
 from crashlake.operators.skew import aggregate_for_join
-from crashlake.session import materialize
+from crashlake.session import materialize, run_together
 
 MIN_FRAGMENTS = 128
 SHINGLES_PER_FRAGMENT = 2_000_000
@@ -49,14 +49,46 @@ class Threshold:
         return overlap * self.ratio.denominator >= (size + other_size - overlap) * self.ratio.numerator
 
 
-def near_duplicate_components(
+@dataclass(frozen=True)
+class JaccardJoin:
+    """The counted overlaps of a corpus, from which its links or their components are read.
+
+    Documents with equal shingle sets are a class. The one with the smallest id, its ``node``, stands for them all.
+    """
+
+    rows: DataFrame
+    classes: DataFrame
+    profiles: DataFrame
+    similar: Threshold
+
+    def membership(self) -> DataFrame:
+        """``doc_id`` and ``representative`` of each document that has an id and words."""
+        return self.classes.select("doc_id", F.col("node").alias("representative"))
+
+    def pairs(self) -> DataFrame:
+        """Every link between representatives, as ``a`` < ``b``, ``overlap`` and ``jaccard``.
+
+        A group of near copies has quadratically many. To group or drop documents, use ``components`` instead.
+        """
+        apart = _prefixes(self.profiles, self.similar).withColumn("component", F.col("node"))
+        return _links(_pairs_left_apart(materialize(apart), self.similar), self.profiles, self.similar)
+
+    def components(self) -> DataFrame:
+        """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id connected to it), ``row_key``."""
+        placed = self.classes.join(_components(self.profiles, self.similar), "node", "left")
+        least = placed.select("doc_id", F.coalesce("component", "node").alias("least"))
+        return self.rows.join(least, "doc_id", "left").select(
+            "doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"), "row_key"
+        )
+
+
+def jaccard_join(
     docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5, hot_shingle_documents: int = 20_000
-) -> DataFrame:
+) -> JaccardJoin:
     """Link documents whose sets of shingles have a Jaccard similarity of ``threshold`` or more.
 
     Words are runs of anything but ASCII whitespace, with A-Z in lower case. A text of fewer than ``shingle_words``
-    words is one shingle. Returns a row per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the smallest id
-    that links lead to, its own included) and ``row_key``. ``hot_shingle_documents`` changes only the layout.
+    words is one shingle. ``hot_shingle_documents`` changes only how the work is laid out.
 
     A null, empty or blank text has no shingles and no links; long texts are read whole. A row without an id has no
     links and a null component. Repeated rows get the same result. Different texts under one id count as one
@@ -69,19 +101,15 @@ def near_duplicate_components(
 
     census = materialize(_census(texts, shingle_words))
     rows = census.where(F.col("size").isNotNull()).select("row_key.doc_id", "row_key", "size", "fingerprint")
-    classes = materialize(_classes_of_equal_sets(rows))
-    representatives = classes.where(F.col("doc_id") == F.col("node")).select("node", "size")
-
-    partial_counts = _partial_overlaps(
-        texts, shingle_words, _fragment_count(rows), _hot_shingles(census, hot_shingle_documents)
-    )
-    profiles = materialize(_profiles(partial_counts, representatives, similar))
-    components = _components(profiles, similar)
-
-    placed = classes.join(components, "node", "left").select("doc_id", F.coalesce("component", "node").alias("least"))
-    return rows.join(placed, "doc_id", "left").select(
-        "doc_id", F.col("size").alias("n_shingles"), F.coalesce("least", "doc_id").alias("component_id"), "row_key"
+    classes, fragments, hot = run_together(
+        docs.sparkSession,
+        lambda: materialize(_classes_of_equal_sets(rows)),
+        lambda: _fragment_count(rows),
+        lambda: _hot_shingles(census, hot_shingle_documents),
     )
+    representatives = classes.where(F.col("doc_id") == F.col("node")).select("node", "size")
+    profiles = _profiles(_partial_overlaps(texts, shingle_words, fragments, hot), representatives, similar)
+    return JaccardJoin(rows, classes, materialize(profiles), similar)
 
 
 def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words: int = 5) -> DataFrame:
@@ -89,7 +117,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
 
     Documents without words or without an id stay. A repeated row stays only once.
     """
-    components = near_duplicate_components(docs, threshold, shingle_words)
+    components = jaccard_join(docs, threshold, shingle_words).components()
     return without_documents(docs, components.where(F.col("component_id") != F.col("doc_id")), once=True)
 
 
@@ -265,15 +293,15 @@ def _components(profiles: DataFrame, similar: Threshold) -> DataFrame:
     hubs = aggregate_for_join(prefixes, ["circle"], F.max_by(member, F.struct("centrality", "node")).alias("other"))
     components = materialize(connected_components(_links(prefixes.join(hubs, "circle"), profiles, similar)))
 
-    further = materialize(_links(_pairs_left_apart(prefixes, components, similar), profiles, similar))
+    labelled = prefixes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    further = materialize(_links(_pairs_left_apart(labelled, similar), profiles, similar).select("a", "b"))
     if not further.isEmpty():
         components = connected_components(further.union(components.select("node", "component")))
     return components.select("node", "component")
 
 
-def _pairs_left_apart(prefixes: DataFrame, components: DataFrame, similar: Threshold) -> DataFrame:
+def _pairs_left_apart(labelled: DataFrame, similar: Threshold) -> DataFrame:
     """Members of one circle in different components. One of any two lies outside the circle's largest component."""
-    labelled = prefixes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     parts = labelled.groupBy("circle", "component").agg(F.count("*").alias("members"), F.min("size").alias("least"))
     circles = aggregate_for_join(
         parts,
@@ -305,5 +333,6 @@ def _links(meetings: DataFrame, profiles: DataFrame, similar: Threshold) -> Data
     both = pairs.distinct().join(counts.toDF("a", "size_a", "in_a"), "a").join(counts.toDF("b", "size_b", "in_b"), "b")
     common = F.map_zip_with("in_a", "in_b", lambda _, of_a, of_b: F.when(of_a == of_b, of_a).otherwise(0))
     overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, partial: total + partial)
-    linked = F.exists(F.array(overlap), lambda total: similar.reached(total, F.col("size_a"), F.col("size_b")))
-    return both.where(linked).select("a", "b")
+    enough = F.filter(F.array(overlap), lambda total: similar.reached(total, F.col("size_a"), F.col("size_b")))
+    linked = both.select("a", "b", "size_a", "size_b", F.explode(enough).alias("overlap"))
+    return linked.select("a", "b", "overlap", F.expr("overlap / (size_a + size_b - overlap)").alias("jaccard"))

@@ -8,9 +8,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.datasets import read_input
+from crashlake.llm.chat_format import format_conversations
 from crashlake.llm.decontamination import contamination
 from crashlake.llm.exact_dedup import exact_duplicates
-from crashlake.llm.jaccard_join import near_duplicate_components
+from crashlake.llm.jaccard_join import jaccard_join
 from crashlake.llm.language_id import LanguageModel, fit_languages, identify_languages
 from crashlake.llm.licenses import scan_licenses
 from crashlake.llm.mixing import Source, mix_sources
@@ -45,7 +46,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's group of near copies: five-word shingles, linked from a Jaccard similarity of 0.8."""
-    return near_duplicate_components(_documents(spark, data_dir)).drop("row_key")
+    return jaccard_join(_documents(spark, data_dir)).components().drop("row_key")
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,6 +94,11 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     return identified.select("doc_id", _held_out(4, 2).alias("held_out"), "lang_pred", "score", "rejected")
 
 
+def chat_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """All conversations as training texts, with the assistant's words under the loss mask."""
+    return format_conversations(read_input(spark, data_dir, "conversations"))
+
+
 def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that each document is, or states."""
     return scan_licenses(_documents(spark, data_dir)).withColumn("licenses", F.array_join("licenses", ","))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.documents import row_key, unused_name
-from crashlake.llm.text_arrays import combine, mix, places_in_runs
+from crashlake.llm.text_arrays import combine, places_in_runs
 from crashlake.session import materialize, small_table
 
 Source = str | None

@@ -23,7 +23,7 @@ def brute_force(docs, items):
         for item_id, item in items:
             found, expected = text.split(), item.split()
             windows = [
-                (start, sum(a != b for a, b in zip(found[start : start + 13], expected[other : other + 13], strict=True)))
+                (start, sum(map(str.__ne__, found[start : start + 13], expected[other : other + 13])))
                 for start in range(len(found) - 12)
                 for other in range(len(expected) - 12)
             ]
@@ -47,7 +47,7 @@ def test_two_substitutions_are_caught_anywhere_and_three_nowhere(spark):
     places = [*combinations(range(13), 2), *combinations(range(13), 3)]
     docs = [(number, f"{prose(2, 5)} {changed(item, *at)} {prose(3, 5)}") for number, at in enumerate(places)]
     found = contamination(documents(spark, docs), benchmark(spark, [(7, item)]))
-    assert rows_of(found.select("doc_id", "contaminated")) == [(number, len(at) == 2) for number, at in enumerate(places)]
+    assert rows_of(found.select("doc_id", "contaminated")) == list(enumerate(len(at) == 2 for at in places))
 
 
 def test_odd_rows_get_their_stated_verdicts(spark):

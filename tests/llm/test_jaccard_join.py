@@ -8,7 +8,7 @@ from itertools import combinations
 import pytest
 
 from crashlake.llm import duckdb_sql, jobs
-from crashlake.llm.jaccard_join import drop_near_duplicates, near_duplicate_components
+from crashlake.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import assert_matches_corpus_sql, changed, documents, prose
 from tests.support.compare import rows_of
 
@@ -18,12 +18,13 @@ def brute_force(rows, percent, width):
     for doc_id, text in rows:
         words = text.encode().lower().split()
         sets[doc_id] = {tuple(words[start : start + width]) for start in range(max(len(words) - width + 1, 1))} - {()}
-    component = {doc_id: doc_id for doc_id in sets}
+    component, links = {doc_id: doc_id for doc_id in sets}, []
     for a, b in combinations(sets, 2):
         if sets[a] and 100 * len(sets[a] & sets[b]) >= percent * len(sets[a] | sets[b]):
+            links.append((a, b, len(sets[a] & sets[b]), len(sets[a] & sets[b]) / len(sets[a] | sets[b])))
             low, high = sorted((component[a], component[b]))
             component = {doc_id: low if label == high else label for doc_id, label in component.items()}
-    return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets)
+    return sorted((doc_id, len(sets[doc_id]), component[doc_id]) for doc_id in sets), links
 
 
 def tangled_corpus():
@@ -43,21 +44,24 @@ def tangled_corpus():
 
 
 @pytest.mark.parametrize(("percent", "width", "hot_documents"), [(80, 5, 20_000), (80, 5, 6), (55, 3, 25)])
-def test_components_equal_those_of_all_pairs(large_scale, percent, width, hot_documents):
+def test_components_and_links_equal_those_of_all_pairs(large_scale, percent, width, hot_documents):
     rows = tangled_corpus()
-    found = near_duplicate_components(documents(large_scale, rows), percent / 100, width, hot_documents)
-    assert rows_of(found.drop("row_key")) == brute_force(rows, percent, width)
+    joined = jaccard_join(documents(large_scale, rows), percent / 100, width, hot_documents)
+    components, links = brute_force(rows, percent, width)
+    assert rows_of(joined.components().drop("row_key")) == components
+    standing = {row.representative for row in joined.membership().collect()}
+    assert rows_of(joined.pairs()) == [link for link in links if standing.issuperset(link[:2])]
 
 
 def test_odd_rows_get_their_stated_components(spark):
     long, nine = prose(1, 60_000), prose(2, 9)
     rows = [
         *[(1, None), (2, ""), (3, " \n"), (4, "Two\tWORDS"), (5, "two words"), (6, "words two"), (7, "É"), (8, "é")],
-        *[(9, nine), (10, nine.rpartition(" ")[0]), (11, long), (12, changed(long, 59_999)), (12, changed(long, 59_999))],
+        *[(9, nine), (10, nine.rpartition(" ")[0]), (11, long), *[(12, changed(long, 59_999))] * 2],
         *[(13, f"{long[:200_000]} {prose(3, 30_000)}"), (None, "two words"), (14, "two words"), (14, "other words")],
     ]
     docs = documents(spark, rows)
-    found = near_duplicate_components(docs)
+    found = jaccard_join(docs).components()
     assert rows_of(found.where("doc_id IS NULL OR doc_id != 13").drop("row_key")) == [
         *[(None, 1, None), (1, 0, 1), (2, 0, 2), (3, 0, 3), (4, 1, 4), (5, 1, 4), (6, 1, 6), (7, 1, 7), (8, 1, 8)],
         *[(9, 5, 9), (10, 4, 9), (11, 59_996, 11), (12, 59_996, 11), (12, 59_996, 11), (14, 1, 14), (14, 1, 14)],
@@ -68,7 +72,7 @@ def test_odd_rows_get_their_stated_components(spark):
 
 
 def test_no_rows_give_no_rows(spark):
-    assert near_duplicate_components(documents(spark, [])).isEmpty()
+    assert jaccard_join(documents(spark, [])).components().isEmpty()
 
 
 def test_the_job_matches_its_sql(spark, small_sample):

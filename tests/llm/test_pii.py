@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 
 from crashlake.llm import jobs
-from crashlake.llm.pii import all_spans, bootstrap_pii, find_pii, fit_pii
+from crashlake.llm.pii import LEARNED_KINDS, all_spans, bootstrap_pii, find_pii, fit_pii
 from crashlake.llm.pii_examples import synthetic_examples
 from crashlake.llm.pii_patterns import pattern_spans
 from crashlake.llm.skip_chain import Graph, SkipChainCrf
@@ -44,7 +44,8 @@ def plain_spans(text):
         "phone": (r"\+[0-9][ ().0-9-]+[0-9]", lambda found: 9 <= len(digits(found)) <= 15),
     }
     matches = [(kind, match) for kind, (pattern, _) in rules.items() for match in re.finditer(pattern, text)]
-    return sorted(((kind, *match.span()) for kind, match in matches if rules[kind][1](match[0])), key=lambda span: span[1])
+    spans = [(kind, *match.span()) for kind, match in matches if rules[kind][1](match[0])]
+    return sorted(spans, key=lambda span: span[1])
 
 
 def test_patterns_equal_their_plain_statement():
@@ -84,7 +85,7 @@ def test_held_out_examples_are_labelled(model):
     examples = synthetic_examples([prose(seed, 60) for seed in range(200, 220)], count=300, seed=9)
     found = all_spans(TextArray([text for text, _ in examples]), model)
     expected = {(number, span) for number, (_, spans) in enumerate(examples) for span in spans}
-    learned = {(number, span) for number, spans in enumerate(found) for span in spans if span.kind not in ("card", "ip")}
+    learned = {(number, span) for number, spans in enumerate(found) for span in spans if span.kind in LEARNED_KINDS}
     assert len(expected & learned) > 0.9 * max(len(expected), len(learned))
 
 

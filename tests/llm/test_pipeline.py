@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import corpus_pipeline
+from crashlake.llm.__main__ import main
 from crashlake.session import materialize, small_table
 from tests.llm.corpus import changed, documents, prose
 
@@ -16,10 +17,11 @@ def write_inputs(spark, folder, rows, items):
 
 
 def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_path):
-    languages = [*ALPHABETS] * 20
-    clean = [(number, prose(number, 200, ALPHABETS[lang]), lang, f"s{number % 3}") for number, lang in enumerate(languages)]
+    languages = enumerate([*ALPHABETS] * 20)
+    clean = [(number, prose(number, 200, ALPHABETS[lang]), lang, f"s{number % 3}") for number, lang in languages]
     item = prose(500, 30, ALPHABETS["north"])
-    odd = [clean[0], (None, prose(501, 50, ALPHABETS["south"]), None, None), (50, prose(502, 50_000, "aekl"), None, "s0")]
+    odd = [clean[0], (None, prose(501, 50, ALPHABETS["south"]), None, None)]
+    odd.append((50, prose(502, 50_000, "aekl"), None, "s0"))
     planted = {
         "language_id": [(101, None), (102, ""), (103, "12345 ???")],
         "exact_dedup": [(104, clean[2][1]), (105, clean[4][1].replace(" ", "", 50))],
@@ -46,3 +48,9 @@ def test_each_stage_removes_what_was_planted_for_it_and_nothing_else(spark, tmp_
 
 def test_no_documents_give_no_mix(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_inputs(spark, tmp_path, [], [])).isEmpty()
+
+
+def test_a_job_runs_from_the_command_line(spark, tmp_path):
+    data_dir = write_inputs(spark, tmp_path, [(1, "a b", None, None), (2, "ab", None, None)], [])
+    main(["exact_duplicate_groups", data_dir, "--save", str(tmp_path / "result")])
+    assert {row.keep_id for row in spark.read.parquet(str(tmp_path / "result")).collect()} == {1}
