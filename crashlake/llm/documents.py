@@ -10,17 +10,16 @@ from crashlake.session import materialize
 # Space, tab, line feed, vertical tab, form feed and carriage return.
 WHITESPACE = " \t\n\x0b\x0c\r"
 
+# All fields are nullable, as in a stored key. Otherwise Spark casts one side of a join and shuffles it once more.
+ROW_KEY_TYPE = "struct<unnamed: boolean, doc_id: long, text_hash: long>"
+
 
 def row_key() -> Column:
     """Names a row by its id and a hash of its text, so that rows with a null or a shared id can be told apart.
 
     Keys are ordered by id, null last. As a struct, a key joins with itself even where the id is null.
     """
-    return F.struct(
-        F.col("doc_id").isNull().alias("unnamed"),
-        F.col("doc_id").cast("long").alias("doc_id"),
-        F.xxhash64("text").alias("text_hash"),
-    )
+    return F.struct(F.col("doc_id").isNull(), "doc_id", F.xxhash64("text")).cast(ROW_KEY_TYPE)
 
 
 def readable_text() -> Column:

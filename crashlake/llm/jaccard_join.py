@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.llm.documents import WHITESPACE, readable_text, row_key, without_documents
+from crashlake.llm.documents import ROW_KEY_TYPE, WHITESPACE, readable_text, row_key, without_documents
 from crashlake.llm.text_arrays import HashIndex, TextArray, combine, mix, places_in_runs, run_starts, text_slices
 from crashlake.operators.components import connected_components
 from crashlake.operators.skew import aggregate_for_join
@@ -141,8 +141,7 @@ def _shingle_sets(texts: TextArray, width: int) -> list[np.ndarray]:
 
 def _census(texts: DataFrame, width: int) -> DataFrame:
     """Two kinds of rows from one pass: each set's size and fingerprint, and shingles that neighbouring rows share."""
-    schema = texts.select("row_key").schema
-    schema.add("size", "long").add("fingerprint", "binary").add("shingle", "long").add("sightings", "long")
+    schema = f"row_key {ROW_KEY_TYPE}, size long, fingerprint binary, shingle long, sightings long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows, array in text_slices(batches):

@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.llm.documents import readable_text, row_key, without_documents
+from crashlake.llm.documents import ROW_KEY_TYPE, readable_text, row_key, without_documents
 from crashlake.llm.text_arrays import TextArray, text_slices
 
 UNDETERMINED = "und"
@@ -114,7 +114,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
             yield pa.record_batch(verdicts)
 
     keyed = docs.select(row_key().alias("row_key"), readable_text())
-    schema = "lang_pred string, score double, rejected boolean, " + keyed.select("row_key").schema.toDDL()
+    schema = f"lang_pred string, score double, rejected boolean, row_key {ROW_KEY_TYPE}"
     return keyed.mapInArrow(identify, schema).select("row_key.doc_id", "*")
 
 

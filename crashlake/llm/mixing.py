@@ -17,10 +17,10 @@ from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from crashlake.llm.documents import row_key, unused_name
+from crashlake.llm.documents import ROW_KEY_TYPE, row_key, unused_name
 from crashlake.llm.text_arrays import combine, places_in_runs
 from crashlake.session import materialize, small_table
 
@@ -91,10 +91,8 @@ class Mix:
         ``position``, ``first_word`` and ``n_words``. One of these four whose name is taken gets a leading underscore.
         """
         piece = F.struct("shard", "position", "first_word", "n_words")
-        owner = F.struct("row_key", "source").alias("owner")
-        wanted = self.pieces().groupBy(owner, "start").agg(F.collect_list(piece).alias("pieces"))
-        own_key = F.struct(row_key().alias("row_key"), F.col("source").cast("string").alias("source"))
-        documents = self.docs.select(own_key.alias("owner"), F.struct("*").alias("document")).dropDuplicates(["owner"])
+        wanted = self.pieces().groupBy(_owner(F.col("row_key")), "start").agg(F.collect_list(piece).alias("pieces"))
+        documents = self.docs.select(_owner(row_key()), F.struct("*").alias("document")).dropDuplicates(["owner"])
 
         words = F.regexp_extract_all("document.text", F.lit(_WORD_WITH_SPACING), 0).alias("words")
         cut = documents.join(wanted, "owner").select("document", "pieces", words).select("*", F.inline("pieces"))
@@ -198,6 +196,10 @@ def permuted(places: np.ndarray, counts: np.ndarray, keys: np.ndarray) -> np.nda
     return values.astype(np.int64)
 
 
+def _owner(key: Column) -> Column:
+    return F.struct(key, "source").cast(f"struct<row_key: {ROW_KEY_TYPE}, source: string>").alias("owner")
+
+
 def _laid_end_to_end(sized: DataFrame) -> DataFrame:
     """Adds each document's ``start`` among its source's words, summing within short runs and then over the runs."""
     runs = F.least(F.ceil(F.col("documents") / _DOCUMENTS_PER_RUN), F.lit(_MAX_RUNS_PER_SOURCE))
