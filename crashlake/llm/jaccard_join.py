@@ -24,7 +24,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from crashlake.llm.documents import ROW_KEY_TYPE, WHITESPACE, readable_text, row_key, without_documents
-from crashlake.llm.text_arrays import HashIndex, TextArray, combine, mix, places_in_runs, run_starts, text_slices
+from crashlake.llm.text_arrays import (
+    HashIndex,
+    TextArray,
+    combine,
+    mix,
+    places_in_runs,
+    release_memory,
+    run_starts,
+    text_slices,
+)
 from crashlake.operators.components import connected_components
 from crashlake.operators.skew import aggregate_for_join
 from crashlake.session import materialize, run_together
@@ -222,9 +231,12 @@ def _partial_overlaps(texts: DataFrame, width: int, fragments: int, hot: tuple[n
             yield packed(ids, sets, hot_index)
 
     def count(segments: pa.Table) -> pa.Table:
-        shingles = np.frombuffer(b"".join(segments["shingles"].to_pylist()), np.uint64)
-        owners = np.frombuffer(b"".join(segments["owners"].to_pylist()), np.int64)
-        return _count_by_circle(shingles, owners, *shared_hot.value)
+        def unpacked(name: str, dtype: type) -> np.ndarray:
+            return np.frombuffer(b"".join(segment.as_buffer() for segment in segments[name]), dtype)
+
+        counts = _count_by_circle(unpacked("shingles", np.uint64), unpacked("owners", np.int64), *shared_hot.value)
+        release_memory()
+        return counts
 
     named = texts.select("row_key.doc_id", "text").where(F.col("doc_id").isNotNull())
     segments = named.mapInArrow(cut, "fragment long, shingles binary, owners binary")

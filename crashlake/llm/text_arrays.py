@@ -135,6 +135,13 @@ def text_slices(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBa
         for first, count in zip(firsts, np.diff(firsts, append=batch.num_rows), strict=True):
             rows = batch.slice(first, count)
             yield rows, TextArray(rows["text"].to_pylist())
+    release_memory()
+
+
+def release_memory() -> None:
+    """Hand freed memory back to the system. A Python worker outlives its task, and would stay at its peak size."""
+    for pool in (pa.default_memory_pool(), pa.system_memory_pool()):
+        pool.release_unused()
 
 
 def list_column(values: np.ndarray, lengths: np.ndarray) -> pa.ListArray:
