@@ -44,7 +44,9 @@ SHINGLES_PER_FRAGMENT = 2_000_000
 MAX_HOT_SHINGLES = 500_000
 MEMBERS_PER_BLOCK = 1000
 
-_SHINGLES_PACKED_AT_ONCE = 500_000
+_SHINGLES_AT_ONCE = 300_000
+_MIN_DOCUMENTS_AT_ONCE = 16
+_MIN_SIGHTINGS = 3
 
 
 @dataclass(frozen=True)
@@ -148,22 +150,36 @@ def _shingle_sets(texts: TextArray, width: int) -> list[np.ndarray]:
     return [ordered[run_starts(ordered)] for ordered in map(np.sort, sets)]
 
 
+def _sets_in_chunks(batches: Iterator[pa.RecordBatch], width: int) -> Iterator[tuple[pa.Array, list[np.ndarray]]]:
+    """Row keys and shingle sets, in chunks that hold several documents even where these are very long."""
+    keys, sets, shingles = [], [], 0
+    for rows, array in text_slices(batches):
+        more = _shingle_sets(array, width)
+        keys.append(rows["row_key"])
+        sets += more
+        shingles += len(more) + sum(map(len, more))
+        if shingles >= _SHINGLES_AT_ONCE and len(sets) >= _MIN_DOCUMENTS_AT_ONCE:
+            yield pa.concat_arrays(keys), sets
+            keys, sets, shingles = [], [], 0
+    if sets:
+        yield pa.concat_arrays(keys), sets
+
+
 def _census(texts: DataFrame, width: int) -> DataFrame:
     """Two kinds of rows from one pass: each set's size and fingerprint, and shingles that neighbouring rows share."""
     schema = f"row_key {ROW_KEY_TYPE}, size long, fingerprint binary, shingle long, sightings long"
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows, array in text_slices(batches):
-            sets = _shingle_sets(array, width)
+        for keys, sets in _sets_in_chunks(batches, width):
             per_text = {
-                "row_key": rows["row_key"],
+                "row_key": keys,
                 "size": [len(shingles) for shingles in sets],
                 "fingerprint": [blake2b(shingles, digest_size=16).digest() for shingles in sets],
             }
             shingles, sightings = np.unique(np.concatenate(sets), return_counts=True)
-            repeated = np.flatnonzero(sightings > 1)
+            repeated = np.flatnonzero(sightings >= _MIN_SIGHTINGS)
             per_shingle = {
-                "row_key": rows["row_key"].take(np.zeros_like(repeated)),
+                "row_key": keys.take(np.zeros_like(repeated)),
                 "shingle": shingles[repeated].view(np.int64),
                 "sightings": sightings[repeated],
             }
@@ -205,9 +221,9 @@ def _partial_overlaps(texts: DataFrame, width: int, fragments: int, hot: tuple[n
     """
     shared_hot = texts.sparkSession.sparkContext.broadcast(hot)
 
-    def packed(ids: list[int], sets: list[np.ndarray], hot_index: HashIndex) -> pa.RecordBatch:
+    def packed(keys: pa.Array, sets: list[np.ndarray], hot_index: HashIndex) -> pa.RecordBatch:
         shingles = np.concatenate(sets)
-        owners = np.repeat(np.array(ids, np.int64), [len(one) for one in sets])
+        owners = np.repeat(keys.field("doc_id").to_numpy(), [len(one) for one in sets])
         position = shingles.copy()
         spread, _ = hot_index.find(shingles)
         position[spread] = mix(owners[spread].view(np.uint64))
@@ -220,15 +236,9 @@ def _partial_overlaps(texts: DataFrame, width: int, fragments: int, hot: tuple[n
         return pa.record_batch(columns)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_index, ids, sets = HashIndex(shared_hot.value[0]), [], []
-        for rows, array in text_slices(batches):
-            ids += rows["doc_id"].to_pylist()
-            sets += _shingle_sets(array, width)
-            if len(sets) + sum(map(len, sets)) >= _SHINGLES_PACKED_AT_ONCE:
-                yield packed(ids, sets, hot_index)
-                ids, sets = [], []
-        if ids:
-            yield packed(ids, sets, hot_index)
+        hot_index = HashIndex(shared_hot.value[0])
+        for keys, sets in _sets_in_chunks(batches, width):
+            yield packed(keys, sets, hot_index)
 
     def count(segments: pa.Table) -> pa.Table:
         def unpacked(name: str, dtype: type) -> np.ndarray:
@@ -238,7 +248,7 @@ def _partial_overlaps(texts: DataFrame, width: int, fragments: int, hot: tuple[n
         release_memory()
         return counts
 
-    named = texts.select("row_key.doc_id", "text").where(F.col("doc_id").isNotNull())
+    named = texts.where(~F.col("row_key.unnamed"))
     segments = named.mapInArrow(cut, "fragment long, shingles binary, owners binary")
     return segments.groupBy("fragment").applyInArrow(count, "node long, circle long, holders long, partial long")
 
