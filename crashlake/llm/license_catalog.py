@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from itertools import product
+from itertools import chain, product
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 # The published wording of short permissive licences, without their copyright lines.
 _MIT = """
@@ -111,14 +114,20 @@ _ARTICLES = ("", "the", "a", "the terms of the")
 RESERVED = "All rights reserved"
 
 
-def known_licenses() -> list[tuple[str, str]]:
-    """Pairs of a licence's identifier and a wording: its text with and without a title, and its one-line notices."""
-    known = [("LicenseRef-All-Rights-Reserved", RESERVED)]
-    for license_id, text in TEXTS.items():
-        titles = ["", *(f"{article} {name}" for article in ("", "The") for name in NAMES[license_id])]
-        known += [(license_id, f"{title}\n{text}") for title in titles]
-    for license_id, names in NAMES.items():
-        known.append((license_id, f"SPDX-License-Identifier: {license_id}"))
-        notices = product(_SUBJECTS, _VERBS, _ARTICLES, (license_id, *names))
-        known += [(license_id, " ".join(notice)) for notice in notices]
-    return known
+def known_licenses(spark: SparkSession) -> DataFrame:
+    """``license_id`` and ``text`` of each wording: a licence's text with and without a title, and its notices."""
+    license_id, name = F.col("license_id"), F.col("name")
+    names = F.create_map(*(F.lit(part) for each in NAMES for part in (each, [each, *NAMES[each]])))
+    named = spark.range(0, 1, 1, 1).select(F.explode(names).alias("license_id", "names"))
+    text = F.create_map(*map(F.lit, chain(*TEXTS.items())))[license_id]
+    wordings = F.array(
+        text,
+        F.concat(name, text),
+        F.concat(F.lit("The "), name, text),
+        F.concat(F.lit("SPDX-License-Identifier: "), license_id),
+    )
+    openings = F.lit([" ".join(words) for words in product(_SUBJECTS, _VERBS, _ARTICLES)])
+    notices = F.transform(openings, lambda opening: F.concat_ws(" ", opening, name))
+    known = named.withColumn("name", F.explode("names")).select(license_id, F.explode(F.concat(wordings, notices)))
+    reserved = spark.range(0, 1, 1, 1).select(F.lit("LicenseRef-All-Rights-Reserved"), F.lit(RESERVED))
+    return known.union(reserved).toDF("license_id", "text")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from crashlake.llm.documents import row_key
 from crashlake.llm.license_catalog import RESERVED, known_licenses
-from crashlake.session import materialize, small_table
+from crashlake.session import materialize
 
 # A catalogue of more digests than this is joined by a shuffle instead of being broadcast.
 MAX_BROADCAST_DIGESTS = 1_000_000
@@ -50,7 +50,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     row is reported once. Known wordings that are null, empty or unnamed are ignored. No rows give no rows.
     """
     if known is None:
-        known = small_table(docs.sparkSession, known_licenses(), "license_id string, text string")
+        known = known_licenses(docs.sparkSession)
     digests = materialize(license_digests(known))
     if digests.count() <= MAX_BROADCAST_DIGESTS:
         digests = F.broadcast(digests)
