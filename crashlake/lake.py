@@ -60,11 +60,15 @@ class Lake:
         return self.state(f"applied_{dataset.updates_table}", dataset.record_id)
 
     def replace_clean(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
-        """Replace a clean table. That undoes its corrections, so they no longer count as applied."""
+        """Replace a clean table, and with it any corrections."""
+        self.forget_corrections(dataset)
+        return self.clean(dataset).replace(rows)
+
+    def forget_corrections(self, dataset: Dataset) -> None:
+        """Let no update count as applied any more, because the clean table is about to be replaced."""
         applied = self.applied_updates(dataset)
         if applied.exists():
             applied.replace(small_table(self.spark, [], applied.read().schema.toDDL()))
-        return self.clean(dataset).replace(rows)
 
     @property
     def wide(self) -> Table:

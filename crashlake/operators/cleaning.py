@@ -91,10 +91,13 @@ class CleaningRules:
     def rejected(self, raw: DataFrame) -> DataFrame:
         """The whole raw rows that fail a conversion, with a column that names every failure."""
         self.check_columns(raw)
-        convertible = self.convertible()
-        failures = (F.when(~fine, f"{name} is no {self.types[name].name}") for name, fine in convertible.items())
-        failing = raw.where(~all_of(convertible.values()) & self.passes_filters())
-        return failing.withColumn(REASON, F.concat_ws("; ", *failures))
+        failing = raw.where(~all_of(self.convertible().values()) & self.passes_filters())
+        return failing.withColumn(REASON, self.reason())
+
+    def reason(self) -> Column:
+        """Names every conversion that a raw row fails."""
+        checks = self.convertible().items()
+        return F.concat_ws("; ", *(F.when(~fine, f"{name} is no {self.types[name].name}") for name, fine in checks))
 
     def _passes(self, row_filter: RowFilter) -> Column:
         return row_filter.keeps(filled(row_filter.column, self.fills))

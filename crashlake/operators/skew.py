@@ -21,6 +21,8 @@ MAX_SLICES = 4096
 SAMPLED_ROWS_PER_SLICE = 50
 SLICE = "_slice"
 
+Slices = Mapping[Hashable, int]
+
 _PARTNER = "_partner_key"
 _PARTNER_SLICE = "_partner_slice"
 
@@ -39,7 +41,7 @@ def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
     return {row.value: min(math.ceil(row.slices), MAX_SLICES) for row in heaviest}
 
 
-def slice_count(key: str, slices: Mapping[Hashable, int]) -> Column:
+def slice_count(key: str, slices: Slices) -> Column:
     """The number of slices of each row's key; 1 unless it is hot."""
     value = column(key)
     count = F.when(value.isNull(), slices.get(None, 1))
@@ -55,7 +57,7 @@ def salted_join(
     key: str,
     how: Literal["inner", "left", "left_semi"] = "inner",
     other_key: str | None = None,
-    keys_like: DataFrame | None = None,
+    slices: Slices | None = None,
 ) -> DataFrame:
     """An equi-join that spreads each hot key of ``large`` over many tasks.
 
@@ -63,12 +65,12 @@ def salted_join(
     match nothing and are spread likewise. The slice follows from a row's first column and its input partition:
     that divides even exact copies, and unlike a random salt it is the same when a task is retried.
 
-    Columns come as in ``large``, then ``other``; the key comes twice only if ``other_key`` names it apart. Where
-    ``large`` is costly to compute, hot keys can be looked for in ``keys_like``, cheaper rows with much the same keys.
+    Columns come as in ``large``, then ``other``; the key comes twice only if ``other_key`` names it apart.
+    ``slices`` are the ``hot_keys`` of ``large``, if they are known already.
     """
     partners = other.withColumn(_PARTNER, column(other_key)) if other_key else other.withColumnRenamed(key, _PARTNER)
     matches = column(key) == F.col(_PARTNER)
-    if slices := hot_keys(large if keys_like is None else keys_like, key):
+    if slices := hot_keys(large, key) if slices is None else slices:
         large = large.withColumn(SLICE, F.pmod(F.hash(large[0], F.spark_partition_id()), slice_count(key, slices)))
         every_slice = F.explode(F.sequence(F.lit(0), slice_count(_PARTNER, slices) - 1))
         partners = partners.where(F.col(_PARTNER).isNotNull()).withColumn(_PARTNER_SLICE, every_slice)

@@ -7,6 +7,7 @@ from itertools import chain
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from crashlake.datasets import (
     CRASH,
@@ -22,15 +23,16 @@ from crashlake.datasets import (
 )
 from crashlake.functions.columns import packed_row, unpacked_rows
 from crashlake.lake import UNIT_ID_TEXT, Lake, clean_key
-from crashlake.operators.cleaning import BAD_VALUE, KEPT, CleaningRules
+from crashlake.operators.cleaning import BAD_VALUE, KEPT, REASON, CleaningRules
 from crashlake.operators.columns import require_columns
 from crashlake.plans.rules import STANDARD_RULES, Rules
-from crashlake.session import materialized, run_each, run_together, small_table
+from crashlake.session import run_each, small_table
 
 log = logging.getLogger(__name__)
 
 _OUTCOME = "_outcome"
 _REJECTED = "_rejected"
+_IS_KEPT = "_is_kept"
 
 
 def cleaned(spark: SparkSession, data_dir: str, dataset: Dataset) -> DataFrame:
@@ -59,17 +61,21 @@ def store_clean(
     cleaning.check_columns(raw)
     counts = (F.count_if(outcome == name).alias(name) for name in cleaning.outcomes)
     judged = raw.withColumn(_OUTCOME, cleaning.outcome()).observe(outcomes or "outcomes", *counts)
-    # The few rejects ride along as one JSON column, so that the kept rows need not carry every raw column.
-    whole_row = F.when(outcome == BAD_VALUE, packed_row(raw.columns))
-    wanted = judged.where(outcome.isin(KEPT, BAD_VALUE)).withColumn(_REJECTED, whole_row)
-    with materialized(cleaning.converted(_keyed(wanted, dataset))) as rows:
-        stored, _ = run_together(
-            lake.spark,
-            lambda: lake.replace_clean(dataset, rows.where(outcome == KEPT).drop(_OUTCOME, _REJECTED)),
-            lambda: lake.quarantine(dataset.name).replace(
-                cleaning.rejected(rows.select(unpacked_rows(_REJECTED, raw.schema)))
-            ),
-        )
+    is_rejected, quarantined = outcome == BAD_VALUE, StructType([*raw.schema]).add(REASON, "string")
+    wanted = judged.where(outcome.isin(KEPT, BAD_VALUE)).withColumn(REASON, F.when(is_rejected, cleaning.reason()))
+    wanted = wanted.withColumn(_REJECTED, F.when(is_rejected, packed_row(quarantined.names))).drop(REASON)
+
+    # A reject travels packed into the key column, so that one write with the clean table's columns can hold both.
+    key = clean_key(dataset)
+    tagged = cleaning.converted(_keyed(wanted, dataset)).withColumns(
+        {key: F.coalesce(_REJECTED, key), _IS_KEPT: outcome == KEPT}
+    )
+
+    def quarantine(rejects: DataFrame) -> None:
+        lake.quarantine(dataset.name).replace(rejects.select(unpacked_rows(key, quarantined)))
+        lake.forget_corrections(dataset)
+
+    stored = lake.clean(dataset).replace_with_part(tagged.drop(_OUTCOME, _REJECTED), _IS_KEPT, quarantine)
     return stored.drop(UNIT_ID_TEXT)
 
 

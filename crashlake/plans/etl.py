@@ -34,10 +34,10 @@ def full_load(portal: Portal, period: Period, lake: Lake, rules: Rules = STANDAR
 
     def land(dataset: Dataset) -> DataFrame:
         table, shelves = lake.raw(dataset), downloaded_records(result, lake, dataset)
-        table.replace(next(shelves))
+        first, number = table.replace(next(shelves)), 0
         for number, records in enumerate(shelves, start=1):
             table.append(records, f"shelf-{number}")
-        return table.read()
+        return table.read() if number else first
 
     return load_wide_table(run_each(lake.spark, land, DATASETS), lake, rules)
 

@@ -13,9 +13,10 @@ from crashlake.datasets import CRASH, DATASETS, PEOPLE, STORAGE_COLUMNS, VEHICLE
 from crashlake.functions.predicates import is_present
 from crashlake.lake import Lake
 from crashlake.operators.columns import keep_columns, rename, require_distinct_names
-from crashlake.operators.skew import distinct_for_join, salted_join
+from crashlake.operators.skew import Slices, distinct_for_join, hot_keys, salted_join
 from crashlake.plans.clean import cleaned, raw_without_clean_table, store_all_clean
 from crashlake.plans.rules import STANDARD_RULES, Rules
+from crashlake.session import run_together
 
 # The wide table's columns that jobs return: the person's, the crash's, the vehicle's. It stores more.
 WIDE_COLUMNS = """
@@ -36,19 +37,19 @@ WIDE_CRASH_KEYS = {"crash_record_id": "crash_record_id_cv"}
 WIDE_VEHICLE_KEYS = {"crash_record_id": "crash_record_id_v", "vehicle_id": "vehicle_id_cv"}
 
 
-def vehicle_crash_pairs(crashes: DataFrame, vehicles: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def vehicle_crash_pairs(crashes: DataFrame, vehicles: DataFrame, slices: Slices | None = None) -> DataFrame:
     """What a person can be matched with: each vehicle that has an id, beside its crash, in wide names."""
     crashes, vehicles = rename(crashes, WIDE_CRASH_KEYS), rename(vehicles, WIDE_VEHICLE_KEYS)
     require_distinct_names(crashes, vehicles)
     reachable = vehicles.where(is_present("vehicle_id_cv"))
-    pairs = salted_join(reachable, crashes, "crash_record_id_v", "inner", "crash_record_id_cv", keys_like)
+    pairs = salted_join(reachable, crashes, "crash_record_id_v", "inner", "crash_record_id_cv", slices)
     return keep_columns(pairs, crashes.columns + vehicles.columns)
 
 
-def widen(people: DataFrame, pairs: DataFrame, keys_like: DataFrame | None = None) -> DataFrame:
+def widen(people: DataFrame, pairs: DataFrame, slices: Slices | None = None) -> DataFrame:
     """Each person beside every pair of their vehicle id, or once beside nulls."""
     require_distinct_names(people, pairs)
-    return salted_join(people, pairs, "vehicle_id", "left", "vehicle_id_cv", keys_like)
+    return salted_join(people, pairs, "vehicle_id", "left", "vehicle_id_cv", slices)
 
 
 def check_wide_columns(clean: Frames) -> None:
@@ -57,17 +58,24 @@ def check_wide_columns(clean: Frames) -> None:
     require_distinct_names(clean[PEOPLE], crashes, vehicles)
 
 
-def wide_rows(clean: Frames) -> DataFrame:
-    """The wide table. People reach a crash only through their vehicle, never by their own crash id."""
-    return widen(clean[PEOPLE], vehicle_crash_pairs(clean[CRASH], clean[VEHICLE]))
+def wide_rows(clean: Frames, keys_like: Frames | None = None) -> DataFrame:
+    """The wide table. People reach a crash only through their vehicle, never by their own crash id.
+
+    Where the clean rows are costly to compute, hot keys are looked for in ``keys_like``, which has much the same.
+    """
+    check_wide_columns(clean)
+    vehicles, people = (keys_like or clean)[VEHICLE], (keys_like or clean)[PEOPLE]
+    busy_crashes, busy_vehicles = run_together(
+        people.sparkSession,
+        lambda: hot_keys(vehicles, "crash_record_id"),
+        lambda: hot_keys(people.select(F.col("vehicle_id").try_cast("double")), "vehicle_id"),
+    )
+    return widen(clean[PEOPLE], vehicle_crash_pairs(clean[CRASH], clean[VEHICLE], busy_crashes), busy_vehicles)
 
 
 def wide_rows_of_raw(raw: Frames) -> DataFrame:
     """``wide_rows`` of tables that are cleaned on the fly. Hot keys are sampled from the raw key columns alone."""
-    clean = {dataset: STANDARD_RULES[dataset].clean(rows) for dataset, rows in raw.items()}
-    crash_ids = raw[VEHICLE].select(F.col("crash_record_id").alias("crash_record_id_v"))
-    vehicle_ids = raw[PEOPLE].select(F.col("vehicle_id").try_cast("double"))
-    return widen(clean[PEOPLE], vehicle_crash_pairs(clean[CRASH], clean[VEHICLE], crash_ids), vehicle_ids)
+    return wide_rows({dataset: STANDARD_RULES[dataset].clean(rows) for dataset, rows in raw.items()}, keys_like=raw)
 
 
 def crashes_with_vehicles(crashes: DataFrame, vehicles: DataFrame) -> DataFrame:

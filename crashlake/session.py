@@ -27,6 +27,8 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Spares the sort of wide rows wherever each partition of a join's smaller side turns out to fit in memory.
     "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Spares the sort before a write that is split into just a few folders, as clean and rejected rows are.
+    "spark.sql.maxConcurrentOutputFileWriters": "4",
     # Many jobs share their scans and cleaning. Keeping the generated classes keeps them compiled.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes building a plan five times slower.

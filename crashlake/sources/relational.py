@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, closing, contextmanager
 from dataclasses import dataclass, field
 from itertools import pairwise
 from typing import Protocol
@@ -32,7 +32,7 @@ class Split:
 
 
 class RelationalStore(Protocol):
-    """Named tables that can be replaced and queried."""
+    """Named tables that can be written, dropped and queried."""
 
     def sql_name(self, table: str) -> str:
         """How a query refers to the table."""
@@ -43,6 +43,18 @@ class RelationalStore(Protocol):
     def replace(self, table: str, rows: DataFrame) -> None:
         """Make the table hold exactly these rows and columns, whatever it held before."""
 
+    def create_if_absent(self, table: str, rows: DataFrame) -> None:
+        """Store the rows unless the table exists."""
+
+    def copy(self, table: str, new_name: str, split: Split | None = None) -> None:
+        """Copy a table under a name that is not yet taken."""
+
+    def drop(self, table: str) -> None:
+        """Drop the table if it exists."""
+
+    def staging(self, table: str, rows: DataFrame) -> AbstractContextManager[None]:
+        """A table that lasts as long as the block."""
+
     def read(self, table: str, split: Split | None = None) -> DataFrame:
         """All rows of the table."""
 
@@ -72,19 +84,34 @@ class JdbcStore:
         return '"' + name.replace('"', '""') + '"'
 
     def replace(self, table: str, rows: DataFrame) -> None:
-        """Drop and recreate the table, and fill it over several connections.
+        """Drop and recreate the table, and fill it over several connections."""
+        self._write(table, rows, "overwrite")
 
-        Each task is one transaction, but a task that is lost just after its commit would be run again. The
-        stored rows are therefore counted, and the write fails rather than leave some of them doubled.
-        """
-        # Computed first, so that the work before the write does not shrink to the number of connections.
-        with materialized(rows) as outgoing:
-            writer = outgoing.coalesce(self.connections).write.option("batchsize", self.rows_per_trip)
-            writer.jdbc(self.options["url"], table, "overwrite", dict(self.options))
-            sent = outgoing.count()
-        (stored,) = self.query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()
-        if stored != sent:
-            raise RuntimeError(f"Table {table} has {stored} rows where {sent} were sent; publish it again")
+    def create_if_absent(self, table: str, rows: DataFrame) -> None:
+        """Store the rows unless the table exists; they are not even computed then."""
+        self._writer(rows).jdbc(self.options["url"], table, "ignore", dict(self.options))
+
+    def copy(self, table: str, new_name: str, split: Split | None = None) -> None:
+        """Copy a table under a name that is not yet taken."""
+        self._write(new_name, self.read(table, split), "errorifexists")
+
+    def drop(self, table: str) -> None:
+        """Drop the table if it exists. Not every database knows ``IF EXISTS``, so an absent one is created first."""
+        self.create_if_absent(table, self.spark.range(0))
+        properties = self.spark._jvm.java.util.Properties()
+        for name, value in self.options.items():
+            properties.setProperty(name, value)
+        with closing(self.spark._jvm.java.sql.DriverManager.getConnection(self.options["url"], properties)) as database:
+            database.createStatement().executeUpdate(f"DROP TABLE {table}")
+
+    @contextmanager
+    def staging(self, table: str, rows: DataFrame) -> Iterator[None]:
+        """A table that lasts as long as the block."""
+        try:
+            self.replace(table, rows)
+            yield
+        finally:
+            self.drop(table)
 
     def read(self, table: str, split: Split | None = None) -> DataFrame:
         """All rows of the table."""
@@ -96,6 +123,23 @@ class JdbcStore:
         """The result of a query that the database runs."""
         return self.read(f"({sql}) query_result", split)
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.coalesce(self.connections).write.option("batchsize", self.rows_per_trip)
+
+    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
+        """Fill a table over several connections.
+
+        Each task is one transaction, but a task that is lost just after its commit would be run again. The
+        stored rows are therefore counted, and the write fails rather than leave some of them doubled.
+        """
+        # Computed first, so that the work before the write does not shrink to the number of connections.
+        with materialized(rows) as outgoing:
+            self._writer(outgoing).jdbc(self.options["url"], table, mode, dict(self.options))
+            sent = outgoing.count()
+        (stored,) = self.query(f"SELECT COUNT(*) AS stored_rows FROM {table}").first()
+        if stored != sent:
+            raise RuntimeError(f"Table {table} has {stored} rows where {sent} were sent; publish it again")
+
     def _ranges(self, split: Split) -> list[str]:
         value = self.sql_column(split.column)
         cuts = [str(cut) for cut in split.cuts]
@@ -139,12 +183,12 @@ class CatalogStore:
         self._save(table, writer, f"{self.location}/{table}")
 
     @contextmanager
-    def staging(self, table: str, rows: DataFrame) -> Iterator[DataFrame]:
+    def staging(self, table: str, rows: DataFrame) -> Iterator[None]:
         """A table that lasts as long as the block. Its entry and its files are then removed."""
         folder = folders.OwnFolder(self.spark, f"{self.location}/staging")
         try:
             self._save(table, rows.write, f"{folder.path}/{table}")
-            yield self.read(table)
+            yield
         finally:
             self.spark.sql(f"DROP TABLE IF EXISTS {self.sql_name(table)}")
             folder.remove()
@@ -156,7 +200,7 @@ class CatalogStore:
         else:
             self.replace(table, rows)
 
-    def copy(self, table: str, new_name: str) -> None:
+    def copy(self, table: str, new_name: str, split: Split | None = None) -> None:
         """Copy a table under a name that is not yet taken."""
         if self.exists(new_name):
             raise FileExistsError(f"Table {new_name} exists already")

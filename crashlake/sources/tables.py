@@ -4,7 +4,8 @@ from __future__ import annotations
 
 import logging
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ _INCOMING = "_incoming"
 _CHANGES = "_changes"
 _CHANGE = "_change"
 _REMOVED = "_removed"
+_FIRST_FILES = "*part-00000-*"
 _BATCH_NAME = re.compile(r"[A-Za-z0-9][A-Za-z0-9_.-]*")
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -73,6 +75,28 @@ class Table:
         """Store ``rows`` instead of what the table held, and return them as stored."""
         return self._replace_from_backup(rows) if self.exists() else self._write(rows, self.path)
 
+    def replace_with_part(self, rows: DataFrame, is_wanted: str, others: Callable[[DataFrame], object]) -> DataFrame:
+        """Like ``replace``, with the rows whose column ``is_wanted`` is true. ``others`` is called with the rest.
+
+        Both come from a single write that is split by that column. The wanted files are moved into a new table.
+        """
+        columns, backup = rows.drop(is_wanted).schema, folders.OwnFolder(self.spark, f"{self.path}.backup")
+        wanted, rest = (f"{backup.path}/split/{is_wanted}={flag}" for flag in ("true", "false"))
+        with self._unless_finished(backup, "rows"):
+            rows.write.partitionBy(is_wanted).parquet(f"{backup.path}/split")
+            folders.make(self.spark, rest)
+            others(self.spark.read.schema(columns).parquet(rest))
+            if not folders.count(self.spark, f"{wanted}/{_FIRST_FILES}"):
+                rows.drop(is_wanted).limit(0).write.mode("append").parquet(wanted)
+            folders.touch(self.spark, f"{wanted}/{_WRITTEN}")
+            if not folders.exists(self.spark, self.path):
+                folders.move(self.spark, wanted, self.path)
+                return self.spark.read.schema(columns).parquet(self.path)
+            folders.move(self.spark, wanted, f"{backup.path}/rows")
+        stored = self._copy_over(self.spark.read.schema(columns).parquet(f"{backup.path}/rows"), backup.path)
+        backup.remove()
+        return stored
+
     def create_if_absent(self, build: Callable[[], DataFrame]) -> DataFrame:
         """The stored rows, built and written first unless a complete table exists."""
         return self.read() if self.exists() else self.replace(build())
@@ -134,8 +158,14 @@ class Table:
         return self.spark.read.schema(rows.schema).parquet(path)
 
     def _write_own(self, rows: DataFrame, folder: folders.OwnFolder, name: str) -> DataFrame:
-        try:
+        with self._unless_finished(folder, name):
             return self._write(rows, f"{folder.path}/{name}")
+
+    @contextmanager
+    def _unless_finished(self, folder: folders.OwnFolder, name: str) -> Iterator[None]:
+        """Remove the folder after the block, unless that has left finished rows in it under this name."""
+        try:
+            yield
         finally:
             if not folders.exists(self.spark, f"{folder.path}/{name}/{_WRITTEN}"):
                 folder.remove()
@@ -195,7 +225,7 @@ class Table:
 
     def _columns(self, parts: list[str]) -> StructType:
         # The files of one write share their schema, so one footer of each tells all columns.
-        return self.spark.read.parquet(*parts, mergeSchema=True, pathGlobFilter="*part-00000-*").schema
+        return self.spark.read.parquet(*parts, mergeSchema=True, pathGlobFilter=_FIRST_FILES).schema
 
     def _with_changes(self, base: DataFrame | None, changes: list[str]) -> DataFrame:
         reader = self.spark.read.schema(StructType([*self._columns(changes)]).add(_CHANGE, "string"))

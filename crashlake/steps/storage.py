@@ -15,7 +15,7 @@ from crashlake.plans.etl import new_run_name
 from crashlake.plans.extract import STANDARD_PERIOD, download_folder, downloaded_records
 from crashlake.plans.publish import BY_CRASH_ID, default_store
 from crashlake.sources.portal import RecordedPortal, Request, download
-from crashlake.sources.relational import CatalogStore, catalog_at
+from crashlake.sources.relational import RelationalStore
 
 
 def source_paged_json(spark: SparkSession, data_dir: str, limit: int | None = None) -> DataFrame:
@@ -84,24 +84,25 @@ def scan_sql_query(spark: SparkSession, data_dir: str, output: str | None = None
 
 
 def table_copy(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Make a working copy of the catalog table of clean vehicles."""
-    catalog = _catalog_with_vehicles(spark, data_dir, output)
-    catalog.drop("vehicle_copy")
-    catalog.copy(VEHICLE.name, "vehicle_copy")
-    return catalog.read("vehicle_copy")
+    """Make a working copy of the relational table of clean vehicles."""
+    store = _store_with_vehicles(spark, data_dir, output)
+    store.drop("vehicle_copy")
+    store.copy(VEHICLE.name, "vehicle_copy", BY_CRASH_ID)
+    return store.read("vehicle_copy", BY_CRASH_ID)
 
 
 def table_create_if_absent(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store the clean vehicles as a catalog table, unless that table exists."""
-    return _catalog_with_vehicles(spark, data_dir, output).read(VEHICLE.name)
+    """Store the clean vehicles as a relational table, unless that table exists."""
+    return _store_with_vehicles(spark, data_dir, output).read(VEHICLE.name, BY_CRASH_ID)
 
 
 def table_drop(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Count clean vehicles per make by way of a staging table, which is then dropped with its files."""
-    catalog = catalog_at(spark, Lake.at(spark, output).folder("warehouse"))
-    with catalog.staging("vehicle_staging", cleaned(spark, data_dir, VEHICLE).select("make")) as staged:
-        catalog.replace("vehicles_by_make", staged.groupBy("make").agg(F.count("*").alias("vehicle_count")))
-    return catalog.read("vehicles_by_make")
+    store = default_store(spark, output)
+    with store.staging("vehicle_staging", cleaned(spark, data_dir, VEHICLE).select(CRASH.record_id, "make")):
+        staged = store.read("vehicle_staging", BY_CRASH_ID)
+        store.replace("vehicles_by_make", staged.groupBy("make").agg(F.count("*").alias("vehicle_count")))
+    return store.read("vehicles_by_make")
 
 
 def _downloaded(spark: SparkSession, data_dir: str, output: str | None, dataset: Dataset) -> DataFrame:
@@ -111,7 +112,7 @@ def _downloaded(spark: SparkSession, data_dir: str, output: str | None, dataset:
     return union_all(downloaded_records(result, lake, dataset))
 
 
-def _catalog_with_vehicles(spark: SparkSession, data_dir: str, output: str | None) -> CatalogStore:
-    catalog = catalog_at(spark, Lake.at(spark, output).folder("warehouse"))
-    catalog.create_if_absent(VEHICLE.name, cleaned(spark, data_dir, VEHICLE))
-    return catalog
+def _store_with_vehicles(spark: SparkSession, data_dir: str, output: str | None) -> RelationalStore:
+    store = default_store(spark, output)
+    store.create_if_absent(VEHICLE.name, cleaned(spark, data_dir, VEHICLE))
+    return store

@@ -14,7 +14,7 @@ from crashlake.functions.parsing import as_time
 from crashlake.lake import Lake
 from crashlake.operators.skew import SLICE, hot_keys, slice_count
 from crashlake.operators.versions import VERSION
-from crashlake.session import small_table
+from crashlake.session import materialized, small_table
 from crashlake.sources.tables import Table
 from crashlake.streaming.copies import first_arrivals
 from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input, with_added_columns
@@ -60,7 +60,9 @@ def match_crashes_and_vehicles(
     )
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
-        lake.report(MATCHES).append(batch, batch_name(batch_no))
+        # A replayed batch is not appended again, but it must still be computed for Spark to commit its state.
+        with materialized(batch) as new_matches:
+            lake.report(MATCHES).append(new_matches, batch_name(batch_no))
 
     return start_stream(matches, lake, MATCHES, write_batch, every)
 

@@ -42,7 +42,7 @@ def with_added_columns(spark: SparkSession, data_dir: str, table: str, known: St
     """A schema to declare for an input table: the known columns, and as text any others that it has by now."""
     path = input_path(data_dir, table)
     has_rows = folders.is_file(spark, path) or folders.count(spark, f"{path}/{_DATA_FILES}")
-    present = read_parquet(spark, path).columns if has_rows else []
+    present = spark.read.parquet(path, mergeSchema=True).columns if has_rows else []
     return StructType([*known, *text_schema(name for name in present if name not in (*known.names, *STORAGE_COLUMNS))])
 
 

@@ -73,8 +73,9 @@ def test_a_request_selects_columns_a_period_and_a_limit(spark):
 def test_an_extract_never_reuses_the_files_of_an_earlier_one(lake):
     pages = response(1, "crash", 0, [crash("Žižka")]), response(2, "crash", 99, [crash("b")])
     extract(recorded(lake.spark, *pages), lake)
-    (file,) = Path(lake.folder("downloads")).glob("dataset=crash/*/part-*")
-    assert sorted(record["crash_record_id"] for record in json.loads(file.read_text("utf-8"))) == ["b", "Žižka"]
+    files = Path(lake.folder("downloads")).glob("dataset=crash/*/part-*")
+    records = [record for file in files for record in json.loads(file.read_text("utf-8"))]
+    assert sorted(record["crash_record_id"] for record in records) == ["b", "Žižka"]
 
     extract(recorded(lake.spark, response(3, "crash", 0, None, status=503)), lake)
     assert [files.count() for files in download_folder(lake).shelves("crash")] == [0]
@@ -205,6 +206,17 @@ def test_the_report_columns_survive_a_database(with_database, awkward):
     assert_matches_sql(publish_report_table(with_database, awkward), duckdb_sql.PUBLISH_REPORT_TABLE, awkward)
 
 
+def test_database_tables_are_created_once_copied_and_dropped(with_database):
+    store = configured_store(with_database, "unused")
+    store.create_if_absent("one", with_database.range(2))
+    store.create_if_absent("one", with_database.range(5))
+    with store.staging("two", with_database.range(9)):
+        assert store.read("two").count() == 9
+    store.drop("two")
+    store.copy("one", "two")
+    assert rows_of(store.read("two")) == [(0,), (1,)]
+
+
 def test_the_clean_tables_survive_a_database(with_database, awkward):
     assert_matches_sql(publish_clean_tables(with_database, awkward), duckdb_sql.PUBLISH_CLEAN_TABLES, awkward)
 

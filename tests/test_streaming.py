@@ -14,7 +14,7 @@ from crashlake.jobs import jobs_of
 from crashlake.lake import Lake
 from crashlake.session import run_each
 from crashlake.sources.tables import Table
-from crashlake.streaming import duckdb_sql, ingest, totals
+from crashlake.streaming import duckdb_sql, ingest, records, totals
 from crashlake.streaming.runner import UnfollowableInputError
 from tests.support.compare import assert_matches_sql, rows_of
 from tests.support.plans import plan_of
@@ -155,3 +155,13 @@ def test_stored_pairs_are_not_shuffled_to_meet_a_large_batch(large_scale, tmp_pa
     matched = ingest.pairs_of(ids.where("vehicle_id < 3"), pairs)
     assert "Bucketed: true" in plan_of(matched)
     assert rows_of(matched) == [(0.0,), (1.0,), (2.0,)]
+
+
+def test_a_crash_id_that_turns_hot_after_the_start_is_spread(lake, tmp_path):
+    tables = write_tables(tmp_path / "tables", crashes=[crash("c")])
+    records.stream_crash_vehicle_match(lake.spark, tables, lake.root, batches=1)
+    write_tables(tmp_path / "tables", crashes=[crash("c")], vehicles=[vehicle(str(n), "c", None) for n in range(400)])
+    matches = records.stream_crash_vehicle_match(lake.spark, tables, lake.root, batches=1)
+    per_task = [rows for _, rows in rows_of(matches.select(F.input_file_name().alias("file")).groupBy("file").count())]
+    assert sum(per_task) == 400
+    assert max(per_task) < 200
