@@ -230,7 +230,7 @@ def _partial_overlaps(texts: DataFrame, width: int, fragments: int, hot: tuple[n
         fragment = ((position >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
         order = np.argsort(fragment.astype(np.min_scalar_type(fragments)), kind="stable")
         firsts = np.flatnonzero(run_starts(fragment[order]))
-        columns = {"fragment": fragment[order[firsts]].astype(np.int64)}
+        columns = {"fragment": fragment[order[firsts]].astype(np.int32)}
         for name, values in (("shingles", shingles), ("owners", owners)):
             columns[name] = pa.array([part.tobytes() for part in np.split(values[order], firsts)[1:]], pa.binary())
         return pa.record_batch(columns)
@@ -249,8 +249,11 @@ def _partial_overlaps(texts: DataFrame, width: int, fragments: int, hot: tuple[n
         return counts
 
     named = texts.where(~F.col("row_key.unnamed"))
-    segments = named.mapInArrow(cut, "fragment long, shingles binary, owners binary")
-    return segments.groupBy("fragment").applyInArrow(count, "node long, circle long, holders long, partial long")
+    segments = named.mapInArrow(cut, "fragment int, shingles binary, owners binary")
+    # Fragments are equally large, so dealing them out in turn is even where hashing their numbers is not.
+    tasks = max(MIN_FRAGMENTS, min(fragments, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+    by_fragment = segments.repartitionById(tasks, "fragment").groupBy("fragment")
+    return by_fragment.applyInArrow(count, "node long, circle long, holders long, partial long")
 
 
 def _count_by_circle(shingles: np.ndarray, owners: np.ndarray, hot: np.ndarray, hot_holders: np.ndarray) -> pa.Table:
@@ -341,7 +344,8 @@ def _pairs_left_apart(labelled: DataFrame, similar: Threshold) -> DataFrame:
         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
     )
     blocked = undecided.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    return blocked.join(outsiders, ["circle", "block"]).where(F.col("component") != F.col("other.component"))
+    meetings = blocked.join(outsiders.hint("merge"), ["circle", "block"])
+    return meetings.where(F.col("component") != F.col("other.component"))
 
 
 def _links(meetings: DataFrame, profiles: DataFrame, similar: Threshold) -> DataFrame:
