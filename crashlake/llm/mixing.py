@@ -66,7 +66,8 @@ class Mix:
         cut = self.layout.where(F.col("size") > 0).withColumn("block", F.explode(spanned))
         block_start = F.col("block") * self.block_words
         first, last = F.greatest(start, block_start), F.least(end, block_start + F.col("length"))
-        drawn = cut.join(self.blocks, ["source_no", "block"]).where(last > first)
+        # Spark would size the blocks by the number of shards, and broadcast them although they grow with the corpus.
+        drawn = cut.join(self.blocks.hint("merge"), ["source_no", "block"]).where(last > first)
         return drawn.select(
             "shard",
             (F.col("slot") * self.block_words + first - block_start).alias("position"),
