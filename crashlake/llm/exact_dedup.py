@@ -91,10 +91,11 @@ def _combined(rows: DataFrame) -> DataFrame:
 
 
 def _with_groups(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """A salted join. It is never a broadcast, since Spark's size estimate leaves out the copies per salt."""
     salts = F.coalesce("salts", F.lit(1))
     spread = members.select("row_key", "digest", F.pmod(F.xxhash64("row_key"), salts).alias("salt"))
     copied = groups.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
-    return spread.join(copied, ["digest", "salt"])
+    return spread.join(copied.hint("merge"), ["digest", "salt"])
 
 
 def _settled_by_content(verdicts: DataFrame, rows: DataFrame) -> DataFrame:
