@@ -79,8 +79,10 @@ def land_raw_zone(spark: SparkSession, data_dir: str, output: str | None = None,
     downloads = download_folder(lake)
     answered = read_feed(spark, data_dir).where(was_answered())
     for span, responses in split_by_time(answered, "fetched_at", batches).items():
+        # Named after its content too, so that only the very same batch is taken for a repeat.
+        (checksum,) = responses.agg(F.hex(F.bit_xor(F.xxhash64("response_id", "body")))).first()
         downloads.write_responses(responses)
-        land_files(downloads, lake, f"fetched-{span}")
+        land_files(downloads, lake, f"fetched-{span}-{checksum}")
 
     def profile(dataset: Dataset) -> DataFrame:
         columns = profile_columns(lake.raw(dataset).read().drop(*LANDING_COLUMNS))

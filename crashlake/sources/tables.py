@@ -89,7 +89,7 @@ class Table:
             if not folders.count(self.spark, f"{wanted}/{_FIRST_FILES}"):
                 rows.drop(is_wanted).limit(0).write.mode("append").parquet(wanted)
             folders.touch(self.spark, f"{wanted}/{_WRITTEN}")
-            if not folders.exists(self.spark, self.path):
+            if not (folders.exists(self.spark, self.path) or self._backups()):
                 folders.move(self.spark, wanted, self.path)
                 return self.spark.read.schema(columns).parquet(self.path)
             folders.move(self.spark, wanted, f"{backup.path}/rows")

@@ -148,6 +148,13 @@ def test_landing_appends_new_downloads_and_sets_bad_files_aside(lake, tmp_path):
     assert clean.cleaned(lake.spark, lake.folder("raw"), CRASH).count() == 2
 
 
+def test_different_downloads_of_the_same_minute_are_both_landed(lake, tmp_path):
+    for name in ("a", "b", "a"):
+        pages = [response(1, "crash", 0, [crash(name)])]
+        land.land_raw_zone(lake.spark, write_tables(tmp_path / name, feed_pages=pages), lake.root, batches=1)
+    assert rows_of(lake.raw(CRASH).read().select("crash_record_id")) == [("a",), ("b",)]
+
+
 def test_compacting_again_removes_nothing_and_keeps_counting(lake):
     crashes = frame(lake.spark, CRASH, [crash("a"), crash("a"), crash("a", damage=""), crash("b")])
     lake.raw(CRASH).append(crashes, "first")
