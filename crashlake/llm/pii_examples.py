@@ -40,15 +40,16 @@ NEUTRAL = {
 }
 # Forms of everyday numbers, with # for a digit.
 _FIGURES = ("#", "##", "19##", "#.#", "Version #.#", "v#.##", "#,###", "##:##", "20##-##-##", "##.##.###.#", "(###)")
+# Real keys and numbers in the background have no annotation, so it lends only words without digits. Their length
+# bounds that of the examples.
+_PLAIN_WORD = re.compile(r"(?<!\S)[^\s\d]{1,40}(?:\s|$)")
 _FILLER = "This line stands in for ordinary prose. It says little, and it is used when no corpus is at hand."
 
 
 def synthetic_examples(background: Sequence[str], count: int = 6000, seed: int = 0) -> list[tuple[str, list[Span]]]:
     """``count`` texts with their spans, made from passages of the ``background`` texts."""
     chance = random.Random(seed)
-    # Real keys and numbers in the background have no annotation, so words with digits are left out of it.
-    vocabularies = [[word for word in re.findall(r"\S+\s?", text) if not re.search(r"\d", word)] for text in background]
-    vocabularies = [words for words in vocabularies if words] or [re.findall(r"\S+\s?", _FILLER)]
+    vocabularies = list(filter(None, map(_PLAIN_WORD.findall, background))) or [_PLAIN_WORD.findall(_FILLER)]
     return [_example(chance.choice(vocabularies), chance) for _ in range(count)]
 
 

@@ -62,6 +62,11 @@ def test_long_runs_take_linear_time():
     assert pattern_spans("1" * 500_000 + ".1.1.1 " + "a" * 500_000 + "@") == []
 
 
+def test_a_huge_word_in_the_corpus_does_not_inflate_the_examples():
+    examples = synthetic_examples(["a" * 100_000 + " some words"], count=50)
+    assert max(len(text) for text, _ in examples) < 5000
+
+
 def test_message_passing_is_exact_on_a_tree():
     chance = np.random.default_rng(3)
     crf = SkipChainCrf(*(chance.normal(size=shape).astype(np.float32) for shape in ((4, 3), (3, 3), 1)))
