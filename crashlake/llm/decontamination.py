@@ -149,12 +149,8 @@ def _verified_windows(hits: DataFrame, seeds: SpacedSeeds) -> DataFrame:
     """The windows around each hit that differ in few enough words. One that leaves either text sums to null."""
     changed = F.zip_with("context", "expected", lambda found, expected: (found != expected).cast("int"))
     shifted = hits.withColumn("changed", changed).withColumn("shift", F.explode(F.lit(list(range(seeds.reach + 1)))))
-    window = F.slice("changed", F.col("shift") + 1, F.greatest("window", F.lit(seeds.shortest)))
-    windows = shifted.withColumns(
-        {
-            "start": F.col("position") - seeds.reach + F.col("shift"),
-            "substitutions": F.aggregate(window, F.lit(0), lambda total, one: total + one),
-        }
-    )
+    length, shift = F.greatest("window", F.lit(seeds.shortest)), F.col("shift")
+    changes = (F.when(length > word, F.get("changed", shift + word)).otherwise(0) for word in range(seeds.window))
+    windows = shifted.withColumns({"start": F.col("position") - seeds.reach + shift, "substitutions": sum(changes)})
     tolerances = F.lit([seeds.tolerance(words) for words in range(seeds.window + 1)])
     return windows.where(F.col("substitutions") <= F.get(tolerances, F.col("window")))
