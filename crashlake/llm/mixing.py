@@ -104,7 +104,9 @@ class Mix:
             cut = cut.withColumn("document", F.col("document").withField("n_chars", length))
 
         added = ["shard", "position", "first_word", "n_words"]
-        ordered = cut.select("document", *added).repartition("shard").sortWithinPartitions("shard", "position")
+        tasks = int(self.docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        sharded = cut.select("document", *added).repartitionById(tasks, F.col("shard").cast("int"))
+        ordered = sharded.sortWithinPartitions("shard", "position")
         return ordered.select("document.*", *(F.col(name).alias(unused_name(self.docs, name)) for name in added))
 
 
