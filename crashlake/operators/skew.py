@@ -25,6 +25,8 @@ Slices = Mapping[Hashable, int]
 
 _PARTNER = "_partner_key"
 _PARTNER_SLICE = "_partner_slice"
+_SHARE = "_share"
+_PARTNER_SHARE = "_partner_share"
 
 
 def hot_keys(rows: DataFrame, key: str) -> dict[Hashable, int]:
@@ -58,6 +60,7 @@ def salted_join(
     how: Literal["inner", "left", "left_semi"] = "inner",
     other_key: str | None = None,
     slices: Slices | None = None,
+    other_slices: Slices | None = None,
 ) -> DataFrame:
     """An equi-join that spreads each hot key of ``large`` over many tasks.
 
@@ -67,15 +70,27 @@ def salted_join(
 
     Columns come as in ``large``, then ``other``; the key comes twice only if ``other_key`` names it apart.
     ``slices`` are the ``hot_keys`` of ``large``, if they are known already.
+
+    ``other_slices`` are keys that may be hot in ``other``, which adaptive execution cannot split in a left join.
+    For those the roles are swapped, and a key that is hot on both sides is cut into a grid.
     """
     partners = other.withColumn(_PARTNER, column(other_key)) if other_key else other.withColumnRenamed(key, _PARTNER)
     matches = column(key) == F.col(_PARTNER)
+    shares = {} if how == "left_semi" else _occurring(partners, _PARTNER, other_slices or {})
     if slices := hot_keys(large, key) if slices is None else slices:
-        large = large.withColumn(SLICE, F.pmod(F.hash(large[0], F.spark_partition_id()), slice_count(key, slices)))
-        every_slice = F.explode(F.sequence(F.lit(0), slice_count(_PARTNER, slices) - 1))
-        partners = partners.where(F.col(_PARTNER).isNotNull()).withColumn(_PARTNER_SLICE, every_slice)
+        large = large.withColumn(SLICE, _one_slice(large, key, slices))
+        partners = partners.where(F.col(_PARTNER).isNotNull())
+        partners = partners.withColumn(_PARTNER_SLICE, _every_slice(_PARTNER, slices))
         matches &= F.col(SLICE) == F.col(_PARTNER_SLICE)
-    return large.join(partners, matches, how).drop(SLICE, _PARTNER, _PARTNER_SLICE)
+    if shares:
+        partners = partners.withColumn(_PARTNER_SHARE, _one_slice(partners, _PARTNER, shares))
+        large = large.withColumn(_SHARE, _every_slice(key, shares))
+        matches &= F.col(_SHARE) == F.col(_PARTNER_SHARE)
+    joined = large.join(partners, matches, how)
+    if shares:
+        # A copied row has a partner in some share, so an empty share does not make it unmatched.
+        joined = joined.where(F.col(_PARTNER).isNotNull() | (slice_count(key, shares) == 1))
+    return joined.drop(SLICE, _SHARE, _PARTNER, _PARTNER_SLICE, _PARTNER_SHARE)
 
 
 def aggregate_for_join(rows: DataFrame, keys: list[str], *aggregates: Column) -> DataFrame:
@@ -97,3 +112,20 @@ def with_key_in(rows: DataFrame, others: DataFrame, key: str, other_key: str | N
     """The rows whose key occurs in ``others``, where it may go by ``other_key``. Either side may be skewed."""
     keys = distinct_for_join(others, other_key or key).toDF("_wanted")
     return rows.join(keys, column(key) == F.col("_wanted"), "left_semi")
+
+
+def _one_slice(rows: DataFrame, key: str, slices: Slices) -> Column:
+    return F.pmod(F.hash(rows[0], F.spark_partition_id()), slice_count(key, slices))
+
+
+def _every_slice(key: str, slices: Slices) -> Column:
+    return F.explode(F.sequence(F.lit(0), slice_count(key, slices) - 1))
+
+
+def _occurring(rows: DataFrame, key: str, slices: Slices) -> Slices:
+    """Those of the estimated hot keys, null aside, that the rows really have. Without any, no row is read."""
+    slices = {value: count for value, count in slices.items() if value is not None}
+    if not slices:
+        return {}
+    counted = rows.select(column(key), slice_count(key, slices).alias(SLICE))
+    return dict(counted.where(F.col(SLICE) > 1).distinct().collect())

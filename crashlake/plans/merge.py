@@ -1,7 +1,8 @@
 """The merge stage: join the clean tables. Null keys never match, and repeated keys multiply rows.
 
 A catch-all crash and its one vehicle hold a large part of all people, and pedestrians all have a null
-vehicle id, so every join here is salted on its many side.
+vehicle id, so every join here is salted on its many side. A placeholder id may be shared by as many vehicles, so
+the joins on the vehicle id are salted on both sides.
 """
 
 from __future__ import annotations
@@ -46,10 +47,13 @@ def vehicle_crash_pairs(crashes: DataFrame, vehicles: DataFrame, slices: Slices
     return keep_columns(pairs, crashes.columns + vehicles.columns)
 
 
-def widen(people: DataFrame, pairs: DataFrame, slices: Slices | None = None) -> DataFrame:
-    """Each person beside every pair of their vehicle id, or once beside nulls."""
+def widen(people: DataFrame, pairs: DataFrame, shared_ids: Slices, slices: Slices | None = None) -> DataFrame:
+    """Each person beside every pair of their vehicle id, or once beside nulls.
+
+    ``shared_ids`` are the vehicle ids that are hot among the pairs, and ``slices`` those hot among the people.
+    """
     require_distinct_names(people, pairs)
-    return salted_join(people, pairs, "vehicle_id", "left", "vehicle_id_cv", slices)
+    return salted_join(people, pairs, "vehicle_id", "left", "vehicle_id_cv", slices, shared_ids)
 
 
 def check_wide_columns(clean: Frames) -> None:
@@ -65,12 +69,15 @@ def wide_rows(clean: Frames, keys_like: Frames | None = None) -> DataFrame:
     """
     check_wide_columns(clean)
     vehicles, people = (keys_like or clean)[VEHICLE], (keys_like or clean)[PEOPLE]
-    busy_crashes, busy_vehicles = run_together(
+    vehicle_id = F.nanvl(F.col("vehicle_id").try_cast("double"), F.lit(None)).alias("vehicle_id")
+    busy_crashes, shared_ids, busy_vehicles = run_together(
         people.sparkSession,
         lambda: hot_keys(vehicles, "crash_record_id"),
-        lambda: hot_keys(people.select(F.col("vehicle_id").try_cast("double")), "vehicle_id"),
+        lambda: hot_keys(vehicles.select(vehicle_id), "vehicle_id"),
+        lambda: hot_keys(people.select(vehicle_id), "vehicle_id"),
     )
-    return widen(clean[PEOPLE], vehicle_crash_pairs(clean[CRASH], clean[VEHICLE], busy_crashes), busy_vehicles)
+    pairs = vehicle_crash_pairs(clean[CRASH], clean[VEHICLE], busy_crashes)
+    return widen(clean[PEOPLE], pairs, shared_ids, busy_vehicles)
 
 
 def wide_rows_of_raw(raw: Frames) -> DataFrame:
@@ -96,7 +103,10 @@ def people_with_vehicles(people: DataFrame, vehicles: DataFrame) -> DataFrame:
     """Each person beside their vehicle, or once beside nulls, whether or not its crash is known."""
     vehicles = rename(vehicles, {"crash_record_id": "crash_record_id_v", "vehicle_id": "vehicle_id_v"})
     require_distinct_names(people, vehicles)
-    return salted_join(people, vehicles, "vehicle_id", "left", other_key="vehicle_id_v")
+    busy_vehicles, shared_ids = run_together(
+        people.sparkSession, lambda: hot_keys(people, "vehicle_id"), lambda: hot_keys(vehicles, "vehicle_id_v")
+    )
+    return salted_join(people, vehicles, "vehicle_id", "left", "vehicle_id_v", busy_vehicles, shared_ids)
 
 
 def crashes_with_people(crashes: DataFrame, people: DataFrame) -> DataFrame:

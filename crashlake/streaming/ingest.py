@@ -23,7 +23,7 @@ from crashlake.functions.columns import named_struct, packed_row, unpacked_rows
 from crashlake.functions.json_arrays import parse_records
 from crashlake.lake import UNIT_ID_TEXT, Lake
 from crashlake.operators.columns import keep_columns
-from crashlake.operators.skew import with_key_in
+from crashlake.operators.skew import hot_keys, with_key_in
 from crashlake.plans.clean import cleaned
 from crashlake.plans.merge import WIDE_COLUMNS, vehicle_crash_pairs, widen
 from crashlake.plans.rules import STANDARD_RULES, Rules
@@ -34,6 +34,9 @@ from crashlake.sources.relational import catalog_at
 from crashlake.streaming.copies import first_arrivals
 from crashlake.streaming.runner import STANDARD_BATCHES, batch_name, start_stream, stream_input, with_added_columns
 
+# Up to this many vehicle ids of a batch are named in the scan of the stored pairs, which then skips other buckets.
+MAX_LOOKED_UP_IDS = 1000
+
 _VEHICLE_HASH = "_vehicle_hash"
 
 
@@ -110,8 +113,14 @@ def store_pairs(pairs: DataFrame, lake: Lake, name: str) -> DataFrame:
 
 
 def pairs_of(people: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those rows of ``store_pairs`` that these people can match. However many they are, only their ids travel."""
+    """Those rows of ``store_pairs`` that these people can match.
+
+    A few people cost only the buckets of their ids. However many they are, only their ids travel.
+    """
     ids = people.select(F.xxhash64("vehicle_id").alias(_VEHICLE_HASH))
+    listed = [value for (value,) in ids.distinct().take(MAX_LOOKED_UP_IDS + 1)]
+    if len(listed) <= MAX_LOOKED_UP_IDS:
+        pairs = pairs.where(F.col(_VEHICLE_HASH).isin(listed))
     return with_key_in(pairs, ids, _VEHICLE_HASH).drop(_VEHICLE_HASH)
 
 
@@ -125,6 +134,7 @@ def extend_wide_table(
     people: DataFrame, pairs: DataFrame, lake: Lake, rules: Rules = STANDARD_RULES, every: str | None = None
 ) -> StreamingQuery:
     """Clean arriving people, match them with the pairs of ``store_pairs`` and append them to the wide table."""
+    shared_ids = hot_keys(pairs, "vehicle_id_cv")
 
     def write_batch(batch: DataFrame, batch_no: int) -> None:
         name = batch_name(batch_no)
@@ -132,7 +142,7 @@ def extend_wide_table(
             run_together(
                 lake.spark,
                 lambda: lake.clean(PEOPLE).append(clean, name),
-                lambda: lake.wide.append(widen(clean, pairs_of(clean, pairs)), name),
+                lambda: lake.wide.append(widen(clean, pairs_of(clean, pairs), shared_ids), name),
                 lambda: lake.quarantine(PEOPLE.name).append(rules[PEOPLE].rejected(batch), name),
             )
 

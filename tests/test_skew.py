@@ -12,9 +12,11 @@ from pyspark.sql import functions as F
 from crashlake.operators import components
 from crashlake.operators.sequences import Sequences
 from crashlake.operators.skew import ROWS_PER_SLICE_SETTING, aggregate_for_join, hot_keys, salted_join
+from crashlake.plans.merge import join_people_crash_vehicle
 from crashlake.session import materialize, small_table
 from tests.support.compare import in_order, rows_of
 from tests.support.plans import largest_partition_share, plan_of
+from tests.support.tables import crash, person, vehicle, write_tables
 
 
 @pytest.fixture(scope="module")
@@ -57,6 +59,43 @@ def test_a_salted_join_gives_the_plain_result_from_balanced_tasks(cluster, how):
     assert largest_partition_share(salted) < 0.2
 
 
+def test_a_left_join_splits_a_key_that_is_hot_on_its_right(cluster):
+    left, right = cluster.range(-5, 50).toDF("wanted"), skewed(cluster)
+    plain = left.join(right, F.col("wanted") == F.col("key"), "left")
+    salted = salted_join(left, right, "wanted", "left", "key", other_slices=hot_keys(right, "key"))
+    assert rows_of(salted) == rows_of(plain)
+    assert largest_partition_share(plain) > 0.9
+    assert largest_partition_share(salted) < 0.25
+
+
+@pytest.mark.parametrize(
+    ("how", "expected"),
+    [
+        ("left", [(None, None), (1, "a"), (1, "a"), (1, "b"), (1, "b"), (2, None), (3, "c")]),
+        ("inner", [(1, "a"), (1, "a"), (1, "b"), (1, "b"), (3, "c")]),
+        ("left_semi", [(1,), (1,), (3,)]),
+    ],
+)
+def test_keys_that_are_wrongly_taken_for_hot_on_both_sides_change_no_row(cluster, how, expected):
+    left = small_table(cluster, [(None,), (1,), (1,), (2,), (3,)], "key long")
+    right = small_table(cluster, [(None, "n"), (1, "a"), (1, "b"), (3, "c")], "key long, value string")
+    guessed = {None: 5, 1: 7, 2: 3}
+    assert rows_of(salted_join(left, right, "key", how, slices=guessed, other_slices=guessed)) == expected
+
+
+def test_the_wide_table_is_balanced_when_most_vehicles_share_a_placeholder_id(cluster, tmp_path):
+    tables = write_tables(
+        tmp_path,
+        crashes=[crash(f"c{number}") for number in range(3000)],
+        vehicles=[vehicle(str(number), f"c{number}", "0" if number else "7") for number in range(3000)],
+        people=[person("in many", None, "-0.0"), person("in one", None, "7"), person("in none", None, "8")],
+    )
+    wide = join_people_crash_vehicle(cluster, tables)
+    matches = wide.groupBy("person_id").agg(F.count("*"), F.count_distinct("crash_record_id_cv"))
+    assert rows_of(matches) == [("in many", 2999, 2999), ("in none", 1, 0), ("in one", 1, 1)]
+    assert largest_partition_share(wide) < 0.25
+
+
 def test_a_salted_join_divides_exact_copies(cluster):
     copies = cluster.range(9000, numPartitions=24).select(F.lit(0).cast("long").alias("key"))
     joined = salted_join(materialize(copies), cluster.range(3).toDF("key"), "key")
