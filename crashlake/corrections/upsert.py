@@ -25,13 +25,15 @@ def upsert(table: Table, updates: DataFrame) -> None:
     table.merge(unapplied_versions(updates.drop("landed_at"), table.read(), record_id))
 
 
-def upsert_crashes(spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2) -> DataFrame:
+def upsert_crashes(
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = 2, fold: bool = True
+) -> DataFrame:
     """Store the raw crashes, merge their updates in batches in the order of landing, and return the table.
 
-    Rows that come from an update carry its ``update_id``.
+    Rows that come from an update carry its ``update_id``. ``fold`` leaves the table as plain Parquet at the end.
     """
     table = Lake.at(spark, output).report("current_crashes", CRASH.record_id)
     table.create_if_absent(lambda: unversioned(read_raw(spark, data_dir, CRASH)))
     for batch in split_by_time(read_updates(spark, data_dir, CRASH), "landed_at", batches).values():
         upsert(table, batch)
-    return table.read().drop("updated_at")
+    return (table.fold() if fold else table.read()).drop("updated_at")

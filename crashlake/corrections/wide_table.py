@@ -22,7 +22,7 @@ class _Correction:
 
     def __init__(self, updates: DataFrame, dataset: Dataset, lake: Lake, rules: Rules) -> None:
         self._table = lake.clean(dataset)
-        self._quarantine = lake.quarantine(dataset.updates_table, dataset.record_id)
+        self._quarantine = lake.rejected_updates(dataset)
         self._applied = lake.applied_updates(dataset)
         self._rules = rules[dataset]
         if self._applied.exists():
@@ -80,8 +80,9 @@ def extend_to_wide_table(added: Frames, lake: Lake) -> None:
 
 
 def fold_corrections(lake: Lake) -> None:
-    """Make the clean and wide tables plain Parquet again, so that other tools see their corrections too."""
-    run_each(lake.spark, Table.fold, [lake.wide, *map(lake.clean, DATASETS)])
+    """Make the clean and wide tables and the rejected updates plain Parquet, so that other tools see them too."""
+    tables = [lake.wide, *map(lake.clean, DATASETS), *map(lake.rejected_updates, DATASETS)]
+    run_each(lake.spark, Table.fold, [table for table in tables if not table.is_plain()])
 
 
 def _people_of_vehicles(people: DataFrame, vehicle_ids: DataFrame, *others: DataFrame) -> DataFrame:

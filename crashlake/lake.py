@@ -59,6 +59,10 @@ class Lake:
         """The version of each record that has been corrected in the clean table."""
         return self.state(f"applied_{dataset.updates_table}", dataset.record_id)
 
+    def rejected_updates(self, dataset: Dataset) -> Table:
+        """The newest version of each record that fails a conversion, with the reason."""
+        return self.quarantine(dataset.updates_table, dataset.record_id)
+
     def replace_clean(self, dataset: Dataset, rows: DataFrame) -> DataFrame:
         """Replace a clean table, and with it any corrections."""
         self.forget_corrections(dataset)

@@ -103,14 +103,18 @@ def stream_crash_vehicle_match(
 
 
 def stream_latest_people(
-    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES
+    spark: SparkSession, data_dir: str, output: str | None = None, batches: int = STANDARD_BATCHES, fold: bool = True
 ) -> DataFrame:
-    """Follow the person updates as a stream, and return each corrected person's current links and injury."""
+    """Follow the person updates as a stream, and return each corrected person's current links and injury.
+
+    ``fold`` leaves the table as plain Parquet at the end.
+    """
     lake = Lake.at(spark, output)
     schema = with_added_columns(spark, data_dir, PEOPLE.updates_table, PEOPLE.update_schema)
     updates = stream_input(lake, "latest_people", data_dir, PEOPLE.updates_table, schema, batches)
     follow_updates(updates, PEOPLE, lake).awaitTermination()
-    latest = latest_versions(lake, PEOPLE).read()
+    table = latest_versions(lake, PEOPLE)
+    latest = table.fold() if fold else table.read()
     return latest.select(
         "person_id", "update_id", "updated_at", CRASH_ID, "vehicle_id", "injury_classification", "update_count"
     )

@@ -68,6 +68,18 @@ AFTER_CORRECTIONS = [
 GENERAL_FIXES = [("abc", "30"), ("abc", "31"), ("xyz", "40"), ("7", "8")]
 
 
+def test_any_parquet_reader_sees_upserted_crashes(lake, corrected):
+    upsert.upsert_crashes(lake.spark, corrected, lake.root)
+    plain = lake.spark.read.parquet(lake.report("current_crashes").path).select("crash_record_id", "update_id")
+    assert rows_of(plain) == [("c1", None), ("c2", None), ("late", 1), ("spoilt", 3)]
+
+
+def test_any_parquet_reader_sees_rejected_updates(lake, corrected):
+    wide_table.refresh_wide_table(lake.spark, corrected, lake.root)
+    plain = lake.spark.read.parquet(lake.rejected_updates(CRASH).path)
+    assert rows_of(plain.select("crash_record_id", "quarantine_reason")) == [("spoilt", "street_no is no integer")]
+
+
 def refreshed(lake, tables):
     wide = wide_table.refresh_wide_table(lake.spark, tables, lake.root)
     return rows_of(wide.select("person_id", "crash_record_id_cv"))

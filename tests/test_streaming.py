@@ -157,6 +157,24 @@ def test_stored_pairs_are_not_shuffled_to_meet_a_large_batch(large_scale, tmp_pa
     assert rows_of(matched) == [(0.0,), (1.0,), (2.0,)]
 
 
+@pytest.mark.parametrize(("people", "buckets"), [(1, 1), (ingest.MAX_LOOKED_UP_IDS + 1, 8)])
+def test_a_batch_reads_only_the_buckets_of_its_vehicle_ids(large_scale, tmp_path, people, buckets):
+    ids = large_scale.range(2000).selectExpr("double(id) AS vehicle_id")
+    pairs = ingest.store_pairs(ids.toDF("vehicle_id_cv"), Lake.at(large_scale, str(tmp_path)), "pairs")
+    matched = ingest.pairs_of(ids.where(f"vehicle_id < {people}"), pairs)
+    assert f"SelectedBucketsCount: {buckets} out of 8" in plan_of(matched)
+    assert rows_of(matched) == [(float(number),) for number in range(people)]
+
+
+def test_any_parquet_reader_sees_the_latest_people(lake, tmp_path):
+    versions = [update(1, person("p", None, "1")), update(2, person("p", None, "2"), made_on_day=1)]
+    for landed in (1, 2):
+        tables = write_tables(tmp_path / "tables", person_updates=versions[:landed])
+        records.stream_latest_people(lake.spark, tables, lake.root, batches=1)
+    plain = lake.spark.read.parquet(records.latest_versions(lake, PEOPLE).path)
+    assert rows_of(plain.select("person_id", "vehicle_id", "update_count")) == [("p", "2", 2)]
+
+
 def test_a_crash_id_that_turns_hot_after_the_start_is_spread(lake, tmp_path):
     tables = write_tables(tmp_path / "tables", crashes=[crash("c")])
     records.stream_crash_vehicle_match(lake.spark, tables, lake.root, batches=1)
