@@ -35,16 +35,23 @@ def unused_name(rows: DataFrame, name: str) -> str:
     return name
 
 
-def without_documents(docs: DataFrame, dropped: DataFrame, once: bool = False) -> DataFrame:
-    """The documents whose ``row_key`` is not in ``dropped``; with ``once``, a repeated row comes only once.
+def without_documents(docs: DataFrame, dropped: DataFrame) -> DataFrame:
+    """The documents whose ``row_key`` is not in ``dropped``.
 
     The keys are stored first, so that Spark knows their true size and leaves the texts in place if they are few.
     """
-    key = unused_name(docs, "row_key")
-    keyed = docs.withColumn(key, row_key())
-    if once:
-        keyed = keyed.dropDuplicates([key])
-    return keyed.join(materialize(dropped.select(F.col("row_key").alias(key))), key, "left_anti").drop(key)
+    return _without_keys(docs, materialize(dropped.select("row_key")))
+
+
+def kept_once(docs: DataFrame, verdicts: DataFrame, is_dropped: Column) -> DataFrame:
+    """The documents whose verdict is not ``is_dropped``, a repeated row only once.
+
+    ``verdicts`` has a ``row_key`` per row of ``docs``, so it tells whether the texts must be grouped to find repeats.
+    """
+    per_key = verdicts.groupBy("row_key").agg(F.bool_or(is_dropped.eqNullSafe(True)).alias("dropped"), F.count("*"))
+    exceptions = materialize(per_key.toDF("row_key", "dropped", "rows").where("dropped OR rows > 1"))
+    has_repeats = not exceptions.where("NOT dropped").isEmpty()
+    return _without_keys(docs, exceptions.where("dropped").select("row_key"), once=has_repeats)
 
 
 def label_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame:
@@ -56,3 +63,9 @@ def label_sample(docs: DataFrame, labels: DataFrame, max_rows: int) -> DataFrame
     per_id = known.groupBy("doc_id").agg(F.max((F.col("label").cast("int") != 0).cast("int")).alias("label"))
     present = per_id.join(docs.select("doc_id"), "doc_id", "left_semi")
     return present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+
+
+def _without_keys(docs: DataFrame, keys: DataFrame, once: bool = False) -> DataFrame:
+    key = unused_name(docs, "row_key")
+    kept = docs.withColumn(key, row_key()).join(keys.toDF(key), key, "left_anti")
+    return (kept.dropDuplicates([key]) if once else kept).drop(key)

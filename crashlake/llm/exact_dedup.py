@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.llm.documents import WHITESPACE, row_key, without_documents
+from crashlake.llm.documents import WHITESPACE, kept_once, row_key
 from crashlake.session import materialize
 
 # Only the largest groups are salted, which bounds the broadcast list of them. Any other group holds less than
@@ -62,7 +62,7 @@ def exact_duplicates(
 
 def drop_exact_duplicates(docs: DataFrame) -> DataFrame:
     """One row of each group of ``exact_duplicates``, with all its columns. A repeated row stays only once."""
-    return without_documents(docs, exact_duplicates(docs).where(~F.col("kept")), once=True)
+    return kept_once(docs, exact_duplicates(docs), ~F.col("kept"))
 
 
 def _salts_of_large_groups(members: DataFrame, rows_per_salt: int) -> DataFrame:

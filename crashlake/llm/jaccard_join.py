@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from crashlake.llm.documents import ROW_KEY_TYPE, WHITESPACE, readable_text, row_key, without_documents
+from crashlake.llm.documents import ROW_KEY_TYPE, WHITESPACE, kept_once, readable_text, row_key
 from crashlake.llm.text_arrays import (
     HashIndex,
     TextArray,
@@ -129,7 +129,7 @@ def drop_near_duplicates(docs: DataFrame, threshold: float = 0.8, shingle_words:
     Documents without words or without an id stay. A repeated row stays only once.
     """
     components = jaccard_join(docs, threshold, shingle_words).components()
-    return without_documents(docs, components.where(F.col("component_id") != F.col("doc_id")), once=True)
+    return kept_once(docs, components, F.col("component_id") != F.col("doc_id"))
 
 
 def _word_code(character: str) -> int:

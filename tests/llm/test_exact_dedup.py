@@ -10,6 +10,7 @@ from crashlake.llm import duckdb_sql, jobs
 from crashlake.llm.exact_dedup import drop_exact_duplicates, exact_duplicates
 from tests.llm.corpus import assert_matches_corpus_sql, documents, prose
 from tests.support.compare import rows_of
+from tests.support.plans import plan_of
 
 LONG = prose(1, 100_000)
 ODD_ROWS = [
@@ -71,6 +72,14 @@ def test_dropping_keeps_one_row_per_group_with_all_columns(spark):
     assert rows_of(kept.select("doc_id", "row_key")) == [(number, "mine") for number in (2, 4, 5, 6, 8, 9, 10)]
 
 
+def test_dropping_few_copies_leaves_the_texts_in_place_unless_a_kept_row_repeats(spark):
+    rows = [(1, "a b"), (2, "ab"), (2, "ab"), (None, "c")]
+    kept = drop_exact_duplicates(documents(spark, rows))
+    assert "hashpartitioning" not in plan_of(kept)
+    assert rows_of(kept.select("doc_id")) == [(None,), (1,)]
+    assert rows_of(drop_exact_duplicates(documents(spark, rows * 2))) == rows_of(kept)
+
+
 def test_no_rows_give_no_rows(spark):
     assert exact_duplicates(documents(spark, [])).isEmpty()
 
