@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import hashlib
 import re
-from collections.abc import Iterable, Iterator
-from itertools import groupby
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, starmap
 from operator import itemgetter
 
 import pyarrow as pa
@@ -15,6 +15,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from crashlake.llm.chat_template import Escaping, Message, Renderer, Rendering, compile_template
 from crashlake.llm.documents import readable_text
+from crashlake.session import materialize
 
 TURN_ESCAPING = Escaping("<turn>", "<text>", "</turn>")
 TURN_TEMPLATE = r"""
@@ -53,6 +54,7 @@ _AUDIT = pa.schema(
         "formatted_chars": pa.int64(),
     }
 )
+_AUDIT_OR_PARSED = pa.schema([*_AUDIT, ("first_turn", pa.int64()), ("text", pa.string()), ("loss_text", pa.string())])
 
 
 def turn_template(add_generation_prompt: bool = False) -> Renderer:
@@ -104,7 +106,7 @@ def format_conversations(turns: DataFrame, template: Renderer | None = None, tur
     ordered = placed.select("stretch.conv_id", "earlier", "total", "turn", "role", "text").sortWithinPartitions(
         "conv_id", "earlier", F.asc_nulls_last("turn"), "role", "text"
     )
-    return ordered.mapInArrow(lambda batches: _batches(parts(batches), _PART), from_arrow_schema(_PART))
+    return _mapped(ordered, parts, _PART)
 
 
 def audit_formatted(formatted: DataFrame) -> DataFrame:
@@ -112,31 +114,51 @@ def audit_formatted(formatted: DataFrame) -> DataFrame:
 
     Returns per conversation: ``conv_id``, ``n_turns``, ``turns_sha256`` (of each role and text, unescaped and each
     followed by a line feed), ``loss_chars`` and ``loss_sha256`` (of all unescaped text under the loss mask) and
-    ``formatted_chars``. Only conversations in several parts are shuffled, and they are digested a part at a time.
+    ``formatted_chars``. Each part is parsed in the task that rendered it. Only conversations in several parts are
+    shuffled, since SHA-256 must see these in order; a task then streams over them.
     """
 
-    def audits(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-        for conv_id, parts in groupby(_rows(batches), itemgetter("conv_id")):
-            turns, loss = hashlib.sha256(), hashlib.sha256()
-            n_turns = loss_chars = formatted_chars = 0
-            for part in parts:
-                formatted_chars += len(part["text"])
-                for role, text in _TURN.findall(part["text"]):
-                    n_turns += 1
-                    turns.update(f"{TURN_ESCAPING.unescape(role)}\n{TURN_ESCAPING.unescape(text)}\n".encode())
-                for span in part["loss_spans"]:
-                    masked = TURN_ESCAPING.unescape(part["text"][span["start"] : span["end"]])
-                    loss_chars += len(masked)
-                    loss.update(masked.encode())
-            audit = (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)
-            yield dict(zip(_AUDIT.names, audit, strict=True))
-
-    in_parts = formatted.where(~F.col("complete")).repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
-    whole, long = (
-        rows.mapInArrow(lambda batches: _batches(audits(batches), _AUDIT), from_arrow_schema(_AUDIT))
-        for rows in (formatted.where("complete"), in_parts)
-    )
-    return whole.union(long)
+    def read_back(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        for part in _rows(batches):
+            parsed = _parsed(part)
+            yield _audit(part["conv_id"], [parsed]) if part["complete"] else parsed
+
+    def join_up(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+        return starmap(_audit, groupby(_rows(batches), itemgetter("conv_id")))
+
+    read = materialize(_mapped(formatted, read_back, _AUDIT_OR_PARSED))
+    in_parts = read.dropna(subset="first_turn").repartition("conv_id").sortWithinPartitions("conv_id", "first_turn")
+    return read.dropna(subset="turns_sha256").select(*_AUDIT.names).union(_mapped(in_parts, join_up, _AUDIT))
+
+
+def _parsed(part: dict) -> dict:
+    text, unescape = part["text"], TURN_ESCAPING.unescape
+    turns = [f"{unescape(role)}\n{unescape(said)}\n" for role, said in _TURN.findall(text)]
+    return {
+        "conv_id": part["conv_id"],
+        "first_turn": part["first_turn"],
+        "n_turns": len(turns),
+        "formatted_chars": len(text),
+        "text": "".join(turns),
+        "loss_text": "".join(unescape(text[span["start"] : span["end"]]) for span in part["loss_spans"]),
+    }
+
+
+def _audit(conv_id: int | None, parts: Iterable[dict]) -> dict:
+    turns, loss = hashlib.sha256(), hashlib.sha256()
+    n_turns = loss_chars = formatted_chars = 0
+    for part in parts:
+        turns.update(part["text"].encode())
+        loss.update(part["loss_text"].encode())
+        n_turns += part["n_turns"]
+        loss_chars += len(part["loss_text"])
+        formatted_chars += part["formatted_chars"]
+    audit = (conv_id, n_turns, turns.hexdigest(), loss_chars, loss.hexdigest(), formatted_chars)
+    return dict(zip(_AUDIT.names, audit, strict=True))
+
+
+def _mapped(rows: DataFrame, work: Callable[[Iterator[pa.RecordBatch]], Iterator[dict]], to: pa.Schema) -> DataFrame:
+    return rows.mapInArrow(lambda batches: _batches(work(batches), to), from_arrow_schema(to))
 
 
 def _rows(batches: Iterable[pa.RecordBatch]) -> Iterator[dict]:

@@ -118,3 +118,16 @@ def test_a_hot_conversation_is_rendered_in_parts_that_join_up(large_scale):
     assert "".join(text for _, text in parts) == rendered(template, *turns)[0]
     audits = audit_formatted(format_conversations(rows, turns_per_part=100))
     assert rows_of(audits.drop("formatted_chars")) == [expected_audit(5, turns)]
+
+
+def test_an_audit_renders_each_turn_once(spark):
+    standard, renderings = turn_template(), spark.sparkContext.accumulator(0)
+
+    def counting(message, rendering):
+        renderings.add(1)
+        standard(message, rendering)
+
+    rows = conversations(spark, [(1, 0, "user", "short"), *((2, turn, "assistant", "long") for turn in range(5))])
+    audits = audit_formatted(format_conversations(rows, counting, turns_per_part=2))
+    assert rows_of(audits.select("conv_id", "n_turns", "loss_chars")) == [(1, 1, 0), (2, 5, 20)]
+    assert renderings.value == 6
