@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.dashboard.charts import PERSON_COUNT, REPORT_COLUMNS
-from crashlake.dashboard.wide_source import WideSource, wide_of_inputs
+from crashlake.dashboard.wide_source import WideSource, current_wide
 from crashlake.lake import Lake
 from crashlake.operators.limits import uniform_sample
 
@@ -27,5 +27,8 @@ def store_preview(wide: WideSource, lake: Lake, size: int = PREVIEW_ROWS, seed:
 def dashboard_preview_sample(
     spark: SparkSession, data_dir: str, output: str | None = None, size: int = PREVIEW_ROWS, seed: int = 1
 ) -> DataFrame:
-    """Draw 50,000 wide rows for a quick preview, and scale its counts up. A seed always draws the same rows."""
-    return store_preview(wide_of_inputs(spark, data_dir), Lake.at(spark, output), size, seed)
+    """Draw 50,000 wide rows for a quick preview, and scale its counts up. A seed always draws the same rows.
+
+    They come from the lake's wide table, with its corrections, if there is one.
+    """
+    return store_preview(current_wide(spark, data_dir, output), Lake.at(spark, output), size, seed)

@@ -138,3 +138,9 @@ def test_a_preview_scales_up_to_the_true_counts(lake, awkward, size):
     tolerance = 0.015 * total if size < total else 0
     assert all(abs(estimates.get(lighting, 0) - count) <= tolerance for lighting, count in true_counts)
     assert lake.report("preview").read().columns == REPORT_COLUMNS
+
+
+def test_a_preview_is_drawn_from_the_stored_wide_table(lake, empty):
+    stored = lake.spark.range(30).selectExpr(*(f"'stored' AS {name}" for name in REPORT_COLUMNS))
+    lake.wide.replace(stored)
+    assert rows_of(preview.dashboard_preview_sample(lake.spark, empty, lake.root, 10)) == [("stored", 10, 30.0, 30)]
