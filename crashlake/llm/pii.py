@@ -2,8 +2,8 @@
 
 The CRF labels names, secrets such as passwords and keys, and personal numbers. A token in lower case without a digit
 can be none of them and is fixed as ordinary text, though it still is context for its neighbours. Of the other tokens,
-each is joined by a skip edge to its next mention in the document, whatever the case and however far away. "Dr. Okoro"
-on the first page can thus mark a bare "Okoro" on the last, and the edges stay as few as the tokens.
+each is joined by a skip edge to its best-cued mention in the document, whatever the case and however far away. One
+"Dr. Okoro" can thus mark any number of bare "Okoro", and the edges stay as few as the tokens.
 """
 
 from __future__ import annotations
@@ -21,7 +21,7 @@ from crashlake.llm.documents import readable_text
 from crashlake.llm.pii_examples import synthetic_examples
 from crashlake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from crashlake.llm.skip_chain import Graph, SkipChainCrf, fit_crf
-from crashlake.llm.text_arrays import HashIndex, TextArray, combine, folded_alphanumeric, run_starts, text_slices
+from crashlake.llm.text_arrays import HashIndex, TextArray, combine, folded_alphanumeric, text_slices
 
 LEARNED_KINDS = ("name", "secret", "number")
 KINDS = (*PATTERN_KINDS, *LEARNED_KINDS)
@@ -199,7 +199,7 @@ def _candidates(texts: TextArray) -> _Candidates:
     features = np.array([combine(values, number) for number, values in enumerate(templates)])
 
     adjacent = np.flatnonzero((starts[1:] == ends[:-1] + 1) & (points[ends[:-1]] == ord(" ")))
-    by_mention = np.argsort(mentions[free], kind="stable")
-    again = np.flatnonzero(~run_starts(mentions[free][by_mention]))
-    chain, skips = np.array([adjacent, adjacent + 1]), np.array([by_mention[again - 1], by_mention[again]])
+    _, firsts, groups = np.unique(mentions[free], return_index=True, return_inverse=True)
+    again = np.flatnonzero(firsts[groups] != np.arange(len(groups)))
+    chain, skips = np.array([adjacent, adjacent + 1]), np.array([firsts[groups[again]], again])
     return _Candidates(owners, starts - texts.starts[owners], ends - texts.starts[owners], features, chain, skips)

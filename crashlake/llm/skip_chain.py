@@ -2,24 +2,34 @@
 
 Chain edges join neighbouring tokens and carry a full table of transition weights. Skip edges join distant mentions of
 one token and reward equal labels, so evidence at one mention reaches the others. Together they form loops.
+
+All mentions of a token are joined to one hub, the mention with the most evidence against label 0, so each is a single
+edge away from the best cue. The hub hears the others as one witness, by the mean of their messages, and tells them what
+it believes without them. Were they summed, enough mentions without a cue would outvote any cue.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import dataclass
+from itertools import product
 
 import numpy as np
 
-# Bounds log-potentials, so that products of a node's potential and its four messages stay within a float's range.
+# Bounds log-potentials, so that their products stay within a float's range.
 _LOG_RANGE = 40.0
+# A message has settled once a step would move none of its log-odds by more than this.
+_TOLERANCE = 1e-3
+# Messages in a loop can swing for ever. One that keeps being revised takes ever smaller steps, so that all settle.
+_REVISIONS_PER_HALVING = 32
 
 
 @dataclass(frozen=True)
 class Graph:
     """Tokens with a column of feature numbers each, and two kinds of edges as rows of earlier and later ends.
 
-    Within one kind, a token is the earlier end of at most one edge and the later end of at most one.
+    A token is the earlier end of at most one chain edge and the later end of at most one. Skip edges join a token's
+    first mention to each later one; inference moves their common end to the hub.
     """
 
     features: np.ndarray
@@ -44,58 +54,114 @@ class SkipChainCrf:
     transitions: np.ndarray
     agreement: np.ndarray
 
-    def infer(self, graph: Graph, iterations: int = 8) -> Beliefs:
-        """Pass sum-product messages along all edges at once, ``iterations`` times."""
-        scores = np.ascontiguousarray(sum(self.emissions.take(numbers, axis=0) for numbers in graph.features).T)
-        local = np.exp(np.maximum(scores - scores.max(axis=0), -_LOG_RANGE))
-        chain = np.exp(self.transitions - self.transitions.max())
-        skip = np.exp(self.agreement * (np.eye(len(chain), dtype=np.float32) - 1))
-
-        # The four directions come in pairs, so that direction ^ 1 is the opposite one.
-        senders = [graph.chain[0], graph.chain[1], graph.skips[0], graph.skips[1]]
-        potentials = [chain.T, chain, skip, skip]
-        messages = [np.ones((len(chain), len(ends)), np.float32) for ends in senders]
-        beliefs = local
-        for _ in range(iterations):
-            cavities = [_normalised(beliefs.take(senders[way], axis=1) / messages[way ^ 1]) for way in range(4)]
-            messages = [potentials[way] @ cavities[way] for way in range(4)]
-            beliefs = local.copy()
-            for way in range(4):
-                for of_label, message in zip(beliefs, messages[way], strict=True):
-                    of_label[senders[way ^ 1]] *= message
-
-        def expected_pairs(way: int, potential: np.ndarray) -> np.ndarray:
-            totals = (messages[way] * cavities[way + 1]).sum(axis=0)
-            return potential * ((cavities[way] / totals) @ cavities[way + 1].T)
-
-        return Beliefs(_normalised(beliefs), expected_pairs(0, chain), expected_pairs(2, skip))
+    def infer(self, graph: Graph) -> Beliefs:
+        """Pass sum-product messages until they settle: along the chains, which tells the hubs, then along all edges.
+
+        Only tokens whose belief has moved send again, so unconnected parts of a graph do not affect each other.
+        """
+        beliefs = np.ascontiguousarray(sum(self.emissions.take(numbers, axis=0) for numbers in graph.features).T)
+        chain = np.exp(np.maximum(self.transitions - self.transitions.max(), -_LOG_RANGE))
+        skip = np.exp(self.agreement.clip(-_LOG_RANGE, _LOG_RANGE) * (np.eye(len(chain), dtype=np.float32) - 1))
+
+        neighbours = _Edges(graph.chain, chain, beliefs.shape[1])
+        _settle(beliefs, [neighbours])
+        mentions = _Edges(_around_hubs(graph.skips, beliefs[1:].max(axis=0) - beliefs[0]), skip, beliefs.shape[1])
+        _settle(beliefs, [mentions, neighbours])
+        return Beliefs(_softmax(beliefs), neighbours.expected_pairs(beliefs), mentions.expected_pairs(beliefs))
+
+
+class _Edges:
+    """Edges of one kind with their log-messages. A token hears the mean of those that reach it in each direction."""
+
+    def __init__(self, ends: np.ndarray, potential: np.ndarray, tokens: int) -> None:
+        self._ends, self._potentials = ends, (potential.T, potential)
+        self._shares = [(1 / np.bincount(receivers)[receivers]).astype(np.float32) for receivers in ends[::-1]]
+        self._messages = np.zeros((2, len(potential), ends.shape[1]), np.float32)
+        self._revisions = np.zeros(ends.shape, np.int32)
+        self._heard = np.zeros((2, len(potential), tokens), np.float32)
+        self.has_news = np.ones((2, tokens), bool)
+
+    def send(self, beliefs: np.ndarray, way: int) -> np.ndarray:
+        """Revise the messages from the ends in row ``way``, and ``beliefs``. Returns the tokens that this moves."""
+        edges = np.flatnonzero(self.has_news[way].take(self._ends[way]))
+        self.has_news[way] = False
+        if not len(edges):
+            return edges
+        fresh = np.log(self._potentials[way] @ self._cavities(beliefs, way, self._ends[way].take(edges)))
+        changes = fresh - fresh[0] - self._messages[way].take(edges, axis=1)
+        changes *= np.exp2(-(self._revisions[way].take(edges) // _REVISIONS_PER_HALVING), dtype=np.float32)
+        moved = np.flatnonzero(np.abs(changes).max(axis=0) > _TOLERANCE)
+        edges, changes = edges.take(moved), changes.take(moved, axis=1)
+        receivers, shares = self._ends[1 - way].take(edges), self._shares[way].take(edges)
+        self._revisions[way][edges] += 1
+        for label, change in enumerate(changes):
+            np.add.at(self._messages[way, label], edges, change)
+            np.add.at(self._heard[way, label], receivers, change * shares)
+            np.add.at(beliefs[label], receivers, change * shares)
+        return receivers
+
+    def expected_pairs(self, beliefs: np.ndarray) -> np.ndarray:
+        """How often each pair of labels is expected at the ends of these edges."""
+        first, second = (self._cavities(beliefs, way, self._ends[way]) for way in range(2))
+        totals = (self._potentials[0] @ first * second).sum(axis=0)
+        return self._potentials[1] * ((first / totals) @ second.T)
+
+    def _cavities(self, beliefs: np.ndarray, way: int, senders: np.ndarray) -> np.ndarray:
+        return _softmax(beliefs.take(senders, axis=1) - self._heard[1 - way].take(senders, axis=1))
 
 
 def fit_crf(
     batches: Sequence[tuple[Graph, np.ndarray]], features: int, labels: int, epochs: int = 4, rate: float = 0.4
 ) -> SkipChainCrf:
-    """Maximise the Bethe approximation of the likelihood of graphs and their tokens' labels, with AdaGrad."""
-    parameters = [np.zeros(shape, np.float32) for shape in ((features, labels), (labels, labels), 1)]
+    """Maximise the Bethe approximation of the likelihood of graphs and their tokens' labels, with AdaGrad.
+
+    The agreement is fitted by iterative scaling. It has to outweigh all features of a mention without a cue together,
+    and AdaGrad's steps shrink too early for a single weight to get that far.
+    """
+    parameters = [np.zeros(shape, np.float32) for shape in ((features, labels), (labels, labels))]
     squares = [np.ones_like(parameter) for parameter in parameters]
-    model, identity = SkipChainCrf(*parameters), np.eye(labels, dtype=np.float32)
+    model, identity = SkipChainCrf(*parameters, np.zeros(1, np.float32)), np.eye(labels, dtype=np.float32)
     for _ in range(epochs):
         for graph, truth in batches:
             beliefs, observed = model.infer(graph), identity[truth]
             used, places = np.unique(graph.features.ravel(), return_inverse=True)
             surprises = np.tile(observed.T - beliefs.tokens, len(graph.features))
-            agreeing = np.count_nonzero(truth[graph.skips[0]] == truth[graph.skips[1]])
             gradients = [
                 (used, np.column_stack([np.bincount(places, row, len(used)) for row in surprises])),
                 (slice(None), observed[graph.chain[0]].T @ observed[graph.chain[1]] - beliefs.chain),
-                (slice(None), agreeing - np.trace(beliefs.skips)),
             ]
             for parameter, square, (where, gradient) in zip(parameters, squares, gradients, strict=True):
                 square[where] += gradient**2
                 parameter[where] += rate * gradient / np.sqrt(square[where])
+            differing = np.count_nonzero(truth[graph.skips[0]] != truth[graph.skips[1]])
+            model.agreement[:] += rate * (np.log1p(beliefs.skips[identity == 0].sum()) - np.log1p(differing))
             # If any transition paid more than staying at label 0, a long enough run would flip without evidence.
             np.minimum(model.transitions, model.transitions[0, 0], out=model.transitions)
     return model
 
 
-def _normalised(columns: np.ndarray) -> np.ndarray:
-    return columns / columns.sum(axis=0)
+def _around_hubs(skips: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """The same groups of mentions, each joined to the one with the most evidence. Of equal ones it is the earliest."""
+    firsts, others = skips
+    most, hub_of = evidence.copy(), np.full(len(evidence), len(evidence))
+    np.maximum.at(most, firsts, evidence[others])
+    for ends in skips:
+        best = evidence[ends] == most[firsts]
+        np.minimum.at(hub_of, firsts[best], ends[best])
+    hubs = hub_of[firsts]
+    return np.array([hubs, np.where(others == hubs, firsts, others)])
+
+
+def _settle(beliefs: np.ndarray, kinds: Sequence[_Edges]) -> None:
+    directions = list(product(kinds, range(2)))
+    while any(edges.has_news.any() for edges in kinds):
+        for edges, way in directions:
+            moved = edges.send(beliefs, way)
+            for onward, onward_way in directions:
+                if (onward, onward_way) != (edges, 1 - way):
+                    onward.has_news[onward_way][moved] = True
+
+
+def _softmax(columns: np.ndarray) -> np.ndarray:
+    odds = np.exp(np.maximum(columns - columns.max(axis=0), -_LOG_RANGE))
+    return odds / odds.sum(axis=0)

@@ -86,6 +86,32 @@ def test_a_skip_edge_carries_a_label_to_a_distant_mention(model):
     assert found_in(text, unlinked) == [("name", "Okoro")]
 
 
+@pytest.mark.parametrize("repeats", [50, 2000])
+@pytest.mark.parametrize(
+    ("kind", "cue", "value"),
+    [("name", "Dr.", "Okoro"), ("secret", "password:", "9f86d081884c7d659a2f"), ("number", "SSN", "123-45-6789")],
+)
+def test_one_cue_marks_every_mention(model, kind, cue, value, repeats):
+    bare = [f"{prose(number, 5)} {value} {prose(-number, 5)}" for number in range(repeats)]
+    assert found_in(" ".join(bare), model) == []
+    for place in (0, repeats // 2, repeats):
+        text = " ".join([*bare[:place], f"we saw {cue} {value} there", *bare[place:]])
+        assert found_in(text, model) == [(kind, value)] * (repeats + 1)
+
+
+def test_messages_travel_to_the_end_of_a_long_chain():
+    emissions, transitions = np.float32([[0, 0], [0, 9]]), np.float32([[0, -12], [-12, 0]])
+    tokens = np.arange(300)
+    graph = Graph(np.array([tokens == 0], int), np.array([tokens[:-1], tokens[1:]]), np.zeros((2, 0), int))
+    assert SkipChainCrf(emissions, transitions, np.zeros(1, np.float32)).infer(graph).tokens[1].min() > 0.99
+
+
+def test_messages_settle_in_a_loop_that_no_labels_satisfy():
+    crf = SkipChainCrf(np.float32([[0, 0], [0, 1]]), np.float32([[-20, 0], [0, -20]]), np.float32([20]))
+    graph = Graph(np.array([[1, 0]]), chain=np.array([[0], [1]]), skips=np.array([[0], [1]]))
+    assert crf.infer(graph).tokens.sum(axis=0) == pytest.approx(1)
+
+
 def test_held_out_examples_are_labelled(model):
     examples = synthetic_examples([prose(seed, 60) for seed in range(200, 220)], count=300, seed=9)
     found = all_spans(TextArray([text for text, _ in examples]), model)
