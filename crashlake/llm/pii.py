@@ -1,15 +1,16 @@
 """Finding personal data: patterns for what its form gives away, and a skip-chain CRF for what only context does.
 
-The CRF labels names, secrets such as passwords and keys, and personal numbers. A token in lower case without a digit
-can be none of them and is fixed as ordinary text, though it still is context for its neighbours. Of the other tokens,
-each is joined by a skip edge to its best-cued mention in the document, whatever the case and however far away. One
-"Dr. Okoro" can thus mark any number of bare "Okoro", and the edges stay as few as the tokens.
+The CRF labels every token as ordinary text, a name, a secret such as a password or key, or a personal number. Each
+token is joined by a skip edge to its best-cued mention in the document, whatever the case and however far away. One
+"Dr. Okoro" can thus mark any number of bare "Okoro" or "okoro", and the edges stay as few as the tokens. A word that
+the model knows in lower case keeps those mentions in a group of their own: "Mr. Brown" and "brown" are two things.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 from itertools import batched
 
 import numpy as np
@@ -21,7 +22,7 @@ from crashlake.llm.documents import readable_text
 from crashlake.llm.pii_examples import synthetic_examples
 from crashlake.llm.pii_patterns import PATTERN_KINDS, Span, pattern_spans
 from crashlake.llm.skip_chain import Graph, SkipChainCrf, fit_crf
-from crashlake.llm.text_arrays import HashIndex, TextArray, combine, folded_alphanumeric, text_slices
+from crashlake.llm.text_arrays import TextArray, combine, folded_alphanumeric, text_slices
 
 LEARNED_KINDS = ("name", "secret", "number")
 KINDS = (*PATTERN_KINDS, *LEARNED_KINDS)
@@ -40,25 +41,57 @@ class PiiModel:
     features: np.ndarray
     crf: SkipChainCrf
 
+    @cached_property
+    def known(self) -> _KnownFeatures:
+        """The index of ``features``."""
+        return _KnownFeatures(self.features)
+
+
+class _KnownFeatures:
+    """Finds hashes in a sorted list that has most of them, from a table of where each value of the high bits starts."""
+
+    def __init__(self, keys: np.ndarray) -> None:
+        bits = len(keys).bit_length() + 3
+        self._shift = np.uint64(64 - bits)
+        self._keys = np.append(keys, ~np.uint64(0))
+        self._starts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << self._shift).astype(np.int32)
+
+    def find(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """For each hash, whether it is listed and if so where."""
+        slots = self._starts.take((hashes >> self._shift).view(np.int64)).astype(np.int64)
+        behind = np.flatnonzero(self._keys.take(slots) < hashes)
+        while len(behind):
+            slots[behind] += 1
+            behind = behind[self._keys.take(slots[behind]) < hashes[behind]]
+        return (self._keys.take(slots) == hashes) & (slots < len(self._keys) - 1), slots
+
 
 @dataclass(frozen=True)
 class _Candidates:
-    """The tokens that the CRF labels: their text's number, their place in it, their feature hashes and edges."""
+    """The tokens that the CRF labels: their text's number, their place in it, their feature hashes and chain edges.
+
+    Mentions of one word in one text share their number in ``groups``. The last feature is the word itself.
+    """
 
     owners: np.ndarray
     starts: np.ndarray
     ends: np.ndarray
     features: np.ndarray
     chain: np.ndarray
-    skips: np.ndarray
+    groups: np.ndarray
+    is_lower_case: np.ndarray
 
-    def graph(self, known: HashIndex) -> Graph:
+    def graph(self, known: _KnownFeatures) -> Graph:
         """The graph with numbered features. The first numbers stand for a rare value of each kind of feature."""
-        kinds, tokens = self.features.shape
-        numbers = np.repeat(np.arange(kinds), tokens)
-        found, slots = known.find(self.features.ravel())
-        numbers[found] = kinds + slots
-        return Graph(numbers.reshape(kinds, tokens), self.chain, self.skips)
+        numbers = np.empty(self.features.shape, np.int64)
+        for kind, hashes in enumerate(self.features):
+            listed, slots = known.find(hashes)
+            numbers[kind] = kind + listed * (len(numbers) - kind + slots)
+        groups = 2 * self.groups + (self.is_lower_case & (numbers[-1] >= len(numbers)))
+        places, firsts = np.arange(len(groups)), np.full(2 * len(groups), len(groups))
+        np.minimum.at(firsts, groups, places)
+        again = np.flatnonzero(firsts[groups] != places)
+        return Graph(numbers, self.chain, np.array([firsts[groups[again]], again]))
 
 
 def fit_pii(examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiModel:
@@ -75,7 +108,7 @@ def fit_pii(examples: Sequence[tuple[str, Sequence[Span]]]) -> PiiModel:
     seen = np.hstack([tokens.features for tokens, _ in batches])
     features, counts = np.unique(seen, return_counts=True)
     features = features[counts >= _MIN_FEATURE_COUNT]
-    known = HashIndex(features)
+    known = _KnownFeatures(features)
     graphs = [(tokens.graph(known), truth) for tokens, truth in batches]
     return PiiModel(features, fit_crf(graphs, len(seen) + len(features), 1 + len(LEARNED_KINDS)))
 
@@ -106,8 +139,9 @@ def find_pii(docs: DataFrame, model: PiiModel, redact: bool = False) -> DataFram
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features, weights = shared.value
+        received = PiiModel(features, SkipChainCrf(**weights))
         for rows, texts in text_slices(batches):
-            spans = all_spans(texts, PiiModel(features, SkipChainCrf(**weights)))
+            spans = all_spans(texts, received)
             found = {"doc_id": rows["doc_id"], "spans": pa.array(spans, pa.list_(_SPAN))}
             if redact:
                 found["text"] = pa.array(map(_redacted, texts.texts, spans), pa.string())
@@ -121,7 +155,7 @@ def all_spans(texts: TextArray, model: PiiModel) -> list[list[Span]]:
     """The pattern spans and the learned spans of each text."""
     spans = [pattern_spans(text) for text in texts.texts]
     tokens = _candidates(texts)
-    labels = model.crf.infer(tokens.graph(HashIndex(model.features))).tokens.argmax(axis=0)
+    labels = model.crf.infer(tokens.graph(model.known)).tokens.argmax(axis=0)
 
     marked = np.flatnonzero(labels)
     covered = np.zeros(len(texts.points), bool)
@@ -161,45 +195,49 @@ def _candidates(texts: TextArray) -> _Candidates:
     codes[hyphens], classes[hyphens] = ord("-"), _HYPHEN
     tokens = texts.tokens(codes)
     contents = np.bitwise_or.reduceat(classes, tokens.starts)
-    is_free = (contents & (_UPPER | _DIGIT)) != 0
-    free = np.flatnonzero(is_free)
-    owners, starts, ends = tokens.owners[free], tokens.starts[free], tokens.ends[free]
+    owners, starts, ends = tokens.owners, tokens.starts, tokens.ends
+    is_lower_case = (contents & (_UPPER | _DIGIT)) == 0
 
     def near(values: np.ndarray, distance: int) -> np.ndarray:
-        others = np.clip(free + distance, 0, max(len(values) - 1, 0))
-        exists = (others == free + distance) & (tokens.owners[others] == owners)
-        return np.where(exists, values[others], 0).astype(np.uint64)
+        here, there = (slice(-abs(distance)), slice(abs(distance), None))[:: np.sign(distance)]
+        found = np.zeros(len(values), np.uint64)
+        found[here] = values[there] * (owners[here] == owners[there])
+        return found
 
     def mark(places: np.ndarray) -> np.ndarray:
         return np.where(codes[places] == 0, points[places], 0).astype(np.uint64)
 
-    mentions = combine(tokens.hashes, tokens.owners.view(np.uint64))
-    also_lower_case = np.zeros(len(free), np.uint64)
-    also_lower_case[HashIndex(np.sort(mentions[~is_free])).find(mentions[free])[0]] = 1
-    content = contents[free].astype(np.uint64)
+    mentions, groups = np.unique(combine(tokens.hashes, owners.view(np.uint64)), return_inverse=True)
+    also_lower_case = np.zeros(len(mentions), np.uint64)
+    also_lower_case[groups[is_lower_case]] = 1
+    content = contents.astype(np.uint64)
     length = np.searchsorted(_LENGTH_STEPS, ends - starts, side="right").astype(np.uint64)
     shape = combine(combine(content, length), classes[starts])
     marks_before = combine(mark(np.maximum(starts - 2, texts.starts[owners] - 1)), mark(starts - 1))
     previous = near(tokens.hashes, -1)
-    second_of_two = combine(near(tokens.hashes, -2), near(contents, -1))
+    # Before a lower-case word, a cue counts only with its punctuation: "Patient: anna", but "the patient recovered".
+    cue = np.where(is_lower_case, combine(previous, marks_before), previous)
+    two_before = combine(previous, near(tokens.hashes, -2))
+    second_of_two = combine(combine(near(cue, -1), near(contents, -1)), is_lower_case)
     templates = [
         content,
         shape,
-        combine(content, also_lower_case),
-        previous,
-        combine(previous, content),
+        combine(content, also_lower_case[groups]),
+        cue,
+        combine(cue, content),
         combine(previous, marks_before),
-        combine(previous, near(tokens.hashes, -2)),
+        two_before,
+        combine(two_before, content),
         combine(second_of_two, marks_before),
         combine(second_of_two, near(tokens.hashes, -3)),
         combine(combine(content, marks_before), near(contents, -1)),
         combine(combine(content, mark(ends)), near(contents, 1)),
-        tokens.hashes[free],
+        combine(tokens.hashes, is_lower_case),
     ]
     features = np.array([combine(values, number) for number, values in enumerate(templates)])
 
-    adjacent = np.flatnonzero((starts[1:] == ends[:-1] + 1) & (points[ends[:-1]] == ord(" ")))
-    _, firsts, groups = np.unique(mentions[free], return_index=True, return_inverse=True)
-    again = np.flatnonzero(firsts[groups] != np.arange(len(groups)))
-    chain, skips = np.array([adjacent, adjacent + 1]), np.array([firsts[groups[again]], again])
-    return _Candidates(owners, starts - texts.starts[owners], ends - texts.starts[owners], features, chain, skips)
+    # A run of capitalised words tends to be one thing. A lower-case neighbour is no sign of that, so it has no edge.
+    spaced = (starts[1:] == ends[:-1] + 1) & (points[ends[:-1]] == ord(" "))
+    adjacent = np.flatnonzero(spaced & ~is_lower_case[:-1] & ~is_lower_case[1:])
+    chain, offsets = np.array([adjacent, adjacent + 1]), texts.starts[owners]
+    return _Candidates(owners, starts - offsets, ends - offsets, features, chain, groups, is_lower_case)

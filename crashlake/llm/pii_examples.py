@@ -9,6 +9,7 @@ from __future__ import annotations
 import random
 import re
 import string
+from collections import Counter
 from collections.abc import Sequence
 
 from crashlake.llm.pii_patterns import Span
@@ -38,6 +39,10 @@ NEUTRAL = {
     "secret": ("{}", "commit {}", "sha256: {}", 'id = "{}"', "build={}", "is {}"),
     "number": ("{}", "{}", "order {}", "ISBN {}", "page {}", "part number {}", "Total: {}", ". {}"),
 }
+# Cues that are also everyday phrases, as in "call me later" or "written by the team".
+_EVERYDAY = ("call {}", "phone {}", "passport {}", "signed by {}", "written by {}")
+# So many of the background's most frequent words serve as examples of everyday words.
+_COMMON_WORDS = 100
 # Forms of everyday numbers, with # for a digit.
 _FIGURES = ("#", "##", "19##", "#.#", "Version #.#", "v#.##", "#,###", "##:##", "20##-##-##", "##.##.###.#", "(###)")
 # Real keys and numbers in the background have no annotation, so it lends only words without digits. Their length
@@ -50,28 +55,41 @@ def synthetic_examples(background: Sequence[str], count: int = 6000, seed: int =
     """``count`` texts with their spans, made from passages of the ``background`` texts."""
     chance = random.Random(seed)
     vocabularies = list(filter(None, map(_PLAIN_WORD.findall, background))) or [_PLAIN_WORD.findall(_FILLER)]
-    return [_example(chance.choice(vocabularies), chance) for _ in range(count)]
+    counts = Counter(word.strip() for words in vocabularies for word in words)
+    common = [word.lower() for word, _ in counts.most_common(_COMMON_WORDS)]
+    return [_example(chance.choice(vocabularies), common, chance) for _ in range(count)]
 
 
-def _example(words: list[str], chance: random.Random) -> tuple[str, list[Span]]:
+def _example(words: list[str], common: list[str], chance: random.Random) -> tuple[str, list[Span]]:
     mentions = []
     for kind in chance.choices(list(CUES), weights=(3, 1, 1), k=4):
         value = _made_up(kind, chance)
         label = kind if chance.random() < 0.4 else None
+        value = value.lower() if chance.random() < 0.2 else value
         mentions.append((chance.choice((CUES if label else NEUTRAL)[kind]), value, label))
         for _ in range(chance.choice((0, 0, 1, 1, 2))):
             repeated = chance.choice((value, value.split()[-1])) if kind == "name" else value
-            repeated = repeated.upper() if chance.random() < 0.1 else repeated
+            (repeated,) = chance.choices((repeated, repeated.upper(), repeated.lower()), weights=(7, 1, 2))
             mentions.append((chance.choice(NEUTRAL[kind]), repeated, label))
     heading = " ".join(word.strip() for word in chance.choices(words, k=chance.randint(2, 6)))
     mentions.append(("{}", chance.choice((heading.upper(), heading.title())), None))
     mentions.append(("{}", _with_digits(chance.choice(_FIGURES), chance), None))
+    if chance.random() < 0.3:
+        mentions.append((chance.choice(_EVERYDAY), f"{chance.choice(common)} {_made_up_word(chance).lower()}", None))
     chance.shuffle(mentions)
 
+    # Some passages have words that occur nowhere else, so that being unknown does not make a word personal data.
+    unknown = [f"{_made_up_word(chance).lower()} " for _ in range(chance.choice((3, 10, 30)))]
+    unknown_share = chance.choice((0, 0.2, 0.8))
+    # Most texts end in such a word, or coming last would be a cue.
+    if chance.random() < 0.8:
+        mentions.append(("{}", chance.choice(unknown).strip(), None))
     text, spans, place = "", [], chance.randrange(len(words))
     for context, value, label in mentions:
         length = chance.randint(1 if text else 0, 14)
-        text += "".join(words[(place + step) % len(words)] for step in range(length)).rstrip() + " " * bool(length)
+        passage = [words[(place + step) % len(words)] for step in range(length)]
+        passage = [chance.choice(unknown) if chance.random() < unknown_share else word for word in passage]
+        text += "".join(passage).rstrip() + " " * bool(length)
         place += length
         before, _, after = context.partition("{}")
         if label:
@@ -83,6 +101,8 @@ def _example(words: list[str], chance: random.Random) -> tuple[str, list[Span]]:
 def _made_up(kind: str, chance: random.Random) -> str:
     if kind == "name":
         return " ".join(_made_up_word(chance) for _ in range(chance.choice((1, 2, 2))))
+    if kind == "secret" and chance.random() < 0.5:
+        return "".join(_made_up_word(chance) for _ in range(chance.choice((1, 1, 2, 4)))).lower()
     if kind == "secret":
         alphabet = chance.choice(("0123456789abcdef", string.ascii_letters + string.digits))
         return _with_digits("".join(chance.choices(alphabet, k=chance.choice((7, 11, 19, 31, 39, 63)))) + "#", chance)

@@ -121,6 +121,9 @@ def fit_crf(
     parameters = [np.zeros(shape, np.float32) for shape in ((features, labels), (labels, labels))]
     squares = [np.ones_like(parameter) for parameter in parameters]
     model, identity = SkipChainCrf(*parameters, np.zeros(1, np.float32)), np.eye(labels, dtype=np.float32)
+    # Start from the labels' shares. From even odds, the first gradients are so large that frequent features freeze.
+    counts = 1 + sum(np.bincount(truth, minlength=labels) for _, truth in batches)
+    model.emissions[:] = np.log(counts / np.max(counts)) / max((len(graph.features) for graph, _ in batches), default=1)
     for _ in range(epochs):
         for graph, truth in batches:
             beliefs, observed = model.infer(graph), identity[truth]

@@ -99,6 +99,28 @@ def test_one_cue_marks_every_mention(model, kind, cue, value, repeats):
         assert found_in(text, model) == [(kind, value)] * (repeats + 1)
 
 
+@pytest.mark.parametrize(
+    ("text", "expected"),
+    [
+        ("password is swordfish", [("secret", "swordfish")]),
+        ("my name is anna", [("name", "anna")]),
+        ("we met Dr. Okoro and then okoro wrote", [("name", "Okoro"), ("name", "okoro")]),
+        ("my name is anna." + " and then anna wrote" * 50, [("name", "anna")] * 51),
+    ],
+    ids=["secret", "name", "repeat", "many repeats"],
+)
+def test_lower_case_data_is_found(model, text, expected):
+    assert found_in(text, model) == expected
+
+
+def test_everyday_words_stay_unmarked(model):
+    assert found_in("then anna and okoro ate swordfish", model) == []
+    passage = prose(1, 30)
+    for word in passage.split()[:10]:
+        assert found_in(f"call {word}, {passage}", model) == []
+        assert found_in(f"we met Dr. {word.title()}, {passage}", model) == [("name", word.title())]
+
+
 def test_messages_travel_to_the_end_of_a_long_chain():
     emissions, transitions = np.float32([[0, 0], [0, 9]]), np.float32([[0, -12], [-12, 0]])
     tokens = np.arange(300)
