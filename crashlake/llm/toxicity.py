@@ -31,6 +31,8 @@ from crashlake.session import materialize
 GRAMS = ((0,), (0, 1), (0, 1, 2), (0, 2), (0, 3))
 
 _TOP_BIT = np.uint64(1 << 63)
+# The 64-bit words of a Bloom filter. A fuller filter lets more features through to be counted, and never loses one.
+_FILTER_WORDS = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -39,7 +41,7 @@ class FtrlSettings:
 
     A feature is offered if ``min_support`` toxic documents have it and its G statistic against the label reaches
     ``word_evidence``. Features of several words are far more numerous, so chance takes them further, and they need
-    ``phrase_evidence``. ``max_features`` bounds the features at each step, and so everything that is broadcast.
+    ``phrase_evidence``. All are measured first; ``max_features`` then bounds the model to those with most evidence.
     """
 
     alpha: float = 0.3
@@ -145,21 +147,42 @@ def _listed_features(texts: TextArray, index: HashIndex) -> tuple[np.ndarray, np
     return pairs >> 32, pairs & 0xFFFFFFFF
 
 
-def _feature_lists(sample: DataFrame, among: np.ndarray | None = None) -> DataFrame:
-    """``doc_id``, ``label`` and the distinct ``features`` of each document, all of them or those ``among`` a list."""
-    shared = sample.sparkSession.sparkContext.broadcast(among)
+def _bloom_filter(features: DataFrame) -> np.ndarray:
+    """A bit for each ``feature``, in a table whose size does not depend on their number."""
+    word = F.shiftright("feature", 6).bitwiseAND(_FILTER_WORDS - 1).alias("word")
+    filled = features.groupBy(word).agg(F.expr("bit_or(shiftleft(1L, int(feature & 63)))").alias("bits")).toArrow()
+    words = np.zeros(_FILTER_WORDS, np.int64)
+    words[filled["word"].to_numpy()] = filled["bits"].to_numpy()
+    return words
+
+
+def _passes(bloom_filter: np.ndarray, hashes: np.ndarray) -> np.ndarray:
+    features = hashes.view(np.int64)
+    return ((bloom_filter[(features >> 6) & (len(bloom_filter) - 1)] >> (features & 63)) & 1).astype(bool)
+
+
+def _feature_lists(sample: DataFrame, among: np.ndarray | None = None, passing: np.ndarray | None = None) -> DataFrame:
+    """``doc_id``, ``label`` and the distinct ``features`` of each document.
+
+    These are all of them, or those ``among`` a list, or those ``passing`` a Bloom filter.
+    """
+    shared = sample.sparkSession.sparkContext.broadcast((among, passing))
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        index = None if shared.value is None else HashIndex(shared.value)
+        listed, bloom_filter = shared.value
+        index = None if listed is None else HashIndex(listed)
         for rows, texts in text_slices(batches):
             if index is None:
                 hashes, owners = _all_features(texts)
+                if bloom_filter is not None:
+                    passed = _passes(bloom_filter, hashes)
+                    hashes, owners = hashes[passed], owners[passed]
                 order = np.lexsort((hashes, owners))
                 order = order[run_starts(owners[order], hashes[order])]
                 hashes, owners = hashes[order], owners[order]
             else:
                 owners, slots = _listed_features(texts, index)
-                hashes = shared.value[slots]
+                hashes = listed[slots]
             features = list_column(hashes.view(np.int64), np.bincount(owners, minlength=len(texts)))
             yield rows.drop_columns("text").append_column("features", features)
 
@@ -178,26 +201,25 @@ def _offered_features(sample: DataFrame, settings: FtrlSettings) -> tuple[np.nda
     if not n_toxic or not n_clean:
         return np.zeros(0, np.uint64), np.zeros(0)
 
-    def best(features: DataFrame, merit: str) -> pa.Table:
-        table = features.orderBy(F.desc(merit), "feature").limit(settings.max_features).toArrow()
-        return table.take(np.argsort(table["feature"].to_numpy().view(np.uint64)))
-
     in_toxic = _feature_lists(sample.where(F.col("label") == 1)).select(F.explode("features").alias("feature"))
-    supported = best(in_toxic.groupBy("feature").count().where(F.col("count") >= settings.min_support), "count")
+    supported = in_toxic.groupBy("feature").count().where(F.col("count") >= settings.min_support)
 
-    lists = _feature_lists(sample, supported["feature"].to_numpy().view(np.uint64))
+    # The filter only spares the shuffle most features without support. The exact counts turn away the rest of them.
+    lists = _feature_lists(sample, passing=_bloom_filter(supported))
     occurrences = lists.select("label", F.explode("features").alias("feature"))
     counts = occurrences.groupBy("feature").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     toxic, clean = F.col("toxic"), F.col("clean")
     split = _log_likelihood(toxic, clean) + _log_likelihood(n_toxic - toxic, n_clean - clean)
     toxic_share = n_toxic / (n_toxic + n_clean)
-    rated = counts.select(
+    rated = counts.where(toxic >= max(settings.min_support, 1)).select(
         "feature",
         (2 * (split - _log_likelihood(F.lit(n_toxic), F.lit(n_clean)))).alias("evidence"),
         F.log((toxic + toxic_share) / n_toxic / ((clean + 1 - toxic_share) / n_clean)).alias("value"),
     )
     needed = F.when(F.col("feature") < 0, settings.phrase_evidence).otherwise(settings.word_evidence)
-    offered = best(rated.where(F.col("evidence") >= needed), "evidence")
+    ranked = rated.where(F.col("evidence") >= needed).orderBy(F.desc("evidence"), "feature")
+    offered = ranked.limit(settings.max_features).toArrow()
+    offered = offered.take(np.argsort(offered["feature"].to_numpy().view(np.uint64)))
     return offered["feature"].to_numpy().view(np.uint64), offered["value"].to_numpy()
 
 

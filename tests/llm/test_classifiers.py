@@ -113,6 +113,16 @@ def test_toxicity_learns_words_that_offend_only_together(spark):
     assert [score >= 0.3 for _, score in scored] == [True, False, True, False]
 
 
+def test_frequent_neutral_words_do_not_crowd_out_a_rare_insult(spark):
+    # "snarg" is an insult made up for the test.
+    rows = [(number, f"{prose(0, 40)} {prose(number, 3)}" + " snarg" * (number % 6 == 0)) for number in range(1, 121)]
+    docs, labels = documents(spark, rows), labelled(spark, [(number, int(number % 3 == 0)) for number, _ in rows])
+    model = fit_toxicity(docs, labels, settings=FtrlSettings(max_features=20))
+    assert model.features.tolist() == fit_toxicity(docs, labels).features.tolist()
+    scored = rows_of(score_toxicity(documents(spark, [(1, "you snarg"), (2, prose(0, 40))]), model))
+    assert scored[0][1] > 0.9 > 0.3 > scored[1][1]
+
+
 def test_odd_rows_get_their_stated_languages(spark):
     known = [(number, prose(number, 30, letters), name) for name, letters in ALPHABETS.items() for number in range(40)]
     useless = [(99, None, "void"), (98, "123", "void"), (97, "abc", None)]
