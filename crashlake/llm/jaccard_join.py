@@ -6,8 +6,8 @@ would be quadratic in a common passage. It counts shingles per *circle*, the exa
 one count is then the partial overlap of all pairs in the circle. A pair's overlap is the sum of the partial counts,
 over all fragments, of the circles that both documents belong to.
 
-That sum is taken only for pairs that pass the prefix and position filters, which lose no link, and that are not yet
-known to be connected. A group of near copies therefore costs about one comparison per member.
+That sum is taken only for pairs that pass the prefix, position and bitmap filters, which lose no link, and that are not
+yet known to be connected. A group of near copies therefore costs about one comparison per member.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from crashlake.llm.documents import ROW_KEY_TYPE, WHITESPACE, kept_once, readable_text, row_key
@@ -28,6 +28,7 @@ from crashlake.llm.text_arrays import (
     HashIndex,
     TextArray,
     combine,
+    list_column,
     mix,
     places_in_runs,
     release_memory,
@@ -42,11 +43,22 @@ MIN_FRAGMENTS = 128
 SHINGLES_PER_FRAGMENT = 2_000_000
 # Bounds the broadcast list of shingles that are spread over all fragments instead of going to one.
 MAX_HOT_SHINGLES = 500_000
+# Bounds the broadcast list of copies that send no shingles. Any further copy sends them, which changes no overlap.
+MAX_SILENT_COPIES = 4_000_000
 MEMBERS_PER_BLOCK = 1000
 
 _SHINGLES_AT_ONCE = 300_000
 _MIN_DOCUMENTS_AT_ONCE = 16
 _MIN_SIGHTINGS = 3
+_BUCKETS_PER_TASK = 4
+_BITMAP_WORDS = 16
+
+_COUNT_COLUMNS = ("node", "circle", "holders", "partial")
+_PACKED_COUNTS = "bucket int, node binary, circle binary, holders binary, partial binary"
+_PROFILE = """
+    node long, size long, unshared long, centrality double, bitmap array<long>,
+    circles array<struct<circle: long, n: long>>, prefix array<struct<circle: long, rest: long>>
+"""
 
 
 @dataclass(frozen=True)
@@ -81,8 +93,8 @@ class JaccardJoin:
 
         A group of near copies has quadratically many. To group or drop documents, use ``components`` instead.
         """
-        apart = _prefixes(self.profiles, self.similar).withColumn("component", F.col("node"))
-        return _links(_pairs_left_apart(materialize(apart), self.similar), self.profiles, self.similar)
+        apart = _prefixes(self.profiles).withColumn("component", F.col("node"))
+        return _links(_pairs_left_apart(apart, self.profiles, self.similar), self.profiles, self.similar)
 
     def components(self) -> DataFrame:
         """Per input row: ``doc_id``, ``n_shingles``, ``component_id`` (the least id connected to it), ``row_key``."""
@@ -119,7 +131,8 @@ def jaccard_join(
         lambda: _hot_shingles(census, hot_shingle_documents),
     )
     representatives = classes.where(F.col("doc_id") == F.col("node")).select("node", "size")
-    profiles = _profiles(_partial_overlaps(texts, shingle_words, fragments, hot), representatives, similar)
+    partial_counts = _partial_overlaps(texts, shingle_words, fragments, hot, _largest_copies(classes))
+    profiles = _profiles(partial_counts, representatives, fragments, similar)
     return JaccardJoin(rows, classes, materialize(profiles), similar)
 
 
@@ -213,47 +226,83 @@ def _hot_shingles(census: DataFrame, least_documents: int) -> tuple[np.ndarray,
     return shingles[order], table["holders"].to_numpy()[order]
 
 
-def _partial_overlaps(texts: DataFrame, width: int, fragments: int, hot: tuple[np.ndarray, np.ndarray]) -> DataFrame:
+def _largest_copies(classes: DataFrame) -> np.ndarray:
+    """The scrambled ids, ascending, of documents for which another one stands."""
+    copies = classes.where(F.col("doc_id") != F.col("node"))
+    if copies.count() > MAX_SILENT_COPIES:
+        copies = copies.orderBy(F.desc("size"), "doc_id").limit(MAX_SILENT_COPIES)
+    return np.sort(mix(copies.select("doc_id").toArrow()["doc_id"].to_numpy().view(np.uint64)))
+
+
+def _packed(hashes: np.ndarray, buckets: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+    """A row per ``bucket``, an equal range of the hashes, with the bytes of each column's values that fall into it."""
+    bucket = ((hashes >> np.uint64(32)) * np.uint64(buckets)) >> np.uint64(32)
+    order = np.argsort(bucket.astype(np.min_scalar_type(buckets)), kind="stable")
+    firsts = np.flatnonzero(run_starts(bucket[order]))
+    packed = {"bucket": bucket[order[firsts]].astype(np.int32)}
+    for name, values in columns.items():
+        offsets = np.append(firsts, len(order)) * values.itemsize
+        buffers = [None, pa.py_buffer(offsets), pa.py_buffer(values[order])]
+        packed[name] = pa.Array.from_buffers(pa.large_binary(), len(firsts), buffers).cast(pa.binary())
+    return pa.record_batch(packed)
+
+
+def _packed_by_node(counts: pa.Table | pa.RecordBatch, buckets: int) -> pa.RecordBatch:
+    columns = {name: counts[name].to_numpy() for name in _COUNT_COLUMNS}
+    return _packed(mix(columns["node"].view(np.uint64)), buckets, columns)
+
+
+def _unpacked(rows: pa.Table, name: str, dtype: type = np.int64) -> np.ndarray:
+    return np.frombuffer(b"".join(rows[name].to_pylist()), dtype)
+
+
+def _by_bucket(packed: DataFrame, buckets: int) -> GroupedData:
+    """Buckets are equally large, so dealing them out in turn is even where hashing their numbers is not."""
+    least_tasks = 2 * packed.sparkSession.sparkContext.defaultParallelism
+    tasks = min(buckets, max(least_tasks, buckets // _BUCKETS_PER_TASK))
+    return packed.repartitionById(tasks, "bucket").groupBy("bucket")
+
+
+def _partial_overlaps(
+    texts: DataFrame, width: int, fragments: int, hot: tuple[np.ndarray, np.ndarray], copies: np.ndarray
+) -> DataFrame:
     """Per fragment and circle of two or more: each member, the number of ``holders`` and their ``partial`` overlap.
 
+    The larger a corpus is, the more of each text's shingles occur elsewhere by chance. So these counts travel packed,
+    in as many buckets of members as there are fragments, and never as a row each.
+
     A hot shingle would swamp its fragment. Its holders are dealt over all fragments by id, and it is a circle by
     itself, which no fragment needs to see whole.
     """
-    shared_hot = texts.sparkSession.sparkContext.broadcast(hot)
-
-    def packed(keys: pa.Array, sets: list[np.ndarray], hot_index: HashIndex) -> pa.RecordBatch:
-        shingles = np.concatenate(sets)
-        owners = np.repeat(keys.field("doc_id").to_numpy(), [len(one) for one in sets])
-        position = shingles.copy()
-        spread, _ = hot_index.find(shingles)
-        position[spread] = mix(owners[spread].view(np.uint64))
-        fragment = ((position >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
-        order = np.argsort(fragment.astype(np.min_scalar_type(fragments)), kind="stable")
-        firsts = np.flatnonzero(run_starts(fragment[order]))
-        columns = {"fragment": fragment[order[firsts]].astype(np.int32)}
-        for name, values in (("shingles", shingles), ("owners", owners)):
-            columns[name] = pa.array([part.tobytes() for part in np.split(values[order], firsts)[1:]], pa.binary())
-        return pa.record_batch(columns)
+    context = texts.sparkSession.sparkContext
+    shared_hot, shared_copies = context.broadcast(hot), context.broadcast(copies)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hot_index = HashIndex(shared_hot.value[0])
-        for keys, sets in _sets_in_chunks(batches, width):
-            yield packed(keys, sets, hot_index)
+        hot_index, copy_index = HashIndex(shared_hot.value[0]), HashIndex(shared_copies.value)
+        for keys, sets in _sets_in_chunks(_without_copies(batches, copy_index), width):
+            shingles = np.concatenate(sets)
+            owners = np.repeat(keys.field("doc_id").to_numpy(), [len(one) for one in sets])
+            position = shingles.copy()
+            spread, _ = hot_index.find(shingles)
+            position[spread] = mix(owners[spread].view(np.uint64))
+            yield _packed(position, fragments, {"shingles": shingles, "owners": owners})
 
     def count(segments: pa.Table) -> pa.Table:
-        def unpacked(name: str, dtype: type) -> np.ndarray:
-            return np.frombuffer(b"".join(segment.as_buffer() for segment in segments[name]), dtype)
-
-        counts = _count_by_circle(unpacked("shingles", np.uint64), unpacked("owners", np.int64), *shared_hot.value)
+        shingles, owners = _unpacked(segments, "shingles", np.uint64), _unpacked(segments, "owners")
+        counts = _packed_by_node(_count_by_circle(shingles, owners, *shared_hot.value), fragments)
+        del shingles, owners
         release_memory()
-        return counts
+        return pa.table(counts)
 
     named = texts.where(~F.col("row_key.unnamed"))
-    segments = named.mapInArrow(cut, "fragment int, shingles binary, owners binary")
-    # Fragments are equally large, so dealing them out in turn is even where hashing their numbers is not.
-    tasks = max(MIN_FRAGMENTS, min(fragments, int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-    by_fragment = segments.repartitionById(tasks, "fragment").groupBy("fragment")
-    return by_fragment.applyInArrow(count, "node long, circle long, holders long, partial long")
+    segments = named.mapInArrow(cut, "bucket int, shingles binary, owners binary")
+    return _by_bucket(segments, fragments).applyInArrow(count, _PACKED_COUNTS)
+
+
+def _without_copies(batches: Iterator[pa.RecordBatch], copies: HashIndex) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        found, _ = copies.find(mix(batch["row_key"].field("doc_id").to_numpy().view(np.uint64)))
+        yield batch.take(np.delete(np.arange(batch.num_rows), found))
 
 
 def _count_by_circle(shingles: np.ndarray, owners: np.ndarray, hot: np.ndarray, hot_holders: np.ndarray) -> pa.Table:
@@ -286,46 +335,92 @@ def _count_by_circle(shingles: np.ndarray, owners: np.ndarray, hot: np.ndarray,
     )
 
 
-def _profiles(partial_counts: DataFrame, representatives: DataFrame, similar: Threshold) -> DataFrame:
-    """For each document that shares enough to have a link, its ``circles`` from the smallest up, with their sums."""
-    summed = partial_counts.repartition("node").groupBy("node", "holders", "circle").agg(F.sum("partial").alias("n"))
-    gathered = summed.groupBy("node").agg(
-        F.sort_array(F.collect_list(F.struct("holders", "circle", "n"))).alias("circles"),
-        F.sum("n").alias("shared"),
-        F.sum(F.col("n") * F.log("holders")).alias("reach"),
+def _profiles(partial_counts: DataFrame, representatives: DataFrame, buckets: int, similar: Threshold) -> DataFrame:
+    """For each document that shares enough to have a link, its ``circles`` from the smallest up, with their sums.
+
+    A representative's size reaches its bucket as the count of a circle without holders.
+    """
+
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            yield _packed_by_node(batch, buckets)
+
+    def gather(counts: pa.Table) -> pa.Table:
+        profiles = _bucket_profiles(*(_unpacked(counts, name) for name in _COUNT_COLUMNS), similar)
+        release_memory()
+        return profiles
+
+    nothing = F.lit(0).cast("long")
+    sizes = representatives.select("node", nothing, nothing, "size").toDF(*_COUNT_COLUMNS)
+    both = partial_counts.union(sizes.mapInArrow(pack, _PACKED_COUNTS))
+    return _by_bucket(both, buckets).applyInArrow(gather, _PROFILE)
+
+
+def _bucket_profiles(
+    members: np.ndarray, circles: np.ndarray, holders: np.ndarray, partial: np.ndarray, similar: Threshold
+) -> pa.Table:
+    """The profiles of one bucket of documents, from all their partial counts."""
+    nodes, owners = np.unique(members, return_inverse=True)
+    is_count = holders > 0
+    sizes, shared = (np.bincount(owners, partial * kind).astype(np.int64) for kind in (~is_count, is_count))
+    able = (sizes > 0) & similar.reached(shared, sizes, shared)
+    nodes, sizes, shared = nodes[able], sizes[able], shared[able]
+
+    order = np.flatnonzero(able[owners] & is_count)
+    order = order[np.lexsort((circles[order], holders[order], owners[order]))]
+    firsts = np.flatnonzero(run_starts(owners[order], circles[order]))
+    sums, order = np.add.reduceat(partial[order], firsts), order[firsts]
+    owners, circles, holders = (np.cumsum(able) - 1)[owners[order]], circles[order], holders[order]
+
+    rest = np.cumsum(shared)[owners] - np.cumsum(sums) + sums
+    in_prefix = similar.reached(rest, sizes[owners], rest)
+    bitmaps = np.zeros(len(nodes) * _BITMAP_WORDS, np.int64)
+    np.bitwise_xor.at(bitmaps, owners * _BITMAP_WORDS + (circles >> 6) % _BITMAP_WORDS, 1 << (circles & 63))
+
+    def per_node(chosen: np.ndarray | slice, **fields: np.ndarray) -> pa.ListArray:
+        entries = pa.StructArray.from_arrays([values[chosen] for values in fields.values()], list(fields))
+        return list_column(entries, np.bincount(owners[chosen], minlength=len(nodes)))
+
+    return pa.table(
+        {
+            "node": nodes,
+            "size": sizes,
+            "unshared": sizes - shared,
+            "centrality": np.bincount(owners, sums * np.log(holders), len(nodes)) / sizes,
+            "bitmap": list_column(bitmaps, np.full(len(nodes), _BITMAP_WORDS)),
+            "circles": per_node(slice(None), circle=circles, n=sums),
+            "prefix": per_node(in_prefix, circle=circles, rest=rest),
+        }
     )
-    sized = gathered.join(representatives, "node")
-    able = sized.where(similar.reached(F.col("shared"), F.col("size"), F.col("shared")))
-    return able.select("node", "size", "circles", (F.col("reach") / F.col("size")).alias("centrality"))
 
 
-def _prefixes(profiles: DataFrame, similar: Threshold) -> DataFrame:
+def _prefixes(profiles: DataFrame) -> DataFrame:
     """The circles that can be the smallest one that a document has in common with a partner.
 
     ``rest`` counts its shingles in that circle and all larger ones, which bounds the overlap with such a partner.
     """
-    circles = profiles.select("node", "size", "centrality", F.posexplode("circles").alias("place", "entry"))
-    rest = F.sum("entry.n").over(Window.partitionBy("node").orderBy(F.desc("place")))
-    ranked = circles.select("entry.circle", "node", "size", "centrality", rest.alias("rest"))
-    return ranked.where(similar.reached(F.col("rest"), F.col("size"), F.col("rest")))
+    return profiles.select("node", "size", "centrality", F.inline("prefix"))
 
 
 def _components(profiles: DataFrame, similar: Threshold) -> DataFrame:
     """Compares all members of a circle with its most typical one, and then the pairs that this left apart."""
-    prefixes = materialize(_prefixes(profiles, similar))
+    prefixes = materialize(_prefixes(profiles))
     member = F.struct("node", "size", "rest")
     hubs = aggregate_for_join(prefixes, ["circle"], F.max_by(member, F.struct("centrality", "node")).alias("other"))
     components = materialize(connected_components(_links(prefixes.join(hubs, "circle"), profiles, similar)))
 
     labelled = prefixes.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    further = materialize(_links(_pairs_left_apart(labelled, similar), profiles, similar).select("a", "b"))
+    further = materialize(_links(_pairs_left_apart(labelled, profiles, similar), profiles, similar).select("a", "b"))
     if not further.isEmpty():
         components = connected_components(further.union(components.select("node", "component")))
     return components.select("node", "component")
 
 
-def _pairs_left_apart(labelled: DataFrame, similar: Threshold) -> DataFrame:
-    """Members of one circle in different components. One of any two lies outside the circle's largest component."""
+def _pairs_left_apart(labelled: DataFrame, profiles: DataFrame, similar: Threshold) -> DataFrame:
+    """Members of one circle in different components, unless their sizes or bitmaps rule a link out.
+
+    One of any two lies outside the circle's largest component. It visits only the members of a size that suits it.
+    """
     parts = labelled.groupBy("circle", "component").agg(F.count("*").alias("members"), F.min("size").alias("least"))
     circles = aggregate_for_join(
         parts,
@@ -333,19 +428,38 @@ def _pairs_left_apart(labelled: DataFrame, similar: Threshold) -> DataFrame:
         F.max_by("component", F.struct("members", "component")).alias("largest"),
         F.count("*").alias("parts"),
         F.min("least").alias("least"),
-        F.ceil(F.sum("members") / MEMBERS_PER_BLOCK).alias("blocks"),
     )
     undecided = labelled.join(circles.where(F.col("parts") > 1), "circle")
-    undecided = materialize(undecided.where(similar.reached(F.col("rest"), F.col("size"), F.col("least"))))
-
-    outsiders = undecided.where(F.col("component") != F.col("largest")).select(
-        "circle",
-        F.struct("node", "size", "rest", "component").alias("other"),
-        F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"),
+    undecided = undecided.where(similar.reached(F.col("rest"), F.col("size"), F.col("least")))
+    undecided = materialize(undecided.join(profiles.select("node", "unshared", "bitmap").hint("merge"), "node"))
+
+    blocks = F.ceil(F.count("*") / MEMBERS_PER_BLOCK).alias("blocks")
+    sizes = aggregate_for_join(undecided, ["circle", "size"], F.max("rest").alias("most"), blocks).hint("merge")
+    member = F.struct("node", "size", "rest", "component", "unshared", "bitmap")
+    outsiders = undecided.where(F.col("component") != F.col("largest")).select("circle", member.alias("other"))
+    visits = (
+        outsiders.join(sizes, "circle")
+        .where(similar.reached(F.least("most", "other.rest"), F.col("size"), F.col("other.size")))
+        .select("circle", "size", "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("block"))
     )
-    blocked = undecided.withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
-    meetings = blocked.join(outsiders.hint("merge"), ["circle", "block"])
-    return meetings.where(F.col("component") != F.col("other.component"))
+    blocked = undecided.join(sizes, ["circle", "size"]).withColumn("block", F.pmod(F.xxhash64("node"), F.col("blocks")))
+
+    # Few bytes make many pairs here. A stated number of tasks keeps adaptive execution from merging them into one.
+    tasks, place = int(profiles.sparkSession.conf.get("spark.sql.shuffle.partitions")), ["circle", "size", "block"]
+    meetings = blocked.repartition(tasks, *place).join(visits.repartition(tasks, *place).hint("merge"), place)
+    may_link = similar.reached(_most_overlap(), F.col("size"), F.col("other.size"))
+    return meetings.where((F.col("component") != F.col("other.component")) & may_link)
+
+
+def _most_overlap() -> Column:
+    """An upper bound on the overlap with the ``other``, after Sandes, Teodoro and Melo (Information Systems, 2020).
+
+    Each of a document's circles flips one bit of its bitmap. So every bit in which two bitmaps differ stands for at
+    least one shingle that only one of the two holds, besides those that no other document has.
+    """
+    flipped = (F.col("bitmap")[word].bitwiseXOR(F.col("other.bitmap")[word]) for word in range(_BITMAP_WORDS))
+    differing = sum(map(F.bit_count, flipped), F.col("unshared") + F.col("other.unshared"))
+    return F.shiftright(F.col("size") + F.col("other.size") - differing, 1)
 
 
 def _links(meetings: DataFrame, profiles: DataFrame, similar: Threshold) -> DataFrame:
@@ -354,7 +468,7 @@ def _links(meetings: DataFrame, profiles: DataFrame, similar: Threshold) -> Data
     pairs = meetings.where(best_case & (F.col("node") != F.col("other.node")))
     pairs = pairs.select(F.least("node", "other.node").alias("a"), F.greatest("node", "other.node").alias("b"))
 
-    counts = profiles.select("node", "size", F.map_from_arrays("circles.circle", "circles.n"))
+    counts = profiles.select("node", "size", F.map_from_arrays("circles.circle", "circles.n")).hint("merge")
     both = pairs.distinct().join(counts.toDF("a", "size_a", "in_a"), "a").join(counts.toDF("b", "size_b", "in_b"), "b")
     common = F.map_zip_with("in_a", "in_b", lambda _, of_a, of_b: F.when(of_a == of_b, of_a).otherwise(0))
     overlap = F.aggregate(F.map_values(common), F.lit(0).cast("long"), lambda total, partial: total + partial)

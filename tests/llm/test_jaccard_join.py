@@ -8,6 +8,7 @@ from itertools import combinations
 import pytest
 
 from crashlake.llm import duckdb_sql, jobs
+from crashlake.llm import jaccard_join as join_module
 from crashlake.llm.jaccard_join import drop_near_duplicates, jaccard_join
 from tests.llm.corpus import assert_matches_corpus_sql, changed, documents, prose
 from tests.support.compare import rows_of
@@ -71,6 +72,30 @@ def test_odd_rows_get_their_stated_components(spark):
     assert [row[0] for row in rows_of(kept.select("doc_id"))] == [None, 1, 2, 3, 4, 6, 7, 8, 9, 11, 13, 14, 14]
 
 
+def test_texts_that_narrowly_miss_each_other_are_not_compared_pair_by_pair(spark, monkeypatch):
+    chance, original = random.Random(3), prose(7, 400)
+    rows = [(number, changed(original, *chance.sample(range(400), 7), mark=f"m{number}x")) for number in range(200)]
+    links, compared = join_module._links, []
+
+    def counted(meetings, profiles, similar):
+        compared.append(meetings.select("node", "other.node").distinct().count())
+        return links(meetings, profiles, similar)
+
+    monkeypatch.setattr(join_module, "_links", counted)
+    found = jaccard_join(documents(spark, rows)).components()
+    assert rows_of(found.drop("row_key")) == brute_force(rows, 80, 5)[0]
+    assert sum(compared) < 10 * len(rows)
+
+
+@pytest.mark.parametrize(("silent_copies", "profiles"), [(100, 0), (4, 3)])
+def test_exact_copies_count_no_overlaps_and_are_grouped_however_many(spark, monkeypatch, silent_copies, profiles):
+    monkeypatch.setattr(join_module, "MAX_SILENT_COPIES", silent_copies)
+    rows = [(number, prose(number % 5, 40 + 10 * (number % 5))) for number in range(15)]
+    joined = jaccard_join(documents(spark, rows))
+    assert joined.profiles.count() == profiles
+    assert rows_of(joined.components().drop("row_key")) == brute_force(rows, 80, 5)[0]
+
+
 def test_no_rows_give_no_rows(spark):
     assert jaccard_join(documents(spark, [])).components().isEmpty()
 
