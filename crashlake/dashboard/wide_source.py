@@ -48,6 +48,9 @@ class JoinedWide:
 
     Each table is reduced to counts before it is joined, and the counts multiply. Whatever number of people
     share a vehicle id, they cross the network as a few rows per task.
+
+    No side of these joins is ever broadcast. Spark sizes a scan by its share of the table's columns, so it takes the
+    ids for small although they are most of the bytes and grow with the table.
     """
 
     clean: Frames
@@ -56,7 +59,8 @@ class JoinedWide:
         """Two joins of counts that carry just these columns."""
         columns = list(dict.fromkeys(columns))
         if skip_nulls and set(columns) <= set(self.clean[CRASH].columns) - {CRASH_ID}:
-            reached = self.clean[CRASH].join(head_counts(self.clean[VEHICLE], self.clean[PEOPLE]), CRASH_ID)
+            heads = head_counts(self.clean[VEHICLE], self.clean[PEOPLE])
+            reached = self.clean[CRASH].join(heads.hint("merge"), CRASH_ID)
             return reached.select(*columns, F.col("heads").alias(PERSON_COUNT))
         pairs = count_pairs(self.clean[CRASH], self.clean[VEHICLE], columns)
         return count_people(self.clean[PEOPLE], pairs, columns)
@@ -67,14 +71,14 @@ class JoinedWide:
         Where it applies this shuffles less, since no crash column is carried through vehicles and people.
         """
         variants = self.clean[CRASH].groupBy(CRASH_ID, *columns).agg(F.count("*").alias("copies"))
-        counted = variants.join(head_counts(self.clean[VEHICLE], self.clean[PEOPLE]), CRASH_ID, "left")
+        counted = variants.join(head_counts(self.clean[VEHICLE], self.clean[PEOPLE]).hint("merge"), CRASH_ID, "left")
         return counted.withColumn(PERSON_COUNT, F.col("copies") * F.col("heads")).drop("copies", "heads")
 
 
 def head_counts(vehicles: DataFrame, people: DataFrame) -> DataFrame:
     """Per crash id, in ``heads``, how many wide rows each of its crash rows gives, or would give if reported."""
     per_vehicle = aggregate_for_join(people, ["vehicle_id"], F.count("*").alias("heads"))
-    return vehicles.join(per_vehicle, "vehicle_id").groupBy(CRASH_ID).agg(F.sum("heads").alias("heads"))
+    return vehicles.join(per_vehicle.hint("merge"), "vehicle_id").groupBy(CRASH_ID).agg(F.sum("heads").alias("heads"))
 
 
 def count_pairs(crashes: DataFrame, vehicles: DataFrame, columns: list[str]) -> DataFrame:
@@ -83,7 +87,7 @@ def count_pairs(crashes: DataFrame, vehicles: DataFrame, columns: list[str]) ->
     crash_keys = _own_columns(crashes, ["crash_record_id_cv", *columns])
     crash_counts = aggregate_for_join(crashes, crash_keys, F.count("*").alias(PAIR_COUNT))
     pairs = vehicles.where(is_present("vehicle_id_cv")).join(
-        crash_counts, F.col("crash_record_id_v") == F.col("crash_record_id_cv")
+        crash_counts.hint("merge"), F.col("crash_record_id_v") == F.col("crash_record_id_cv")
     )
     return pairs.groupBy(_own_columns(pairs, ["vehicle_id_cv", *columns])).agg(F.sum(PAIR_COUNT).alias(PAIR_COUNT))
 
@@ -91,7 +95,7 @@ def count_pairs(crashes: DataFrame, vehicles: DataFrame, columns: list[str]) ->
 def count_people(people: DataFrame, pair_counts: DataFrame, columns: list[str]) -> DataFrame:
     """The columns and their ``person_count``. People without a pair count once, with its columns null."""
     heads = people.groupBy(_own_columns(people, ["vehicle_id", *columns])).agg(F.count("*").alias("heads"))
-    joined = heads.join(pair_counts, F.col("vehicle_id") == F.col("vehicle_id_cv"), "left")
+    joined = heads.join(pair_counts.hint("merge"), F.col("vehicle_id") == F.col("vehicle_id_cv"), "left")
     return joined.select(*columns, (F.col("heads") * F.coalesce(PAIR_COUNT, F.lit(1))).alias(PERSON_COUNT))
 
 
