@@ -11,6 +11,7 @@ from tests.support.plans import plan_of
 CHARTS = [
     charts.BY_VEHICLE_TYPE,
     charts.BY_LIGHTING,
+    charts.BY_ROAD_DEFECT,
 ]
 
 
