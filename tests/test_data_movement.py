@@ -12,6 +12,7 @@ CHARTS = [
     charts.BY_VEHICLE_TYPE,
     charts.BY_LIGHTING,
     charts.BY_ROAD_DEFECT,
+    charts.BY_WEATHER,
 ]
 
 
