@@ -13,6 +13,7 @@ CHARTS = [
     charts.BY_LIGHTING,
     charts.BY_ROAD_DEFECT,
     charts.BY_WEATHER,
+    charts.MONTH_MAP,
 ]
 
 
