@@ -14,6 +14,7 @@ CHARTS = [
     charts.BY_ROAD_DEFECT,
     charts.BY_WEATHER,
     charts.MONTH_MAP,
+    charts.BY_DIRECTION,
 ]
 
 
