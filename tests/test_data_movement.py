@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from crashlake.analysis.road_users import vulnerable_road_users
 from crashlake.dashboard import charts, reports
 from crashlake.dashboard.wide_source import wide_of_inputs
 from tests.support.plans import plan_of
@@ -21,3 +22,7 @@ CHARTS = [
 @pytest.mark.parametrize("chart", CHARTS, ids=lambda chart: chart.name)
 def test_a_chart_broadcasts_no_table(spark, example, chart):
     assert "Broadcast" not in plan_of(reports.chart_data(wide_of_inputs(spark, example), chart))
+
+
+def test_vulnerable_road_users_meet_their_crashes_without_a_broadcast(spark, example):
+    assert "Broadcast" not in plan_of(vulnerable_road_users(spark, example))
