@@ -2,14 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Iterable
+from itertools import chain
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from crashlake.corrections.wide_table import correct_clean_tables
-from crashlake.datasets import PEOPLE, read_all_updates
-from crashlake.functions.columns import quoted
+from crashlake.datasets import CRASH, CRASH_ID, PEOPLE, VEHICLE, Frames, read_all_updates
+from crashlake.functions.columns import column, quoted
 from crashlake.lake import Lake
-from crashlake.plans.merge import complete_lake, wide_rows
+from crashlake.operators.membership import rows_of_keys, split_by_likely_keys
+from crashlake.plans.merge import WIDE_CRASH_KEYS, WIDE_VEHICLE_KEYS, complete_lake, wide_rows
 from crashlake.session import materialize
 
 STALE_ROWS = "stale_wide_rows"
@@ -20,9 +24,11 @@ def audit_wide_table(lake: Lake) -> DataFrame:
 
     Returns the row counts of each person for whom they differ. The report ``stale_wide_rows`` gets each differing
     row whole, with its ``staleness`` (``obsolete`` or ``missing``) and the number of ``stale_copies``. The clean and
-    wide tables are only read.
+    wide tables are only read. Whole rows are shuffled only for the people whose 64-bit checksums differ.
     """
-    stored, expected = lake.wide.read(), wide_rows(lake.read_clean())
+    stored, clean = lake.wide.read(), lake.read_clean()
+    suspects = materialize(_people_with_other_checksums(stored, clean))
+    stored, expected = rows_of_keys(stored, suspects, PEOPLE.record_id), _expected_rows(clean, suspects)
     both = stored.withColumn("_is_stored", F.lit(True)).unionByName(expected, allowMissingColumns=True)
     columns = [quoted(name) for name in both.columns if name != "_is_stored"]
     copies = both.groupBy(*columns).agg(
@@ -44,6 +50,42 @@ def audit_wide_table(lake: Lake) -> DataFrame:
     return per_person.where("obsolete_rows > 0 OR missing_rows > 0")
 
 
+def _checksum(values: Iterable[Column]) -> Column:
+    """A hash of the values that are not null, each with its place."""
+    placed = ((F.when(value.isNotNull(), place), value) for place, value in enumerate(values))
+    return F.xxhash64(F.lit(0), *chain.from_iterable(placed))
+
+
+def _people_with_other_checksums(stored: DataFrame, clean: Frames) -> DataFrame:
+    """The ids whose stored and expected rows differ. The merge carries one checksum for each clean row's columns."""
+    keys = {PEOPLE: [PEOPLE.record_id, "vehicle_id"], VEHICLE: ["vehicle_id", CRASH_ID], CRASH: [CRASH_ID]}
+    renamed = {PEOPLE: {}, VEHICLE: WIDE_VEHICLE_KEYS, CRASH: WIDE_CRASH_KEYS}
+    narrow, stored_parts, expected_parts, unexpected = {}, [], [], stored.columns
+    for dataset, rows in clean.items():
+        part, names = f"_{dataset.name}", [renamed[dataset].get(name, name) for name in rows.columns]
+        narrow[dataset] = rows.select(_checksum(map(column, rows.columns)).alias(part), *keys[dataset])
+        stored_parts.append(_checksum(column(name) if name in stored.columns else F.lit(None) for name in names))
+        expected_parts.append(F.coalesce(part, _checksum([])))
+        unexpected = [name for name in unexpected if name not in names]
+
+    def signed(rows: DataFrame, parts: list[Column], others: list[str], sign: int) -> DataFrame:
+        checksum = F.xxhash64(*parts, _checksum(map(column, others))).cast("decimal(20)")
+        return rows.select(PEOPLE.record_id, (checksum * sign).alias("checksum"))
+
+    both = signed(stored, stored_parts, unexpected, 1).union(signed(wide_rows(narrow), expected_parts, [], -1))
+    balances = both.groupBy(PEOPLE.record_id).agg(F.sum("checksum").alias("balance"))
+    return balances.where(F.col("balance") != 0).select(PEOPLE.record_id)
+
+
+def _expected_rows(clean: Frames, person_ids: DataFrame) -> DataFrame:
+    """The merge for these people alone. A vehicle or crash too many finds none of them, and so adds no row."""
+    people = materialize(rows_of_keys(clean[PEOPLE], person_ids, PEOPLE.record_id))
+    vehicles = materialize(rows_of_keys(clean[VEHICLE], people, "vehicle_id"))
+    crash_ids = vehicles.select(F.col(CRASH_ID).cast(clean[CRASH].schema[CRASH_ID].dataType))
+    crashes, _ = split_by_likely_keys(clean[CRASH], crash_ids, [CRASH_ID])
+    return wide_rows({CRASH: crashes, VEHICLE: vehicles, PEOPLE: people})
+
+
 def stale_wide_audit(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Find the people whose stored wide rows differ from what the clean tables now give.
 

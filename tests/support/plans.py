@@ -6,8 +6,10 @@ import io
 import re
 from collections.abc import Iterator
 from contextlib import contextmanager, redirect_stdout
+from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
@@ -43,3 +45,17 @@ def scans_while_writing(folder: str) -> Iterator[list[str]]:
 
     with patch.object(DataFrameWriter, "parquet", note_scans):
         yield scans
+
+
+@contextmanager
+def rows_written() -> Iterator[list[tuple[str, int]]]:
+    """Collects the folder and the number of rows of each write within the block."""
+    write, writes = DataFrameWriter.parquet, []
+
+    def note_rows(writer: DataFrameWriter, path: str) -> None:
+        write(writer, path)
+        files = Path(path.removeprefix("file:")).rglob("part-*.parquet")
+        writes.append((path, sum(pq.read_metadata(file).num_rows for file in files)))
+
+    with patch.object(DataFrameWriter, "parquet", note_rows):
+        yield writes

@@ -3,11 +3,17 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from crashlake.analysis.road_users import vulnerable_road_users
 from crashlake.dashboard import charts, reports
 from crashlake.dashboard.wide_source import wide_of_inputs
-from tests.support.plans import plan_of
+from crashlake.operators import membership
+from crashlake.plans.merge import complete_lake
+from crashlake.quality.staleness import audit_wide_table
+from tests.support.compare import rows_of
+from tests.support.plans import plan_of, rows_written
+from tests.support.tables import crash, person, vehicle, write_tables
 
 CHARTS = [
     charts.BY_VEHICLE_TYPE,
@@ -26,3 +32,25 @@ def test_a_chart_broadcasts_no_table(spark, example, chart):
 
 def test_vulnerable_road_users_meet_their_crashes_without_a_broadcast(spark, example):
     assert "Broadcast" not in plan_of(vulnerable_road_users(spark, example))
+
+
+@pytest.mark.parametrize("cells", [1, membership.MAX_CELLS])
+def test_the_rows_of_some_keys_are_exact_however_full_the_filter_is(spark, monkeypatch, cells):
+    monkeypatch.setattr(membership, "MAX_CELLS", cells)
+    rows = spark.range(600).select(F.nullif(F.col("id") % 300, F.lit(0)).alias("key"))
+    wanted = rows.where("key IS NULL OR key % 3 = 0")
+    assert rows_of(membership.rows_of_keys(rows, wanted, "key")) == rows_of(wanted)
+
+
+def test_the_audit_compares_whole_rows_only_for_people_who_differ(lake, tmp_path):
+    people = [person(f"p{number}", "c", "10" if number % 2 else None, home_city="X") for number in range(40)]
+    tables = write_tables(tmp_path / "tables", crashes=[crash("c")], vehicles=[vehicle("1", "c", "10")], people=people)
+    changes = {
+        "home_city": F.expr("IF(person_id = 'p1', NULL, home_city)"),
+        "home_state": F.expr("IF(person_id = 'p1', 'X', home_state)"),
+        "dropped_since": F.expr("IF(person_id = 'p2', 'X', NULL)"),
+    }
+    complete_lake(lake.spark, tables, lake.root).wide.rewrite(lambda rows: rows.withColumns(changes))
+    with rows_written() as writes:
+        assert rows_of(audit_wide_table(lake)) == [("p1", 1, 1, 1, 1), ("p2", 1, 1, 1, 1)]
+    assert max(rows for _, rows in writes) == 4
