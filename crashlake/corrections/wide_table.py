@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from crashlake.datasets import CRASH, DATASETS, PEOPLE, VEHICLE, Dataset, Frames, read_all_updates
 from crashlake.lake import UNIT_ID_TEXT, Lake, clean_key
 from crashlake.operators.columns import keep_columns, union_all
+from crashlake.operators.membership import rows_of_keys, split_by_likely_keys
 from crashlake.operators.skew import salted_join, with_key_in
 from crashlake.operators.versions import DELIVERY_COLUMNS, VERSION, newest_versions, overlay, unapplied_versions
 from crashlake.plans.clean import clean_for_storage
@@ -39,6 +40,11 @@ class _Correction:
         """Clean rows as they will be. A record whose newest version is not clean is gone from them."""
         return overlay(rows, self.new_rows, self.key, replaced=self.keys)
 
+    def corrected_rows(self) -> DataFrame:
+        """The whole clean table as it will be. Only the rows that an update may replace are shuffled."""
+        touched, untouched = split_by_likely_keys(self.old_rows, self.keys, [self.key])
+        return untouched.unionByName(self.applied_to(touched), allowMissingColumns=True)
+
     def store(self) -> None:
         """Merge into the clean table, and only then note the updates as applied."""
         run_together(
@@ -60,7 +66,7 @@ def apply_corrections(updates: Frames, lake: Lake, rules: Rules = STANDARD_RULES
 
     occupants = _people_of_vehicles(people.old_rows, _changed_vehicle_ids(crashes, vehicles))
     affected = materialize(people.applied_to(occupants))
-    rebuilt = _wide_rows_of(affected, vehicles.applied_to(vehicles.old_rows), crashes.applied_to(crashes.old_rows))
+    rebuilt = _wide_rows_of(affected, vehicles.corrected_rows(), crashes.corrected_rows())
     lake.wide.merge(rebuilt, removed=people.keys)
     run_each(lake.spark, _Correction.store, corrections.values())
 
@@ -89,12 +95,13 @@ def _people_of_vehicles(people: DataFrame, vehicle_ids: DataFrame, *others: Data
     """Wide rows are replaced by person id, so this has all rows of such a person, whichever vehicles they name."""
     occupants = salted_join(people.select(PEOPLE.record_id, "vehicle_id"), vehicle_ids, "vehicle_id", "left_semi")
     ids = union_all(rows.select(PEOPLE.record_id) for rows in (occupants, *others))
-    return with_key_in(people, ids, PEOPLE.record_id)
+    return rows_of_keys(people, materialize(ids), PEOPLE.record_id)
 
 
 def _wide_rows_of(people: DataFrame, vehicles: DataFrame, crashes: DataFrame) -> DataFrame:
-    their_vehicles = materialize(with_key_in(vehicles, people, "vehicle_id").drop(UNIT_ID_TEXT))
-    their_crashes = with_key_in(crashes, their_vehicles, CRASH.record_id)
+    vehicle_ids = people.where(F.col("vehicle_id").isNotNull())
+    their_vehicles = materialize(rows_of_keys(vehicles, vehicle_ids, "vehicle_id").drop(UNIT_ID_TEXT))
+    their_crashes = rows_of_keys(crashes, their_vehicles, CRASH.record_id)
     return wide_rows({CRASH: their_crashes, VEHICLE: their_vehicles, PEOPLE: people})
 
 

@@ -11,6 +11,7 @@ from crashlake.dashboard.wide_source import wide_of_inputs
 from crashlake.operators import membership
 from crashlake.plans.merge import complete_lake
 from crashlake.quality.staleness import audit_wide_table
+from crashlake.sources.tables import Table
 from tests.support.compare import rows_of
 from tests.support.plans import plan_of, rows_written
 from tests.support.tables import crash, person, vehicle, write_tables
@@ -54,3 +55,11 @@ def test_the_audit_compares_whole_rows_only_for_people_who_differ(lake, tmp_path
     with rows_written() as writes:
         assert rows_of(audit_wide_table(lake)) == [("p1", 1, 1, 1, 1), ("p2", 1, 1, 1, 1)]
     assert max(rows for _, rows in writes) == 4
+
+
+def test_rows_that_no_merge_touched_are_read_without_a_shuffle(large_scale, tmp_path):
+    table = Table(large_scale, str(tmp_path / "table"), ("id",))
+    table.replace(large_scale.range(100, numPartitions=1))
+    table.merge(large_scale.range(10))
+    per_task = table.read().withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.collect_list("id"))
+    assert list(range(10, 100)) in [ids for _, ids in per_task.collect()]
