@@ -23,6 +23,7 @@ CHARTS = [
     charts.BY_WEATHER,
     charts.MONTH_MAP,
     charts.BY_DIRECTION,
+    charts.BY_HOUR,
 ]
 
 
