@@ -24,6 +24,7 @@ CHARTS = [
     charts.MONTH_MAP,
     charts.BY_DIRECTION,
     charts.BY_HOUR,
+    charts.BY_SEVERITY,
 ]
 
 
