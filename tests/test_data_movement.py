@@ -65,3 +65,13 @@ def test_rows_that_no_merge_touched_are_read_without_a_shuffle(large_scale, tmp_
     table.merge(large_scale.range(10))
     per_task = table.read().withColumn("task", F.spark_partition_id()).groupBy("task").agg(F.collect_list("id"))
     assert list(range(10, 100)) in [ids for _, ids in per_task.collect()]
+
+
+def test_folding_writes_only_its_smallest_file_twice(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"), ("id",))
+    table.replace(spark.range(100, numPartitions=4))
+    table.merge(spark.range(95, 105))
+    with rows_written() as writes:
+        table.fold()
+    assert rows_of(spark.read.parquet(table.path)) == rows_of(spark.range(105))
+    assert sum(rows for _, rows in writes) <= 105 + 25

@@ -140,6 +140,25 @@ def test_a_failed_replace_leaves_the_old_rows_or_all_new_ones(table, tmp_path):
     assert rows_of(table.spark.read.parquet(table.path)) == [("more", 3), ("new", 2)]
 
 
+def test_a_replace_that_stops_between_two_files_leaves_all_new_rows(table, monkeypatch):
+    table.replace(table.spark.range(-5, 0))
+    new_rows, move, moved = table.spark.range(40, numPartitions=4), folders.move, []
+
+    def move_only_one(spark, path, target):
+        if moved:
+            raise StopError(f"Stopped before moving {path}")
+        moved.append(path)
+        move(spark, path, target)
+
+    with monkeypatch.context() as stopping, pytest.raises(StopError):
+        stopping.setattr(folders, "move", move_only_one)
+        table.replace(new_rows)
+    assert not Path(table.path, "_SUCCESS").exists()
+    assert rows_of(table.read()) == rows_of(new_rows)
+    table.append(table.spark.range(40, 41), "more")
+    assert rows_of(table.spark.read.parquet(table.path)) == rows_of(table.spark.range(41))
+
+
 def test_a_rewrite_keeps_its_backup_until_the_replacement_is_complete(table, tmp_path):
     table.replace(pairs(table, ("a", 1), ("a", 1)))
     table.rewrite()
