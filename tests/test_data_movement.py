@@ -75,3 +75,13 @@ def test_folding_writes_only_its_smallest_file_twice(spark, tmp_path):
         table.fold()
     assert rows_of(spark.read.parquet(table.path)) == rows_of(spark.range(105))
     assert sum(rows for _, rows in writes) <= 105 + 25
+
+
+def test_replacing_a_table_by_part_of_some_rows_writes_only_its_smallest_file_twice(spark, tmp_path):
+    table = Table(spark, str(tmp_path / "table"))
+    table.replace(spark.range(-5, 0))
+    judged = spark.range(100, numPartitions=4).withColumn("kept", F.col("id") < 90)
+    with rows_written() as writes:
+        table.replace_with_part(judged, "kept", lambda _: None)
+    assert rows_of(spark.read.parquet(table.path)) == rows_of(spark.range(90))
+    assert sum(rows for _, rows in writes) <= 100 + 25
