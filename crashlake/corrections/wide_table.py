@@ -9,7 +9,7 @@ from crashlake.datasets import CRASH, DATASETS, PEOPLE, VEHICLE, Dataset, Frames
 from crashlake.lake import UNIT_ID_TEXT, Lake, clean_key
 from crashlake.operators.columns import keep_columns, union_all
 from crashlake.operators.membership import rows_of_keys, split_by_likely_keys
-from crashlake.operators.skew import salted_join, with_key_in
+from crashlake.operators.skew import salted_join
 from crashlake.operators.versions import DELIVERY_COLUMNS, VERSION, newest_versions, overlay, unapplied_versions
 from crashlake.plans.clean import clean_for_storage
 from crashlake.plans.merge import WIDE_COLUMNS, complete_lake, wide_rows
@@ -79,7 +79,7 @@ def correct_clean_tables(updates: Frames, lake: Lake, rules: Rules = STANDARD_RU
 def extend_to_wide_table(added: Frames, lake: Lake) -> None:
     """Rebuild the wide rows of everyone affected by rows that were added to the clean tables."""
     clean = lake.read_clean()
-    in_added_crashes = with_key_in(clean[VEHICLE], added[CRASH], CRASH.record_id)
+    in_added_crashes = rows_of_keys(clean[VEHICLE], added[CRASH], CRASH.record_id)
     vehicle_ids = union_all(rows.select("vehicle_id") for rows in (added[VEHICLE], in_added_crashes)).distinct()
     affected = materialize(_people_of_vehicles(clean[PEOPLE], materialize(vehicle_ids), added[PEOPLE]))
     lake.wide.merge(_wide_rows_of(affected, clean[VEHICLE], clean[CRASH]))
@@ -93,7 +93,9 @@ def fold_corrections(lake: Lake) -> None:
 
 def _people_of_vehicles(people: DataFrame, vehicle_ids: DataFrame, *others: DataFrame) -> DataFrame:
     """Wide rows are replaced by person id, so this has all rows of such a person, whichever vehicles they name."""
-    occupants = salted_join(people.select(PEOPLE.record_id, "vehicle_id"), vehicle_ids, "vehicle_id", "left_semi")
+    wanted = vehicle_ids.select(F.col("vehicle_id").cast(people.schema["vehicle_id"].dataType))
+    likely, _ = split_by_likely_keys(people.select(PEOPLE.record_id, "vehicle_id"), wanted, ["vehicle_id"])
+    occupants = salted_join(materialize(likely), vehicle_ids, "vehicle_id", "left_semi")
     ids = union_all(rows.select(PEOPLE.record_id) for rows in (occupants, *others))
     return rows_of_keys(people, materialize(ids), PEOPLE.record_id)
 

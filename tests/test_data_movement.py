@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from crashlake.analysis.road_users import vulnerable_road_users
+from crashlake.corrections.quarantine import reprocess_quarantine
 from crashlake.dashboard import charts, reports
 from crashlake.dashboard.wide_source import wide_of_inputs
 from crashlake.operators import membership
@@ -14,7 +15,7 @@ from crashlake.quality.staleness import audit_wide_table
 from crashlake.sources.tables import Table
 from tests.support.compare import rows_of
 from tests.support.plans import plan_of, rows_written
-from tests.support.tables import crash, person, vehicle, write_tables
+from tests.support.tables import crash, fix, person, vehicle, write_tables
 
 CHARTS = [
     charts.BY_VEHICLE_TYPE,
@@ -85,3 +86,12 @@ def test_replacing_a_table_by_part_of_some_rows_writes_only_its_smallest_file_tw
         table.replace_with_part(judged, "kept", lambda _: None)
     assert rows_of(spark.read.parquet(table.path)) == rows_of(spark.range(90))
     assert sum(rows for _, rows in writes) <= 100 + 25
+
+
+def test_releasing_one_person_writes_the_others_wide_rows_only_once(lake, tmp_path):
+    people = [*(person(f"p{number}", None, None) for number in range(200)), person("fixed", None, None, age="abc")]
+    tables = write_tables(tmp_path / "tables", people=people, value_fixes=[fix(1, "people", "age", None, "abc", "30")])
+    complete_lake(lake.spark, tables, lake.root)
+    with rows_written() as writes:
+        assert reprocess_quarantine(lake.spark, tables, lake.root).count() == 201
+    assert sum(rows for path, rows in writes if path.startswith(lake.wide.path)) < 210
