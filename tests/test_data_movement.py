@@ -31,12 +31,36 @@ CHARTS = [
     charts.BY_SEVERITY,
 ]
 
+INJURY_JOBS = [
+    (reports.injuries_by_road_defect, "road_defect", "NO DEFECTS", "WORN SURFACE"),
+]
+
 
 @pytest.mark.parametrize("chart", CHARTS, ids=lambda chart: chart.name)
 def test_a_chart_broadcasts_no_table(spark, example, chart):
     assert "Broadcast" not in plan_of(reports.chart_data(wide_of_inputs(spark, example), chart))
 
 
+@pytest.mark.parametrize(("job", "key", "first", "second"), INJURY_JOBS)
+def test_a_filtered_injury_chart_runs_without_a_broadcast(spark, tmp_path, job, key, first, second):
+    def reported(crash_id, bar, injuries, device="FAULTY", lighting="DARKNESS"):
+        values = {key: str(bar), "device_condition": device, "lighting_condition": lighting}
+        return crash(crash_id, injuries_total=injuries, **values)
+
+    chosen = [reported("c1", first, "2"), reported("c1", first, "2"), reported("c2", second, None)]
+    others = [reported("c3", first, "5", device="NO CONTROLS"), reported("c4", first, "7", lighting="DAWN")]
+    tables = write_tables(
+        tmp_path / "tables",
+        crashes=chosen + others,
+        vehicles=[vehicle(unit, f"c{unit}", unit) for unit in "1234"],
+        people=[person(f"p{number}", None, unit) for number, unit in enumerate([*"111234", None])],
+    )
+    bars = job(spark, tables, charts.Selection(devices=["FAULTY"], lightings=["DARKNESS"]))
+    assert bars.collect() == [(first, 12, 1), (second, 0, 2)]
+    assert "isFinalPlan=true" in plan_of(bars)
+    assert "Broadcast" not in plan_of(bars)
+
+
 def test_vulnerable_road_users_meet_their_crashes_without_a_broadcast(spark, example):
     assert "Broadcast" not in plan_of(vulnerable_road_users(spark, example))
 
