@@ -33,6 +33,7 @@ CHARTS = [
 
 INJURY_JOBS = [
     (reports.injuries_by_road_defect, "road_defect", "NO DEFECTS", "WORN SURFACE"),
+    (reports.injuries_by_weather, "weather_condition", "CLEAR", "RAIN"),
 ]
 
 
