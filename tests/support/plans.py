@@ -47,6 +47,19 @@ def scans_while_writing(folder: str) -> Iterator[list[str]]:
         yield scans
 
 
+@contextmanager
+def plans_written() -> Iterator[list[str]]:
+    """Collects the plan of each write within the block."""
+    write, plans = DataFrameWriter.parquet, []
+
+    def note_plan(writer: DataFrameWriter, path: str) -> None:
+        plans.append(plan_of(writer._df))
+        write(writer, path)
+
+    with patch.object(DataFrameWriter, "parquet", note_plan):
+        yield plans
+
+
 @contextmanager
 def rows_written() -> Iterator[list[tuple[str, int]]]:
     """Collects the folder and the number of rows of each write within the block."""

@@ -17,7 +17,7 @@ from crashlake.plans.restart_drill import PLANNED_STOP, wide_rows_then_failure
 from crashlake.quality.staleness import audit_wide_table
 from crashlake.sources.tables import Table
 from tests.support.compare import rows_of
-from tests.support.plans import plan_of, rows_written
+from tests.support.plans import plan_of, plans_written, rows_written
 from tests.support.tables import crash, fix, person, vehicle, write_tables
 
 CHARTS = [
@@ -62,6 +62,21 @@ def test_a_filtered_injury_chart_runs_without_a_broadcast(spark, tmp_path, job,
     assert "Broadcast" not in plan_of(bars)
 
 
+def test_the_month_map_is_stored_without_a_broadcast(lake, tmp_path):
+    tables = write_tables(
+        tmp_path / "tables",
+        crashes=[crash("c1", lighting_condition="DAWN"), crash("c2", lighting_condition="DUSK", crash_month="12")],
+        vehicles=[vehicle(unit, f"c{unit}", unit) for unit in "12"],
+        people=[person(f"p{number}", None, unit) for number, unit in enumerate([*"112", None])],
+    )
+    with plans_written() as plans:
+        cells = rows_of(reports.lighting_by_month(lake.spark, tables, lake.root))
+    assert cells == [("DAWN", 1, 2, 0, 2), ("DAWN", 12, 0, 0, 2), ("DUSK", 1, 0, 0, 2), ("DUSK", 12, 1, 0, 2)]
+    assert rows_of(lake.report("lighting_by_month").read()) == [("DAWN", 2, 0), ("DUSK", 0, 1)]
+    assert any("Join" in plan for plan in plans)
+    assert not any("Broadcast" in plan for plan in plans)
+
+
 def test_vulnerable_road_users_meet_their_crashes_without_a_broadcast(spark, example):
     assert "Broadcast" not in plan_of(vulnerable_road_users(spark, example))
 
