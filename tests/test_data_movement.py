@@ -35,6 +35,7 @@ INJURY_JOBS = [
     (reports.injuries_by_road_defect, "road_defect", "NO DEFECTS", "WORN SURFACE"),
     (reports.injuries_by_weather, "weather_condition", "CLEAR", "RAIN"),
     (reports.injuries_by_direction, "street_direction", "E", "W"),
+    (reports.injuries_by_hour, "crash_hour", 8, 23),
 ]
 
 
