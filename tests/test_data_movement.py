@@ -36,6 +36,7 @@ INJURY_JOBS = [
     (reports.injuries_by_weather, "weather_condition", "CLEAR", "RAIN"),
     (reports.injuries_by_direction, "street_direction", "E", "W"),
     (reports.injuries_by_hour, "crash_hour", 8, 23),
+    (reports.injuries_by_severity, "most_severe_injury", "MINOR", "NO INJURY"),
 ]
 
 
